@@ -9,8 +9,15 @@ from invoice_chaser.codes import Kind, Route, Stage
 from invoice_chaser.functions.aggregates import any_row, least_row, newest_first
 from invoice_chaser.functions.dates import parse_date
 from invoice_chaser.functions.statuses import has_advanced, is_credit, is_pending, needs_action, stage
-from invoice_chaser.operators.conform import on_day
-from invoice_chaser.operators.ledger import COUNTERS, mark_closed, reminders_exhausted, tacitly_accepted
+from invoice_chaser.operators.days import on_day
+from invoice_chaser.operators.ledger import (
+    COUNTERS,
+    close_ledger,
+    closed_by_run_day,
+    mark_closed,
+    reminders_exhausted,
+    tacitly_accepted,
+)
 from invoice_chaser.operators.routing import on_route
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states, with_document
@@ -22,7 +29,7 @@ def _needing_action(snapshots: DataFrame, day: date, *wanted: str) -> DataFrame:
     return daily_states(on_day(snapshots, day), "payment_form", *wanted).where(is_credit() & needs_action())
 
 
-def due_date_risk(snapshots: DataFrame, closed_ledger: DataFrame, params: RunParams, days_ahead: int = 7) -> DataFrame:
+def due_date_risk(snapshots: DataFrame, ledger: DataFrame, params: RunParams, days_ahead: int = 7) -> DataFrame:
     """The run day's credit invoices that need action and are overdue or due within `days_ahead`."""
     due = (
         _needing_action(snapshots, params.run_date, "due_date")
@@ -31,10 +38,11 @@ def due_date_risk(snapshots: DataFrame, closed_ledger: DataFrame, params: RunPar
         .where(F.col("days_left") <= days_ahead)
     )
     followed_up = (~F.col("ledger_closed")).alias("followed_up")
-    return mark_closed(due, closed_ledger).select("document", "supplier_id", "stage", "due_date", "days_left", followed_up)
+    marked = mark_closed(due, closed_by_run_day(ledger, snapshots, params))
+    return marked.select("document", "supplier_id", "stage", "due_date", "days_left", followed_up)
 
 
-def silenced_invoices(snapshots: DataFrame, closed_ledger: DataFrame, params: RunParams) -> DataFrame:
+def silenced_invoices(snapshots: DataFrame, ledger: DataFrame, params: RunParams) -> DataFrame:
     """The run day's credit invoices that need action but get no more notices, and why."""
     never_reminded = (F.col("receipt_reminders") == 0) & (F.col("decision_reminders") == 0)
     reason = (
@@ -43,9 +51,8 @@ def silenced_invoices(snapshots: DataFrame, closed_ledger: DataFrame, params: Ru
         .when(any_row(never_reminded), "terminal_notice")
         .otherwise("other")
     )
-    closures = per_key(
-        closed_ledger.where("closed"), ["document"], reason.alias("reason"), F.max("updated_at").alias("last_notice_at")
-    )
+    closed = close_ledger(ledger, snapshots, params).where("closed")
+    closures = per_key(closed, ["document"], reason.alias("reason"), F.max("updated_at").alias("last_notice_at"))
     waiting = _needing_action(snapshots, params.run_date).select("document", "supplier_id", "stage")
     return waiting.join(closures, "document")
 

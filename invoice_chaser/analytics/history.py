@@ -44,7 +44,8 @@ def run_windows(snapshots: DataFrame, orders: DataFrame, params: RunParams) -> D
     day = F.col("run_date")
     lookups = {"order": params.order_window, "supplier": params.supplier_window}
     inside = F.count_if(params.invoice_window.covers("document_date", day))
-    runs = snapshots.groupBy("run_date").agg(inside.alias("invoice_rows"), (F.count("*") - inside).alias("outside_rows"))
+    outside = F.count("*") - inside
+    runs = snapshots.groupBy("run_date").agg(inside.alias("invoice_rows"), outside.alias("outside_rows"))
     span = F.sequence(
         F.least(*(window.start(day) for window in lookups.values())),
         F.greatest(*(window.end(day) for window in lookups.values())),
@@ -53,7 +54,8 @@ def run_windows(snapshots: DataFrame, orders: DataFrame, params: RunParams) -> D
         F.coalesce(F.sum(F.when(window.covers("order_date", day), F.col("count"))), F.lit(0)).alias(f"{name}_rows")
         for name, window in lookups.items()
     ]
-    starts = [window.start(day).alias(f"{name}_from") for name, window in {"invoice": params.invoice_window, **lookups}.items()]
+    windows = {"invoice": params.invoice_window, **lookups}
+    starts = [window.start(day).alias(f"{name}_from") for name, window in windows.items()]
     return (
         runs.withColumn("order_date", F.explode(span))
         .join(orders.groupBy("order_date").count(), "order_date", "left")

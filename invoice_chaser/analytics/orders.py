@@ -11,7 +11,8 @@ from invoice_chaser.functions.order_refs import ORDER_NO_LENGTH, order_method, o
 from invoice_chaser.functions.statuses import awaits_receipt, is_credit, is_pending
 from invoice_chaser.functions.suppliers import tax_id_base
 from invoice_chaser.functions.text import null_if_empty, parse_amount, split_addresses
-from invoice_chaser.operators.conform import clean_orders, on_day
+from invoice_chaser.operators.conform import clean_orders
+from invoice_chaser.operators.days import on_day
 from invoice_chaser.operators.routing import on_route
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import with_document

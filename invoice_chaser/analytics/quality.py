@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from invoice_chaser.functions.aggregates import any_row
 from invoice_chaser.functions.dates import GRID_DATE_FORMAT, parse_date
 from invoice_chaser.functions.statuses import CASH, CREDIT, KNOWN_CODES, is_settled
-from invoice_chaser.operators.ledger import mark_closed
+from invoice_chaser.operators.ledger import closed_documents, mark_closed
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import EXPORT_HEADERS, STATUSES
@@ -33,7 +33,8 @@ def export_profile(export: DataFrame, date_format: str = GRID_DATE_FORMAT) -> Da
         )
     )
     # Weightless rows keep every column in the profile of an empty export.
-    names = export.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(EXPORT_HEADERS))).alias("column_name"))
+    every_name = F.explode(F.lit(list(EXPORT_HEADERS))).alias("column_name")
+    names = export.sparkSession.range(1, numPartitions=1).select(every_name)
 
     def column_is(*targets: str) -> Column:
         return F.col("column_name").isin([header for header, name in EXPORT_HEADERS.items() if name in targets])
@@ -74,7 +75,7 @@ def document_number_collisions(snapshots: DataFrame, ledger: DataFrame) -> DataF
         )
     )
     shared = per_key(uses, ["document"], F.count("*").alias("suppliers")).where(F.col("suppliers") > 1)
-    return mark_closed(uses.join(shared, "document"), ledger).select(
+    return mark_closed(uses.join(shared, "document"), closed_documents(ledger)).select(
         "document", "supplier_id", "suppliers", "first_seen", "last_seen", "ever_settled", "ledger_closed"
     )
 

@@ -2,7 +2,7 @@
 
 import calendar
 import re
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def at_time(day: str, clock: time) -> Column:
+    """The local time `clock` on the date in the column `day`."""
+    return F.col(day).cast("timestamp_ntz") + F.lit(clock.isoformat()).cast("interval hour to second")
+
+
 def format_local_time(moment: str) -> Column:
     """A local time as MM/dd/yyyy HH:mm:ss.
 

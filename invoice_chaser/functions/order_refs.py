@@ -23,7 +23,7 @@ def _holds_order_number(text: Column) -> Column:
 
 
 def order_method() -> Column:
-    """The `Method` by which `order_number` reads the row's reference."""
+    """The `Method` by which `order_number` reads the row's `order_ref`."""
     text = F.col("order_ref")
     return (
         F.when(_is_order_number(text), Method.DIRECT)
@@ -33,7 +33,7 @@ def order_method() -> Column:
 
 
 def order_number() -> Column:
-    """The reference itself if it is a six-character number, else its first six-digit run, else null."""
+    """`order_ref` itself if it is a six-character number, else its first six-digit run, else null."""
     text = F.col("order_ref")
     rescued = F.when(_holds_order_number(text), F.regexp_extract(text, DIGIT_RUN, 0))
     return F.when(_is_order_number(text), text).otherwise(rescued)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from invoice_chaser.codes import Stage
 from invoice_chaser.functions.statuses import has_advanced, is_credit, is_pending
 from invoice_chaser.operators.days import RunCalendar
-from invoice_chaser.operators.ledger import COUNTERS, compact_ledger
+from invoice_chaser.operators.ledger import COUNTERS, compact_ledger, last_notice_day
 from invoice_chaser.operators.states import daily_states, invoice_timeline
 from invoice_chaser.params import RunParams
 
@@ -26,23 +26,22 @@ def observed_waits(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
     none, shown as 0. That holds only for invoices dated within the history, and only up to the
     ledger's last day, so other waits are not used.
     """
-    last_notice = ledger.agg(F.max("updated_at").cast("date")).first()[0]
-    timeline = invoice_timeline()
+    first_day, last_day = RunCalendar(snapshots).first(), last_notice_day(ledger)
     for_receipt = F.col("stage") == Stage.AWAITING_RECEIPT
-    for_decision = F.col("stage") == Stage.AWAITING_DECISION
-    wait_no = F.when(for_receipt, F.count_if(for_receipt).over(timeline)).otherwise(F.count_if(for_decision).over(timeline))
+    wait_no = F.row_number().over(Window.partitionBy("document", "stage").orderBy("run_date"))
     sent = F.when(for_receipt, F.col("receipt_reminders")).otherwise(F.col("decision_reminders"))
-    fully_seen = (F.col("document_date") >= RunCalendar(snapshots).first()) & (F.col("run_date") <= last_notice)
+    fully_seen = (F.col("document_date") >= first_day) & (F.col("run_date") <= last_day)
     return (
         daily_states(snapshots, "payment_form", "document_date")
         .where(is_credit())
-        .withColumns({"wait_no": wait_no, "next_stage": F.lead("stage").over(timeline)})
+        .withColumn("next_stage", F.lead("stage").over(invoice_timeline()))
+        .withColumn("wait_no", wait_no)
         .where(is_pending() & fully_seen & F.col("next_stage").isNotNull())
         .join(compact_ledger(ledger).select("document", "route", *COUNTERS), "document", "left")
         .select(
             "route",
             "stage",
-            F.when(F.col("wait_no") <= sent, F.col("wait_no")).otherwise(0).cast("int").alias("reminder_no"),
+            F.when(F.col("wait_no") <= sent, F.col("wait_no")).otherwise(0).alias("reminder_no"),
             has_advanced("stage", "next_stage").alias("advanced"),
         )
     )

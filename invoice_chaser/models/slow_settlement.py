@@ -74,8 +74,8 @@ class SlowSettlementModel:
         label = F.col("slow").cast("double")
         average = cases.agg(F.avg(label)).first()[0] or 0.0
         keyed = cases.unpivot("slow", list(RECORD_KEYS), "key_name", "key")
-        excess = F.count_if("slow") - F.count("*") * average
-        records = checkpointed(per_key(keyed, ["key_name", "key"], F.count("*").alias("invoices"), excess.alias("excess")))
+        excess = (F.count_if("slow") - F.count("*") * average).alias("excess")
+        records = checkpointed(per_key(keyed, ["key_name", "key"], F.count("*").alias("invoices"), excess))
 
         features = _features(own_excess=label - average)
         counts = _with_records(cases, records).groupBy(F.array(*features).alias("values"), label.alias("label")).count()
@@ -110,7 +110,8 @@ class SlowSettlementModel:
 def _with_records(cases: DataFrame, records: DataFrame) -> DataFrame:
     for name in RECORD_KEYS:
         record = F.struct("invoices", "excess").alias(f"{name}_record")
-        cases = cases.join(records.where(F.col("key_name") == name).select(F.col("key").alias(name), record), name, "left")
+        of_key = records.where(F.col("key_name") == name).select(F.col("key").alias(name), record)
+        cases = cases.join(of_key, name, "left")
     return cases
 
 

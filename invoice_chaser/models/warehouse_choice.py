@@ -60,7 +60,8 @@ class WarehouseModel:
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add `predicted_warehouse`, which is null only if the model saw no invoice at all."""
         # Clean values are never empty, so '' is a missing value that joins back but matches no count.
-        keyed = cases.withColumns({"supplier": F.coalesce("supplier_id", F.lit("")), "city": F.coalesce("buyer_city", F.lit(""))})
+        keyed = cases.withColumns({"supplier": F.col("supplier_id"), "city": F.col("buyer_city")})
+        keyed = keyed.fillna("", ["supplier", "city"])
         best = self._best_warehouses(per_key(keyed, ["supplier", "city"]))
         return keyed.join(best, ["supplier", "city"], "left").select(*cases.columns, "predicted_warehouse")
 

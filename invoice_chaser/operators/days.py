@@ -1,6 +1,6 @@
-"""The days on which a table has rows."""
+"""Run days: which ones a table has, picking their rows, and stepping between them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,17 @@ def distinct_days(rows: DataFrame, column: str = "run_date") -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def on_day(rows: DataFrame, day: date) -> DataFrame:
+    """The rows of one run day."""
+    return rows.where(F.col("run_date") == day)
+
+
+def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of some run days. Their range reaches the scan even if `run_date` comes from a timestamp."""
+    day = F.col("run_date")
+    return rows.where(day.between(min(days, default=None), max(days, default=None)) & day.isin(list(days)))
+
+
 def date_array(days: Iterable[date]) -> Column:
     """The days as an array literal, which keeps its type when it is empty."""
     return F.array(*map(F.lit, days)).cast("array<date>")

@@ -4,13 +4,15 @@ An invoice is known by its number alone, so two suppliers that use one number sh
 rows. An invoice can have several rows; a single closed one ends its follow-up.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Kind
-from invoice_chaser.functions.aggregates import fields_of, least_row, newest_first
+from invoice_chaser.functions.aggregates import any_row, fields_of, least_row, newest_first
 from invoice_chaser.functions.statuses import is_settled
-from invoice_chaser.operators.conform import on_day
+from invoice_chaser.operators.days import on_day
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import LEDGER, STATUSES, column_names
@@ -30,15 +32,22 @@ def reminders_exhausted(params: RunParams) -> Column:
     return F.col("receipt_reminders") >= params.receipt_cap
 
 
+def at_cap(params: RunParams) -> Column:
+    return tacitly_accepted(params) | reminders_exhausted(params)
+
+
+def _settled_documents(snapshots: DataFrame, params: RunParams) -> DataFrame:
+    return on_day(snapshots, params.run_date).where(is_settled()).select("document", F.lit(True).alias("settled"))
+
+
 def close_ledger(ledger: DataFrame, snapshots: DataFrame, params: RunParams) -> DataFrame:
     """Close the rows that have reached a cap, and those of invoices settled on the run day.
 
     Settling counts whatever the payment form. No row is added, lost or reopened.
     """
-    settled = per_key(on_day(snapshots, params.run_date).where(is_settled()), ["document"])
-    marked = ledger.join(settled.withColumn("_settled", F.lit(True)), "document", "left")
-    ends = F.col("_settled").isNotNull() | tacitly_accepted(params) | reminders_exhausted(params)
-    return marked.withColumn("closed", F.col("closed") | ends).select(*LEDGER_COLUMNS)
+    marked = ledger.join(per_key(_settled_documents(snapshots, params), ["document", "settled"]), "document", "left")
+    closed = F.col("closed") | at_cap(params) | F.col("settled").isNotNull()
+    return marked.withColumn("closed", closed).select(*LEDGER_COLUMNS)
 
 
 def closed_documents(ledger: DataFrame) -> DataFrame:
@@ -46,15 +55,23 @@ def closed_documents(ledger: DataFrame) -> DataFrame:
     return per_key(ledger.where("closed"), ["document"])
 
 
-def drop_closed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows of invoices that are still followed up."""
-    return rows.join(closed_documents(ledger), "document", "left_anti")
+def closed_by_run_day(ledger: DataFrame, snapshots: DataFrame, params: RunParams) -> DataFrame:
+    """The `closed_documents` of `close_ledger`, from one aggregation and without shuffling ledger rows."""
+    rows = ledger.select("document", (F.col("closed") | at_cap(params)).alias("closed"))
+    facts = rows.unionByName(_settled_documents(snapshots, params), allowMissingColumns=True)
+    ended = any_row(F.col("closed")) | (any_row(F.col("settled")) & (F.count("closed") > 0))
+    return per_key(facts, ["document"], ended.alias("ended")).where("ended").select("document")
 
 
-def mark_closed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add `ledger_closed`: whether the follow-up of the row's invoice has ended."""
-    closed = closed_documents(ledger).withColumn("ledger_closed", F.lit(True))
-    return rows.join(closed, "document", "left").fillna({"ledger_closed": False})
+def mark_closed(rows: DataFrame, closed: DataFrame) -> DataFrame:
+    """Add `ledger_closed`: whether the row's invoice is among the `closed` documents."""
+    marked = rows.join(closed.withColumn("ledger_closed", F.lit(True)), "document", "left")
+    return marked.fillna({"ledger_closed": False})
+
+
+def last_notice_day(ledger: DataFrame) -> date | None:
+    """The last day that the ledger knows anything about."""
+    return ledger.agg(F.max("updated_at").cast("date")).first()[0]
 
 
 def ledger_entries(notices: DataFrame) -> DataFrame:
@@ -83,10 +100,8 @@ def merge_notices(ledger: DataFrame, notices: DataFrame) -> DataFrame:
     entries = ledger_entries(notices)
     tally = _tally_reminders(entries.where(~F.col("closed")))
 
-    reminded = F.col("latest").isNotNull()
-    new_values = {name: F.when(reminded, F.col(f"latest.{name}")).otherwise(F.col(name)) for name in NOTICE_VALUES}
     new_counts = {name: F.col(name) + F.coalesce(f"sent.{name}", F.lit(0)) for name in COUNTERS}
-    updated = ledger.join(tally, "document", "left").withColumns(new_values | new_counts)
+    updated = take_latest_values(ledger.join(tally, "document", "left")).withColumns(new_counts)
 
     inserted = tally.join(per_key(ledger, ["document"]), "document", "left_anti").select(
         "document", *fields_of("latest", *NOTICE_VALUES), F.lit(False).alias("closed"), "sent.*"
@@ -104,10 +119,12 @@ def _tally_reminders(reminders: DataFrame) -> DataFrame:
     )
 
 
-def record_notices(ledger: DataFrame, notices: DataFrame, params: RunParams) -> DataFrame:
-    """Merge or append the notices, as the run's `ledger_mode` says."""
-    record = merge_notices if params.ledger_mode == "upsert" else append_notices
-    return record(ledger, notices)
+def take_latest_values(rows: DataFrame) -> DataFrame:
+    """Overwrite the notice values of the ledger rows that have a reminder in the struct `latest`."""
+    reminded = F.col("latest").isNotNull()
+    return rows.withColumns(
+        {name: F.when(reminded, F.col(f"latest.{name}")).otherwise(F.col(name)) for name in NOTICE_VALUES}
+    )
 
 
 def compact_ledger(ledger: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
+from invoice_chaser.operators.days import date_array
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
-from invoice_chaser.operators.skew import count_copies, join_counted, per_key
+from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import DateWindow
 from invoice_chaser.schemas import LOOKUP_REQUESTS, ORDER_MATCHES, SUPPLIER_MATCHES, column_names
 
@@ -16,14 +17,13 @@ from invoice_chaser.schemas import LOOKUP_REQUESTS, ORDER_MATCHES, SUPPLIER_MATC
 def orders_in_window(orders: DataFrame, window: DateWindow, run_days: Sequence[date]) -> DataFrame:
     """Each order once for every run day, as `run_date`, whose window covers its date."""
     span = F.col("order_date").between(window.start(min(run_days)), window.end(max(run_days)))
-    by_run = orders.where(span).withColumn("run_date", F.explode(F.lit(list(run_days))))
+    by_run = orders.where(span).withColumn("run_date", F.explode(date_array(run_days)))
     return by_run.where(window.covers("order_date", F.col("run_date")))
 
 
 def match_by_order(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:
     """One match per route-1 request and order row with its number, of whichever supplier."""
-    orders = count_copies(recent_orders.select("run_date", "order_no", "warehouse", "order_date"))
-    matches = join_counted(on_route(routed, Route.BY_ORDER), orders, ["run_date", "order_no"])
+    matches = on_route(routed, Route.BY_ORDER).join(recent_orders, ["run_date", "order_no"])
     return matches.select("run_date", *column_names(ORDER_MATCHES), "copies")
 
 

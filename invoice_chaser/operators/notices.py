@@ -1,14 +1,13 @@
 """From work items to messages, alerts and audit records. Delivery is a mailer's job."""
 
 from collections.abc import Mapping
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Kind, Route
-from invoice_chaser.functions.dates import local_time
+from invoice_chaser.functions.dates import at_time
 from invoice_chaser.functions.statuses import notice_kind
 from invoice_chaser.functions.text import fill_template, null_if_empty, split_addresses
 from invoice_chaser.operators.skew import number_rows, per_key
@@ -72,12 +71,12 @@ def queued_items(queue: DataFrame) -> DataFrame:
     return _classify(items)
 
 
-def worklist_items(worklist: DataFrame, queued_at: datetime) -> DataFrame:
-    """Every worklist row as an item queued at the given time. Such items have no id."""
+def worklist_items(worklist: DataFrame, params: RunParams) -> DataFrame:
+    """Every worklist row as an item queued on its day at the hour of the run. Such items have no id."""
     as_queued = {
         "item_id": F.lit(None).cast("bigint"),
         "warehouse": null_if_empty("warehouse"),
-        "queued_at": local_time(queued_at),
+        "queued_at": at_time("run_date", params.run_ts.time()),
         "deliveries": F.lit(1).cast("bigint"),
     }
     return _classify(worklist.withColumns(as_queued))

@@ -4,73 +4,69 @@ All frames here are counted (see `skew`) and keyed by `run_date`, so one plan ca
 of days.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Method, Route
+from invoice_chaser.functions.aggregates import any_row
 from invoice_chaser.functions.order_refs import order_method, order_number
 from invoice_chaser.functions.statuses import has_error, has_failed, is_credit, is_pending
-from invoice_chaser.operators.ledger import drop_closed
-from invoice_chaser.operators.skew import count_copies, join_counted, per_key
+from invoice_chaser.operators.skew import count_copies, per_key
 from invoice_chaser.schemas import ROUTED, STATUSES, column_names
 
 INVOICE_DAY = ["run_date", "document"]
 
 
-def open_invoices(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The credit rows, in any stage, of the invoices that the ledger has not closed."""
+def open_invoices(snapshots: DataFrame, closed: DataFrame) -> DataFrame:
+    """The credit rows, in any stage, of the invoices that are not among the `closed` documents.
+
+    Pending rows get their `order_no` and its `method`; on other rows both are null.
+    """
     credit = snapshots.where(is_credit() & F.col("document").isNotNull())
-    return drop_closed(count_copies(credit.select(*INVOICE_DAY, "order_ref", "supplier_id", *STATUSES)), ledger)
+    counted = count_copies(credit.select(*INVOICE_DAY, "order_ref", "supplier_id", *STATUSES))
+    pending = is_pending()
+    numbers = {"method": F.when(pending, order_method()), "order_no": F.when(pending, order_number())}
+    return counted.join(closed, "document", "left_anti").withColumns(numbers)
 
 
 def on_route(rows: DataFrame, *routes: Route) -> DataFrame:
     return rows.where(F.col("route").isin(*routes))
 
 
-def drop_invoices(rows: DataFrame, taken: DataFrame) -> DataFrame:
-    """The rows whose invoice has no row in `taken` on the same day."""
-    return rows.join(per_key(taken, INVOICE_DAY), INVOICE_DAY, "left_anti")
-
-
-def error_items(invoices: DataFrame, fallback_email: str) -> DataFrame:
-    """One row per failed acknowledgement or receipt, addressed to the fallback mailbox."""
-    failed_stages = F.array(*(F.when(has_failed(status), status) for status in ("ack", "receipt")))
-    return (
-        invoices.where(has_error())
-        .select("*", F.lit(fallback_email).alias("email"), F.explode(failed_stages).alias("error_stage"))
-        .where(F.col("error_stage").isNotNull())
-    )
+def attach_listed_contacts(invoices: DataFrame, exception_suppliers: DataFrame) -> DataFrame:
+    """Repeat each pending row without an order number for every `email` that is `listed` for its supplier."""
+    contacts = exception_suppliers.select(F.col("supplier_id").alias("listed_id"), "email")
+    applies = (F.col("supplier_id") == F.col("listed_id")) & (F.col("method") == Method.NONE)
+    return invoices.join(contacts, applies, "left").withColumn("listed", F.col("listed_id").isNotNull())
 
 
-def exception_items(invoices: DataFrame, exception_suppliers: DataFrame) -> DataFrame:
-    """One row per invoice row and contact that is listed for its supplier."""
-    contacts = count_copies(exception_suppliers.select("supplier_id", "email"))
-    return join_counted(invoices, contacts, ["supplier_id"])
+def failed_stages() -> Column:
+    """The names of the failed ones among the acknowledgement and the goods receipt."""
+    return F.array_compact(F.array(*(F.when(has_failed(status), status) for status in ("ack", "receipt"))))
 
 
 def route_invoices(invoices: DataFrame, exception_suppliers: DataFrame, fallback_email: str) -> DataFrame:
     """Put each open invoice row that needs action on one of the routes 1 to 4.
 
-    A usable order number wins over the exception list, and that over the supplier's orders. Where
-    the rows of one invoice disagree, a rescued number on one row takes those without a number off
-    both other routes, and a listed supplier on one row takes the rest off route 3.
+    An error gives a row per failed stage. For a pending row, a usable order number wins over the
+    exception list, and that over the supplier's orders. Where the rows of one invoice disagree, a
+    rescued number on one row takes those without a number off both other routes, and a listed
+    supplier on one row takes the rest off route 3.
     """
-    pending = invoices.where(is_pending()).withColumns({"method": order_method(), "order_no": order_number()})
-    rescued = pending.where(F.col("method") == Method.RESCUED)
-    unnumbered = drop_invoices(pending.where(F.col("method") == Method.NONE), rescued)
-    listed = exception_items(unnumbered, exception_suppliers)
-    by_route = {
-        Route.BY_ORDER: pending.where(F.col("method") != Method.NONE),
-        Route.LISTED_SUPPLIER: listed,
-        Route.BY_SUPPLIER: drop_invoices(unnumbered, listed),
-        Route.STATUS_ERROR: error_items(invoices, fallback_email),
-    }
-    return union_routes(by_route).select("run_date", *column_names(ROUTED), "copies")
-
-
-def union_routes(by_route: dict[Route, DataFrame]) -> DataFrame:
-    """The frames as one, each marked with its `route`; a column that a frame lacks is null."""
-    marked = [rows.withColumn("route", F.lit(route)) for route, rows in by_route.items()]
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), marked)
+    rows = attach_listed_contacts(invoices.where(F.col("method").isNotNull() | has_error()), exception_suppliers)
+    rescued = F.col("method") == Method.RESCUED
+    reassigned = per_key(rows.where(rescued | F.col("listed")), INVOICE_DAY, any_row(rescued).alias("by_rescue"))
+    route = (
+        F.when(has_error(), Route.STATUS_ERROR)
+        .when(F.col("order_no").isNotNull(), Route.BY_ORDER)
+        .when(F.col("by_rescue"), None)
+        .when(F.col("listed"), Route.LISTED_SUPPLIER)
+        .when(F.col("by_rescue").isNull(), Route.BY_SUPPLIER)
+    )
+    return (
+        rows.join(reassigned, INVOICE_DAY, "left")
+        .withColumns({"route": route, "email": F.when(has_error(), fallback_email).otherwise(F.col("email"))})
+        .where(F.col("route").isNotNull())
+        .withColumn("error_stage", F.explode_outer(failed_stages()))
+        .select("run_date", *column_names(ROUTED), "copies")
+    )

@@ -1,8 +1,8 @@
 """Building blocks for data in which one key, or one repeated row, holds a large share of all rows.
 
-Tables are bags, and a join of two bags multiplies their repeats. Steps that join bags therefore
-work on *counted* frames, which hold each row once with its number of `copies`. The copies are
-written out again only when a result is delivered.
+Tables are bags, and a join of two bags multiplies their repeats. Steps that would do so work on
+*counted* frames, in which a row stands for its number of `copies`. The copies are written out again
+only when a result is delivered.
 """
 
 from collections.abc import Sequence
@@ -33,12 +33,6 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return per_key(rows, rows.columns, F.count("*").alias("copies"))
 
 
-def join_counted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """The inner or left join of two counted frames, itself counted."""
-    joined = left.join(right.withColumnRenamed("copies", "_partners"), list(keys), how)
-    return joined.withColumn("copies", F.col("copies") * F.coalesce("_partners", F.lit(1))).drop("_partners")
-
-
 def repeat_copies(counted: DataFrame, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
     """The bag that a counted frame stands for.
 

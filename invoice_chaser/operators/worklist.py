@@ -1,13 +1,15 @@
 """From routes and lookups to the worklist: invoice, contact, route and statuses. Frames are counted."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
 from invoice_chaser.functions.statuses import is_pending
 from invoice_chaser.functions.text import null_if_empty
-from invoice_chaser.operators.routing import INVOICE_DAY, drop_invoices, on_route, union_routes
-from invoice_chaser.operators.skew import count_copies, join_counted, per_key
+from invoice_chaser.operators.routing import INVOICE_DAY, on_route
+from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import STATUSES, WORKLIST, column_names
 
@@ -17,8 +19,7 @@ WORKLIST_COLUMNS = ("run_date", *column_names(WORKLIST), "copies")
 
 def attach_contacts(order_matches: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Each match once per contact row of its warehouse, active or not; without any, once."""
-    contacts = count_copies(warehouses.select("warehouse", "email"))
-    return join_counted(order_matches, contacts, ["warehouse"], "left")
+    return order_matches.join(warehouses.select("warehouse", "email"), "warehouse", "left")
 
 
 def dedupe_warehouses(supplier_matches: DataFrame) -> DataFrame:
@@ -62,21 +63,25 @@ def work_items(
     """The items of routes 1 to 4 as one list, each with its contact."""
     by_order = attach_contacts(order_matches, warehouses).withColumn("order_ref", F.col(params.rejoin_on))
     by_supplier = collapse_contacts(supplier_matches, warehouses, params.email_separator)
-    looked_up = union_routes({Route.BY_ORDER: by_order, Route.BY_SUPPLIER: by_supplier})
-    addressed = on_route(routed, Route.LISTED_SUPPLIER, Route.STATUS_ERROR).withColumn("warehouse", F.lit(""))
-    return looked_up.select(*ITEM_COLUMNS).unionByName(addressed.select(*ITEM_COLUMNS))
+    routes = (
+        by_order.withColumn("route", F.lit(Route.BY_ORDER)),
+        by_supplier.withColumn("route", F.lit(Route.BY_SUPPLIER)),
+        on_route(routed, Route.LISTED_SUPPLIER, Route.STATUS_ERROR).withColumn("warehouse", F.lit("")),
+    )
+    return reduce(DataFrame.union, (items.select(*ITEM_COLUMNS) for items in routes))
 
 
 def attach_statuses(items: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each item once per invoice row with its document and order reference."""
     keys = [*INVOICE_DAY, "order_ref"]
-    statuses = per_key(invoices, [*keys, *STATUSES], F.sum("copies").alias("copies"))
-    return join_counted(items, statuses, keys).select(*WORKLIST_COLUMNS)
+    statuses = per_key(invoices, [*keys, *STATUSES], F.sum("copies").alias("invoice_rows"))
+    copies = F.col("copies") * F.col("invoice_rows")
+    return items.join(statuses, keys).withColumn("copies", copies).select(*WORKLIST_COLUMNS)
 
 
 def unresolved_items(invoices: DataFrame, resolved: DataFrame, fallback_email: str) -> DataFrame:
     """The pending rows of invoices for which no route found anybody, for the fallback mailbox."""
-    left_over = drop_invoices(invoices.where(is_pending()), resolved)
+    left_over = invoices.where(is_pending()).join(per_key(resolved, INVOICE_DAY), INVOICE_DAY, "left_anti")
     fallback = {"email": F.lit(fallback_email), "route": F.lit(Route.UNRESOLVED), "warehouse": F.lit("")}
     return left_over.withColumns(fallback).select(*WORKLIST_COLUMNS)
 

@@ -6,27 +6,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser import schemas
 from invoice_chaser.operators.days import distinct_days
-from invoice_chaser.operators.ledger import drop_closed
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans.daily import finish_day, ledger_at_start, send_notices
+from invoice_chaser.plans import daily
 from invoice_chaser.plans.loading import ingest_export
-from invoice_chaser.plans.reporting import publish_report
 from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
-from invoice_chaser.session import scratch_folder
 from invoice_chaser.sources.store import Store
-from invoice_chaser.sources.tables import DatedTable
 
+# More days per pass save shuffles of the ledger and the orders; fewer lose less work in a stop.
+DAYS_PER_PASS = 10
 
-def catch_up(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> DataFrame:
+
+def catch_up(
+    store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days_per_pass: int = DAYS_PER_PASS
+) -> DataFrame:
     """Run every unfinished snapshot day from the day of `params` on, and return the final ledger.
 
     Each run takes place at the hour of `params`. After a stop, call it again.
     """
     finished = max(store.ledger.days(), default=date.min)
-    waiting = distinct_days(snapshots.where(F.col("run_date") >= params.run_date))
-    run_days(store, snapshots, directory, params, [day for day in waiting if day > finished])
+    waiting = [day for day in distinct_days(snapshots.where(F.col("run_date") >= params.run_date)) if day > finished]
+    run_days(store, snapshots, directory, params, waiting, days_per_pass)
     return store.ledger.read()
 
 
@@ -43,21 +43,18 @@ def correct_day(store: Store, export: DataFrame, directory: Directory, load: Run
     return store.ledger.read()
 
 
-def run_days(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days: Sequence[date]) -> None:
-    """Store the worklist, messages, audit rows, report and ledger version of each day, in order.
-
-    The ledger decides only whether an invoice is on a day's worklist, never how it is routed. So
-    the costly routing and lookups run once for all days, and each day merely drops the invoices
-    that have been closed in the meantime.
-    """
-    if not days:
-        return
-    opening = ledger_at_start(store, snapshots, params.on(days[0]))
-    candidates = DatedTable(store.spark, scratch_folder(store.spark, "candidates"), f"{schemas.WORKLIST}, copies bigint")
-    candidates.append(WorklistPlan(snapshots, opening, directory, params, days).worklist)
-    for day in days:
-        run = params.on(day)
-        ledger = ledger_at_start(store, snapshots, run)
-        draft = send_notices(store, drop_closed(candidates.read([day]), ledger), ledger, run)
-        publish_report(store, snapshots, draft.rows, run)
-        finish_day(store, draft, run)
+def run_days(
+    store: Store,
+    snapshots: DataFrame,
+    directory: Directory,
+    params: RunParams,
+    days: Sequence[date],
+    days_per_pass: int = DAYS_PER_PASS,
+) -> None:
+    """Store the worklist, messages, audit rows, report and ledger version of each of the ascending days."""
+    for start in range(0, len(days), days_per_pass):
+        span = days[start : start + days_per_pass]
+        plan = WorklistPlan(snapshots, store.ledger.newest_before(span[0]), directory, params, span)
+        draft = daily.send_notices(store, plan)
+        daily.report_on(store, plan, draft)
+        daily.finish(store, draft, params)

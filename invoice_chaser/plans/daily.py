@@ -1,7 +1,7 @@
-"""One day's follow-up.
+"""The follow-up run, for one day or for several days in one pass.
 
-A run starts from the newest ledger version before its day, replaces each of the day's tables, and
-publishes the day's ledger version last. That version is what marks the day as finished: a run that
+A pass starts from the newest ledger version before its first day, replaces its days in each table,
+and publishes their ledger versions last. A version is what marks a day as finished: a pass that
 stops anywhere earlier is simply started again, and gives the same tables and message keys.
 """
 
@@ -9,17 +9,17 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
-from invoice_chaser.operators import notices
-from invoice_chaser.operators.ledger import close_ledger, record_notices
+from invoice_chaser.operators import notices, timeline
 from invoice_chaser.operators.routing import on_route
 from invoice_chaser.operators.skew import repeat_copies
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans import loading
-from invoice_chaser.plans.reporting import publish_report
+from invoice_chaser.plans.reporting import publish_reports, read_report
 from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
-from invoice_chaser.session import concurrently
+from invoice_chaser.session import checkpointed, concurrently
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import Draft
 
@@ -36,6 +36,7 @@ class DayInputs(NamedTuple):
 def run_day(store: Store, inputs: DayInputs, params: RunParams) -> DataFrame:
     """Load the day's inputs, follow up every open invoice, and return the day's report."""
     day = params.run_date
+    opening = store.ledger.newest_before(day)
     snapshot, *lists = concurrently(
         store.spark,
         lambda: loading.ingest_export(store, inputs.export, params),
@@ -45,82 +46,83 @@ def run_day(store: Store, inputs: DayInputs, params: RunParams) -> DataFrame:
     )
     loading.expire_snapshots(store, params)
 
-    ledger = ledger_at_start(store, snapshot, params)
-    plan = WorklistPlan(snapshot, ledger, Directory(*lists), params)
+    plan = WorklistPlan(snapshot, opening, Directory(*lists), params)
     draft, *_ = concurrently(
         store.spark,
-        lambda: send_notices(store, plan.worklist, ledger, params),
-        lambda: store_addressed_items(store, plan, day),
-        lambda: store_order_matches(store, plan, day),
-        lambda: store_supplier_matches(store, plan, day),
-        lambda: send_alerts(store, plan, params),
+        lambda: send_notices(store, plan),
+        lambda: store_addressed_items(store, plan),
+        lambda: store_order_matches(store, plan),
+        lambda: store_supplier_matches(store, plan),
+        lambda: send_alerts(store, plan),
     )
-    report = publish_report(store, snapshot, draft.rows, params)
-    finish_day(store, draft, params)
-    return report
+    report_on(store, plan, draft)
+    finish(store, draft, params)
+    return read_report(store, day)
 
 
 def advance_ledger(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> DataFrame:
     """Send and record the notices for a snapshot that is already loaded; return the next ledger."""
-    return finish_day(store, notify_day(store, snapshots, directory, params), params)
+    plan = WorklistPlan(snapshots, store.ledger.newest_before(params.run_date), directory, params)
+    finish(store, send_notices(store, plan), params)
+    return store.ledger.read(params.run_date)
 
 
-def notify_day(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> Draft:
-    """All of `advance_ledger` but its last step: the day stays unfinished."""
-    ledger = ledger_at_start(store, snapshots, params)
-    return send_notices(store, WorklistPlan(snapshots, ledger, directory, params).worklist, ledger, params)
+def store_addressed_items(store: Store, plan: WorklistPlan) -> DataFrame:
+    """Replace the stored exception items and error items, which need no lookup; return both."""
 
+    def items(route: Route) -> DataFrame:
+        return repeat_copies(on_route(plan.routed, route))
 
-def ledger_at_start(store: Store, snapshots: DataFrame, params: RunParams) -> DataFrame:
-    """The ledger that the run routes against: the newest earlier version, after the day's closing."""
-    return close_ledger(store.ledger.newest_before(params.run_date), snapshots, params)
-
-
-def store_addressed_items(store: Store, plan: WorklistPlan, day: date) -> DataFrame:
-    """Replace the day's exception items and error items, which need no lookup; return both."""
-    listed, failed = (repeat_copies(on_route(plan.routed, route)) for route in (Route.LISTED_SUPPLIER, Route.STATUS_ERROR))
-    stored_listed, stored_failed = concurrently(
+    listed, failed = concurrently(
         store.spark,
-        lambda: store.exception_items.replace_day(day, listed),
-        lambda: store.error_items.replace_day(day, failed),
+        lambda: store.exception_items.replace_days(plan.days, items(Route.LISTED_SUPPLIER)),
+        lambda: store.error_items.replace_days(plan.days, items(Route.STATUS_ERROR)),
     )
-    return stored_listed.unionByName(stored_failed)
+    return listed.unionByName(failed)
 
 
-def store_order_matches(store: Store, plan: WorklistPlan, day: date) -> DataFrame:
-    return store.order_matches.replace_day(day, repeat_copies(plan.order_matches))
+def store_order_matches(store: Store, plan: WorklistPlan) -> DataFrame:
+    return store.order_matches.replace_days(plan.days, repeat_copies(plan.order_matches))
 
 
-def store_supplier_matches(store: Store, plan: WorklistPlan, day: date) -> DataFrame:
-    return store.supplier_matches.replace_day(day, plan.supplier_matches)
+def store_supplier_matches(store: Store, plan: WorklistPlan) -> DataFrame:
+    return store.supplier_matches.replace_days(plan.days, plan.supplier_matches)
 
 
-def store_worklist(store: Store, worklist: DataFrame, day: date) -> DataFrame:
-    return store.worklist.replace_day(day, repeat_copies(worklist))
+def store_worklist(store: Store, worklist: DataFrame, days: list[date]) -> DataFrame:
+    return store.worklist.replace_days(days, repeat_copies(worklist))
 
 
-def send_alerts(store: Store, plan: WorklistPlan, params: RunParams) -> DataFrame:
-    """Replace the day's alerts in the outbox by one for each lookup that found nothing."""
-    return store.alerts.replace_day(params.run_date, notices.render_alerts(repeat_copies(plan.misses), params))
+def send_alerts(store: Store, plan: WorklistPlan) -> DataFrame:
+    """Replace the alerts in the outbox by one for each lookup that found nothing."""
+    return store.alerts.replace_days(plan.days, notices.render_alerts(repeat_copies(plan.misses), plan.params))
 
 
-def send_notices(store: Store, worklist: DataFrame, ledger: DataFrame, params: RunParams) -> Draft:
-    """Replace the day's worklist, messages and audit rows; return the next ledger, unpublished."""
-    day = params.run_date
-    items = notices.worklist_items(store_worklist(store, worklist, day), params.run_ts)
-    due = notices.with_notice(items)
+def send_notices(store: Store, plan: WorklistPlan) -> Draft:
+    """Replace the worklist, messages and audit rows; return the next ledger versions, unpublished."""
+    days, params = plan.days, plan.params
+    candidates = notices.with_notice(notices.worklist_items(plan.worklist, params))
+    periods = checkpointed(timeline.follow_invoices(plan.opening, candidates, plan.snapshots, params))
+    worklist = store_worklist(store, timeline.while_followed(plan.worklist, periods), days)
+    items = notices.worklist_items(worklist, params)
+    sent = notices.with_notice(items)
     draft, *_ = concurrently(
         store.spark,
-        lambda: store.ledger.draft(record_notices(ledger, due, params)),
-        lambda: store.outbox.replace_day(day, notices.render_messages(due, params)),
-        lambda: store.audit.replace_day(day, notices.audit_rows(items)),
+        lambda: store.ledger.draft(days, timeline.ledger_versions(plan.opening, sent, periods, days, params)),
+        lambda: store.outbox.replace_days(days, notices.render_messages(sent, params)),
+        lambda: store.audit.replace_days(days, notices.audit_rows(items)),
     )
     return draft
 
 
-def finish_day(store: Store, draft: Draft, params: RunParams) -> DataFrame:
-    """Publish the day's ledger version and drop the versions past the replay horizon."""
-    ledger = store.ledger.publish(params.run_date, draft)
+def report_on(store: Store, plan: WorklistPlan, draft: Draft) -> None:
+    """Publish each day's report from the ledger as that day's run leaves it."""
+    handled = draft.rows.where(F.to_date("updated_at") == F.col("run_date"))
+    publish_reports(store, plan.snapshots, handled, plan.days, plan.params)
+
+
+def finish(store: Store, draft: Draft, params: RunParams) -> None:
+    """Publish the ledger versions and drop those past the replay horizon."""
+    store.ledger.publish(draft)
     if params.replay_horizon_days is not None:
-        store.ledger.keep_replayable_from(params.run_date - timedelta(days=params.replay_horizon_days))
-    return ledger
+        store.ledger.keep_replayable_from(max(draft.folders) - timedelta(days=params.replay_horizon_days))

@@ -19,12 +19,12 @@ class EmptyPeriodError(ValueError):
 
 def import_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
     """Store clean snapshot rows of any days, replacing what the store holds for those days."""
-    return store.snapshots.replace_days(snapshots)
+    return store.snapshots.replace_days_of(snapshots)
 
 
-def import_ledger(store: Store, ledger: DataFrame, as_of: date) -> DataFrame:
+def import_ledger(store: Store, ledger: DataFrame, as_of: date) -> None:
     """Store a clean ledger as the version that the first run after `as_of` starts from."""
-    return store.ledger.publish(as_of, store.ledger.draft(ledger))
+    store.ledger.publish(store.ledger.draft([as_of], ledger))
 
 
 def ingest_export(store: Store, export: DataFrame, params: RunParams) -> DataFrame:
@@ -39,8 +39,8 @@ def ingest_export(store: Store, export: DataFrame, params: RunParams) -> DataFra
     undated = conform.unreadable_dates(export, "fecha_documento", params.date_format)
     stored, _ = concurrently(
         store.spark,
-        lambda: store.snapshots.replace_day(params.run_date, snapshot),
-        lambda: store.export_quarantine.replace_day(params.run_date, undated),
+        lambda: store.snapshots.replace_days([params.run_date], snapshot),
+        lambda: store.export_quarantine.replace_days([params.run_date], undated),
     )
     return stored
 

@@ -19,12 +19,12 @@ def write_outbox(store: Store, queue: DataFrame, params: RunParams) -> DataFrame
     """Replace the messages of every day in the clean queue by one per item with a notice."""
     messages = render_messages(with_notice(queued_items(queue)), params)
     queued_days = distinct_days(queue.select(F.to_date("queued_at").alias("run_date")))
-    return store.outbox.replace_days(messages, also=queued_days)
+    return store.outbox.replace_days(queued_days, messages)
 
 
 def write_audit(store: Store, queue: DataFrame) -> DataFrame:
     """Replace the audit rows of every day in the clean queue by one per item."""
-    return store.audit.replace_days(audit_rows(queued_items(queue)))
+    return store.audit.replace_days_of(audit_rows(queued_items(queue)))
 
 
 def record_queue(store: Store, queue: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def record_queue(store: Store, queue: DataFrame) -> DataFrame:
     published. So pass all items since then; a rerun counts none of them twice.
     """
     merged = merge_notices(store.ledger.read(revision=0), with_notice(queued_items(queue)))
-    return store.ledger.revise_newest(store.ledger.draft(merged))
+    return store.ledger.revise_newest(merged)
 
 
 def _by_month(ledger: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Jobs that publish the reconciliation report."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.operators.conform import on_day
-from invoice_chaser.operators.days import distinct_days
+from invoice_chaser.operators.days import distinct_days, on_days
+from invoice_chaser.operators.ledger import last_notice_day
 from invoice_chaser.operators.report import order_by_route, reconcile
 from invoice_chaser.params import RunParams
 from invoice_chaser.session import concurrently
@@ -14,26 +16,29 @@ from invoice_chaser.sources.files import write_csv
 from invoice_chaser.sources.store import Store
 
 
-def publish_report(store: Store, snapshots: DataFrame, ledger: DataFrame, params: RunParams) -> DataFrame:
-    """Store the run day's report, write it out for people, and return it in route order."""
-    store.report.replace_day(params.run_date, reconcile(on_day(snapshots, params.run_date), ledger))
-    return _write_out(store, params)
+def publish_reports(
+    store: Store, snapshots: DataFrame, ledger: DataFrame, days: Sequence[date], params: RunParams
+) -> DataFrame:
+    """Store the reports of the given days, and return them.
 
+    One join serves all days. Each report is also written out for people, in route order, under a
+    name that ends in the hour of `params`.
+    """
 
-def backfill_reports(store: Store, snapshots: DataFrame, ledger: DataFrame, params: RunParams) -> DataFrame:
-    """Rebuild the report of every snapshot day up to the ledger's last notice, and return them all.
+    def write_out(day: date) -> None:
+        write_csv(read_report(store, day), store.report_folder(params.on(day).run_ts))
 
-    One join serves all days. Each report is named for the hour of `params`.
-    """
-    last_notice = ledger.agg(F.max("updated_at").cast("date")).first()[0]
-    worked = snapshots.where(F.col("run_date") <= last_notice)
-    days = distinct_days(worked)
-    reports = store.report.replace_days(reconcile(worked, ledger), also=days)
-    concurrently(store.spark, *(partial(_write_out, store, params.on(day)) for day in days))
+    reports = store.report.replace_days(days, reconcile(on_days(snapshots, days), ledger))
+    concurrently(store.spark, *(partial(write_out, day) for day in days))
     return reports
 
 
-def _write_out(store: Store, params: RunParams) -> DataFrame:
-    report = order_by_route(store.report.read([params.run_date])).drop("run_date")
-    write_csv(report, store.report_folder(params.run_ts))
-    return report
+def backfill_reports(store: Store, snapshots: DataFrame, ledger: DataFrame, params: RunParams) -> DataFrame:
+    """Publish the report of every snapshot day up to the ledger's last notice, and return them all."""
+    worked = distinct_days(snapshots.where(F.col("run_date") <= last_notice_day(ledger)))
+    return publish_reports(store, snapshots, ledger, worked, params)
+
+
+def read_report(store: Store, day: date) -> DataFrame:
+    """A day's stored report, in route order."""
+    return order_by_route(store.report.read([day])).drop("run_date")

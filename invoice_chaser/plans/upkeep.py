@@ -11,13 +11,13 @@ from invoice_chaser.sources.store import Store
 
 def close_stored_ledger(store: Store, snapshots: DataFrame, params: RunParams) -> DataFrame:
     """Apply the run day's closing, and nothing else, as a revision of the newest ledger version."""
-    return store.ledger.revise_newest(store.ledger.draft(close_ledger(store.ledger.read(), snapshots, params)))
+    return store.ledger.revise_newest(close_ledger(store.ledger.read(), snapshots, params))
 
 
 def compact_stored_ledger(store: Store) -> DataFrame:
     """Revise the newest ledger version to one row per invoice; return the rows with `source_rows`."""
     compacted = checkpointed(compact_ledger(store.ledger.read()))
-    store.ledger.revise_newest(store.ledger.draft(compacted))
+    store.ledger.revise_newest(compacted)
     return compacted
 
 

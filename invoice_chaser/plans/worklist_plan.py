@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
 from invoice_chaser.operators import lookups, routing, worklist
+from invoice_chaser.operators.days import on_days
+from invoice_chaser.operators.ledger import closed_by_run_day
 from invoice_chaser.params import RunParams
 from invoice_chaser.session import checkpointed
 
@@ -23,7 +25,10 @@ class Directory(NamedTuple):
 
 
 class WorklistPlan:
-    """Routes the invoices that `ledger` leaves open, on the run day or on each of several `days`.
+    """Routes the run day's invoices, or those of several `days`, against the `opening` ledger.
+
+    Invoices that are closed once the first day's closing is applied are left out. Those that a
+    later day closes are still in; `operators.timeline` finds them.
 
     Creating the plan runs the routing. It and the other steps that several later ones read are
     checkpointed; the rest stay lazy. All results carry `run_date`, and all but `supplier_matches`
@@ -33,20 +38,21 @@ class WorklistPlan:
     def __init__(
         self,
         snapshots: DataFrame,
-        ledger: DataFrame,
+        opening: DataFrame,
         directory: Directory,
         params: RunParams,
         days: Sequence[date] = (),
     ):
-        days = days or [params.run_date]
-        self._params = params
+        self.days = sorted(days) or [params.run_date]
+        self.snapshots = on_days(snapshots, self.days)
+        self.opening = opening
+        self.params = params
         self._warehouses = directory.warehouses
-        self._numbered_orders = lookups.orders_in_window(directory.orders, params.order_window, days)
-        self._supplier_orders = lookups.orders_in_window(directory.orders, params.supplier_window, days)
+        self._numbered_orders = lookups.orders_in_window(directory.orders, params.order_window, self.days)
+        self._supplier_orders = lookups.orders_in_window(directory.orders, params.supplier_window, self.days)
 
-        # The range reaches the scan even where `run_date` is derived from a timestamp.
-        wanted = F.col("run_date").between(min(days), max(days)) & F.col("run_date").isin(*days)
-        self.invoices = checkpointed(routing.open_invoices(snapshots.where(wanted), ledger))
+        closed = closed_by_run_day(opening, snapshots, params.on(self.days[0]))
+        self.invoices = checkpointed(routing.open_invoices(self.snapshots, closed))
         self.routed = checkpointed(
             routing.route_invoices(self.invoices, directory.exception_suppliers, params.fallback_email)
         )
@@ -67,10 +73,10 @@ class WorklistPlan:
     def worklist(self) -> DataFrame:
         """Every open invoice that needs action, with its contact, route and statuses."""
         items = worklist.work_items(
-            self.routed, self.order_matches, self.supplier_matches, self._warehouses, self._params
+            self.routed, self.order_matches, self.supplier_matches, self._warehouses, self.params
         )
         resolved = checkpointed(worklist.attach_statuses(items, self.invoices))
-        return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self._params.fallback_email))
+        return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))
 
     def row_counts(self) -> DataFrame:
         """Per step and route, the rows that the step hands on and their distinct invoices."""

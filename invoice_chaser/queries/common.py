@@ -2,9 +2,8 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from invoice_chaser.operators.ledger import close_ledger
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.loading import import_ledger
 from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
@@ -37,11 +36,6 @@ def directory(inputs: InputFolder) -> Directory:
     return Directory(inputs.orders, inputs.warehouses, inputs.exception_suppliers)
 
 
-def closed_ledger(inputs: InputFolder, params: RunParams) -> DataFrame:
-    """The input ledger after the run day's closing."""
-    return close_ledger(inputs.ledger, inputs.snapshots, params)
-
-
 def day_plan(inputs: InputFolder, params: RunParams) -> WorklistPlan:
     """The run day's routing of the input snapshot."""
-    return WorklistPlan(inputs.snapshots, closed_ledger(inputs, params), directory(inputs), params)
+    return WorklistPlan(inputs.snapshots, inputs.ledger, directory(inputs), params)

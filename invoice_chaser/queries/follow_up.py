@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from invoice_chaser.analytics import follow_up
 from invoice_chaser.params import RunParams
-from invoice_chaser.queries.common import MORNING_RUN, closed_ledger, day_plan, open_inputs
+from invoice_chaser.queries.common import MORNING_RUN, day_plan, open_inputs
 
 
 def due_date_risk(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The invoices that still need action although payment is overdue or due within a week."""
     inputs = open_inputs(spark, data_dir)
-    return follow_up.due_date_risk(inputs.snapshots, closed_ledger(inputs, params), params)
+    return follow_up.due_date_risk(inputs.snapshots, inputs.ledger, params)
 
 
 def silenced_invoices(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The invoices that still need action but get no more notices, with the reason."""
     inputs = open_inputs(spark, data_dir)
-    return follow_up.silenced_invoices(inputs.snapshots, closed_ledger(inputs, params), params)
+    return follow_up.silenced_invoices(inputs.snapshots, inputs.ledger, params)
 
 
 def ledger_drift(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

@@ -39,7 +39,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, params: RunParams = M
     """
     inputs = open_inputs(spark, data_dir)
     store = store_with_ledger(inputs, params)
-    daily.notify_day(store, inputs.snapshots, directory(inputs), params)
+    daily.send_notices(store, day_plan(inputs, params))
     daily.advance_ledger(store, inputs.snapshots, directory(inputs), params)
     return messages_against_ledger(store.outbox.read([params.run_date]), store.ledger.read(params.run_date))
 

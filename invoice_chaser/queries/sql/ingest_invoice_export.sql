@@ -4,7 +4,8 @@ FROM (
         nullif(trim(tipo_documento, ' '), '') AS document_type,
         nullif(trim(numero_documento, ' '), '') AS document,
         CASE
-            WHEN regexp_full_match(trim(fecha_documento, ' '), '[0-9]{4}/[0-9]{2}/[0-9]{2}') AND trim(fecha_documento, ' ') >= '0001'
+            WHEN regexp_full_match(trim(fecha_documento, ' '), '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                AND trim(fecha_documento, ' ') >= '0001'
                 THEN try_strptime(trim(fecha_documento, ' '), '%Y/%m/%d')::DATE
         END AS document_date,
         nullif(trim(vence_documento, ' '), '') AS due_date,

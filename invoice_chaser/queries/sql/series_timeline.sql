@@ -12,7 +12,8 @@ WITH counted AS (
 happenings AS (
     SELECT * FROM counted
     UNION SELECT document, run_date, 'terminal' FROM series_candidates WHERE kind NOT LIKE '%reminder'
-    UNION SELECT document, run_date, stage FROM clean_snapshots WHERE run_date >= DATE '2024-01-15' AND stage = 'settled'
+    UNION SELECT document, run_date, stage FROM clean_snapshots
+    WHERE run_date >= DATE '2024-01-15' AND stage = 'settled'
 ),
 opening AS (
     SELECT document, bool_or(closed) AS closed, max(receipt_reminders) AS receipts, max(decision_reminders) AS decisions

@@ -21,7 +21,7 @@ def route_invoices(spark: SparkSession, data_dir: str, params: RunParams = MORNI
     requests for the two lookups.
     """
     plan = day_plan(open_inputs(spark, data_dir), params)
-    addressed = daily.store_addressed_items(new_store(spark), plan, params.run_date)
+    addressed = daily.store_addressed_items(new_store(spark), plan)
     requests = repeat_copies(on_route(plan.routed, Route.BY_ORDER, Route.BY_SUPPLIER))
     return addressed.unionByName(requests).drop("run_date")
 
@@ -29,13 +29,13 @@ def route_invoices(spark: SparkSession, data_dir: str, params: RunParams = MORNI
 def lookup_by_order(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored matches of invoices that cite an order number with that order's rows and warehouses."""
     plan = day_plan(open_inputs(spark, data_dir), params)
-    return daily.store_order_matches(new_store(spark), plan, params.run_date).drop("run_date")
+    return daily.store_order_matches(new_store(spark), plan).drop("run_date")
 
 
 def lookup_by_supplier(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored matches of invoices without an order number with their supplier's recent warehouses."""
     plan = day_plan(open_inputs(spark, data_dir), params)
-    return daily.store_supplier_matches(new_store(spark), plan, params.run_date).drop("run_date")
+    return daily.store_supplier_matches(new_store(spark), plan).drop("run_date")
 
 
 def repeated_warehouses(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
@@ -46,13 +46,13 @@ def repeated_warehouses(spark: SparkSession, data_dir: str, params: RunParams =
 
 def lookup_miss_alerts(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The alerts, as stored in the outbox, about lookups that found no order."""
-    return daily.send_alerts(new_store(spark), day_plan(open_inputs(spark, data_dir), params), params).drop("run_date")
+    return daily.send_alerts(new_store(spark), day_plan(open_inputs(spark, data_dir), params)).drop("run_date")
 
 
 def build_worklist(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored worklist in route order: which invoices need a notice today, and who gets it."""
     plan = day_plan(open_inputs(spark, data_dir), params)
-    return order_by_route(daily.store_worklist(new_store(spark), plan.worklist, params.run_date)).drop("run_date")
+    return order_by_route(daily.store_worklist(new_store(spark), plan.worklist, plan.days)).drop("run_date")
 
 
 def worklist_literal_rejoin(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
@@ -68,8 +68,9 @@ def run_row_counts(spark: SparkSession, data_dir: str, params: RunParams = MORNI
 
 def daily_report(spark: SparkSession, data_dir: str, params: RunParams = PREVIOUS_RUN) -> DataFrame:
     """The published report of a day that has been worked: what needed action, and what was handled."""
-    inputs = open_inputs(spark, data_dir)
-    return reporting.publish_report(new_store(spark), inputs.snapshots, inputs.ledger, params)
+    inputs, store = open_inputs(spark, data_dir), new_store(spark)
+    reporting.publish_reports(store, inputs.snapshots, inputs.ledger, [params.run_date], params)
+    return reporting.read_report(store, params.run_date)
 
 
 def report_backfill(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

@@ -32,4 +32,4 @@ def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     losing = table.read().join(changed, list(keys), "left_semi")
     touched = distinct_days(losing.select(table.day_column).union(rows.select(table.day_column)), table.day_column)
     kept = table.read(touched).join(changed, list(keys), "left_anti")
-    table.replace_days(kept.unionByName(rows.select(*kept.columns)), also=touched)
+    table.replace_days(touched, table.balanced(kept.union(rows.select(*kept.columns))))

@@ -11,8 +11,9 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,126 +21,128 @@ from pyspark.sql import DataFrame, SparkSession
 from invoice_chaser.schemas import column_names
 from invoice_chaser.sources.folders import Folder
 
-Manifest = dict[date, list[str]]
+DayFolders = dict[date, str]
 
 
 class Table:
-    """A schema, a path, and a manifest that maps days to folders below that path."""
+    """Folders named `load=<id>/<day_column>=<day>` below a path, and a manifest that lists them by day."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str = "run_date"):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = column_names(schema)
+        self.day_column = day_column
 
     def days(self) -> list[date]:
         """The days that the table holds, in order."""
-        return sorted(self._manifest()[1])
+        return sorted(self._manifest())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped and unfinished writes. Ask while no job uses the table."""
-        used = {folder for folders in self._manifest()[1].values() for folder in folders}
+        used = {folder for folders in self._manifest().values() for folder in folders}
         used_loads = {folder.partition("/")[0] for folder in used}
         unused = []
         for load in Folder(self.spark, self.path).names("load=*"):
-            unused += self._day_folders(load) if load in used_loads else [load]
+            unused += self._day_folders(load).values() if load in used_loads else [load]
         return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
-    def _manifest(self) -> tuple[int, Manifest]:
-        """The number and the content of the newest manifest."""
-        manifests = Folder(self.spark, f"{self.path}/_manifests")
-        newest = manifests.last_name("*.json")
-        if newest is None:
-            return 0, {}
-        content = json.loads(manifests.read_text(newest))
-        return int(newest.removesuffix(".json")), {date.fromisoformat(day): content[day] for day in content}
+    @cached_property
+    def _manifests(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_manifests")
+
+    def _manifest(self, name: str | None = None) -> dict[date, list[str]]:
+        """The content of the named manifest, by default of the newest."""
+        name = name or self._manifests.last_name("*.json")
+        content = json.loads(self._manifests.read_text(name)) if name else {}
+        return {date.fromisoformat(day): folders for day, folders in content.items()}
 
-    def _commit(self, drop: Iterable[date] = (), add: dict[date, str] | None = None) -> None:
+    def _commit(self, drop: Iterable[date], add: DayFolders) -> None:
         """In one step, forget the days in `drop` and then add a folder to each day in `add`."""
-        number, manifest = self._manifest()
+        current = self._manifests.last_name("*.json")
+        manifest = self._manifest(current)
         for day in drop:
             manifest.pop(day, None)
-        for day, folder in (add or {}).items():
+        for day, folder in add.items():
             manifest.setdefault(day, []).append(folder)
-        content = json.dumps({day.isoformat(): manifest[day] for day in sorted(manifest)}, indent=1)
-        Folder(self.spark, f"{self.path}/_manifests").create_text(f"{number + 1:010d}.json", content)
-
-    def _write(self, rows: DataFrame, folder: str) -> str:
-        rows.select(*self.columns).write.parquet(f"{self.path}/{folder}")
-        return folder
+        number = int(current.removesuffix(".json")) + 1 if current else 1
+        content = {day.isoformat(): manifest[day] for day in sorted(manifest)}
+        self._manifests.create_text(f"{number:010d}.json", json.dumps(content, indent=1))
+
+    def _write(self, rows: DataFrame, days: Sequence[date] = ()) -> DayFolders:
+        """Write a new load. If `days` names just one day, the rows need no day column and no sort."""
+        load = f"load={uuid.uuid4()}"
+        if len(days) == 1:
+            rows.select(*self.columns).write.parquet(f"{self.path}/{load}/{self.day_column}={days[0]}")
+        else:
+            by_day = rows.select(self.day_column, *self.columns).write.partitionBy(self.day_column)
+            by_day.parquet(f"{self.path}/{load}")
+        return self._day_folders(load)
+
+    def _day_folders(self, load: str) -> DayFolders:
+        names = Folder(self.spark, f"{self.path}/{load}").names(f"{self.day_column}=*")
+        return {date.fromisoformat(name.partition("=")[2]): f"{load}/{name}" for name in names}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _day_folders(self, load: str) -> list[str]:
-        return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names("*=*")]
-
-    @staticmethod
-    def _new_load() -> str:
-        return f"load={uuid.uuid4()}"
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(f"{self.schema}, {self.day_column} date")
+        if paths:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).select(self.day_column, *self.columns)
 
 
 class WholeTable(Table):
     """A table that is always replaced in full."""
 
     def read(self) -> DataFrame:
-        return self._scan(folder for folders in self._manifest()[1].values() for folder in folders)
+        return self._scan(folders[-1] for folders in self._manifest().values()).drop(self.day_column)
 
     def replace(self, day: date, rows: DataFrame) -> DataFrame:
         """Make `rows`, loaded on `day`, the table's only content, and return them as stored."""
-        self._commit(drop=self.days(), add={day: self._write(rows, self._new_load())})
+        self._commit(drop=self.days(), add=self._write(rows, [day]))
         return self.read()
 
 
 class DatedTable(Table):
-    """A table partitioned by a date column, which comes first and is not part of `schema`."""
+    """A table partitioned by its day column, which comes first and is not part of `schema`.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str = "run_date"):
-        super().__init__(spark, path, schema)
-        self.day_column = day_column
+    The methods that replace rows return them as stored.
+    """
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Filters on the day column prune folders too."""
-        manifest = self._manifest()[1]
+        manifest = self._manifest()
         wanted = manifest if days is None else set(days)
-        paths = [f"{self.path}/{folder}" for day in wanted for folder in manifest.get(day, [])]
-        reader = self.spark.read.schema(f"{self.schema}, {self.day_column} date")
-        if paths:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(self.day_column, *self.columns)
+        return self._scan(folder for day in sorted(wanted) for folder in manifest.get(day, []))
 
-    def replace_day(self, day: date, rows: DataFrame) -> DataFrame:
-        """Make `rows`, even if there are none, the content of `day`, and return them as stored."""
-        folder = self._write(rows, f"{self._new_load()}/{self.day_column}={day}")
-        self._commit(drop=[day], add={day: folder})
-        return self.read([day])
+    def replace_days(self, days: Sequence[date], rows: DataFrame) -> DataFrame:
+        """Make `rows`, which must all belong to `days`, their content. A day without rows is emptied."""
+        self._commit(drop=days, add=self._write(rows, days))
+        return self.read(days)
 
-    def replace_days(self, rows: DataFrame, also: Iterable[date] = ()) -> DataFrame:
-        """Replace every day that occurs in `rows` or in `also`, and return the rows as stored."""
-        written = self._write_days(rows)
-        self._commit(drop=[*written, *also], add=written)
+    def replace_days_of(self, rows: DataFrame) -> DataFrame:
+        """Replace whichever days occur in `rows`."""
+        written = self._write(self.balanced(rows))
+        self._commit(drop=written, add=written)
         return self.read(written)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days without touching the stored ones."""
-        self._commit(add=self._write_days(rows))
+        self._commit(drop=[], add=self._write(self.balanced(rows)))
 
     def drop_days(self, days: Iterable[date]) -> None:
         """Take days out of the table without touching the others."""
-        self._commit(drop=days)
+        self._commit(drop=days, add={})
 
-    def _write_days(self, rows: DataFrame) -> dict[date, str]:
-        """Rebalancing gives a small day one file and splits a large day over many tasks."""
-        load = self._new_load()
-        balanced = rows.select(self.day_column, *self.columns).hint("rebalance", self.day_column)
-        balanced.write.partitionBy(self.day_column).parquet(f"{self.path}/{load}")
-        return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in self._day_folders(load)}
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Regroup rows of many days, so that a small day gets one file and a large one many tasks."""
+        return rows.hint("rebalance", self.day_column)
 
 
 class Draft(NamedTuple):
-    """A version that is written, but that no reader sees until it is published."""
+    """Versions that are written, but that no reader of the table sees until they are published."""
 
-    folder: str
+    folders: DayFolders
     rows: DataFrame
 
 
@@ -148,11 +151,11 @@ class VersionedTable(Table):
 
     def read(self, day: date | None = None, revision: int = -1) -> DataFrame:
         """The version of `day`, by default the newest; by default in its latest revision."""
-        manifest = self._manifest()[1]
+        manifest = self._manifest()
         day = day or max(manifest, default=None)
         if day not in manifest:
             raise LookupError(f"{self.path} has no version of {day or 'any day'}")
-        return self._scan([manifest[day][revision]])
+        return self._scan([manifest[day][revision]]).drop(self.day_column)
 
     def newest_before(self, day: date) -> DataFrame:
         """The version that a run on `day` starts from."""
@@ -161,22 +164,24 @@ class VersionedTable(Table):
             raise LookupError(f"{self.path} has no version before {day}")
         return self.read(earlier[-1])
 
-    def draft(self, rows: DataFrame) -> Draft:
-        folder = self._write(rows, self._new_load())
-        return Draft(folder, self._scan([folder]))
+    def draft(self, days: Sequence[date], rows: DataFrame) -> Draft:
+        """Write a version for each of the days; one without rows is an empty version."""
+        folders = self._write(rows, days)
+        for day in set(days) - set(folders):
+            folders |= self._write(self._scan([]), [day])
+        return Draft(folders, self._scan(folders.values()))
 
-    def publish(self, day: date, draft: Draft) -> DataFrame:
-        """Make `draft` the version of `day`. Later versions no longer follow from it and are dropped."""
-        self._commit(drop=[held for held in self.days() if held >= day], add={day: draft.folder})
-        return draft.rows
+    def publish(self, draft: Draft) -> None:
+        """Make the draft's versions visible. Later versions no longer follow from them and are dropped."""
+        self._commit(drop=[held for held in self.days() if held >= min(draft.folders)], add=draft.folders)
 
-    def revise_newest(self, draft: Draft) -> DataFrame:
-        """Make `draft` the next revision of the newest version. The earlier revisions stay readable."""
-        self._commit(add={self.days()[-1]: draft.folder})
-        return draft.rows
+    def revise_newest(self, rows: DataFrame) -> DataFrame:
+        """Store and return the next revision of the newest version. The earlier ones stay readable."""
+        self._commit(drop=[], add=self._write(rows, self.days()[-1:]))
+        return self.read()
 
     def keep_replayable_from(self, day: date) -> None:
         """Drop the versions that no run on `day` or later starts from. The newest always stays."""
         outdated = [held for held in self.days() if held < day][:-1]
         if outdated:
-            self._commit(drop=outdated)
+            self._commit(drop=outdated, add={})

@@ -126,5 +126,5 @@ class StageCounts:
     def _recount(self, batch: DataFrame) -> None:
         latest = F.max("last_inserted_at").alias("last_inserted_at")
         seen = self._members.read(distinct_days(batch)).unionByName(batch)
-        members = self._members.replace_days(seen.groupBy(*self.GROUP, "document").agg(latest))
-        self._counts.replace_days(members.groupBy(*self.GROUP).agg(F.count("*").alias("documents"), latest))
+        members = self._members.replace_days_of(seen.groupBy(*self.GROUP, "document").agg(latest))
+        self._counts.replace_days_of(members.groupBy(*self.GROUP).agg(F.count("*").alias("documents"), latest))

@@ -55,7 +55,9 @@ class OrderMatches:
             all_orders = earlier_orders.unionByName(orders.drop("on_invoice"))
             with persisted(self._pairs(invoices, all_orders).union(self._pairs(earlier_invoices, orders))) as pairs:
                 append_new(self._matches, pairs, column_names(MATCHES))
-            concurrently(self._matches.spark, lambda: self._invoices.append(invoices), lambda: self._orders.append(orders))
+            concurrently(
+                self._matches.spark, lambda: self._invoices.append(invoices), lambda: self._orders.append(orders)
+            )
 
     def _pairs(self, invoices: DataFrame, orders: DataFrame) -> DataFrame:
         citing = invoices.withColumnsRenamed({"day": "document_date", "party": "document"})
