@@ -196,14 +196,13 @@ def order_number_suggestions(snapshots: DataFrame, orders: DataFrame, params: Ru
         .withColumn("pattern", F.explode(probes))
         .join(index, ["supplier_id", "pattern"])
     )
-    # A number one edit away is found by one probe only; an equal one is found by all, and wins alone.
     exact = F.max(F.col("digits") == F.col("order_no"))
     return (
         near.groupBy(*reference, "digits")
         .agg(
             F.when(exact, F.col("digits")).otherwise(F.min("order_no")).alias("suggested_order_no"),
             F.when(exact, 0).otherwise(1).alias("distance"),
-            F.when(exact, 1).otherwise(F.count("*")).alias("candidates"),
+            F.when(exact, 1).otherwise(F.count_distinct("order_no")).alias("candidates"),
         )
         .drop("digits")
     )

@@ -1,16 +1,23 @@
 """Estimating what each further reminder gains, and where sending more stops paying.
 
-The estimates are observational. Invoices that go without a reminder are no random sample, so a
-change of caps that they suggest should be tried on part of the invoices first.
+A run sends one reminder for each pending invoice, so an invoice's n-th wait in a stage comes with
+its n-th reminder, and waits past the cap show how invoices move on when reminders do nothing any
+more. The ledger's counters can't number the waits: they stop when an invoice moves on, so they
+depend on the very outcome that is measured.
+
+The estimates are observational. Slow invoices make up more of the late waits, so the gains are
+upper bounds: they can argue for a lower cap, never for a higher one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Stage
+from invoice_chaser.functions.aggregates import least_row, newest_first
 from invoice_chaser.functions.statuses import has_advanced, is_credit, is_pending
 from invoice_chaser.operators.days import RunCalendar
-from invoice_chaser.operators.ledger import COUNTERS, compact_ledger, last_notice_day
+from invoice_chaser.operators.ledger import last_notice_day
+from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states, invoice_timeline
 from invoice_chaser.params import RunParams
 
@@ -19,65 +26,59 @@ PRIOR_WAITS = 30
 
 
 def observed_waits(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per run on which a credit invoice was pending, and whether it had `advanced` by the next.
+    """One row per run on which a reminded invoice was pending: `route`, `stage`, `wait_no` and `advanced`.
 
-    The ledger keeps counters, not dates. As a run sends one reminder until the follow-up ends, an
-    invoice's n-th wait in a stage had `reminder_no` n if its counter got that far; otherwise it had
-    none, shown as 0. That holds only for invoices dated within the history, and only up to the
-    ledger's last day, so other waits are not used.
+    The route is that of the invoice's latest reminder. Waits can be numbered only for invoices
+    dated within the history, and had reminders only up to the ledger's last day.
     """
+    latest_route = least_row(newest_first("updated_at"), "route")["route"].alias("route")
+    routes = per_key(ledger.where(is_pending()), ["document"], latest_route)
     first_day, last_day = RunCalendar(snapshots).first(), last_notice_day(ledger)
-    for_receipt = F.col("stage") == Stage.AWAITING_RECEIPT
-    wait_no = F.row_number().over(Window.partitionBy("document", "stage").orderBy("run_date"))
-    sent = F.when(for_receipt, F.col("receipt_reminders")).otherwise(F.col("decision_reminders"))
-    fully_seen = (F.col("document_date") >= first_day) & (F.col("run_date") <= last_day)
+    usable = (F.col("document_date") >= first_day) & (F.col("run_date") <= last_day) & F.col("next_stage").isNotNull()
     return (
         daily_states(snapshots, "payment_form", "document_date")
         .where(is_credit())
         .withColumn("next_stage", F.lead("stage").over(invoice_timeline()))
-        .withColumn("wait_no", wait_no)
-        .where(is_pending() & fully_seen & F.col("next_stage").isNotNull())
-        .join(compact_ledger(ledger).select("document", "route", *COUNTERS), "document", "left")
-        .select(
-            "route",
-            "stage",
-            F.when(F.col("wait_no") <= sent, F.col("wait_no")).otherwise(0).alias("reminder_no"),
-            has_advanced("stage", "next_stage").alias("advanced"),
-        )
+        .where(is_pending())
+        .withColumn("wait_no", F.row_number().over(Window.partitionBy("document", "stage").orderBy("run_date")))
+        .where(usable)
+        .join(routes, "document")
+        .select("route", "stage", "wait_no", has_advanced("stage", "next_stage").alias("advanced"))
     )
 
 
-def recommend_caps(waits: DataFrame, params: RunParams, reminder_cost: float = 0.1) -> DataFrame:
-    """Per route, stage and reminder number: what the reminder gains, and the cap to choose.
+def recommend_caps(waits: DataFrame, params: RunParams, reminder_cost: float = 0.5) -> DataFrame:
+    """Per route, stage and `reminder_no` up to the current cap: what the reminder gains, and the cap to choose.
 
-    `advance_rate` is the chance of moving on after the reminder, `baseline_rate` that without one.
-    Left alone, an invoice waits 1 / `baseline_rate` more runs, so the difference of the two rates
-    times that wait is `runs_saved`. `recommended_cap` is the number up to which the savings, less
-    `reminder_cost` runs for each reminder, add up to the most; it is never below 1. All windows run
-    over the few rows that are left after counting.
+    `advance_rate` is the chance of moving on by the next run, `baseline_rate` that chance past the
+    cap. Left alone, an invoice waits 1 / `baseline_rate` more runs, so the difference of the two
+    rates times that wait is `runs_saved`. `recommended_cap` is the number up to which the savings,
+    less `reminder_cost` runs for each reminder, add up to the most. It is at least 1, and stays the
+    current cap where no wait outlasted it. All windows run over the few rows left after counting.
     """
-    counts = waits.groupBy("route", "stage", "reminder_no").agg(
+    cap = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, params.receipt_cap).otherwise(params.decision_cap)
+    reminder_no = F.when(F.col("wait_no") <= cap, F.col("wait_no")).alias("reminder_no")
+    counts = waits.groupBy("route", "stage", reminder_no).agg(
         F.count("*").alias("reminders"), F.count_if("advanced").alias("advanced")
     )
 
     def pooled(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("stage", "reminder_no"))
 
-    def unreminded(name: str, *scope: str) -> Column:
-        return F.max(F.when(F.col("reminder_no") == 0, F.col(name))).over(Window.partitionBy(*scope))
+    def past_the_cap(name: str, *scope: str) -> Column:
+        return F.max(F.when(F.col("reminder_no").isNull(), F.col(name))).over(Window.partitionBy(*scope))
 
     shrunk = (F.col("advanced") + PRIOR_WAITS * F.col("pooled_rate")) / (F.col("reminders") + PRIOR_WAITS)
-    baseline = F.coalesce(unreminded("advance_rate", "route", "stage"), unreminded("pooled_rate", "stage"))
+    baseline = F.coalesce(past_the_cap("advance_rate", "route", "stage"), past_the_cap("pooled_rate", "stage"))
     series = Window.partitionBy("route", "stage")
     net_gain = F.sum(F.col("reminders") * (F.col("runs_saved") - reminder_cost)).over(series.orderBy("reminder_no"))
-    current_cap = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, params.receipt_cap).otherwise(params.decision_cap)
     return (
         counts.withColumn("pooled_rate", (pooled("advanced") + 1) / (pooled("reminders") + 2))
         .withColumn("advance_rate", shrunk)
         .withColumn("baseline_rate", baseline)
-        .where(F.col("reminder_no") > 0)
+        .where(F.col("reminder_no").isNotNull())
         .withColumn("runs_saved", F.col("advance_rate") / F.col("baseline_rate") - 1)
-        .withColumns({"net_gain": net_gain, "current_cap": current_cap})
+        .withColumns({"net_gain": net_gain, "current_cap": cap})
         .withColumn("recommended_cap", F.coalesce(F.max_by("reminder_no", "net_gain").over(series), "current_cap"))
         .drop("pooled_rate", "net_gain")
     )

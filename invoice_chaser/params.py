@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,6 +91,12 @@ class RunParams:
         if self.replay_horizon_days is not None and self.replay_horizon_days < 0:
             raise ValueError("replay_horizon_days must not be negative")
 
+    @classmethod
+    def from_settings(cls, run_ts: datetime, settings: Mapping[str, Any]) -> RunParams:
+        """Params from attribute names and values, in which a window is a mapping of its offsets."""
+        windows = {name: DateWindow(**offsets) for name, offsets in settings.items() if name.endswith("_window")}
+        return cls(run_ts, **{**settings, **windows})
+
     @property
     def run_date(self) -> date:
         return self.run_ts.date()

@@ -6,7 +6,6 @@ stops anywhere earlier is simply started again, and gives the same tables and me
 """
 
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,29 +23,17 @@ from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import Draft
 
 
-class DayInputs(NamedTuple):
-    """What arrives for a run, raw and under the source's own headers."""
-
-    export: DataFrame
-    order_grid: DataFrame
-    warehouse_sheet: DataFrame
-    exception_sheet: DataFrame
-
-
-def run_day(store: Store, inputs: DayInputs, params: RunParams) -> DataFrame:
-    """Load the day's inputs, follow up every open invoice, and return the day's report."""
-    day = params.run_date
-    opening = store.ledger.newest_before(day)
-    snapshot, *lists = concurrently(
+def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: RunParams) -> DataFrame:
+    """Load the day's raw inputs, follow up every open invoice, and return the day's report."""
+    opening = store.ledger.newest_before(params.run_date)
+    snapshot, directory = concurrently(
         store.spark,
-        lambda: loading.ingest_export(store, inputs.export, params),
-        lambda: loading.load_orders(store, inputs.order_grid, params),
-        lambda: loading.refresh_warehouses(store, inputs.warehouse_sheet, params),
-        lambda: loading.refresh_exception_suppliers(store, inputs.exception_sheet, params),
+        lambda: loading.ingest_export(store, export, params),
+        lambda: loading.load_directory(store, lists, params),
     )
     loading.expire_snapshots(store, params)
 
-    plan = WorklistPlan(snapshot, opening, Directory(*lists), params)
+    plan = WorklistPlan(snapshot, opening, directory, params)
     draft, *_ = concurrently(
         store.spark,
         lambda: send_notices(store, plan),
@@ -57,7 +44,7 @@ def run_day(store: Store, inputs: DayInputs, params: RunParams) -> DataFrame:
     )
     report_on(store, plan, draft)
     finish(store, draft, params)
-    return read_report(store, day)
+    return read_report(store, params.run_date)
 
 
 def advance_ledger(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> DataFrame:
@@ -103,8 +90,9 @@ def send_notices(store: Store, plan: WorklistPlan) -> Draft:
     days, params = plan.days, plan.params
     candidates = notices.with_notice(notices.worklist_items(plan.worklist, params))
     periods = checkpointed(timeline.follow_invoices(plan.opening, candidates, plan.snapshots, params))
-    worklist = store_worklist(store, timeline.while_followed(plan.worklist, periods), days)
-    items = notices.worklist_items(worklist, params)
+    # The plan has already left out whatever is closed on the first day.
+    worklist = timeline.while_followed(plan.worklist, periods) if len(days) > 1 else plan.worklist
+    items = notices.worklist_items(store_worklist(store, worklist, days), params)
     sent = notices.with_notice(items)
     draft, *_ = concurrently(
         store.spark,

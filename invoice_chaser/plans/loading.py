@@ -1,6 +1,7 @@
 """Jobs that bring exports, sheets and an existing history into the store, and expire old days."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from invoice_chaser import schemas
 from invoice_chaser.functions.dates import months_before
 from invoice_chaser.operators import conform
 from invoice_chaser.params import RunParams
+from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.session import concurrently
 from invoice_chaser.sources.store import Store
 
@@ -17,6 +19,14 @@ class EmptyPeriodError(ValueError):
     """An export holds no invoice of the period, which means that the export itself went wrong."""
 
 
+class RawLists(NamedTuple):
+    """The order grid and the two contact sheets, under the source's own headers."""
+
+    order_grid: DataFrame
+    warehouse_sheet: DataFrame
+    exception_sheet: DataFrame
+
+
 def import_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
     """Store clean snapshot rows of any days, replacing what the store holds for those days."""
     return store.snapshots.replace_days_of(snapshots)
@@ -68,6 +78,26 @@ def refresh_exception_suppliers(store: Store, sheet: DataFrame, params: RunParam
     return store.exception_suppliers.replace(params.run_date, conform.clean_exception_suppliers(sheet))
 
 
+def load_directory(store: Store, lists: RawLists, params: RunParams) -> Directory:
+    """Reload the orders and both contact lists in full, and return them as stored."""
+    concurrently(
+        store.spark,
+        lambda: load_orders(store, lists.order_grid, params),
+        lambda: refresh_warehouses(store, lists.warehouse_sheet, params),
+        lambda: refresh_exception_suppliers(store, lists.exception_sheet, params),
+    )
+    return stored_directory(store)
+
+
+def stored_directory(store: Store) -> Directory:
+    """The orders and contact lists as they were last loaded."""
+    tables = (store.orders, store.warehouses, store.exception_suppliers)
+    for table in tables:
+        if not table.days():
+            raise LookupError(f"{table.path} has never been loaded")
+    return Directory(*(table.read() for table in tables))
+
+
 def retention_cutoff(params: RunParams) -> date:
     """The latest snapshot day that is too old to keep."""
     return months_before(params.run_date, params.retention_months)

@@ -3,3 +3,24 @@
 A query only reads its input folder. One that stores results does so in a new store in the session's
 shared folder, so it can be run at any time without touching a production store.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_HELPER_MODULES = ("common", "sql")
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name not in _HELPER_MODULES)
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in names)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -21,8 +21,8 @@ def daily_run(spark: SparkSession, data_dir: str, params: RunParams = EVENING_RU
     inputs = open_inputs(spark, data_dir)
     store = store_with_ledger(inputs, params)
     loading.import_snapshots(store, inputs.snapshots)
-    arrived = daily.DayInputs(inputs.export, inputs.order_grid, inputs.warehouse_sheet, inputs.exception_sheet)
-    return daily.run_day(store, arrived, params)
+    lists = loading.RawLists(inputs.order_grid, inputs.warehouse_sheet, inputs.exception_sheet)
+    return daily.run_day(store, inputs.export, lists, params)
 
 
 def advance_ledger(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from invoice_chaser.schemas import column_names, text_schema
+from invoice_chaser.schemas import text_schema
 from invoice_chaser.sources import xlsx
 
 # The decoder travels with the tasks, so executors don't need this package installed.
@@ -33,19 +34,21 @@ def read_sheets(workbooks: DataFrame, sheet: str, headers: Mapping[str, str]) ->
     under the mapped names, and rows without any such value are left out. A file that can't be used
     gives one row with `sheet_row` 0 and the problem 'unreadable', 'no_sheet' or 'no_header'.
     """
-    schema = f"file_path string, sheet_row int, {text_schema(*headers.values())}, problem string"
-    wanted, columns = list(headers), column_names(schema)
+    schema = StructType.fromDDL(f"file_path string, sheet_row int, {text_schema(*headers.values())}, problem string")
+    wanted, arrow_schema = list(headers), to_arrow_schema(schema)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (file_path, *row)
-                for file_path, content in zip(batch["file_path"], batch["content"])
-                for row in xlsx.read_table(content, sheet, wanted)
-            ]
-            yield pd.DataFrame(rows, columns=columns)
-
-    return workbooks.select("file_path", "content").mapInPandas(decode, schema)
+            for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
+                rows = [(file_path, *row) for row in xlsx.read_table(content.as_py(), sheet, wanted)]
+                if rows:
+                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
+
+    # Decoding costs far more than the bytes suggest, so even a small input is spread over all cores.
+    files, cores = workbooks.select("file_path", "content"), workbooks.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_path")
+    return files.mapInArrow(decode, schema)
 
 
 def read_sheet_strictly(spark: SparkSession, path: str, sheet: str, headers: Sequence[str]) -> DataFrame:

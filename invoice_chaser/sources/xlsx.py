@@ -78,6 +78,11 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
+def _tag(relative: Element, name: str) -> str:
+    """`name` in the namespace of another element; the format's two dialects use different ones."""
+    return relative.tag[: relative.tag.rfind("}") + 1] + name
+
+
 def _find_parts(archive: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
     """The archive's part that holds the sheet, and those that hold shared strings."""
     parts, string_parts = {}, []
@@ -95,7 +100,7 @@ def _find_parts(archive: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
 
 def _row_texts(row: Element, strings: list[str]) -> dict[int, str]:
     texts, column = {}, 0
-    for cell in row.iterfind("{*}c"):
+    for cell in row.findall(_tag(row, "c")):
         column = _column_number(cell.get("r", "")) or column + 1
         texts[column] = _cell_text(cell, strings)
     return texts
@@ -110,9 +115,9 @@ def _column_number(cell_name: str) -> int:
 
 
 def _cell_text(cell: Element, strings: list[str]) -> str:
-    cell_type, value = cell.get("t", "n"), cell.findtext("{*}v", "")
+    cell_type, value = cell.get("t", "n"), cell.findtext(_tag(cell, "v"), "")
     if cell_type == "inlineStr":
-        return "".join(map(_string_text, cell.iterfind("{*}is")))
+        return "".join(map(_string_text, cell.findall(_tag(cell, "is"))))
     if value and cell_type == "s":
         return strings[int(value)]
     if value and cell_type == "n":
@@ -122,6 +127,5 @@ def _cell_text(cell: Element, strings: list[str]) -> str:
 
 def _string_text(item: Element) -> str:
     """The plain or styled pieces of a string, with `_x000D_`-style escapes resolved."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(piece.text or "" for piece in pieces)
+    text = "".join(piece.findtext(_tag(item, "t"), "") for piece in (item, *item.findall(_tag(item, "r"))))
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)

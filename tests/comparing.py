@@ -1,5 +1,6 @@
 """Comparing results as bags of rows, with each other and with DuckDB."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -8,6 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from invoice_chaser.queries import sql
+
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -46,6 +49,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(data_dir: str, select: str) -> list[tuple]:
+    """DuckDB's answer to a SELECT in which `{name}` stands for one of the library's statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(re.sub(r"\{(\w+)\}", lambda name: f"({sql.statement(name[1])})", select)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the statement's column names, types and rows."""
     with connect(data_dir) as connection:
