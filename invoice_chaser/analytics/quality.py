@@ -10,7 +10,7 @@ from invoice_chaser.operators.ledger import closed_documents, mark_closed
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import EXPORT_HEADERS, STATUSES
-from invoice_chaser.session import checkpointed
+from invoice_chaser.session import materialized
 
 # The state of a warehouse that is out of use, as the contact sheet writes it, in lower case.
 INACTIVE = "inactiva"
@@ -65,7 +65,7 @@ def export_profile(export: DataFrame, date_format: str = GRID_DATE_FORMAT) -> Da
 
 def document_number_collisions(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each supplier of every invoice number that several suppliers use."""
-    uses = checkpointed(
+    uses = materialized(
         snapshots.dropna(subset=["document", "supplier_id"])
         .groupBy("document", "supplier_id")
         .agg(
@@ -83,7 +83,7 @@ def document_number_collisions(snapshots: DataFrame, ledger: DataFrame) -> DataF
 def refiled_invoices(snapshots: DataFrame) -> DataFrame:
     """Each filing of every electronic invoice that was filed more than once; the first is the original."""
     # Grouping by document first folds the daily repeats by hashing, before `min` of text needs a sort.
-    filings = checkpointed(
+    filings = materialized(
         snapshots.dropna(subset=["invoice_uid", "source_id"])
         .groupBy("invoice_uid", "source_id", "document")
         .agg(F.min("run_date").alias("first_seen"), any_row(is_settled()).alias("ever_settled"))

@@ -12,7 +12,7 @@ from invoice_chaser.functions.suppliers import name_key, tax_id_base
 from invoice_chaser.operators.components import connected_components
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import checkpointed
+from invoice_chaser.session import materialized
 
 
 def supplier_scorecard(snapshots: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def supplier_identity_groups(snapshots: DataFrame) -> DataFrame:
     as many links as it has ids.
     """
     identified = snapshots.where(F.col("supplier_id").isNotNull())
-    spellings = checkpointed(identified.select("supplier_id", "supplier_name").distinct())
+    spellings = materialized(identified.select("supplier_id", "supplier_name").distinct())
     keys = _identity_keys(spellings)
     anchors = per_key(keys, ["basis", "key"], F.min("supplier_id").alias("anchor"))
     roots = connected_components(keys.join(anchors, ["basis", "key"]).select("supplier_id", "anchor"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from invoice_chaser.analytics.backlog import in_backlog
 from invoice_chaser.operators.days import date_array, distinct_days
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import checkpointed
+from invoice_chaser.session import materialized
 
 
 def forecast_backlog(snapshots: DataFrame, known_until: date, half_life_days: float = 1.0) -> DataFrame:
@@ -21,7 +21,7 @@ def forecast_backlog(snapshots: DataFrame, known_until: date, half_life_days: fl
     days = distinct_days(snapshots)
     past = [day for day in days if day <= known_until]
     origin = max(past, default=known_until)
-    backlogs = checkpointed(
+    backlogs = materialized(
         daily_states(snapshots, "payment_form", "buyer_city")
         .where(in_backlog() & F.col("buyer_city").isNotNull())
         .groupBy("buyer_city", "run_date")

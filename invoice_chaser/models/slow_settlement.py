@@ -15,7 +15,7 @@ from invoice_chaser.functions.order_refs import order_method
 from invoice_chaser.functions.statuses import is_credit
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import checkpointed, concurrently
+from invoice_chaser.session import concurrently, materialized
 
 # Columns with too many values for a coefficient each; their track record stands in for them.
 RECORD_KEYS = ("supplier_id", "buyer_city")
@@ -75,7 +75,7 @@ class SlowSettlementModel:
         average = cases.agg(F.avg(label)).first()[0] or 0.0
         keyed = cases.unpivot("slow", list(RECORD_KEYS), "key_name", "key")
         excess = (F.count_if("slow") - F.count("*") * average).alias("excess")
-        records = checkpointed(per_key(keyed, ["key_name", "key"], F.count("*").alias("invoices"), excess))
+        records = materialized(per_key(keyed, ["key_name", "key"], F.count("*").alias("invoices"), excess))
 
         features = _features(own_excess=label - average)
         counts = _with_records(cases, records).groupBy(F.array(*features).alias("values"), label.alias("label")).count()
@@ -85,7 +85,7 @@ class SlowSettlementModel:
         )
         ordered = counts.union(anchors).repartition(1).sortWithinPartitions("values", "label", "count")
         trainer = LogisticRegression(weightCol="count", regParam=0.002, maxIter=50, tol=1e-5)
-        return cls(trainer.fit(checkpointed(ordered).withColumn("features", array_to_vector("values"))), records)
+        return cls(trainer.fit(materialized(ordered).withColumn("features", array_to_vector("values"))), records)
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `risk`, the probability of being slow. Unknown suppliers and cities count as average."""

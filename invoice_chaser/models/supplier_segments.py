@@ -11,7 +11,7 @@ from invoice_chaser.codes import Method
 from invoice_chaser.functions.order_refs import order_method
 from invoice_chaser.functions.statuses import has_error, is_credit, is_pending
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import checkpointed, concurrently
+from invoice_chaser.session import concurrently, materialized
 
 SHARES = ("usable_share", "error_share", "pending_share")
 
@@ -38,7 +38,7 @@ def segment_suppliers(behavior: DataFrame, segments: int = 4, attempts: int = 3)
     The tightest of several attempts wins. Segments are numbered by rising share of usable order
     references, so that a number keeps its meaning from one run to the next.
     """
-    behavior = checkpointed(behavior)
+    behavior = materialized(behavior)
     moments = behavior.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in SHARES)).first()
     if moments[0][0] is None:
         return behavior.withColumn("segment", F.lit(0))

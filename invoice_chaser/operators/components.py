@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.operators.skew import per_key
-from invoice_chaser.session import checkpointed
+from invoice_chaser.session import materialized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = checkpointed(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = materialized(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = materialized(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -14,6 +14,7 @@ from invoice_chaser.functions.aggregates import any_row, fields_of, least_row, n
 from invoice_chaser.functions.statuses import is_settled
 from invoice_chaser.operators.days import on_day
 from invoice_chaser.operators.skew import per_key
+from invoice_chaser.operators.states import with_document
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import LEDGER, STATUSES, column_names
 
@@ -52,7 +53,7 @@ def close_ledger(ledger: DataFrame, snapshots: DataFrame, params: RunParams) ->
 
 def closed_documents(ledger: DataFrame) -> DataFrame:
     """The invoices whose follow-up has ended, each once."""
-    return per_key(ledger.where("closed"), ["document"])
+    return per_key(with_document(ledger).where("closed"), ["document"])
 
 
 def closed_by_run_day(ledger: DataFrame, snapshots: DataFrame, params: RunParams) -> DataFrame:
@@ -60,7 +61,7 @@ def closed_by_run_day(ledger: DataFrame, snapshots: DataFrame, params: RunParams
     rows = ledger.select("document", (F.col("closed") | at_cap(params)).alias("closed"))
     facts = rows.unionByName(_settled_documents(snapshots, params), allowMissingColumns=True)
     ended = any_row(F.col("closed")) | (any_row(F.col("settled")) & (F.count("closed") > 0))
-    return per_key(facts, ["document"], ended.alias("ended")).where("ended").select("document")
+    return per_key(with_document(facts), ["document"], ended.alias("ended")).where("ended").select("document")
 
 
 def mark_closed(rows: DataFrame, closed: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def compact_ledger(ledger: DataFrame) -> DataFrame:
     values come from the latest row, and the result is closed if any row was.
     """
     by_day = per_key(
-        ledger.where(F.col("document").isNotNull()).withColumn("day", F.to_date("updated_at")),
+        with_document(ledger).withColumn("day", F.to_date("updated_at")),
         ["document", "day"],
         least_row(newest_first("updated_at"), *NOTICE_VALUES).alias("latest"),
         F.bool_or("closed").alias("closed"),

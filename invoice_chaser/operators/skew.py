@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from invoice_chaser.session import checkpointed
+from invoice_chaser.session import materialized
 
 COPIES_PER_BLOCK = 50_000
 
@@ -57,10 +57,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
     A plain window would sort a whole group in one task. Here the rows are cut into ranges of even
     size, numbered within each range, and shifted by the rows that the group has in earlier ranges.
-    The ranges are sampled, so they are checkpointed before two steps rely on them. The `group`
+    The ranges are sampled, so they are materialized before two steps rely on them. The `group`
     columns must not be null.
     """
-    ranged = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialized(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
     pieces_of_group = Window.partitionBy(*group)
     offsets = per_key(ranged, piece, F.count("*").alias("_rows")).select(

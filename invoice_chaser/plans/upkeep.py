@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from invoice_chaser.analytics.history import extend_status_history
 from invoice_chaser.operators.ledger import close_ledger, compact_ledger
 from invoice_chaser.params import RunParams
-from invoice_chaser.session import checkpointed
+from invoice_chaser.session import materialized
 from invoice_chaser.sources.store import Store
 
 
@@ -16,7 +16,7 @@ def close_stored_ledger(store: Store, snapshots: DataFrame, params: RunParams) -
 
 def compact_stored_ledger(store: Store) -> DataFrame:
     """Revise the newest ledger version to one row per invoice; return the rows with `source_rows`."""
-    compacted = checkpointed(compact_ledger(store.ledger.read()))
+    compacted = materialized(compact_ledger(store.ledger.read()))
     store.ledger.revise_newest(compacted)
     return compacted
 

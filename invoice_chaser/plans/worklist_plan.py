@@ -13,7 +13,7 @@ from invoice_chaser.operators import lookups, routing, worklist
 from invoice_chaser.operators.days import on_days
 from invoice_chaser.operators.ledger import closed_by_run_day
 from invoice_chaser.params import RunParams
-from invoice_chaser.session import checkpointed
+from invoice_chaser.session import materialized
 
 
 class Directory(NamedTuple):
@@ -31,7 +31,7 @@ class WorklistPlan:
     later day closes are still in; `operators.timeline` finds them.
 
     Creating the plan runs the routing. It and the other steps that several later ones read are
-    checkpointed; the rest stay lazy. All results carry `run_date`, and all but `supplier_matches`
+    materialized; the rest stay lazy. All results carry `run_date`, and all but `supplier_matches`
     are counted (see `operators.skew`).
     """
 
@@ -52,8 +52,8 @@ class WorklistPlan:
         self._supplier_orders = lookups.orders_in_window(directory.orders, params.supplier_window, self.days)
 
         closed = closed_by_run_day(opening, snapshots, params.on(self.days[0]))
-        self.invoices = checkpointed(routing.open_invoices(self.snapshots, closed))
-        self.routed = checkpointed(
+        self.invoices = materialized(routing.open_invoices(self.snapshots, closed))
+        self.routed = materialized(
             routing.route_invoices(self.invoices, directory.exception_suppliers, params.fallback_email)
         )
 
@@ -75,7 +75,7 @@ class WorklistPlan:
         items = worklist.work_items(
             self.routed, self.order_matches, self.supplier_matches, self._warehouses, self.params
         )
-        resolved = checkpointed(worklist.attach_statuses(items, self.invoices))
+        resolved = materialized(worklist.attach_statuses(items, self.invoices))
         return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))
 
     def row_counts(self) -> DataFrame:

@@ -12,7 +12,7 @@ from invoice_chaser.models.supplier_segments import segment_suppliers, supplier_
 from invoice_chaser.models.warehouse_choice import WarehouseModel, warehouse_cases
 from invoice_chaser.params import RunParams
 from invoice_chaser.queries.common import MORNING_RUN, open_inputs
-from invoice_chaser.session import checkpointed, scratch_folder
+from invoice_chaser.session import materialized, scratch_folder
 
 
 def predict_slow_settlement(
@@ -29,7 +29,7 @@ def predict_slow_settlement(
     """
     dated = F.col("document_date")
     cases = settlement_cases(open_inputs(spark, data_dir).snapshots)
-    cases = checkpointed(cases.where(dated.between(first_date, last_date)))
+    cases = materialized(cases.where(dated.between(first_date, last_date)))
     model = SlowSettlementModel.fit(cases.where(dated <= train_until))
     model.save(model_path or scratch_folder(spark, "slow-settlement-model"))
     return model.score(cases.where(dated > train_until)).select("document", "document_date", "slow", "risk")
@@ -44,7 +44,7 @@ def predict_warehouse(
     """
     inputs = open_inputs(spark, data_dir)
     model_path = model_path or scratch_folder(spark, "warehouse-model")
-    cases = checkpointed(warehouse_cases(inputs.snapshots, inputs.orders))
+    cases = materialized(warehouse_cases(inputs.snapshots, inputs.orders))
     trains = F.col("document_date") <= train_until
     WarehouseModel.fit(cases.where(trains)).save(model_path)
     predicted = WarehouseModel.load(spark, model_path).predict(cases.where(~trains))

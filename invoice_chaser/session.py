@@ -58,10 +58,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the table lets later steps read only the columns they need, and lets the
+    planner choose their joins by its real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

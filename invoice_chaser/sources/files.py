@@ -33,6 +33,8 @@ def read_grid(spark: SparkSession, path: str, headers: Collection[str], file_for
     if file_format not in READ_OPTIONS:
         raise ValueError(f"file_format must be one of {', '.join(READ_OPTIONS)}, not {file_format!r}")
     options = READ_OPTIONS[file_format] | options
+    if file_format == "csv" and "lineSep" not in options:
+        options["lineSep"] = _record_separator(spark, path)
     found = spark.read.load(path, file_format, **options).columns
     require_columns(found, headers)
     # CSV fields are matched by position, so there the schema has to follow the file's header.
@@ -41,6 +43,12 @@ def read_grid(spark: SparkSession, path: str, headers: Collection[str], file_for
     return spark.read.load(path, file_format, schema, **options).select(*headers)
 
 
+def _record_separator(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Left to detect that itself, the parser alters line breaks inside fields."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write CSV files with header rows as the folder's new content. Their names follow row order."""
     rows.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")

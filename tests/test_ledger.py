@@ -86,4 +86,4 @@ def test_compacting_keeps_the_old_rows_and_is_stable(spark, knotty_dir, store):
     assert bag(store.ledger.read(revision=0)) == bag(original)
     assert bag(store.ledger.newest_before(day(0))) == bag(compacted)
     assert bag(ledger.compact_ledger(compacted).drop("source_rows")) == bag(compacted)
-    assert bag(ledger.closed_documents(compacted)) == bag(ledger.closed_documents(original).dropna())
+    assert bag(ledger.closed_documents(compacted)) == bag(ledger.closed_documents(original))
