@@ -19,8 +19,9 @@ from invoice_chaser.operators.states import with_document
 from invoice_chaser.params import DateWindow, RunParams
 from invoice_chaser.schemas import ORDER_HEADERS
 
-# A frequent-items sketch of this size is off by less than 0.03% of the rows.
-TRACKED_REFERENCES = 10_000
+# A sketch that tracks 30 times as many texts as can qualify is off by under a tenth of the threshold.
+SKETCH_SLACK = 30
+MERGE_GROUPS = 1000
 
 
 def order_numbers(snapshots: DataFrame) -> DataFrame:
@@ -32,15 +33,21 @@ def order_numbers(snapshots: DataFrame) -> DataFrame:
 def frequent_unusable_references(snapshots: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The texts that make up about `min_share` or more of the references without an order number.
 
-    Free text has a long tail, so a sketch of fixed size stands in for a shuffle of all texts.
+    Free text has a long tail, so sketches of fixed size stand in for a shuffle of all texts. They
+    are merged in two levels, so that no task gets one from every input partition.
     """
-    unusable = snapshots.where(order_method() == Method.NONE).select(F.lower("order_ref").alias("reference"))
+    unusable = snapshots.where(order_method() == Method.NONE)
     at_most = int(1 / min_share) + 1
-    tracked = max(TRACKED_REFERENCES, at_most)
-    leaders = F.call_function("approx_top_k", F.col("reference"), F.lit(at_most), F.lit(tracked))
+    tracked = F.lit(SKETCH_SLACK * at_most)
+    sketches = unusable.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
+        F.call_function("approx_top_k_accumulate", F.lower("order_ref"), tracked).alias("sketch"),
+        F.count("*").alias("rows"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(at_most))
     return (
-        unusable.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders").alias("reference", "estimated_rows"), "total_rows")
+        sketches.agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(leaders).alias("reference", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )
 

@@ -1,4 +1,4 @@
-"""Finding the responsible warehouses in the purchase orders. Requests and results are counted."""
+"""Finding the responsible warehouses in the purchase orders. Routed rows, order matches and misses are counted."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from invoice_chaser.codes import Route
 from invoice_chaser.operators.days import date_array
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
-from invoice_chaser.operators.skew import per_key
+from invoice_chaser.operators.skew import per_key, spread
 from invoice_chaser.params import DateWindow
 from invoice_chaser.schemas import LOOKUP_REQUESTS, ORDER_MATCHES, SUPPLIER_MATCHES, column_names
 
+SUPPLIER_DAY = ["run_date", "supplier_id"]
+
 
 def orders_in_window(orders: DataFrame, window: DateWindow, run_days: Sequence[date]) -> DataFrame:
     """Each order once for every run day, as `run_date`, whose window covers its date."""
@@ -27,15 +29,22 @@ def match_by_order(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:
     return matches.select("run_date", *column_names(ORDER_MATCHES), "copies")
 
 
-def match_by_supplier(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:
-    """One row per distinct route-3 request and warehouse that ordered from its supplier.
+def supplier_requests(routed: DataFrame) -> DataFrame:
+    """The distinct route-3 requests. They are counted already, so they can be spread without combining."""
+    return spread(on_route(routed, Route.BY_SUPPLIER).select(*INVOICE_DAY, "order_ref", "supplier_id")).distinct()
+
+
+def supplier_warehouses(recent_orders: DataFrame) -> DataFrame:
+    """One row per supplier and warehouse that ordered from it, with the number of `order_rows`.
 
-    Orders are reduced to one row per supplier and warehouse first, so a large supplier's invoices
-    are never multiplied by its orders. `order_rows` keeps their number. No row repeats.
+    Requests meet these rows, so a large supplier's invoices are never multiplied by its orders.
     """
-    requests = per_key(on_route(routed, Route.BY_SUPPLIER), [*INVOICE_DAY, "order_ref", "supplier_id"])
-    buyers = per_key(recent_orders, ["run_date", "supplier_id", "warehouse"], F.count("*").alias("order_rows"))
-    return requests.join(buyers, ["run_date", "supplier_id"]).select("run_date", *column_names(SUPPLIER_MATCHES))
+    return per_key(recent_orders, [*SUPPLIER_DAY, "warehouse"], F.count("*").alias("order_rows"))
+
+
+def match_by_supplier(requests: DataFrame, buyers: DataFrame) -> DataFrame:
+    """One row for each of the `supplier_requests` and each of its `supplier_warehouses`. None repeats."""
+    return requests.join(buyers, SUPPLIER_DAY).select("run_date", *column_names(SUPPLIER_MATCHES))
 
 
 def repeated_warehouses(supplier_matches: DataFrame) -> DataFrame:

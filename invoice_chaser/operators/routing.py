@@ -10,23 +10,28 @@ from pyspark.sql import functions as F
 from invoice_chaser.codes import Method, Route
 from invoice_chaser.functions.aggregates import any_row
 from invoice_chaser.functions.order_refs import order_method, order_number
-from invoice_chaser.functions.statuses import has_error, has_failed, is_credit, is_pending
+from invoice_chaser.functions.statuses import has_error, has_failed, is_credit, is_pending, is_settled
 from invoice_chaser.operators.skew import count_copies, per_key
+from invoice_chaser.operators.states import with_document
 from invoice_chaser.schemas import ROUTED, STATUSES, column_names
 
 INVOICE_DAY = ["run_date", "document"]
 
 
-def open_invoices(snapshots: DataFrame, closed: DataFrame) -> DataFrame:
+def invoice_sightings(snapshots: DataFrame) -> DataFrame:
+    """All that a run needs of the snapshots to route and to close, counted."""
+    relevant = with_document(snapshots).where(is_credit() | is_settled())
+    return count_copies(relevant.select(*INVOICE_DAY, "order_ref", "supplier_id", "payment_form", *STATUSES))
+
+
+def open_invoices(sightings: DataFrame, closed: DataFrame) -> DataFrame:
     """The credit rows, in any stage, of the invoices that are not among the `closed` documents.
 
     Pending rows get their `order_no` and its `method`; on other rows both are null.
     """
-    credit = snapshots.where(is_credit() & F.col("document").isNotNull())
-    counted = count_copies(credit.select(*INVOICE_DAY, "order_ref", "supplier_id", *STATUSES))
     pending = is_pending()
     numbers = {"method": F.when(pending, order_method()), "order_no": F.when(pending, order_number())}
-    return counted.join(closed, "document", "left_anti").withColumns(numbers)
+    return sightings.where(is_credit()).join(closed, "document", "left_anti").withColumns(numbers)
 
 
 def on_route(rows: DataFrame, *routes: Route) -> DataFrame:

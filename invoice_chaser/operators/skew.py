@@ -14,6 +14,35 @@ from invoice_chaser.session import materialized
 
 COPIES_PER_BLOCK = 50_000
 
+# The share of keys looked at to find a hot one, and the hits below which a key is no finding.
+PROBED_SHARE = 0.01
+MIN_PROBE_HITS = 10
+
+
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether one key has more rows than half an even shuffle partition. This is an estimate."""
+    hits = rows.select(key).sample(PROBED_SHARE, seed=0).groupBy(key).count()
+    most, total = hits.agg(F.max("count"), F.sum("count")).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return most is not None and most > max(MIN_PROBE_HITS, total / partitions / 2)
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """All of `rows`, shuffled by `key` once so that no later grouping or window on it shuffles again.
+
+    That would put a hot key into one task. If there is one, the rows stay where they are, and the
+    next aggregation combines them before it shuffles. The result is the same either way.
+    """
+    return rows if has_hot_key(rows, key) else rows.repartition(key)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to be multiplied to all cores; equal rows stay together.
+
+    The number of tasks is fixed, since adaptive execution sees only the bytes before the growth.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, with the given aggregates, fit to be joined to rows with a hot key.
@@ -34,22 +63,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def repeat_copies(counted: DataFrame, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
-    """The bag that a counted frame stands for.
-
-    A row's copies are cut into blocks, and the blocks are dealt out to all cores before they are
-    expanded. The number of tasks is fixed because the blocks are small in bytes, and adaptive
-    execution would merge them into one task again.
-    """
-    columns = [name for name in counted.columns if name != "copies"]
-    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    """The bag that a counted frame stands for. A row's copies are written in blocks, by many tasks."""
     block_starts = F.sequence(F.lit(1), "copies", F.lit(block_size))
     block = F.sequence("_start", F.least(F.col("_start") + (block_size - 1), "copies"))
-    return (
-        counted.withColumn("_start", F.explode(block_starts))
-        .repartition(tasks, *columns, "_start")
-        .withColumn("_copy", F.explode(block))
-        .select(*columns)
-    )
+    blocks = spread(counted.withColumn("_start", F.explode(block_starts)))
+    return blocks.withColumn("_copy", F.explode(block)).drop("copies", "_start", "_copy")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

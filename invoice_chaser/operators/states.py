@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.functions.aggregates import fields_of, least_row, newest_first
 from invoice_chaser.functions.statuses import stage
-from invoice_chaser.operators.skew import per_key
+from invoice_chaser.operators.skew import clustered, per_key
 from invoice_chaser.schemas import STATUSES
 
 # The columns of a state. Of rows loaded at the same time, the least in this order wins.
@@ -40,11 +40,10 @@ def unpack_state(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def daily_states(snapshots: DataFrame, *wanted: str) -> DataFrame:
     """Per `document` and `run_date`: supplier, statuses, `stage`, `source_rows` and the wanted columns."""
     columns = state_columns(*wanted)
-    chosen = per_key(
-        with_document(snapshots),
-        ["document", "run_date"],
-        newest_state(columns).alias("state"),
-        F.count("*").alias("source_rows"),
+    chosen = (
+        clustered(with_document(snapshots), "document")
+        .groupBy("document", "run_date")
+        .agg(newest_state(columns).alias("state"), F.count("*").alias("source_rows"))
     )
     return unpack_state(chosen, columns)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from invoice_chaser.codes import Route
 from invoice_chaser.functions.statuses import is_pending
 from invoice_chaser.functions.text import null_if_empty
+from invoice_chaser.operators.lookups import SUPPLIER_DAY, match_by_supplier, supplier_requests
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
@@ -32,37 +33,41 @@ def dedupe_warehouses(supplier_matches: DataFrame) -> DataFrame:
     return per_key(apart, keys, F.min("order_ref").alias("order_ref")).drop("_apart")
 
 
-def collapse_contacts(supplier_matches: DataFrame, warehouses: DataFrame, email_separator: str) -> DataFrame:
-    """One item per invoice and order reference that lists its warehouses and their addresses.
+def list_contacts(rows: DataFrame, keys: list[str], warehouses: DataFrame, email_separator: str) -> DataFrame:
+    """Per key, its rows' warehouses joined in order, and likewise the least address of each.
 
-    A list holds each warehouse once, so its length does not grow with orders or invoices.
+    The rows name each warehouse once per key, so a list does not grow with orders or invoices.
     """
     contacts = per_key(warehouses, ["warehouse"], F.min("email").alias("email"))
-    listed = (
-        dedupe_warehouses(supplier_matches)
-        .join(contacts, "warehouse", "left")
-        .groupBy(*INVOICE_DAY, "order_ref")
-        .agg(F.sort_array(F.collect_list(F.struct("warehouse", "email"))).alias("contacts"))
-    )
-    return listed.select(
-        *INVOICE_DAY,
-        "order_ref",
-        null_if_empty(F.array_join("contacts.warehouse", ",")).alias("warehouse"),
-        null_if_empty(F.array_join("contacts.email", email_separator)).alias("email"),
-        F.lit(1).cast("bigint").alias("copies"),
+    in_order = F.sort_array(F.collect_list(F.struct("warehouse", "email")))
+    return per_key(
+        rows.join(contacts, "warehouse", "left"),
+        keys,
+        null_if_empty(F.array_join(in_order["warehouse"], ",")).alias("warehouse"),
+        null_if_empty(F.array_join(in_order["email"], email_separator)).alias("email"),
     )
 
 
+def supplier_items(requests: DataFrame, buyers: DataFrame, warehouses: DataFrame, email_separator: str) -> DataFrame:
+    """One route-3 item per invoice and order reference, which lists all of its warehouses.
+
+    Nearly every invoice has a single request, and simply takes its supplier's list, made once. Only
+    invoices with rival requests are matched warehouse by warehouse and freed of repeats.
+    """
+    rivals = per_key(requests, INVOICE_DAY, F.count("*").alias("requests")).where(F.col("requests") > 1)
+    supplier_lists = list_contacts(buyers, SUPPLIER_DAY, warehouses, email_separator)
+    sole = requests.join(rivals, INVOICE_DAY, "left_anti").join(supplier_lists, SUPPLIER_DAY)
+    contested = dedupe_warehouses(match_by_supplier(requests.join(rivals, INVOICE_DAY, "left_semi"), buyers))
+    merged = list_contacts(contested, [*INVOICE_DAY, "order_ref"], warehouses, email_separator)
+    return merged.unionByName(sole.drop("supplier_id")).withColumn("copies", F.lit(1))
+
+
 def work_items(
-    routed: DataFrame,
-    order_matches: DataFrame,
-    supplier_matches: DataFrame,
-    warehouses: DataFrame,
-    params: RunParams,
+    routed: DataFrame, order_matches: DataFrame, buyers: DataFrame, warehouses: DataFrame, params: RunParams
 ) -> DataFrame:
-    """The items of routes 1 to 4 as one list, each with its contact."""
+    """The items of routes 1 to 4 as one list, each with its contact. `buyers` are `supplier_warehouses`."""
     by_order = attach_contacts(order_matches, warehouses).withColumn("order_ref", F.col(params.rejoin_on))
-    by_supplier = collapse_contacts(supplier_matches, warehouses, params.email_separator)
+    by_supplier = supplier_items(supplier_requests(routed), buyers, warehouses, params.email_separator)
     routes = (
         by_order.withColumn("route", F.lit(Route.BY_ORDER)),
         by_supplier.withColumn("route", F.lit(Route.BY_SUPPLIER)),

@@ -89,7 +89,7 @@ def send_notices(store: Store, plan: WorklistPlan) -> Draft:
     """Replace the worklist, messages and audit rows; return the next ledger versions, unpublished."""
     days, params = plan.days, plan.params
     candidates = notices.with_notice(notices.worklist_items(plan.worklist, params))
-    periods = materialized(timeline.follow_invoices(plan.opening, candidates, plan.snapshots, params))
+    periods = materialized(timeline.follow_invoices(plan.opening, candidates, plan.sightings, params))
     # The plan has already left out whatever is closed on the first day.
     worklist = timeline.while_followed(plan.worklist, periods) if len(days) > 1 else plan.worklist
     items = notices.worklist_items(store_worklist(store, worklist, days), params)

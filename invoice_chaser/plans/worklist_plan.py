@@ -50,9 +50,11 @@ class WorklistPlan:
         self._warehouses = directory.warehouses
         self._numbered_orders = lookups.orders_in_window(directory.orders, params.order_window, self.days)
         self._supplier_orders = lookups.orders_in_window(directory.orders, params.supplier_window, self.days)
+        self._buyers = lookups.supplier_warehouses(self._supplier_orders)
 
-        closed = closed_by_run_day(opening, snapshots, params.on(self.days[0]))
-        self.invoices = materialized(routing.open_invoices(self.snapshots, closed))
+        self.sightings = materialized(routing.invoice_sightings(self.snapshots))
+        closed = closed_by_run_day(opening, self.sightings, params.on(self.days[0]))
+        self.invoices = materialized(routing.open_invoices(self.sightings, closed))
         self.routed = materialized(
             routing.route_invoices(self.invoices, directory.exception_suppliers, params.fallback_email)
         )
@@ -63,7 +65,7 @@ class WorklistPlan:
 
     @property
     def supplier_matches(self) -> DataFrame:
-        return lookups.match_by_supplier(self.routed, self._supplier_orders)
+        return lookups.match_by_supplier(lookups.supplier_requests(self.routed), self._buyers)
 
     @property
     def misses(self) -> DataFrame:
@@ -72,9 +74,7 @@ class WorklistPlan:
     @cached_property
     def worklist(self) -> DataFrame:
         """Every open invoice that needs action, with its contact, route and statuses."""
-        items = worklist.work_items(
-            self.routed, self.order_matches, self.supplier_matches, self._warehouses, self.params
-        )
+        items = worklist.work_items(self.routed, self.order_matches, self._buyers, self._warehouses, self.params)
         resolved = materialized(worklist.attach_statuses(items, self.invoices))
         return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))
 

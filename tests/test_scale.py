@@ -12,7 +12,7 @@ from invoice_chaser.operators import skew
 from invoice_chaser.operators.components import connected_components
 from invoice_chaser.operators.days import on_days
 from invoice_chaser.operators.ledger import close_ledger
-from invoice_chaser.operators.lookups import match_by_supplier
+from invoice_chaser.operators.lookups import match_by_supplier, supplier_requests, supplier_warehouses
 from invoice_chaser.operators.report import reconcile
 from invoice_chaser.operators.states import daily_states
 from invoice_chaser.plans.loading import import_snapshots
@@ -46,7 +46,8 @@ def test_supplier_lookup_splits_a_hot_supplier(spark, configure):
     configure(LIKE_A_CLUSTER)
     rows = with_hot_key(spark, "supplier_id").withColumn("run_date", F.lit(DAY))
     requests = rows.withColumns({"document": F.md5(F.hex("id")), "order_ref": F.lit(""), "route": F.lit(3)})
-    matches = match_by_supplier(requests, rows.withColumn("warehouse", F.lit("01")))
+    buyers = supplier_warehouses(rows.withColumn("warehouse", F.lit("01")))
+    matches = match_by_supplier(supplier_requests(requests), buyers)
     assert len(matches.collect()) == 30_000
     assert "skew=true" in physical_plan(matches)
 
@@ -60,6 +61,15 @@ def test_closing_splits_a_hot_invoice(spark, make_inputs, configure):
     assert "skew=true" in physical_plan(closed)
 
 
+def test_daily_states_combine_a_hot_invoice_before_the_shuffle(make_inputs):
+    even = [invoice(f"K{number}", on=offset) for number in range(2000) for offset in range(3)]
+    flood = [invoice("hot", supplier_id=f"{number:04}") for number in range(4000)]
+    calm, flooded = (daily_states(make_inputs(invoice_snapshots=rows).snapshots) for rows in (even, even + flood))
+    assert re.search(r"hashpartitioning\(document#\d+, 4\)", physical_plan(calm))
+    assert re.search(r"hashpartitioning\(document#\d+, run_date", physical_plan(flooded))
+    assert bag(flooded) - bag(calm) == bag([("hot", DAY, 4000, "0000", "a", ".", ".", ".", "awaiting_receipt")])
+
+
 def test_copies_of_one_row_are_written_out_by_many_tasks(spark):
     counted = frame(spark, [("hot", 10_001), (None, 100), ("single", 1)], "name string, copies bigint")
     repeated = skew.repeat_copies(counted, block_size=100)
