@@ -1,5 +1,6 @@
 """Order references and what they lead to. Snapshots, orders and contacts are clean unless raw is said."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,9 +20,9 @@ from invoice_chaser.operators.states import with_document
 from invoice_chaser.params import DateWindow, RunParams
 from invoice_chaser.schemas import ORDER_HEADERS
 
-# A sketch that tracks 30 times as many texts as can qualify is off by under a tenth of the threshold.
-SKETCH_SLACK = 30
-MERGE_GROUPS = 1000
+# With this many leaders per group, a text's estimated count is off by under 0.1% of all rows.
+GROUP_LEADERS = 2000
+SKETCH_GROUPS = 1000
 
 
 def order_numbers(snapshots: DataFrame) -> DataFrame:
@@ -33,22 +34,26 @@ def order_numbers(snapshots: DataFrame) -> DataFrame:
 def frequent_unusable_references(snapshots: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The texts that make up about `min_share` or more of the references without an order number.
 
-    Free text has a long tail, so sketches of fixed size stand in for a shuffle of all texts. They
-    are merged in two levels, so that no task gets one from every input partition.
+    Free text has a long tail, so sketches of fixed size stand in for a shuffle of all texts. Each
+    group of input partitions reports its own leaders, so that no task merges every sketch.
     """
-    unusable = snapshots.where(order_method() == Method.NONE)
-    at_most = int(1 / min_share) + 1
-    tracked = F.lit(SKETCH_SLACK * at_most)
-    sketches = unusable.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
-        F.call_function("approx_top_k_accumulate", F.lower("order_ref"), tracked).alias("sketch"),
-        F.count("*").alias("rows"),
+    sketch = F.call_function("approx_top_k", F.lower("order_ref"), F.lit(GROUP_LEADERS), F.lit(2 * GROUP_LEADERS))
+    # No reference is null, so a null item can carry the number of all rows through the same steps.
+    all_rows = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
+    leaders = (
+        snapshots.where(order_method() == Method.NONE)
+        .groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(F.array_append(sketch, all_rows).alias("leaders"))
+        .select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("reference"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .orderBy(F.desc("estimated_rows"))
+        .limit(1 + math.ceil(1 / min_share))
     )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(at_most))
     return (
-        sketches.agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
-        .select(F.inline(leaders).alias("reference", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
+        leaders.agg(F.collect_list(F.struct("*")).alias("leaders"), F.max("estimated_rows").alias("total_rows"))
+        .select(F.inline("leaders"), "total_rows")
+        .where(F.col("reference").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * min_share))
     )
 
 

@@ -73,20 +73,20 @@ def repeat_copies(counted: DataFrame, block_size: int = COPIES_PER_BLOCK) -> Dat
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `line` within its group, from 1, and the group's `line_count`.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into ranges of even
+    A plain window would sort a whole group in one task. Here the rows are sorted in ranges of even
     size, numbered within each range, and shifted by the rows that the group has in earlier ranges.
     The ranges are sampled, so they are materialized before two steps rely on them. The `group`
     columns must not be null.
     """
-    ranged = materialized(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialized(rows.orderBy(*group, *order).withColumns(position))
     piece = [*group, "_range"]
     pieces_of_group = Window.partitionBy(*group)
-    offsets = per_key(ranged, piece, F.count("*").alias("_rows")).select(
+    last_line = F.sum("_rows").over(pieces_of_group.orderBy("_range"))
+    shifts = per_key(ranged, piece, F.count("*").alias("_rows"), F.max("_place").alias("_last_place")).select(
         *piece,
-        (F.sum("_rows").over(pieces_of_group.orderBy("_range")) - F.col("_rows")).alias("_offset"),
+        (last_line - F.col("_last_place")).alias("_shift"),
         F.sum("_rows").over(pieces_of_group).alias("line_count"),
     )
-    place_in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return ranged.join(offsets, piece).select(
-        *rows.columns, (F.col("_offset") + place_in_piece).alias("line"), "line_count"
-    )
+    line = (F.col("_place") + F.col("_shift")).alias("line")
+    return ranged.join(shifts, piece).select(*rows.columns, line, "line_count")

@@ -107,4 +107,4 @@ def expire_snapshots(store: Store, params: RunParams) -> None:
     """Drop the snapshots, and their quarantines, of every day up to the retention cutoff."""
     cutoff = retention_cutoff(params)
     for table in (store.snapshots, store.export_quarantine):
-        table.drop_days(day for day in table.days() if day <= cutoff)
+        table.drop_days([day for day in table.days() if day <= cutoff])

@@ -1,4 +1,9 @@
-"""Jobs for the work items that other desks hand in through the notice queue."""
+"""Jobs for the work items that other desks hand in through the notice queue.
+
+The functions replace whole days, as the daily run does, so the queue needs a store of its own.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +23,7 @@ from invoice_chaser.sources.tables import DatedTable
 def write_outbox(store: Store, queue: DataFrame, params: RunParams) -> DataFrame:
     """Replace the messages of every day in the clean queue by one per item with a notice."""
     messages = render_messages(with_notice(queued_items(queue)), params)
-    queued_days = distinct_days(queue.select(F.to_date("queued_at").alias("run_date")))
-    return store.outbox.replace_days(queued_days, messages)
+    return store.outbox.replace_days(_queued_days(queue), messages)
 
 
 def write_audit(store: Store, queue: DataFrame) -> DataFrame:
@@ -28,13 +32,20 @@ def write_audit(store: Store, queue: DataFrame) -> DataFrame:
 
 
 def record_queue(store: Store, queue: DataFrame) -> DataFrame:
-    """Merge the clean queue's notices into the newest ledger version, and return the result.
+    """Merge the clean queue's notices into the ledger, and return the newest version.
 
-    The result is a revision of that version and always starts from the version as it was first
-    published. So pass all items since then; a rerun counts none of them twice.
+    Like a run, this starts from the version before the queue's first day, so a rerun counts nothing
+    twice. The result is the version of the queue's last day.
     """
-    merged = merge_notices(store.ledger.read(revision=0), with_notice(queued_items(queue)))
-    return store.ledger.revise_newest(merged)
+    days = _queued_days(queue)
+    if days:
+        merged = merge_notices(store.ledger.newest_before(days[0]), with_notice(queued_items(queue)))
+        store.ledger.publish(store.ledger.draft(days[-1:], merged))
+    return store.ledger.read()
+
+
+def _queued_days(queue: DataFrame) -> list[date]:
+    return distinct_days(queue.select(F.to_date("queued_at").alias("run_date")))
 
 
 def _by_month(ledger: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from invoice_chaser.analytics.history import snapshot_sizes
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans import loading
 from invoice_chaser.queries.common import EVENING_RUN, MORNING_RUN, new_store, open_inputs
+from invoice_chaser.session import materialized
 from invoice_chaser.sources.workbooks import read_sheets
 
 
@@ -48,8 +49,8 @@ def expire_snapshots(spark: SparkSession, data_dir: str, params: RunParams = MOR
     """The rows that the store holds for each day before and after the retention is applied."""
     store = new_store(spark)
     before = loading.import_snapshots(store, open_inputs(spark, data_dir).snapshots)
+    rows_before = materialized(before.groupBy("run_date").agg(F.count("*").alias("rows_before")))
     loading.expire_snapshots(store, params)
-    rows_before = before.groupBy("run_date").agg(F.count("*").alias("rows_before"))
     rows_after = store.snapshots.read().groupBy("run_date").agg(F.count("*").alias("rows_after"))
     expired = F.col("run_date") <= loading.retention_cutoff(params)
     return rows_before.join(rows_after, "run_date", "left").fillna(0).withColumn("expired", expired)

@@ -29,8 +29,8 @@ def stream_daily_runs(spark: SparkSession, data_dir: str, params: RunParams = MO
     """The notices per day, route and kind after each arriving snapshot from the run day on is worked."""
     inputs = open_inputs(spark, data_dir)
     store = store_with_ledger(inputs, params)
-    job = runs.run_arriving_days(_snapshots(spark, data_dir), store, directory(inputs), params, _new_run(spark))
-    job.awaitTermination()
+    arriving = _snapshots(spark, data_dir)
+    runs.run_arriving_days(arriving, store, lambda: directory(inputs), params, _new_run(spark)).awaitTermination()
     return notice_counts(store.audit.read())
 
 

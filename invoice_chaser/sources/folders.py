@@ -28,6 +28,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def remove(self, name: str) -> None:
+        """Delete an entry and everything below it."""
+        self._file_system.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:

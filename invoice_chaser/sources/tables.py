@@ -3,15 +3,16 @@
 Overwriting Parquet in place loses the old rows before the new ones are safe. Here every write goes
 to a new `load=` folder, and a small numbered manifest, written last, lists the folders that make up
 the table. So a failed job changes nothing, a job can read the table that it replaces, and a
-DataFrame keeps showing the table as it was when it was read.
+DataFrame keeps showing a replaced day as it was when it was read.
 
-Nothing is ever deleted. `unused_folders` lists what housekeeping may remove. A table takes one
-writer at a time.
+Replacing deletes no files. Dropping a day deletes only folders that the same `Table` object wrote;
+what earlier runs left behind is listed by `unused_folders`, for housekeeping to remove. A table
+takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -33,11 +34,20 @@ class Table:
         self.schema = schema
         self.columns = column_names(schema)
         self.day_column = day_column
+        self._written_here: set[str] = set()
 
     def days(self) -> list[date]:
         """The days that the table holds, in order."""
         return sorted(self._manifest())
 
+    def drop_days(self, days: Collection[date]) -> None:
+        """Take days out of the table without touching the others."""
+        dropped = {folder for day, folders in self._manifest().items() if day in days for folder in folders}
+        if dropped:
+            self._commit(drop=days, add={})
+        for folder in dropped & self._written_here:
+            Folder(self.spark, self.path).remove(folder)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped and unfinished writes. Ask while no job uses the table."""
         used = {folder for folders in self._manifest().values() for folder in folders}
@@ -77,7 +87,9 @@ class Table:
         else:
             by_day = rows.select(self.day_column, *self.columns).write.partitionBy(self.day_column)
             by_day.parquet(f"{self.path}/{load}")
-        return self._day_folders(load)
+        folders = self._day_folders(load)
+        self._written_here.update(folders.values())
+        return folders
 
     def _day_folders(self, load: str) -> DayFolders:
         names = Folder(self.spark, f"{self.path}/{load}").names(f"{self.day_column}=*")
@@ -130,10 +142,6 @@ class DatedTable(Table):
         """Add rows to their days without touching the stored ones."""
         self._commit(drop=[], add=self._write(self.balanced(rows)))
 
-    def drop_days(self, days: Iterable[date]) -> None:
-        """Take days out of the table without touching the others."""
-        self._commit(drop=days, add={})
-
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Regroup rows of many days, so that a small day gets one file and a large one many tasks."""
         return rows.hint("rebalance", self.day_column)
@@ -182,6 +190,4 @@ class VersionedTable(Table):
 
     def keep_replayable_from(self, day: date) -> None:
         """Drop the versions that no run on `day` or later starts from. The newest always stays."""
-        outdated = [held for held in self.days() if held < day][:-1]
-        if outdated:
-            self._commit(drop=outdated, add={})
+        self.drop_days([held for held in self.days() if held < day][:-1])

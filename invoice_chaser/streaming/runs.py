@@ -1,5 +1,7 @@
 """The follow-up itself, driven by arriving snapshots and work items."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from invoice_chaser import schemas
 from invoice_chaser.operators.notices import distinct_messages
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.backlog import catch_up
-from invoice_chaser.plans.loading import import_snapshots
+from invoice_chaser.plans.loading import expire_snapshots, import_snapshots
 from invoice_chaser.plans.queue import LiveLedger
 from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.session import persisted
@@ -19,16 +21,18 @@ from invoice_chaser.streaming.arrivals import StreamRun
 
 
 def run_arriving_days(
-    snapshots: DataFrame, store: Store, directory: Directory, params: RunParams, run: StreamRun
+    snapshots: DataFrame, store: Store, directory: Callable[[], Directory], params: RunParams, run: StreamRun
 ) -> StreamingQuery:
     """Store and work each snapshot day from the day of `params` on, at its hour.
 
     Days must arrive whole and in date order, alone or several together. The ledger versions are
-    the job's only state: a day that has one is not worked again.
+    the job's only state: a day that has one is not worked again. `directory` is called for each
+    batch, so that it finds the current orders and contacts.
     """
 
     def work(batch: DataFrame) -> None:
-        catch_up(store, import_snapshots(store, batch), directory, params)
+        catch_up(store, import_snapshots(store, batch), directory(), params)
+        expire_snapshots(store, params.on(store.ledger.days()[-1]))
 
     return run.start(snapshots.where(F.col("run_date") >= params.run_date), work)
 

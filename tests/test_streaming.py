@@ -128,7 +128,7 @@ def test_daily_runs(spark, knotty_dir, deliver, crash_and_resume):
     def start(part, run):
         days = [row for row in TABLES["invoice_snapshots"] if (row["inserted_at"] >= at(1, 0)) == bool(part)]
         arriving = arriving_snapshots(spark, deliver("invoice_snapshots", days))
-        return runs.run_arriving_days(arriving, store, directory(inputs), RUN, run)
+        return runs.run_arriving_days(arriving, store, lambda: directory(inputs), RUN, run)
 
     crash_and_resume(start)
     assert_matches_sql(store.ledger.read(), knotty_dir, sql.statement("catch_up_runs"))

@@ -46,15 +46,19 @@ def test_failed_write_changes_nothing(dated, rows):
     assert bag(dated.read()) == before
 
 
-def test_dropped_days_are_listed_for_housekeeping_but_not_deleted(dated, rows):
+def test_dropping_deletes_only_what_the_same_run_wrote(spark, dated, rows):
     assert dated.unused_folders() == []
     dated.drop_days([day(0)])
-    dated.replace_days([day(1)], rows((1, "y")))
-    dated.replace_days([day(1)], rows((1, "z")))
-    unused = [Path(folder) for folder in dated.unused_folders()]
-    assert len(unused) == 3 and all(folder.is_dir() for folder in unused)
-    assert not any(f"{folder}/" in file for folder in unused for file in dated.read().inputFiles())
-    assert dated.days() == [day(1), day(2)]
+    assert not list(Path(dated.path).glob(f"*/run_date={day(0)}"))
+
+    next_run = DatedTable(spark, dated.path, dated.schema)
+    next_run.drop_days([day(1)])
+    next_run.replace_days([day(3)], rows((3, "y")))
+    next_run.replace_days([day(3)], rows((3, "z")))
+    unused = [Path(folder) for folder in next_run.unused_folders()]
+    assert len(unused) == 2 and all(folder.is_dir() for folder in unused)
+    assert not any(f"{folder}/" in file for folder in unused for file in next_run.read().inputFiles())
+    assert bag(next_run.read()) == bag(rows((2, "c"), (3, "z")))
 
 
 def test_merges_can_be_repeated(dated, rows):
