@@ -14,8 +14,8 @@ AGE_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
-# The rank of an estimated quantile is off by at most the inverse of this share.
-QUANTILE_ACCURACY = 10_000
+# The rank of an estimated quantile is off by at most one row in this many.
+QUANTILE_ACCURACY = 2000
 
 
 def in_backlog() -> Column:

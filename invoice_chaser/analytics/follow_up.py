@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Kind, Route, Stage
@@ -18,7 +18,6 @@ from invoice_chaser.operators.ledger import (
     reminders_exhausted,
     tacitly_accepted,
 )
-from invoice_chaser.operators.routing import on_route
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states, with_document
 from invoice_chaser.params import RunParams
@@ -57,6 +56,29 @@ def silenced_invoices(snapshots: DataFrame, ledger: DataFrame, params: RunParams
     return waiting.join(closures, "document")
 
 
+def last_chance_invoices(snapshots: DataFrame, ledger: DataFrame, params: RunParams, within: int = 2) -> DataFrame:
+    """The run day's pending credit invoices with at most `within` reminders left before their cap.
+
+    After the last decision reminder an invoice counts as accepted, so a claim has to come before it.
+    """
+    remaining = per_key(
+        close_ledger(ledger, snapshots, params),
+        ["document"],
+        F.bool_or("closed").alias("closed"),
+        (params.receipt_cap - F.max("receipt_reminders")).alias("receipts"),
+        (params.decision_cap - F.max("decision_reminders")).alias("decisions"),
+    )
+    left = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, F.col("receipts")).otherwise(F.col("decisions"))
+    return (
+        _needing_action(snapshots, params.run_date)
+        .where(is_pending())
+        .join(remaining, "document", "left")
+        .fillna({"closed": False, "receipts": params.receipt_cap, "decisions": params.decision_cap})
+        .where(~F.col("closed") & (left <= within))
+        .select("document", "supplier_id", "stage", left.alias("reminders_left"))
+    )
+
+
 def ledger_drift(snapshots: DataFrame, ledger: DataFrame, day: date) -> DataFrame:
     """The open invoices whose latest ledger entry no longer agrees with their state on `day`."""
     entries = (
@@ -125,24 +147,34 @@ def reminder_effectiveness(snapshots: DataFrame, ledger: DataFrame, within_days:
 
 
 def warehouse_workload(worklist: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Per warehouse on a day's worklist: its invoices by route, and its share of those sent to several."""
-    by_order = F.col("route") == Route.BY_ORDER
-    codes = F.when(by_order, F.array("warehouse")).otherwise(F.split("warehouse", ","))
-    named = (
-        on_route(worklist, Route.BY_ORDER, Route.BY_SUPPLIER)
-        .where(F.col("warehouse").isNotNull())
-        .withColumn("warehouse", F.explode(codes))
-        .groupBy("document", "warehouse")
-        .agg(any_row(by_order).alias("by_order"), any_row(~by_order).alias("by_supplier"))
-    )
+    """Per warehouse on a day's worklist: its invoices by route, and its share of those sent to several.
+
+    Invoices that name the same warehouses are counted together before their lists are taken apart.
+    """
+
+    def named_on(route: Route, codes: Column) -> Column:
+        return F.sort_array(F.flatten(F.collect_set(F.when(F.col("route") == route, codes))))
+
+    def invoices_in(codes: str) -> Column:
+        return F.sum(F.when(F.array_contains(codes, F.col("warehouse")), F.col("count")).otherwise(0))
+
     totals = (
-        named.withColumn("share", 1 / F.count("*").over(Window.partitionBy("document")))
+        worklist.where(F.col("warehouse") != "")
+        .groupBy("document")
+        .agg(
+            named_on(Route.BY_ORDER, F.array("warehouse")).alias("ordered"),
+            named_on(Route.BY_SUPPLIER, F.split("warehouse", ",")).alias("supplied"),
+        )
+        .groupBy("ordered", "supplied")
+        .count()
+        .withColumn("named", F.array_union("ordered", "supplied"))
+        .withColumn("warehouse", F.explode("named"))
         .groupBy("warehouse")
         .agg(
-            F.count_if("by_order").alias("by_order"),
-            F.count_if("by_supplier").alias("by_supplier"),
-            F.count("*").alias("documents"),
-            F.sum("share").alias("shared_load"),
+            invoices_in("ordered").alias("by_order"),
+            invoices_in("supplied").alias("by_supplier"),
+            F.sum("count").alias("documents"),
+            F.sum(F.col("count") / F.size("named")).alias("shared_load"),
         )
     )
     listed = per_key(warehouses, ["warehouse"]).withColumn("listed", F.lit(True))
@@ -153,6 +185,17 @@ def warehouse_workload(worklist: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
+def rerouted_invoices(worklist: DataFrame, other: DataFrame) -> DataFrame:
+    """Each invoice, route and contact that only one of two worklists has; `added` if that is `other`."""
+    both = worklist.withColumn("in_other", F.lit(False)).unionByName(other.withColumn("in_other", F.lit(True)))
+    return (
+        both.groupBy("document", "route", "email")
+        .agg(F.bool_and("in_other").alias("added"), F.bool_or("in_other").alias("kept"))
+        .where(F.col("added") | ~F.col("kept"))
+        .drop("kept")
+    )
+
+
 def notice_counts(audit: DataFrame) -> DataFrame:
     """Per day, route and kind: the notices that audit rows record, and their distinct invoices."""
     return (

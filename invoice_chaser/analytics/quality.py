@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.functions.aggregates import any_row
 from invoice_chaser.functions.dates import GRID_DATE_FORMAT, parse_date
-from invoice_chaser.functions.statuses import CASH, CREDIT, KNOWN_CODES, is_settled
+from invoice_chaser.functions.statuses import CASH, CREDIT, KNOWN_CODES, is_credit, is_settled, needs_action
+from invoice_chaser.operators.conform import clean_export
 from invoice_chaser.operators.ledger import closed_documents, mark_closed
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
@@ -63,6 +64,26 @@ def export_profile(export: DataFrame, date_format: str = GRID_DATE_FORMAT) -> Da
     )
 
 
+def export_load_summary(export: DataFrame, params: RunParams) -> DataFrame:
+    """The raw export's rows and invoices by what a load would do with them, and those that need action."""
+    dated, window = F.col("document_date"), params.invoice_window
+    outcome = (
+        F.when(dated.isNull(), "quarantined")
+        .when(dated < window.start(params.run_date), "too_old")
+        .when(dated > window.end(params.run_date), "too_new")
+        .otherwise("loaded")
+    )
+    return (
+        clean_export(export, params.date_format)
+        .groupBy(outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("export_rows"),
+            F.count_distinct("document").alias("documents"),
+            F.count_if(is_credit() & needs_action()).alias("rows_needing_action"),
+        )
+    )
+
+
 def document_number_collisions(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each supplier of every invoice number that several suppliers use."""
     uses = materialized(

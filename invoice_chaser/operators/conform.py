@@ -53,15 +53,16 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
     return clean_rows(raw).withColumn("run_date", F.col("inserted_at").cast("date"))
 
 
+def clean_export(export: DataFrame, date_format: str = GRID_DATE_FORMAT) -> DataFrame:
+    """Every row of the invoice grid under the snapshot's names. An unreadable `document_date` is null."""
+    invoices = conform(export, schemas.EXPORT_HEADERS)
+    return invoices.withColumn("document_date", parse_date("document_date", date_format))
+
+
 def export_to_snapshot(export: DataFrame, params: RunParams) -> DataFrame:
     """The exported invoices that are dated within the run's window, as that run's snapshot."""
-    invoices = conform(export, schemas.EXPORT_HEADERS).withColumns(
-        {
-            "document_date": parse_date("document_date", params.date_format),
-            "inserted_at": local_time(params.run_ts),
-        }
-    )
-    return invoices.where(params.invoice_window.covers("document_date", params.run_date))
+    stamped = clean_export(export, params.date_format).withColumn("inserted_at", local_time(params.run_ts))
+    return stamped.where(params.invoice_window.covers("document_date", params.run_date))
 
 
 def unreadable_dates(raw: DataFrame, column: str, date_format: str = GRID_DATE_FORMAT) -> DataFrame:

@@ -1,6 +1,7 @@
 """The steps from snapshot to worklist, wired together."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -74,7 +75,12 @@ class WorklistPlan:
     @cached_property
     def worklist(self) -> DataFrame:
         """Every open invoice that needs action, with its contact, route and statuses."""
-        items = worklist.work_items(self.routed, self.order_matches, self._buyers, self._warehouses, self.params)
+        return self.rejoined_on(self.params.rejoin_on)
+
+    def rejoined_on(self, column: str) -> DataFrame:
+        """The worklist under another `RunParams.rejoin_on`, from the same routing."""
+        params = replace(self.params, rejoin_on=column)
+        items = worklist.work_items(self.routed, self.order_matches, self._buyers, self._warehouses, params)
         resolved = materialized(worklist.attach_statuses(items, self.invoices))
         return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))
 

@@ -19,6 +19,12 @@ def silenced_invoices(spark: SparkSession, data_dir: str, params: RunParams = MO
     return follow_up.silenced_invoices(inputs.snapshots, inputs.ledger, params)
 
 
+def last_chance_invoices(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """The pending invoices that get only one or two more reminders, while there is still time to act."""
+    inputs = open_inputs(spark, data_dir)
+    return follow_up.last_chance_invoices(inputs.snapshots, inputs.ledger, params)
+
+
 def ledger_drift(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The open ledger entries that the run day's snapshot has overtaken or no longer holds."""
     inputs = open_inputs(spark, data_dir)
@@ -35,3 +41,9 @@ def warehouse_workload(spark: SparkSession, data_dir: str, params: RunParams = M
     """How many of the day's invoices each warehouse must look at, and its fair share of them."""
     inputs = open_inputs(spark, data_dir)
     return follow_up.warehouse_workload(day_plan(inputs, params).worklist, inputs.warehouses)
+
+
+def migration_differences(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """Who gains and who loses an invoice when rescued order numbers start to reach their warehouse."""
+    plan = day_plan(open_inputs(spark, data_dir), params)
+    return follow_up.rerouted_invoices(plan.rejoined_on("order_no"), plan.rejoined_on("order_ref"))

@@ -12,6 +12,11 @@ def export_quality_profile(spark: SparkSession, data_dir: str, params: RunParams
     return quality.export_profile(open_inputs(spark, data_dir).export, params.date_format)
 
 
+def export_load_summary(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """How many export rows a load would take, quarantine or leave out, and how many of them need action."""
+    return quality.export_load_summary(open_inputs(spark, data_dir).export, params)
+
+
 def document_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice numbers that several suppliers use; closing one such invoice silences the others."""
     inputs = open_inputs(spark, data_dir)

@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 # when the next step would then need another shuffle.
 SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Settings that can only be made when a session starts. One run compiles more classes than Spark's
+# default cache holds, so a series of runs would compile them all again each time.
+START_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without `master`, spark-submit's choice applies."""
     builder = SparkSession.builder.appName("invoice-chaser")
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = builder.config(map={**START_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
@@ -45,11 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return f"{configured.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not is_local(spark):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="invoice-chaser-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="invoice-chaser-"))
     return context.getCheckpointDir()
 
 
