@@ -11,12 +11,13 @@ GRID_DATE_FORMAT = "yyyy/MM/dd"
 
 
 def parse_date(text: Column | str, date_format: str = GRID_DATE_FORMAT) -> Column:
-    """The real date that trimmed `text` spells exactly in the all-numeric format, else null."""
+    """The real date that trimmed `text` spells exactly in a format of yyyy, MM and dd, else null."""
     shape = "".join("[0-9]" if symbol.isalpha() else re.escape(symbol) for symbol in date_format)
     trimmed = F.trim(text)
-    # The parser knows a year 0000; the calendar doesn't.
-    year_is_zero = F.substring(trimmed, date_format.index("yyyy") + 1, 4) == "0000"
-    return F.when(trimmed.rlike(rf"\A{shape}\z") & ~year_is_zero, F.try_to_date(trimmed, date_format))
+    year, month, day = (F.substring(trimmed, date_format.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+    # Spark knows a year 0000; the calendar doesn't.
+    well_formed = trimmed.rlike(rf"\A{shape}\z") & (year != "0000")
+    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def second_of_day(text: str) -> Column:

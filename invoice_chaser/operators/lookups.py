@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
-from invoice_chaser.operators.days import date_array
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
 from invoice_chaser.operators.skew import per_key, spread
 from invoice_chaser.params import DateWindow
@@ -18,9 +17,9 @@ SUPPLIER_DAY = ["run_date", "supplier_id"]
 
 def orders_in_window(orders: DataFrame, window: DateWindow, run_days: Sequence[date]) -> DataFrame:
     """Each order once for every run day, as `run_date`, whose window covers its date."""
+    covering = F.array(*(F.when(window.covers("order_date", day), day) for day in run_days))
     span = F.col("order_date").between(window.start(min(run_days)), window.end(max(run_days)))
-    by_run = orders.where(span).withColumn("run_date", F.explode(date_array(run_days)))
-    return by_run.where(window.covers("order_date", F.col("run_date")))
+    return orders.where(span).withColumn("run_date", F.explode(covering)).where(F.col("run_date").isNotNull())
 
 
 def match_by_order(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:

@@ -14,17 +14,16 @@ from invoice_chaser.session import materialized
 
 COPIES_PER_BLOCK = 50_000
 
-# The share of keys looked at to find a hot one, and the hits below which a key is no finding.
-PROBED_SHARE = 0.01
-MIN_PROBE_HITS = 10
+# A shuffle is skewed if one partition would get this many times its even share.
+SKEW_FACTOR = 1.5
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether one key has more rows than half an even shuffle partition. This is an estimate."""
-    hits = rows.select(key).sample(PROBED_SHARE, seed=0).groupBy(key).count()
-    most, total = hits.agg(F.max("count"), F.sum("count")).first()
+    """Whether a shuffle by `key` would be skewed. Only the key is read, and only counts are shuffled."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return most is not None and most > max(MIN_PROBE_HITS, total / partitions / 2)
+    sizes = rows.groupBy(F.pmod(F.hash(key), partitions)).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest > SKEW_FACTOR * total / partitions
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:

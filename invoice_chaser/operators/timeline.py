@@ -9,7 +9,7 @@ joined once, however many days there are, with the same result as `close_ledger`
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -114,21 +114,6 @@ def ledger_versions(
     opening: DataFrame, notices: DataFrame, periods: DataFrame, days: Sequence[date], params: RunParams
 ) -> DataFrame:
     """The whole ledger as each of the runs leaves it, by `run_date`. `notices` are those really sent."""
-    entries = ledger_entries(notices)
-    appended = entries.where("closed") if params.ledger_mode == "upsert" else entries
-    blank = periods.where("needs_row").select(
-        "document",
-        F.col("since").alias("added_on"),
-        F.lit(False).alias("closed"),
-        *(F.lit(0).alias(name) for name in COUNTERS),
-    )
-    rows = (
-        opening.withColumn("added_on", F.date_sub(F.lit(min(days)), 1))
-        .unionByName(blank, allowMissingColumns=True)
-        .withColumn("takes_reminders", F.lit(True))
-        .union(appended.select(*opening.columns, "run_date", F.lit(False)))
-    )
-
     day, added_on, takes_reminders = F.col("run_date"), F.col("added_on"), F.col("takes_reminders")
 
     def counters(sent: str) -> dict[str, Column]:
@@ -137,7 +122,8 @@ def ledger_versions(
 
     closes = (F.col("settled_on") > added_on) | (at_cap(params) & (day > added_on))
     versions = (
-        rows.join(periods, "document", "left")
+        _rows_as_added(opening, notices, periods, min(days), params)
+        .join(periods, "document", "left")
         .select("*", F.struct(*COUNTERS).alias("own"), F.explode(date_array(days)).alias("run_date"))
         .where((day >= F.greatest("since", added_on)) & (F.col("until").isNull() | (day < F.col("until"))))
         # A run closes by the counters that it finds, and only then adds its own reminder.
@@ -147,3 +133,23 @@ def ledger_versions(
         .withColumns({**counters("sent"), "latest": F.when(takes_reminders, F.col("latest"))})
     )
     return take_latest_values(versions).select("run_date", *LEDGER_COLUMNS)
+
+
+def _rows_as_added(
+    opening: DataFrame, notices: DataFrame, periods: DataFrame, first_day: date, params: RunParams
+) -> DataFrame:
+    """Every row that any version holds, as it was when it was `added_on`, and whether it `takes_reminders`.
+
+    An invoice's first reminder is merged into a blank row, just like any later one.
+    """
+    carried = opening.withColumn("added_on", F.lit(first_day - timedelta(days=1)))
+    blank = periods.where("needs_row").select(
+        "document",
+        F.col("since").alias("added_on"),
+        F.lit(False).alias("closed"),
+        *(F.lit(0).alias(name) for name in COUNTERS),
+    )
+    entries = ledger_entries(notices).select(*LEDGER_COLUMNS, F.col("run_date").alias("added_on"))
+    appended = entries.where("closed") if params.ledger_mode == "upsert" else entries
+    updatable = carried.unionByName(blank, allowMissingColumns=True).withColumn("takes_reminders", F.lit(True))
+    return updatable.unionByName(appended.withColumn("takes_reminders", F.lit(False)))

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from invoice_chaser.analytics.follow_up import changed_notices, messages_against_ledger
 from invoice_chaser.operators import notices
@@ -56,7 +57,8 @@ def replay_corrected_day(
     """The notices that change when the export replaces a day that has been worked, and later days follow."""
     inputs = open_inputs(spark, data_dir)
     store = store_with_ledger(inputs, params)
-    backlog.catch_up(store, loading.import_snapshots(store, inputs.snapshots), directory(inputs), params)
+    unworked = loading.import_snapshots(store, inputs.snapshots.where(F.col("run_date") >= params.run_date))
+    backlog.catch_up(store, unworked, directory(inputs), params)
     before = store.outbox.read()
     backlog.correct_day(store, inputs.export, directory(inputs), load=correction, runs=params)
     return changed_notices(before, after=store.outbox.read())

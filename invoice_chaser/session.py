@@ -10,9 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Joins leave hot keys to adaptive execution, which by default won't split a skewed partition
-# when the next step would then need another shuffle.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    # Joins leave hot keys to adaptive execution, which otherwise won't split a skewed partition
+    # when the next step would then need another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Statuses and address lists compress so well that a small file can be too large to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+}
 
 # Settings that can only be made when a session starts. One run compiles more classes than Spark's
 # default cache holds, so a series of runs would compile them all again each time.

@@ -1,6 +1,8 @@
 """Reading a sheet from a folder of workbooks. The files, damaged ones included, are made up for the tests."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis.strategies import characters, lists, text
 from pyspark.sql import functions as F
 
 from invoice_chaser.queries.loads import read_contact_workbooks
@@ -37,6 +39,14 @@ def test_numbers_shared_strings_and_gaps():
     ]
 
 
+@settings(database=None, deadline=None)
+@given(lists(lists(text(characters(categories=["L", "N", "P", "S", "Zs"]), max_size=6), min_size=3, max_size=3)))
+def test_any_table_of_text_comes_back_clean(table):
+    cleaned = [[value.strip(" ") or None for value in row] for row in table]
+    expected = [(number, *row, None) for number, row in enumerate(cleaned, start=2) if any(row)]
+    assert read(text_rows(HEADERS, *table)) == expected
+
+
 def test_file_damaged_halfway_yields_none_of_its_rows():
     assert read(text_rows(HEADERS, *[["1"]] * 5000) + "<row>") == [(0, None, None, None, "unreadable")]
 
