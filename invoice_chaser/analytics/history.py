@@ -104,18 +104,17 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     return states.select(F.inline(F.array(on_own_day, on_next_run))).where(F.col("change").isNotNull())
 
 
-def extend_status_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The periods of unchanged statuses in `history`, carried on through the later snapshot days.
+def status_periods(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each invoice's periods of unchanged statuses, carrying on from any periods of `earlier` days.
 
-    A new state is a period of one day, and neighbouring periods with equal statuses merge. Days on
-    which an invoice is absent don't break a period. `history` may be empty.
+    A daily state is a period of one day, and neighbouring periods with equal statuses merge. Days on
+    which an invoice is absent don't break a period.
     """
-    covered_until = history.agg(F.max("last_seen")).first()[0]
-    if covered_until:
-        snapshots = snapshots.where(F.col("run_date") > covered_until)
     one_day = {"valid_from": F.col("run_date"), "last_seen": F.col("run_date"), "days_seen": F.lit(1)}
     columns = ["document", "valid_from", "last_seen", "days_seen", *STATUSES, "stage"]
-    pieces = history.select(*columns).union(daily_states(snapshots).withColumns(one_day).select(*columns))
+    pieces = daily_states(snapshots).withColumns(one_day).select(*columns)
+    if earlier is not None:
+        pieces = pieces.union(earlier.select(*columns))
 
     in_order = Window.partitionBy("document").orderBy("valid_from")
     statuses = F.struct(*STATUSES)

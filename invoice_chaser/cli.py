@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
@@ -69,7 +70,7 @@ def compact_ledger(args: Arguments) -> None:
 def update_history(args: Arguments) -> None:
     """Add the new snapshot days to the status history, which outlives them."""
     store = _store(args)
-    upkeep.update_status_history(store, store.snapshots.read(), _params(args))
+    upkeep.update_status_history(store, store.snapshots.read())
 
 
 def unused_folders(args: Arguments) -> None:
@@ -162,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--run-time", type=time.fromisoformat, help="hour of the runs, if not that of --at")
 
     command(compact_ledger)
-    timed(command(update_history))
+    command(update_history)
     command(unused_folders)
     command(list_queries, on_store=False)
 
@@ -178,4 +179,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "settings", None) and not args.at:
         parser.error("--settings needs --at")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("invoice_chaser").setLevel(logging.INFO)
     args.action(args)

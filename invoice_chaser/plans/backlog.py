@@ -51,10 +51,16 @@ def run_days(
     days: Sequence[date],
     days_per_pass: int = DAYS_PER_PASS,
 ) -> None:
-    """Store the worklist, messages, audit rows, report and ledger version of each of the ascending days."""
+    """Store the worklist, messages, alerts, audit rows, report and ledger version of each ascending day.
+
+    The items and matches behind a worklist are large and serve only to explain it. They are not
+    stored here, and any that an earlier run left for these days are dropped as out of date.
+    """
     for start in range(0, len(days), days_per_pass):
         span = days[start : start + days_per_pass]
         plan = WorklistPlan(snapshots, store.ledger.newest_before(span[0]), directory, params, span)
         draft = daily.send_notices(store, plan)
+        for table in (store.exception_items, store.error_items, store.order_matches, store.supplier_matches):
+            table.drop_days(span)
         daily.report_on(store, plan, draft)
         daily.finish(store, draft, params)

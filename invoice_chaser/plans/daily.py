@@ -5,7 +5,7 @@ and publishes their ledger versions last. A version is what marks a day as finis
 stops anywhere earlier is simply started again, and gives the same tables and message keys.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,6 @@ def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: Ru
         lambda: store_addressed_items(store, plan),
         lambda: store_order_matches(store, plan),
         lambda: store_supplier_matches(store, plan),
-        lambda: send_alerts(store, plan),
     )
     report_on(store, plan, draft)
     finish(store, draft, params)
@@ -76,29 +75,33 @@ def store_supplier_matches(store: Store, plan: WorklistPlan) -> DataFrame:
     return store.supplier_matches.replace_days(plan.days, plan.supplier_matches)
 
 
-def store_worklist(store: Store, worklist: DataFrame, days: list[date]) -> DataFrame:
-    return store.worklist.replace_days(days, repeat_copies(worklist))
+def store_worklist(store: Store, plan: WorklistPlan, worklist: DataFrame) -> DataFrame:
+    return store.worklist.replace_days(plan.days, repeat_copies(worklist))
 
 
-def send_alerts(store: Store, plan: WorklistPlan) -> DataFrame:
+def send_alerts(store: Store, plan: WorklistPlan, misses: DataFrame) -> DataFrame:
     """Replace the alerts in the outbox by one for each lookup that found nothing."""
-    return store.alerts.replace_days(plan.days, notices.render_alerts(repeat_copies(plan.misses), plan.params))
+    return store.alerts.replace_days(plan.days, notices.render_alerts(repeat_copies(misses), plan.params))
 
 
 def send_notices(store: Store, plan: WorklistPlan) -> Draft:
-    """Replace the worklist, messages and audit rows; return the next ledger versions, unpublished."""
+    """Replace the worklist, messages, alerts and audit rows; return the next ledger versions, unpublished."""
     days, params = plan.days, plan.params
-    candidates = notices.with_notice(notices.worklist_items(plan.worklist, params))
+    worklist, misses = plan.worklist, plan.misses
+    candidates = notices.with_notice(notices.worklist_items(worklist, params))
     periods = materialized(timeline.follow_invoices(plan.opening, candidates, plan.sightings, params))
-    # The plan has already left out whatever is closed on the first day.
-    worklist = timeline.while_followed(plan.worklist, periods) if len(days) > 1 else plan.worklist
-    items = notices.worklist_items(store_worklist(store, worklist, days), params)
+    # The plan has left out only what is closed on the first day.
+    if len(days) > 1:
+        worklist, misses = timeline.while_followed(worklist, periods), timeline.while_followed(misses, periods)
+
+    items = notices.worklist_items(store_worklist(store, plan, worklist), params)
     sent = notices.with_notice(items)
     draft, *_ = concurrently(
         store.spark,
         lambda: store.ledger.draft(days, timeline.ledger_versions(plan.opening, sent, periods, days, params)),
         lambda: store.outbox.replace_days(days, notices.render_messages(sent, params)),
         lambda: store.audit.replace_days(days, notices.audit_rows(items)),
+        lambda: send_alerts(store, plan, misses),
     )
     return draft
 

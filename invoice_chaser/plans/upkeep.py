@@ -1,11 +1,14 @@
 """Jobs that keep the stored ledger and history in shape between runs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from invoice_chaser.analytics.history import extend_status_history
+from invoice_chaser.analytics.history import status_periods
 from invoice_chaser.operators.ledger import close_ledger, compact_ledger
+from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.session import materialized
+from invoice_chaser.sources.merges import upsert
 from invoice_chaser.sources.store import Store
 
 
@@ -21,7 +24,19 @@ def compact_stored_ledger(store: Store) -> DataFrame:
     return compacted
 
 
-def update_status_history(store: Store, snapshots: DataFrame, params: RunParams) -> DataFrame:
-    """Add the snapshot days that the stored status history lacks. Run it before they expire."""
-    history = extend_status_history(store.status_history.read(), snapshots)
-    return store.status_history.replace(params.run_date, history)
+def update_status_history(store: Store, snapshots: DataFrame) -> DataFrame:
+    """Add the snapshot days that the stored status history lacks, and return it. Run it before they expire.
+
+    Only the invoices of the new days are worked out again, and only their months are rewritten.
+    """
+    table = store.status_history
+    month = F.trunc("valid_from", "month")
+    if table.days():
+        stored = table.read()
+        new_days = snapshots.where(F.col("run_date") > stored.agg(F.max("last_seen")).first()[0])
+        earlier = stored.join(per_key(new_days, ["document"]), "document", "left_semi")
+        periods = materialized(status_periods(new_days, earlier).withColumn(table.day_column, month))
+        upsert(table, periods, ["document"], never_later=True)
+    else:
+        table.append(status_periods(snapshots).withColumn(table.day_column, month))
+    return table.read().drop(table.day_column)

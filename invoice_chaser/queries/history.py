@@ -31,9 +31,9 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_changes(open_inputs(spark, data_dir).snapshots)
 
 
-def status_history(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods of unchanged statuses per invoice, which outlive the snapshots."""
-    return update_status_history(new_store(spark), open_inputs(spark, data_dir).snapshots, params)
+    return update_status_history(new_store(spark), open_inputs(spark, data_dir).snapshots)
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,13 +46,14 @@ def repeated_warehouses(spark: SparkSession, data_dir: str, params: RunParams =
 
 def lookup_miss_alerts(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The alerts, as stored in the outbox, about lookups that found no order."""
-    return daily.send_alerts(new_store(spark), day_plan(open_inputs(spark, data_dir), params)).drop("run_date")
+    plan = day_plan(open_inputs(spark, data_dir), params)
+    return daily.send_alerts(new_store(spark), plan, plan.misses).drop("run_date")
 
 
 def build_worklist(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored worklist in route order: which invoices need a notice today, and who gets it."""
     plan = day_plan(open_inputs(spark, data_dir), params)
-    return order_by_route(daily.store_worklist(new_store(spark), plan.worklist, plan.days)).drop("run_date")
+    return order_by_route(daily.store_worklist(new_store(spark), plan, plan.worklist)).drop("run_date")
 
 
 def worklist_literal_rejoin(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

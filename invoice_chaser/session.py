@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     # Joins leave hot keys to adaptive execution, which otherwise won't split a skewed partition
     # when the next step would then need another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, it neither splits nor merges the partitions of a result that is being cached.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Statuses and address lists compress so well that a small file can be too large to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
 }

@@ -23,13 +23,19 @@ def append_new(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     table.append(not_yet_stored(table, rows, keys))
 
 
-def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str], never_later: bool = False) -> None:
     """Put `rows` in place of all stored rows that have their `keys`, on whichever day those lie.
 
-    Only the days that gain or lose a row are rewritten; of the others, only the keys are read.
+    Only the days that gain or lose a row are rewritten; of the others, only the keys are read. If
+    a key's rows can move to earlier days but `never_later`, days before the first of `rows` are not
+    read at all.
     """
+    gaining = distinct_days(rows, table.day_column)
+    if not gaining:
+        return
     changed = per_key(rows, keys)
-    losing = table.read().join(changed, list(keys), "left_semi")
-    touched = distinct_days(losing.select(table.day_column).union(rows.select(table.day_column)), table.day_column)
+    searched = [day for day in table.days() if day >= gaining[0] or not never_later]
+    replaced = table.read(searched).join(changed, list(keys), "left_semi")
+    touched = sorted({*gaining, *distinct_days(replaced, table.day_column)}) if searched else gaining
     kept = table.read(touched).join(changed, list(keys), "left_anti")
     table.replace_days(touched, table.balanced(kept.union(rows.select(*kept.columns))))

@@ -33,7 +33,7 @@ class Store:
         self.audit = DatedTable(spark, f"{root}/audit", schemas.AUDIT)
         self.ledger = VersionedTable(spark, f"{root}/ledger", schemas.LEDGER)
         self.report = DatedTable(spark, f"{root}/report", schemas.REPORT)
-        self.status_history = WholeTable(spark, f"{root}/status_history", schemas.STATUS_HISTORY)
+        self.status_history = DatedTable(spark, f"{root}/status_history", schemas.STATUS_HISTORY, "first_month")
 
     def report_folder(self, run_ts: datetime) -> str:
         """Where people find the report of a run: a folder per day, and in it one per run time."""

@@ -11,6 +11,7 @@ takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from invoice_chaser.schemas import column_names
 from invoice_chaser.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 DayFolders = dict[date, str]
 
 
@@ -78,6 +81,7 @@ class Table:
         number = int(current.removesuffix(".json")) + 1 if current else 1
         content = {day.isoformat(): manifest[day] for day in sorted(manifest)}
         self._manifests.create_text(f"{number:010d}.json", json.dumps(content, indent=1))
+        log.info("%s: change %d wrote %d day(s) and leaves %d", self.path, number, len(add), len(manifest))
 
     def _write(self, rows: DataFrame, days: Sequence[date] = ()) -> DayFolders:
         """Write a new load. If `days` names just one day, the rows need no day column and no sort."""

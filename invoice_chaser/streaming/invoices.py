@@ -52,7 +52,7 @@ class CurrentInvoices:
 
     def _store(self, changed: DataFrame) -> None:
         with persisted(changed):
-            upsert(self._table, changed, ["document"])
+            upsert(self._table, changed, ["document"], never_later=True)
 
 
 class OverdueAlerts:
@@ -99,7 +99,7 @@ class OverdueAlerts:
 
     def _store(self, alerts: DataFrame) -> None:
         with persisted(alerts):
-            upsert(self._table, alerts, ["document", "stage"])
+            upsert(self._table, alerts, ["document", "stage"], never_later=True)
 
 
 class StageCounts:

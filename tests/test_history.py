@@ -6,11 +6,11 @@ from invoice_chaser.plans.upkeep import update_status_history
 from invoice_chaser.queries import sql
 from invoice_chaser.sources.inputs import InputFolder
 from tests.comparing import assert_matches_sql
-from tests.rows import RUN, day
+from tests.rows import day
 
 
 def test_history_outlives_the_snapshots_that_it_came_from(spark, knotty_dir, store):
     snapshots = InputFolder(spark, knotty_dir).snapshots
-    update_status_history(store, snapshots.where(F.col("run_date") <= day(0)), RUN)
-    history = update_status_history(store, snapshots.where(F.col("run_date") >= day(-4)), RUN.on(day(9)))
+    update_status_history(store, snapshots.where(F.col("run_date") <= day(0)))
+    history = update_status_history(store, snapshots.where(F.col("run_date") >= day(-4)))
     assert_matches_sql(history, knotty_dir, sql.statement("status_history"))

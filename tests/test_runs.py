@@ -65,6 +65,7 @@ def test_reminders_stop_at_the_caps_and_a_correction_changes_only_later_days(cou
     assert bag(final, *STATE) == bag(FINAL_STATE)
     reminded = store.outbox.read().where("document = 'no receipt'")
     assert bag(reminded, "run_date") == bag((day(offset),) for offset in range(7))
+    assert bag(store.alerts.read().where("document = 'no receipt'"), "run_date") == bag(reminded, "run_date")
     assert [row["route"] for row in published(store.report_folder(at(6)))] == ["5"]
     assert [row["processed_at"] for row in published(store.report_folder(at(7)))] == ["No procesado"]
 
