@@ -19,13 +19,13 @@ from invoice_chaser.operators.ledger import (
     tacitly_accepted,
 )
 from invoice_chaser.operators.skew import per_key
-from invoice_chaser.operators.states import daily_states, with_document
+from invoice_chaser.operators.states import daily_states, last_states, with_document
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import STATUSES
 
 
 def _needing_action(snapshots: DataFrame, day: date, *wanted: str) -> DataFrame:
-    return daily_states(on_day(snapshots, day), "payment_form", *wanted).where(is_credit() & needs_action())
+    return last_states(on_day(snapshots, day), "payment_form", *wanted).where(is_credit() & needs_action())
 
 
 def due_date_risk(snapshots: DataFrame, ledger: DataFrame, params: RunParams, days_ahead: int = 7) -> DataFrame:
@@ -93,7 +93,7 @@ def ledger_drift(snapshots: DataFrame, ledger: DataFrame, day: date) -> DataFram
         .select("document", "idle_days", "entry.*")
         .select("document", "idle_days", F.col("order_ref").alias("ledger_ref"), stage().alias("ledger_stage"))
     )
-    states = daily_states(on_day(snapshots, day), "order_ref").withColumnRenamed("stage", "current_stage")
+    states = last_states(on_day(snapshots, day), "order_ref").withColumnRenamed("stage", "current_stage")
     finding = (
         F.when(F.col("current_stage").isNull(), "absent")
         .when(F.col("current_stage") == Stage.SETTLED, "settled")

@@ -1,7 +1,4 @@
-"""Aggregates that choose one row of a group.
-
-Unlike ranking in a window, they combine rows before the shuffle, so a group's size doesn't matter.
-"""
+"""Choosing one row of a group by an aggregate, which can share a pass with counts and sums."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -23,46 +23,42 @@ def state_columns(*wanted: str) -> Sequence[str]:
     return STATE_COLUMNS[: 1 + max(map(STATE_COLUMNS.index, (*STATUSES, *wanted)))]
 
 
-def newest_state(columns: Sequence[str]) -> Column:
-    """Aggregate: the group's most recently loaded row, as a struct of `columns`."""
-    return least_row(newest_first("inserted_at"), *columns)
-
-
 def with_document(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("document").isNotNull())
 
 
-def unpack_state(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the struct column `state` by its `columns` and its `stage`."""
-    return rows.select("*", *fields_of("state", *columns)).drop("state").withColumn("stage", stage())
+def _winning_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Each group's first row by `order`, then by recency, then by the state columns.
+
+    Spark picks the winners within each partition before it shuffles, so a group's size doesn't matter.
+    """
+    columns = state_columns(*wanted)
+    ranking = Window.partitionBy(*group).orderBy(*order, F.desc("inserted_at"), *map(F.asc_nulls_last, columns))
+    winners = rows.withColumn("_place", F.row_number().over(ranking)).where(F.col("_place") == 1)
+    return winners.select("document", "run_date", *columns, stage().alias("stage"))
 
 
 def daily_states(snapshots: DataFrame, *wanted: str) -> DataFrame:
-    """Per `document` and `run_date`: supplier, statuses, `stage`, `source_rows` and the wanted columns."""
-    columns = state_columns(*wanted)
-    chosen = (
-        clustered(with_document(snapshots), "document")
-        .groupBy("document", "run_date")
-        .agg(newest_state(columns).alias("state"), F.count("*").alias("source_rows"))
-    )
-    return unpack_state(chosen, columns)
+    """Per `document` and `run_date`: the supplier, the statuses, their `stage` and the wanted columns."""
+    return _winning_rows(clustered(with_document(snapshots), "document"), ["document", "run_date"], [], wanted)
 
 
 def first_states(snapshots: DataFrame, *wanted: str) -> DataFrame:
     """Each invoice's earliest daily state."""
-    columns = state_columns(*wanted)
-    earliest = least_row(F.col("run_date"), newest_first("inserted_at"), *columns)
-    day = F.min("run_date").alias("run_date")
-    chosen = per_key(with_document(snapshots), ["document"], day, earliest.alias("state"))
-    return unpack_state(chosen, columns)
+    return _winning_rows(with_document(snapshots), ["document"], ["run_date"], wanted)
 
 
 def last_states(snapshots: DataFrame, *wanted: str) -> DataFrame:
     """Each invoice's latest daily state."""
+    return _winning_rows(with_document(snapshots), ["document"], [], wanted)
+
+
+def summarized_states(snapshots: DataFrame, group: Sequence[str], wanted: Sequence[str], *totals: Column) -> DataFrame:
+    """Each group's latest state beside `totals` over all of its rows. As an aggregate, it works on a stream."""
     columns = state_columns(*wanted)
-    day = F.max("run_date").alias("run_date")
-    chosen = per_key(with_document(snapshots), ["document"], day, newest_state(columns).alias("state"))
-    return unpack_state(chosen, columns)
+    state = least_row(newest_first("inserted_at"), *columns).alias("state")
+    summaries = per_key(with_document(snapshots), group, state, *totals)
+    return summaries.select("*", *fields_of("state", *columns)).drop("state").withColumn("stage", stage())
 
 
 def invoice_timeline() -> WindowSpec:

@@ -63,4 +63,4 @@ def run_days(
         for table in (store.exception_items, store.error_items, store.order_matches, store.supplier_matches):
             table.drop_days(span)
         daily.report_on(store, plan, draft)
-        daily.finish(store, draft, params)
+        daily.finish(store, plan, draft)

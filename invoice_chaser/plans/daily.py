@@ -18,7 +18,7 @@ from invoice_chaser.params import RunParams
 from invoice_chaser.plans import loading
 from invoice_chaser.plans.reporting import publish_reports, read_report
 from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
-from invoice_chaser.session import concurrently, materialized
+from invoice_chaser.session import concurrently
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import Draft
 
@@ -42,14 +42,14 @@ def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: Ru
         lambda: store_supplier_matches(store, plan),
     )
     report_on(store, plan, draft)
-    finish(store, draft, params)
+    finish(store, plan, draft)
     return read_report(store, params.run_date)
 
 
 def advance_ledger(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> DataFrame:
     """Send and record the notices for a snapshot that is already loaded; return the next ledger."""
     plan = WorklistPlan(snapshots, store.ledger.newest_before(params.run_date), directory, params)
-    finish(store, send_notices(store, plan), params)
+    finish(store, plan, send_notices(store, plan))
     return store.ledger.read(params.run_date)
 
 
@@ -89,7 +89,7 @@ def send_notices(store: Store, plan: WorklistPlan) -> Draft:
     days, params = plan.days, plan.params
     worklist, misses = plan.worklist, plan.misses
     candidates = notices.with_notice(notices.worklist_items(worklist, params))
-    periods = materialized(timeline.follow_invoices(plan.opening, candidates, plan.sightings, params))
+    periods = plan.scratch.keep(timeline.follow_invoices(plan.opening, candidates, plan.sightings, params))
     # The plan has left out only what is closed on the first day.
     if len(days) > 1:
         worklist, misses = timeline.while_followed(worklist, periods), timeline.while_followed(misses, periods)
@@ -112,8 +112,9 @@ def report_on(store: Store, plan: WorklistPlan, draft: Draft) -> None:
     publish_reports(store, plan.snapshots, handled, plan.days, plan.params)
 
 
-def finish(store: Store, draft: Draft, params: RunParams) -> None:
-    """Publish the ledger versions and drop those past the replay horizon."""
+def finish(store: Store, plan: WorklistPlan, draft: Draft) -> None:
+    """Publish the ledger versions, drop those past the replay horizon, and clear the plan's scratch."""
     store.ledger.publish(draft)
-    if params.replay_horizon_days is not None:
-        store.ledger.keep_replayable_from(max(draft.folders) - timedelta(days=params.replay_horizon_days))
+    if plan.params.replay_horizon_days is not None:
+        store.ledger.keep_replayable_from(plan.days[-1] - timedelta(days=plan.params.replay_horizon_days))
+    plan.scratch.clear()

@@ -14,7 +14,7 @@ from invoice_chaser.operators import lookups, routing, worklist
 from invoice_chaser.operators.days import on_days
 from invoice_chaser.operators.ledger import closed_by_run_day
 from invoice_chaser.params import RunParams
-from invoice_chaser.session import materialized
+from invoice_chaser.session import Scratch
 
 
 class Directory(NamedTuple):
@@ -32,8 +32,8 @@ class WorklistPlan:
     later day closes are still in; `operators.timeline` finds them.
 
     Creating the plan runs the routing. It and the other steps that several later ones read are
-    materialized; the rest stay lazy. All results carry `run_date`, and all but `supplier_matches`
-    are counted (see `operators.skew`).
+    kept in `scratch`; the rest stay lazy. All results carry `run_date`, and all but
+    `supplier_matches` are counted (see `operators.skew`).
     """
 
     def __init__(
@@ -48,15 +48,16 @@ class WorklistPlan:
         self.snapshots = on_days(snapshots, self.days)
         self.opening = opening
         self.params = params
+        self.scratch = Scratch(snapshots.sparkSession)
         self._warehouses = directory.warehouses
         self._numbered_orders = lookups.orders_in_window(directory.orders, params.order_window, self.days)
         self._supplier_orders = lookups.orders_in_window(directory.orders, params.supplier_window, self.days)
         self._buyers = lookups.supplier_warehouses(self._supplier_orders)
 
-        self.sightings = materialized(routing.invoice_sightings(self.snapshots))
+        self.sightings = self.scratch.keep(routing.invoice_sightings(self.snapshots))
         closed = closed_by_run_day(opening, self.sightings, params.on(self.days[0]))
-        self.invoices = materialized(routing.open_invoices(self.sightings, closed))
-        self.routed = materialized(
+        self.invoices = self.scratch.keep(routing.open_invoices(self.sightings, closed))
+        self.routed = self.scratch.keep(
             routing.route_invoices(self.invoices, directory.exception_suppliers, params.fallback_email)
         )
 
@@ -81,7 +82,7 @@ class WorklistPlan:
         """The worklist under another `RunParams.rejoin_on`, from the same routing."""
         params = replace(self.params, rejoin_on=column)
         items = worklist.work_items(self.routed, self.order_matches, self._buyers, self._warehouses, params)
-        resolved = materialized(worklist.attach_statuses(items, self.invoices))
+        resolved = self.scratch.keep(worklist.attach_statuses(items, self.invoices))
         return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))
 
     def row_counts(self) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from invoice_chaser.sources.folders import Folder
+
 SQL_DEFAULTS = {
     # Joins leave hot keys to adaptive execution, which otherwise won't split a skewed partition
     # when the next step would then need another shuffle.
@@ -70,16 +72,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, where they outlive any executor.
+class Scratch:
+    """Intermediate tables in a new folder of their own, where they outlive any executor."""
 
-    Unlike a checkpoint, the table lets later steps read only the columns they need, and lets the
-    planner choose their joins by its real size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = scratch_folder(spark, "steps")
+        self._tables: list[str] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a Parquet table, and return them without their lineage.
+
+        Unlike a checkpoint, the table lets later steps read only the columns they need, and lets
+        the planner choose their joins by its real size.
+        """
+        name = uuid.uuid4().hex
+        self._tables.append(name)
+        rows.write.parquet(f"{self._root}/{name}")
+        return self._spark.read.schema(rows.schema).parquet(f"{self._root}/{name}")
+
+    def clear(self) -> None:
+        """Delete the tables kept so far. Their DataFrames can't be used afterwards."""
+        folder = Folder(self._spark, self._root)
+        while self._tables:
+            folder.remove(self._tables.pop())
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """`rows` computed once into a `Scratch` that stays for as long as the application."""
+    return Scratch(rows.sparkSession).keep(rows)
 
 
 @contextmanager

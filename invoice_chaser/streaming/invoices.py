@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from invoice_chaser.codes import Stage
 from invoice_chaser.functions.statuses import is_credit, stage
 from invoice_chaser.operators.days import distinct_days
-from invoice_chaser.operators.states import newest_state, state_columns, unpack_state, with_document
+from invoice_chaser.operators.states import summarized_states, with_document
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import STATUS_FIELDS
 from invoice_chaser.session import persisted
@@ -38,17 +38,9 @@ class CurrentInvoices:
         return self._table.read().select("document", "first_seen", *self._table.columns[1:])
 
     def follow(self, snapshots: DataFrame, run: StreamRun) -> StreamingQuery:
-        columns = state_columns("payment_form", "order_ref")
-        latest = (
-            with_document(snapshots)
-            .groupBy("document")
-            .agg(
-                F.min("run_date").alias("first_seen"),
-                F.max("run_date").alias("last_seen"),
-                newest_state(columns).alias("state"),
-            )
-        )
-        return run.start(unpack_state(latest, columns), self._store, mode="update")
+        seen = F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen")
+        latest = summarized_states(snapshots, ["document"], ["payment_form", "order_ref"], *seen)
+        return run.start(latest, self._store, mode="update")
 
     def _store(self, changed: DataFrame) -> None:
         with persisted(changed):

@@ -112,7 +112,8 @@ def test_one_pass_equals_closing_and_recording_day_by_day(spark, knotty_dir, set
     inputs, params, days = InputFolder(spark, knotty_dir), replace(RUN, **settings), [day(0), day(1), day(2), day(3)]
     store = store_with_ledger(inputs, params)
     plan = WorklistPlan(inputs.snapshots, inputs.ledger, directory(inputs), params, days)
-    daily.finish(store, daily.send_notices(store, plan), params)
+    daily.finish(store, plan, daily.send_notices(store, plan))
+    assert not any(Path(file.removeprefix("file:")).exists() for file in plan.routed.inputFiles())
     for run in map(params.on, days):
         closed = ledger.close_ledger(store.ledger.newest_before(run.run_date), inputs.snapshots, run)
         worklist = repeat_copies(WorklistPlan(inputs.snapshots, closed, directory(inputs), run).worklist)

@@ -67,7 +67,8 @@ def test_daily_states_combine_a_hot_invoice_before_the_shuffle(make_inputs):
     calm, flooded = (daily_states(make_inputs(invoice_snapshots=rows).snapshots) for rows in (even, even + flood))
     assert re.search(r"hashpartitioning\(document#\d+, 4\)", physical_plan(calm))
     assert re.search(r"hashpartitioning\(document#\d+, run_date", physical_plan(flooded))
-    assert bag(flooded) - bag(calm) == bag([("hot", DAY, 4000, "0000", "a", ".", ".", ".", "awaiting_receipt")])
+    assert "row_number(), 1, Partial" in physical_plan(flooded)
+    assert bag(flooded) - bag(calm) == bag([("hot", DAY, "0000", "a", ".", ".", ".", "awaiting_receipt")])
 
 
 def test_copies_of_one_row_are_written_out_by_many_tasks(spark):
