@@ -48,6 +48,11 @@ def conform(raw: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return clean_rows(raw.select(*(F.col(old).cast("string").alias(new) for old, new in headers.items())))
 
 
+def _with_date_parsed(rows: DataFrame, column: str, date_format: str) -> DataFrame:
+    """A generator of one value keeps Spark from parsing the text again in every filter on the date."""
+    return rows.withColumn(column, F.explode(F.array(parse_date(column, date_format))))
+
+
 def clean_snapshots(raw: DataFrame) -> DataFrame:
     """Clean snapshot rows, with the day of their load as `run_date`."""
     return clean_rows(raw).withColumn("run_date", F.col("inserted_at").cast("date"))
@@ -55,8 +60,7 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
 
 def clean_export(export: DataFrame, date_format: str = GRID_DATE_FORMAT) -> DataFrame:
     """Every row of the invoice grid under the snapshot's names. An unreadable `document_date` is null."""
-    invoices = conform(export, schemas.EXPORT_HEADERS)
-    return invoices.withColumn("document_date", parse_date("document_date", date_format))
+    return _with_date_parsed(conform(export, schemas.EXPORT_HEADERS), "document_date", date_format)
 
 
 def export_to_snapshot(export: DataFrame, params: RunParams) -> DataFrame:
@@ -73,7 +77,7 @@ def unreadable_dates(raw: DataFrame, column: str, date_format: str = GRID_DATE_F
 def clean_orders(grid: DataFrame, date_format: str = GRID_DATE_FORMAT, keep: Iterable[str] = ()) -> DataFrame:
     """The order grid's four lookup columns, and any to `keep`. An unreadable `order_date` is null."""
     headers = schemas.ORDER_LOOKUP_HEADERS | {name: name for name in keep}
-    return conform(grid, headers).withColumn("order_date", parse_date("order_date", date_format))
+    return _with_date_parsed(conform(grid, headers), "order_date", date_format)
 
 
 def clean_warehouses(sheet: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

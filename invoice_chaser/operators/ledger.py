@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Kind
-from invoice_chaser.functions.aggregates import any_row, fields_of, least_row, newest_first
+from invoice_chaser.functions.aggregates import any_row, least_row, newest_first
 from invoice_chaser.functions.statuses import is_settled
 from invoice_chaser.operators.days import on_day
 from invoice_chaser.operators.skew import per_key
@@ -99,16 +99,17 @@ def merge_notices(ledger: DataFrame, notices: DataFrame) -> DataFrame:
     one. Each error or manual notice appends a closed row.
     """
     entries = ledger_entries(notices)
-    tally = _tally_reminders(entries.where(~F.col("closed")))
+    reminders = entries.where(~F.col("closed"))
+    unknown = per_key(reminders, ["document"]).join(per_key(ledger, ["document"]), "document", "left_anti")
+    rows = ledger.unionByName(blank_rows(unknown), allowMissingColumns=True)
+    counts = {name: F.col(name) + F.coalesce(f"sent.{name}", F.lit(0)) for name in COUNTERS}
+    updated = take_latest_values(rows.join(_tally_reminders(reminders), "document", "left")).withColumns(counts)
+    return updated.select(*LEDGER_COLUMNS).union(entries.where("closed").select(*LEDGER_COLUMNS))
 
-    new_counts = {name: F.col(name) + F.coalesce(f"sent.{name}", F.lit(0)) for name in COUNTERS}
-    updated = take_latest_values(ledger.join(tally, "document", "left")).withColumns(new_counts)
 
-    inserted = tally.join(per_key(ledger, ["document"]), "document", "left_anti").select(
-        "document", *fields_of("latest", *NOTICE_VALUES), F.lit(False).alias("closed"), "sent.*"
-    )
-    terminal = entries.where("closed").select(*LEDGER_COLUMNS)
-    return updated.select(*LEDGER_COLUMNS).unionByName(inserted).unionByName(terminal)
+def blank_rows(invoices: DataFrame) -> DataFrame:
+    """Open rows without reminders, into which an invoice's first reminder is merged like any later one."""
+    return invoices.withColumns({"closed": F.lit(False), **dict.fromkeys(COUNTERS, F.lit(0))})
 
 
 def _tally_reminders(reminders: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ def match_by_order(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:
 
 
 def supplier_requests(routed: DataFrame) -> DataFrame:
-    """The distinct route-3 requests. They are counted already, so they can be spread without combining."""
-    return spread(on_route(routed, Route.BY_SUPPLIER).select(*INVOICE_DAY, "order_ref", "supplier_id")).distinct()
+    """The distinct route-3 requests."""
+    return per_key(on_route(routed, Route.BY_SUPPLIER), [*INVOICE_DAY, "order_ref", "supplier_id"])
 
 
 def supplier_warehouses(recent_orders: DataFrame) -> DataFrame:
@@ -42,8 +42,14 @@ def supplier_warehouses(recent_orders: DataFrame) -> DataFrame:
 
 
 def match_by_supplier(requests: DataFrame, buyers: DataFrame) -> DataFrame:
-    """One row for each of the `supplier_requests` and each of its `supplier_warehouses`. None repeats."""
-    return requests.join(buyers, SUPPLIER_DAY).select("run_date", *column_names(SUPPLIER_MATCHES))
+    """One row for each of the `supplier_requests` and each of its `supplier_warehouses`. None repeats.
+
+    A request joins its supplier's warehouses as one array, and is spread by invoice before that is
+    unpacked. So all tasks share the work of a supplier with many invoices and many warehouses.
+    """
+    packed = per_key(buyers, SUPPLIER_DAY, F.collect_list(F.struct("warehouse", "order_rows")).alias("buyers"))
+    matches = spread(requests.join(packed, SUPPLIER_DAY), requests.columns).select("*", F.inline("buyers"))
+    return matches.select("run_date", *column_names(SUPPLIER_MATCHES))
 
 
 def repeated_warehouses(supplier_matches: DataFrame) -> DataFrame:

@@ -35,12 +35,12 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     return rows if has_hot_key(rows, key) else rows.repartition(key)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are about to be multiplied to all cores; equal rows stay together.
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out rows that are about to be multiplied to all cores, by `keys`.
 
     The number of tasks is fixed, since adaptive execution sees only the bytes before the growth.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -65,7 +65,7 @@ def repeat_copies(counted: DataFrame, block_size: int = COPIES_PER_BLOCK) -> Dat
     """The bag that a counted frame stands for. A row's copies are written in blocks, by many tasks."""
     block_starts = F.sequence(F.lit(1), "copies", F.lit(block_size))
     block = F.sequence("_start", F.least(F.col("_start") + (block_size - 1), "copies"))
-    blocks = spread(counted.withColumn("_start", F.explode(block_starts)))
+    blocks = spread(counted.withColumn("_start", F.explode(block_starts)), [*counted.columns, "_start"])
     return blocks.withColumn("_copy", F.explode(block)).drop("copies", "_start", "_copy")
 
 

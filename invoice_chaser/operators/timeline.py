@@ -22,6 +22,7 @@ from invoice_chaser.operators.ledger import (
     LEDGER_COLUMNS,
     NOTICE_VALUES,
     at_cap,
+    blank_rows,
     ledger_entries,
     take_latest_values,
 )
@@ -138,17 +139,9 @@ def ledger_versions(
 def _rows_as_added(
     opening: DataFrame, notices: DataFrame, periods: DataFrame, first_day: date, params: RunParams
 ) -> DataFrame:
-    """Every row that any version holds, as it was when it was `added_on`, and whether it `takes_reminders`.
-
-    An invoice's first reminder is merged into a blank row, just like any later one.
-    """
+    """Every row that any version holds, as it was when it was `added_on`, and whether it `takes_reminders`."""
     carried = opening.withColumn("added_on", F.lit(first_day - timedelta(days=1)))
-    blank = periods.where("needs_row").select(
-        "document",
-        F.col("since").alias("added_on"),
-        F.lit(False).alias("closed"),
-        *(F.lit(0).alias(name) for name in COUNTERS),
-    )
+    blank = blank_rows(periods.where("needs_row").select("document", F.col("since").alias("added_on")))
     entries = ledger_entries(notices).select(*LEDGER_COLUMNS, F.col("run_date").alias("added_on"))
     appended = entries.where("closed") if params.ledger_mode == "upsert" else entries
     updatable = carried.unionByName(blank, allowMissingColumns=True).withColumn("takes_reminders", F.lit(True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from invoice_chaser.codes import Route
 from invoice_chaser.functions.statuses import is_pending
 from invoice_chaser.functions.text import null_if_empty
-from invoice_chaser.operators.lookups import SUPPLIER_DAY, match_by_supplier, supplier_requests
+from invoice_chaser.operators.lookups import SUPPLIER_DAY, supplier_requests
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
@@ -57,7 +57,7 @@ def supplier_items(requests: DataFrame, buyers: DataFrame, warehouses: DataFrame
     rivals = per_key(requests, INVOICE_DAY, F.count("*").alias("requests")).where(F.col("requests") > 1)
     supplier_lists = list_contacts(buyers, SUPPLIER_DAY, warehouses, email_separator)
     sole = requests.join(rivals, INVOICE_DAY, "left_anti").join(supplier_lists, SUPPLIER_DAY)
-    contested = dedupe_warehouses(match_by_supplier(requests.join(rivals, INVOICE_DAY, "left_semi"), buyers))
+    contested = dedupe_warehouses(requests.join(rivals, INVOICE_DAY, "left_semi").join(buyers, SUPPLIER_DAY))
     merged = list_contacts(contested, [*INVOICE_DAY, "order_ref"], warehouses, email_separator)
     return merged.unionByName(sole.drop("supplier_id")).withColumn("copies", F.lit(1))
 

@@ -14,7 +14,7 @@ from invoice_chaser.operators.ledger import LEDGER_COLUMNS, ledger_entries, merg
 from invoice_chaser.operators.notices import audit_rows, queued_items, render_messages, with_notice
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
-from invoice_chaser.session import persisted
+from invoice_chaser.session import Scratch
 from invoice_chaser.sources.merges import append_new, upsert
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import DatedTable
@@ -39,8 +39,9 @@ def record_queue(store: Store, queue: DataFrame) -> DataFrame:
     """
     days = _queued_days(queue)
     if days:
-        merged = merge_notices(store.ledger.newest_before(days[0]), with_notice(queued_items(queue)))
-        store.ledger.publish(store.ledger.draft(days[-1:], merged))
+        with Scratch(store.spark) as scratch:
+            merged = merge_notices(store.ledger.newest_before(days[0]), scratch.keep(with_notice(queued_items(queue))))
+            store.ledger.publish(store.ledger.draft(days[-1:], merged))
     return store.ledger.read()
 
 
@@ -69,8 +70,7 @@ class AppendOnlyLedger:
 
     def record(self, queue: DataFrame) -> None:
         """Append a row for each item of the clean queue that has a notice and is not recorded yet."""
-        with persisted(_by_month(ledger_entries(with_notice(queued_items(queue))))) as entries:
-            append_new(self._table, entries, ["item_id"])
+        append_new(self._table, _by_month(ledger_entries(with_notice(queued_items(queue)))), ["item_id"])
 
 
 class LiveLedger:
@@ -94,10 +94,8 @@ class LiveLedger:
 
     def record(self, queue: DataFrame) -> None:
         """Bring the ledger up to date with a batch of clean queue rows."""
-        with persisted(with_notice(queued_items(queue))) as notices:
-            append_new(self._journal, notices, ["item_id"])
-            touched = per_key(notices, ["document"])
-            opening = self._opening.join(touched, "document", "left_semi")
-            journal = self._journal.read().join(touched, "document", "left_semi")
-            with persisted(_by_month(merge_notices(opening, journal))) as rows:
-                upsert(self._table, rows, ["document"])
+        append_new(self._journal, with_notice(queued_items(queue)), ["item_id"])
+        touched = per_key(queue, ["document"])
+        opening = self._opening.join(touched, "document", "left_semi")
+        journal = self._journal.read().join(touched, "document", "left_semi")
+        upsert(self._table, _by_month(merge_notices(opening, journal)), ["document"])

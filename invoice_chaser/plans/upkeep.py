@@ -32,10 +32,9 @@ def update_status_history(store: Store, snapshots: DataFrame) -> DataFrame:
     table = store.status_history
     month = F.trunc("valid_from", "month")
     if table.days():
-        stored = table.read()
-        new_days = snapshots.where(F.col("run_date") > stored.agg(F.max("last_seen")).first()[0])
-        earlier = stored.join(per_key(new_days, ["document"]), "document", "left_semi")
-        periods = materialized(status_periods(new_days, earlier).withColumn(table.day_column, month))
+        new_days = snapshots.where(F.col("run_date") > table.read().agg(F.max("last_seen")).first()[0])
+        earlier = table.read().join(per_key(new_days, ["document"]), "document", "left_semi")
+        periods = status_periods(new_days, earlier).withColumn(table.day_column, month)
         upsert(table, periods, ["document"], never_later=True)
     else:
         table.append(status_periods(snapshots).withColumn(table.day_column, month))

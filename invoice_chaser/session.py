@@ -2,10 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ SQL_DEFAULTS = {
     # Joins leave hot keys to adaptive execution, which otherwise won't split a skewed partition
     # when the next step would then need another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Without this, it neither splits nor merges the partitions of a result that is being cached.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Statuses and address lists compress so well that a small file can be too large to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
 }
@@ -73,13 +70,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 class Scratch:
-    """Intermediate tables in a new folder of their own, where they outlive any executor."""
+    """Intermediate tables in a new folder of their own, where they outlive any executor.
+
+    As a context manager, it is cleared when the block ends.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._root = scratch_folder(spark, "steps")
         self._tables: list[str] = []
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.clear()
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into a Parquet table, and return them without their lineage.
 
@@ -103,16 +109,6 @@ def materialized(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Their lineage stays, so lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side and return their results in order.
 

@@ -1,7 +1,4 @@
-"""Merging rows into a dated table. Merging the same rows again changes nothing.
-
-Both merges read `rows` more than once, so pass a frame that is persisted or cheap to compute.
-"""
+"""Merging rows into a dated table. Merging the same rows again changes nothing."""
 
 from collections.abc import Sequence
 
@@ -9,18 +6,25 @@ from pyspark.sql import DataFrame
 
 from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.skew import per_key
+from invoice_chaser.session import Scratch
 from invoice_chaser.sources.tables import DatedTable
 
 
 def not_yet_stored(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose non-null `keys` the table lacks on their day. Only those days are read."""
+    """The rows whose non-null `keys` the table lacks on their day. Reads only those days, and `rows` twice."""
+    if not table.days():
+        return rows
     stored = table.read(distinct_days(rows, table.day_column))
     return rows.join(stored, [table.day_column, *keys], "left_anti")
 
 
 def append_new(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows that the table doesn't hold yet. `keys` must tell the rows of a day apart."""
-    table.append(not_yet_stored(table, rows, keys))
+    if not table.days():
+        table.append(rows)
+        return
+    with Scratch(table.spark) as scratch:
+        table.append(not_yet_stored(table, scratch.keep(rows), keys))
 
 
 def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str], never_later: bool = False) -> None:
@@ -30,12 +34,14 @@ def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str], never_later:
     a key's rows can move to earlier days but `never_later`, days before the first of `rows` are not
     read at all.
     """
-    gaining = distinct_days(rows, table.day_column)
-    if not gaining:
-        return
-    changed = per_key(rows, keys)
-    searched = [day for day in table.days() if day >= gaining[0] or not never_later]
-    replaced = table.read(searched).join(changed, list(keys), "left_semi")
-    touched = sorted({*gaining, *distinct_days(replaced, table.day_column)}) if searched else gaining
-    kept = table.read(touched).join(changed, list(keys), "left_anti")
-    table.replace_days(touched, table.balanced(kept.union(rows.select(*kept.columns))))
+    with Scratch(table.spark) as scratch:
+        rows = scratch.keep(rows.select(table.day_column, *table.columns))
+        gaining = distinct_days(rows, table.day_column)
+        if not gaining:
+            return
+        changed = per_key(rows, keys)
+        searched = table.read(day for day in table.days() if day >= gaining[0] or not never_later)
+        losing = distinct_days(searched.join(changed, list(keys), "left_semi"), table.day_column)
+        touched = sorted({*gaining, *losing})
+        kept = table.read(touched).join(changed, list(keys), "left_anti")
+        table.replace_days(touched, table.balanced(kept.unionByName(rows)))

@@ -10,7 +10,6 @@ from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.states import summarized_states, with_document
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import STATUS_FIELDS
-from invoice_chaser.session import persisted
 from invoice_chaser.sources.merges import upsert
 from invoice_chaser.sources.tables import DatedTable
 from invoice_chaser.streaming.arrivals import StreamRun
@@ -20,6 +19,11 @@ def _credit_stages(snapshots: DataFrame) -> DataFrame:
     return with_document(snapshots).where(is_credit()).withColumn("stage", stage())
 
 
+def _store_updates(by_invoice: DataFrame, table: DatedTable, run: StreamRun) -> StreamingQuery:
+    """Upsert what an aggregation by invoice changes. A late row can only move an invoice to an earlier day."""
+    return run.start(by_invoice, lambda changed: upsert(table, changed, ["document"], never_later=True), mode="update")
+
+
 class CurrentInvoices:
     """One row per invoice: its latest state, and the first and last day on which it was seen.
 
@@ -40,11 +44,7 @@ class CurrentInvoices:
     def follow(self, snapshots: DataFrame, run: StreamRun) -> StreamingQuery:
         seen = F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen")
         latest = summarized_states(snapshots, ["document"], ["payment_form", "order_ref"], *seen)
-        return run.start(latest, self._store, mode="update")
-
-    def _store(self, changed: DataFrame) -> None:
-        with persisted(changed):
-            upsert(self._table, changed, ["document"], never_later=True)
+        return _store_updates(latest, self._table, run)
 
 
 class OverdueAlerts:
@@ -76,7 +76,7 @@ class OverdueAlerts:
             .select("document", F.inline(F.array(*(self._alert(name, limit) for name, limit in limits.items()))))
             .where(F.col("alert_date").isNotNull())
         )
-        return run.start(alerts, self._store, mode="update")
+        return _store_updates(alerts, self._table, run)
 
     @staticmethod
     def _alert(waiting: Stage, limit: int) -> Column:
@@ -89,10 +89,6 @@ class OverdueAlerts:
             F.array_min(settled_later).alias("settled_on"),
         )
 
-    def _store(self, alerts: DataFrame) -> None:
-        with persisted(alerts):
-            upsert(self._table, alerts, ["document", "stage"], never_later=True)
-
 
 class StageCounts:
     """The exact number of credit invoices per day, city and stage.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from invoice_chaser.functions.order_refs import order_number
 from invoice_chaser.functions.statuses import is_credit
 from invoice_chaser.schemas import column_names
-from invoice_chaser.session import concurrently, persisted
+from invoice_chaser.session import Scratch, concurrently
 from invoice_chaser.sources.merges import append_new, not_yet_stored
 from invoice_chaser.sources.tables import DatedTable
 from invoice_chaser.streaming.arrivals import StreamRun
@@ -44,20 +44,17 @@ class OrderMatches:
 
     def _match(self, batch: DataFrame) -> None:
         """Matches are stored before the sightings, so that a batch cut short finds them new again."""
-        keys = column_names(SIGHTINGS)
-        with (
-            persisted(batch.distinct()) as sightings,
-            persisted(not_yet_stored(self._invoices, sightings.where("on_invoice"), keys)) as invoices,
-            persisted(not_yet_stored(self._orders, sightings.where("NOT on_invoice"), keys)) as orders,
-        ):
+        spark, keys = self._matches.spark, column_names(SIGHTINGS)
+        with Scratch(spark) as scratch:
+            sightings = scratch.keep(batch.distinct())
+            invoices = not_yet_stored(self._invoices, sightings.where("on_invoice"), keys)
+            orders = not_yet_stored(self._orders, sightings.where("NOT on_invoice"), keys)
             earlier_orders = _within_reach(self._orders, invoices, self._days_before, self._days_after)
             earlier_invoices = _within_reach(self._invoices, orders, self._days_after, self._days_before)
             all_orders = earlier_orders.unionByName(orders.drop("on_invoice"))
-            with persisted(self._pairs(invoices, all_orders).union(self._pairs(earlier_invoices, orders))) as pairs:
-                append_new(self._matches, pairs, column_names(MATCHES))
-            concurrently(
-                self._matches.spark, lambda: self._invoices.append(invoices), lambda: self._orders.append(orders)
-            )
+            pairs = self._pairs(invoices, all_orders).union(self._pairs(earlier_invoices, orders))
+            append_new(self._matches, pairs, column_names(MATCHES))
+            concurrently(spark, lambda: self._invoices.append(invoices), lambda: self._orders.append(orders))
 
     def _pairs(self, invoices: DataFrame, orders: DataFrame) -> DataFrame:
         citing = invoices.withColumnsRenamed({"day": "document_date", "party": "document"})

@@ -13,7 +13,6 @@ from invoice_chaser.plans.backlog import catch_up
 from invoice_chaser.plans.loading import expire_snapshots, import_snapshots
 from invoice_chaser.plans.queue import LiveLedger
 from invoice_chaser.plans.worklist_plan import Directory
-from invoice_chaser.session import persisted
 from invoice_chaser.sources.merges import append_new
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import DatedTable
@@ -53,9 +52,4 @@ def feed_outbox(queue: DataFrame, outbox: DatedTable, params: RunParams, run: St
     The outbox itself remembers what has been sent. Each batch is checked against the keys of its
     own days only, so no state grows with the age of the stream.
     """
-
-    def append(batch: DataFrame) -> None:
-        with persisted(distinct_messages(batch, params)) as messages:
-            append_new(outbox, messages, ["message_key"])
-
-    return run.start(queue, append)
+    return run.start(queue, lambda batch: append_new(outbox, distinct_messages(batch, params), ["message_key"]))
