@@ -11,7 +11,7 @@ from invoice_chaser.operators.ledger import closed_documents, mark_closed
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import EXPORT_HEADERS, STATUSES
-from invoice_chaser.session import materialized
+from invoice_chaser.scratch import materialized
 
 # The state of a warehouse that is out of use, as the contact sheet writes it, in lower case.
 INACTIVE = "inactiva"

@@ -12,7 +12,7 @@ from invoice_chaser.functions.suppliers import name_key, tax_id_base
 from invoice_chaser.operators.components import connected_components
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import materialized
+from invoice_chaser.scratch import materialized
 
 
 def supplier_scorecard(snapshots: DataFrame) -> DataFrame:

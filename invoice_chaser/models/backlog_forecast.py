@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from invoice_chaser.analytics.backlog import in_backlog
 from invoice_chaser.operators.days import date_array, distinct_days
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import materialized
+from invoice_chaser.scratch import materialized
 
 
 def forecast_backlog(snapshots: DataFrame, known_until: date, half_life_days: float = 1.0) -> DataFrame:

@@ -15,7 +15,8 @@ from invoice_chaser.functions.order_refs import order_method
 from invoice_chaser.functions.statuses import is_credit
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import concurrently, materialized
+from invoice_chaser.scratch import materialized
+from invoice_chaser.session import concurrently
 
 # Columns with too many values for a coefficient each; their track record stands in for them.
 RECORD_KEYS = ("supplier_id", "buyer_city")

@@ -11,7 +11,8 @@ from invoice_chaser.codes import Method
 from invoice_chaser.functions.order_refs import order_method
 from invoice_chaser.functions.statuses import has_error, is_credit, is_pending
 from invoice_chaser.operators.states import daily_states
-from invoice_chaser.session import concurrently, materialized
+from invoice_chaser.scratch import materialized
+from invoice_chaser.session import concurrently
 
 SHARES = ("usable_share", "error_share", "pending_share")
 

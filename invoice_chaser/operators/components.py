@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.operators.skew import per_key
-from invoice_chaser.session import materialized
+from invoice_chaser.scratch import materialized
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from invoice_chaser.session import materialized
+from invoice_chaser.scratch import materialized
 
 COPIES_PER_BLOCK = 50_000
 

@@ -5,7 +5,7 @@ and publishes their ledger versions last. A version is what marks a day as finis
 stops anywhere earlier is simply started again, and gives the same tables and message keys.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,14 @@ from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import Draft
 
 
+class UnfinishedDayError(RuntimeError):
+    """An earlier day has a snapshot but no ledger version."""
+
+
 def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: RunParams) -> DataFrame:
     """Load the day's raw inputs, follow up every open invoice, and return the day's report."""
     opening = store.ledger.newest_before(params.run_date)
+    _refuse_to_skip_days(store, params.run_date)
     snapshot, directory = concurrently(
         store.spark,
         lambda: loading.ingest_export(store, export, params),
@@ -46,6 +51,14 @@ def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: Ru
     return read_report(store, params.run_date)
 
 
+def _refuse_to_skip_days(store: Store, run_day: date) -> None:
+    """A run that passed over an unfinished day would lose that day's notices from the ledger for good."""
+    last_finished = max(day for day in store.ledger.days() if day < run_day)
+    skipped = [day for day in store.snapshots.days() if last_finished < day < run_day]
+    if skipped:
+        raise UnfinishedDayError(f"the snapshot of {skipped[0]} has not been worked; catch up first")
+
+
 def advance_ledger(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> DataFrame:
     """Send and record the notices for a snapshot that is already loaded; return the next ledger."""
     plan = WorklistPlan(snapshots, store.ledger.newest_before(params.run_date), directory, params)

@@ -14,7 +14,7 @@ from invoice_chaser.operators.ledger import LEDGER_COLUMNS, ledger_entries, merg
 from invoice_chaser.operators.notices import audit_rows, queued_items, render_messages, with_notice
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
-from invoice_chaser.session import Scratch
+from invoice_chaser.scratch import Scratch
 from invoice_chaser.sources.merges import append_new, upsert
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import DatedTable

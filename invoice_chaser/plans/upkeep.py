@@ -7,7 +7,7 @@ from invoice_chaser.analytics.history import status_periods
 from invoice_chaser.operators.ledger import close_ledger, compact_ledger
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
-from invoice_chaser.session import materialized
+from invoice_chaser.scratch import materialized
 from invoice_chaser.sources.merges import upsert
 from invoice_chaser.sources.store import Store
 

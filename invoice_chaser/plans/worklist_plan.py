@@ -14,7 +14,7 @@ from invoice_chaser.operators import lookups, routing, worklist
 from invoice_chaser.operators.days import on_days
 from invoice_chaser.operators.ledger import closed_by_run_day
 from invoice_chaser.params import RunParams
-from invoice_chaser.session import Scratch
+from invoice_chaser.scratch import Scratch
 
 
 class Directory(NamedTuple):

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.loading import import_ledger
 from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
-from invoice_chaser.session import apply_defaults, scratch_folder
+from invoice_chaser.scratch import scratch_folder
+from invoice_chaser.session import apply_defaults
 from invoice_chaser.sources.inputs import InputFolder
 from invoice_chaser.sources.store import Store
 

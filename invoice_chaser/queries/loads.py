@@ -8,7 +8,7 @@ from invoice_chaser.analytics.history import snapshot_sizes
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans import loading
 from invoice_chaser.queries.common import EVENING_RUN, MORNING_RUN, new_store, open_inputs
-from invoice_chaser.session import materialized
+from invoice_chaser.scratch import materialized
 from invoice_chaser.sources.workbooks import read_sheets
 
 

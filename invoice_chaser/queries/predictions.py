@@ -12,7 +12,7 @@ from invoice_chaser.models.supplier_segments import segment_suppliers, supplier_
 from invoice_chaser.models.warehouse_choice import WarehouseModel, warehouse_cases
 from invoice_chaser.params import RunParams
 from invoice_chaser.queries.common import MORNING_RUN, open_inputs
-from invoice_chaser.session import materialized, scratch_folder
+from invoice_chaser.scratch import materialized, scratch_folder
 
 
 def predict_slow_settlement(

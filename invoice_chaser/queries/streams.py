@@ -6,7 +6,7 @@ from invoice_chaser.analytics.follow_up import notice_counts
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.queue import LiveLedger
 from invoice_chaser.queries.common import MORNING_RUN, directory, open_inputs, store_with_ledger
-from invoice_chaser.session import scratch_folder
+from invoice_chaser.scratch import scratch_folder
 from invoice_chaser.streaming import runs
 from invoice_chaser.streaming.arrivals import StreamRun, arriving_items, arriving_orders, arriving_snapshots
 from invoice_chaser.streaming.invoices import CurrentInvoices, OverdueAlerts, StageCounts

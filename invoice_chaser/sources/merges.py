@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.skew import per_key
-from invoice_chaser.session import Scratch
+from invoice_chaser.scratch import Scratch
 from invoice_chaser.sources.tables import DatedTable
 
 

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from invoice_chaser.functions.order_refs import order_number
 from invoice_chaser.functions.statuses import is_credit
 from invoice_chaser.schemas import column_names
-from invoice_chaser.session import Scratch, concurrently
+from invoice_chaser.scratch import Scratch
+from invoice_chaser.session import concurrently
 from invoice_chaser.sources.merges import append_new, not_yet_stored
 from invoice_chaser.sources.tables import DatedTable
 from invoice_chaser.streaming.arrivals import StreamRun

@@ -151,3 +151,11 @@ def test_a_day_can_be_run_again(make_inputs, store):
         assert table.read().isEmpty(), table.path
     assert bag(store.ledger.read(), *STATE) == bag([("fine", False, 3, 0)])
     assert bag(store.ledger.read(day(-3))) == bag(inputs.ledger)
+
+
+def test_a_run_does_not_pass_over_an_unfinished_day(courses):
+    store = store_with_ledger(courses, RUN)
+    loading.ingest_export(store, courses.export, RUN)
+    with pytest.raises(daily.UnfinishedDayError, match=str(DAY)):
+        daily.run_day(store, courses.export, raw_lists(courses), RUN.on(day(1)))
+    assert store.snapshots.days() == [DAY]

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from invoice_chaser import session
+from invoice_chaser import scratch
 from invoice_chaser.operators import skew
 from invoice_chaser.operators.components import connected_components
 from invoice_chaser.operators.days import on_days
@@ -129,11 +129,11 @@ def test_ranking_keeps_only_leading_rows_before_its_shuffle(spark, knotty_dir):
 
 
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in session.scratch_folder(spark, "anything")
+    assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "anything")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(cluster)
+        scratch.shared_folder(cluster)
