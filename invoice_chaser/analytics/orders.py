@@ -88,12 +88,14 @@ def pending_order_value(snapshots: DataFrame, order_grid: DataFrame, params: Run
     """
     waiting = with_document(on_day(snapshots, params.run_date)).where(is_credit() & awaits_receipt())
     cited = per_key(waiting.withColumn("order_no", order_number()), ["order_no"])
-    extra = {"digest": F.sha2(F.to_json(F.array(*ORDER_HEADERS)), 256), "amount": parse_amount("vr_pendiente")}
-    orders = clean_orders(order_grid.withColumns(extra), params.date_format, keep=list(extra))
+    carried = ["digest", "vr_pendiente"]
+    digested = order_grid.withColumn("digest", F.sha2(F.to_json(F.array(*ORDER_HEADERS)), 256))
+    orders = clean_orders(digested, params.date_format, keep=carried)
     recent = orders.where(params.order_window.covers("order_date", params.run_date))
     return (
-        per_key(recent, ["order_no", "warehouse", *extra])
+        per_key(recent, ["order_no", "warehouse", *carried])
         .join(cited, "order_no", "left_semi")
+        .withColumn("amount", parse_amount("vr_pendiente"))
         .groupBy("warehouse")
         .agg(
             F.count("*").alias("order_rows"),

@@ -75,7 +75,7 @@ def unreadable_dates(raw: DataFrame, column: str, date_format: str = GRID_DATE_F
 
 
 def clean_orders(grid: DataFrame, date_format: str = GRID_DATE_FORMAT, keep: Iterable[str] = ()) -> DataFrame:
-    """The order grid's four lookup columns, and any to `keep`. An unreadable `order_date` is null."""
+    """The order grid's four lookup columns, and any text columns to `keep`. An unreadable date is null."""
     headers = schemas.ORDER_LOOKUP_HEADERS | {name: name for name in keep}
     return _with_date_parsed(conform(grid, headers), "order_date", date_format)
 

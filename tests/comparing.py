@@ -1,6 +1,5 @@
 """Comparing results as bags of rows, with each other and with DuckDB."""
 
-import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -49,10 +48,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def exact_rows(data_dir: str, select: str) -> list[tuple]:
-    """DuckDB's answer to a SELECT in which `{name}` stands for one of the library's statements."""
+def exact_rows(data_dir: str, name: str) -> list[tuple]:
+    """DuckDB's answer to the library's statement of that name."""
     with connect(data_dir) as connection:
-        return connection.sql(re.sub(r"\{(\w+)\}", lambda name: f"({sql.statement(name[1])})", select)).fetchall()
+        return connection.sql(sql.statement(name)).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:

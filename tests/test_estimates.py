@@ -18,13 +18,7 @@ def data_dir(request, knotty_dir, data_root):
 
 
 def test_weekly_distinct_counts_are_close(spark, data_dir):
-    exact = exact_rows(
-        data_dir,
-        """SELECT d.run_date, count(s.run_date), count(DISTINCT document), count(DISTINCT supplier_id)
-           FROM {snapshot_days} d
-           LEFT JOIN {clean_snapshots} s ON credit AND pending AND d.run_date - s.run_date BETWEEN 0 AND 6
-           GROUP BY d.run_date ORDER BY d.run_date""",
-    )
+    exact = sorted(exact_rows(data_dir, "weekly_distinct_counts"))
     for estimated, true in zip(sorted(backlog.approx_distinct_invoices(spark, data_dir).collect()), exact, strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=3)
@@ -40,14 +34,7 @@ def test_large_distinct_counts_ignore_repeats_and_order(spark):
 
 
 def test_age_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = exact_rows(
-        data_dir,
-        """SELECT run_date, stage, list_sort(list(epoch(inserted_at - (document_date + document_time::TIME)) / 3600))
-           FROM {clean_snapshots}
-           WHERE credit AND pending AND document_date IS NOT NULL
-               AND regexp_full_match(document_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-           GROUP BY ALL ORDER BY ALL""",
-    )
+    exact = sorted(exact_rows(data_dir, "pending_ages"))
     estimates = sorted(backlog.approx_pending_age_quantiles(spark, data_dir).collect())
     for row, (run_date, stage, ages) in zip(estimates, exact, strict=True):
         assert row[:3] == (run_date, stage, len(ages))
@@ -58,8 +45,7 @@ def test_age_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_frequent_references_are_all_found(spark, data_dir):
-    counts = "SELECT lower(order_ref), count(*) FROM {clean_snapshots} WHERE method = 'none' GROUP BY 1"
-    exact = dict(exact_rows(data_dir, counts))
+    exact = dict(exact_rows(data_dir, "unusable_reference_counts"))
     total, reported = sum(exact.values()), orders.frequent_unusable_references(spark, data_dir).collect()
     assert {text for text, rows in exact.items() if rows >= total * 0.01} <= {row.reference for row in reported}
     for row in reported:

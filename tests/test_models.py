@@ -25,12 +25,7 @@ def sample(data_root):
 
 
 def test_settlement_risk_beats_the_training_share(spark, sample):
-    cases = exact_rows(
-        sample,
-        """SELECT document, document_date, NOT coalesce(settled_on - document_date <= 14, false)
-           FROM {first_states} JOIN {invoice_lives} USING (document)
-           WHERE credit AND document_date BETWEEN '2023-12-13' AND '2024-01-10'""",
-    )
+    cases = exact_rows(sample, "settlement_cases")
     scored = predictions.predict_slow_settlement(spark, sample).collect()
     assert bag(row[:3] for row in scored) == bag(case for case in cases if case[1] > date(2023, 12, 27))
     assert all(0 <= row.risk <= 1 for row in scored)
@@ -50,14 +45,7 @@ def test_saved_settlement_model_scores_like_one_trained_afresh(spark, knotty_dir
 
 
 def test_warehouse_prediction_beats_the_suppliers_favourite(spark, sample):
-    cases = exact_rows(
-        sample,
-        """SELECT document, supplier_id, document_date < '2024-01-08', (
-               SELECT min(warehouse) FROM {clean_orders} o
-               WHERE o.order_no = s.order_no HAVING count(DISTINCT warehouse) = 1
-           )
-           FROM {last_states} s WHERE credit AND document_date IS NOT NULL""",
-    )
+    cases = exact_rows(sample, "warehouse_cases")
     training = [(supplier, known) for _, supplier, trains, known in cases if trains and known]
     later = [(document, supplier, known) for document, supplier, trains, known in cases if not trains]
 
@@ -83,8 +71,7 @@ def test_warehouse_prediction_falls_back_for_unseen_values(spark):
 
 
 def test_forecast_is_as_good_as_repeating_the_last_backlog(spark, sample):
-    statement = "SELECT buyer_city, run_date, count(*) FROM {daily_states} WHERE credit AND pending GROUP BY ALL"
-    backlogs = Counter({(city, run_date): size for city, run_date, size in exact_rows(sample, statement) if city})
+    backlogs = Counter({(city, run_date): size for city, run_date, size in exact_rows(sample, "city_backlogs")})
     cities = {city for city, run_date in backlogs if run_date <= DAY}
     later_days = {run_date for _, run_date in backlogs if run_date > DAY}
     rows = predictions.forecast_backlog(spark, sample).collect()
@@ -101,12 +88,7 @@ def test_forecast_ignores_later_rows(spark, knotty_dir):
 
 def test_segments_are_tight(spark, sample):
     rows = predictions.supplier_segments(spark, sample).collect()
-    shares = exact_rows(
-        sample,
-        """SELECT supplier_id, avg((method <> 'none')::INT), avg((stage = 'error')::INT), avg(pending::INT)
-           FROM {daily_states} WHERE credit AND supplier_id IS NOT NULL
-           GROUP BY supplier_id HAVING count(DISTINCT document) >= 5""",
-    )
+    shares = exact_rows(sample, "supplier_shares")
     assert_same_rows((row[:4] for row in rows), shares)
     points, segments = np.array([row[1:4] for row in rows]), np.array([row.segment for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
