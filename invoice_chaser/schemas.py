@@ -76,6 +76,8 @@ STATUS_FIELDS = text_schema(*STATUSES)
 
 EXPORT_GRID = text_schema(*EXPORT_HEADERS)
 ORDER_GRID = text_schema(*ORDER_HEADERS)
+WAREHOUSE_GRID = text_schema(*WAREHOUSE_HEADERS)
+EXCEPTION_GRID = text_schema(*EXCEPTION_HEADERS)
 SNAPSHOT = (
     "document_type string, document string, document_date date, due_date string, "
     "payment_form string, document_time string, supplier_id string, supplier_name string, "

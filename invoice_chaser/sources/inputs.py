@@ -56,7 +56,7 @@ class InputFolder:
 
     @cached_property
     def warehouses(self) -> DataFrame:
-        return conform.clean_warehouses(self.warehouse_sheet)
+        return conform.clean_warehouses(self.raw("warehouse_contacts", schemas.WAREHOUSE_GRID))
 
     @cached_property
     def exception_sheet(self) -> DataFrame:
@@ -64,4 +64,4 @@ class InputFolder:
 
     @cached_property
     def exception_suppliers(self) -> DataFrame:
-        return conform.clean_exception_suppliers(self.exception_sheet)
+        return conform.clean_exception_suppliers(self.raw("exception_suppliers", schemas.EXCEPTION_GRID))

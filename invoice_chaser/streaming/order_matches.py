@@ -1,6 +1,6 @@
 """Matching invoices with purchase orders when either can arrive first, by any length of time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,10 +58,17 @@ class OrderMatches:
             concurrently(spark, lambda: self._invoices.append(invoices), lambda: self._orders.append(orders))
 
     def _pairs(self, invoices: DataFrame, orders: DataFrame) -> DataFrame:
-        citing = invoices.withColumnsRenamed({"day": "document_date", "party": "document"})
-        cited = orders.select("order_no", F.col("day").alias("order_date"), F.col("party").alias("warehouse"))
+        """Dates are cut into spans as long as the reach, so an invoice meets only two spans of orders."""
+        length = self._days_before + self._days_after + 1
+
+        def span(days_later: int) -> Column:
+            return F.floor((F.unix_date("day") + days_later) / length)
+
+        reached = F.explode(F.sequence(span(-self._days_before), span(self._days_after)))
+        citing = invoices.withColumn("span", reached).withColumnsRenamed({"day": "document_date", "party": "document"})
+        cited = orders.select("order_no", span(0), "day", "party").toDF("order_no", "span", "order_date", "warehouse")
         near = F.datediff("order_date", "document_date").between(-self._days_before, self._days_after)
-        return citing.join(cited, "order_no").where(near).select("month", *column_names(MATCHES))
+        return citing.join(cited, ["order_no", "span"]).where(near).select("month", *column_names(MATCHES))
 
 
 def _within_reach(table: DatedTable, arrivals: DataFrame, days_back: int, days_ahead: int) -> DataFrame:
