@@ -7,8 +7,16 @@ from invoice_chaser.codes import Stage
 from invoice_chaser.functions.order_refs import order_method
 from invoice_chaser.functions.statuses import DONE, KNOWN_CODES, is_credit, is_done, needs_action, stage
 from invoice_chaser.operators.days import RunCalendar
-from invoice_chaser.operators.skew import per_key
-from invoice_chaser.operators.states import daily_states, first_states, invoice_timeline, last_states
+from invoice_chaser.operators.skew import clustered, per_key
+from invoice_chaser.operators.states import (
+    STATE_COLUMNS,
+    daily_states,
+    first_states,
+    invoice_timeline,
+    last_states,
+    summarized_states,
+    with_document,
+)
 from invoice_chaser.params import DateWindow, RunParams
 from invoice_chaser.schemas import STATUS_HISTORY, STATUSES, column_names
 
@@ -36,6 +44,13 @@ def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def full_daily_states(snapshots: DataFrame) -> DataFrame:
+    """Every column of each invoice's daily state, and the number of `source_rows` that it was chosen from."""
+    rows = clustered(with_document(snapshots), "document")
+    states = summarized_states(rows, ["document", "run_date"], STATE_COLUMNS, F.count("*").alias("source_rows"))
+    return states.select("document", "run_date", *STATE_COLUMNS, "stage", "source_rows")
+
+
 def run_windows(snapshots: DataFrame, orders: DataFrame, params: RunParams) -> DataFrame:
     """Per snapshot day: where its three windows start, and the invoice and clean order rows in them.
 

@@ -11,7 +11,7 @@ from invoice_chaser.codes import Method, Route
 from invoice_chaser.functions.aggregates import any_row
 from invoice_chaser.functions.order_refs import order_method, order_number
 from invoice_chaser.functions.statuses import has_error, has_failed, is_credit, is_pending, is_settled
-from invoice_chaser.operators.skew import count_copies, per_key
+from invoice_chaser.operators.skew import count_copies, per_key, times
 from invoice_chaser.operators.states import with_document
 from invoice_chaser.schemas import ROUTED, STATUSES, column_names
 
@@ -40,9 +40,11 @@ def on_route(rows: DataFrame, *routes: Route) -> DataFrame:
 
 def attach_listed_contacts(invoices: DataFrame, exception_suppliers: DataFrame) -> DataFrame:
     """Repeat each pending row without an order number for every `email` that is `listed` for its supplier."""
-    contacts = exception_suppliers.select(F.col("supplier_id").alias("listed_id"), "email")
+    listings = exception_suppliers.withColumnRenamed("supplier_id", "listed_id")
+    contacts = per_key(listings, ["listed_id", "email"], F.count("*").alias("listings"))
     applies = (F.col("supplier_id") == F.col("listed_id")) & (F.col("method") == Method.NONE)
-    return invoices.join(contacts, applies, "left").withColumn("listed", F.col("listed_id").isNotNull())
+    addressed = times(invoices.join(contacts, applies, "left"), "listings")
+    return addressed.withColumn("listed", F.col("listed_id").isNotNull())
 
 
 def failed_stages() -> Column:

@@ -61,6 +61,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return per_key(rows, rows.columns, F.count("*").alias("copies"))
 
 
+def times(joined: DataFrame, partners: str) -> DataFrame:
+    """Multiply the copies of counted rows by the number of `partners` they were joined to, if any."""
+    return joined.withColumn("copies", F.col("copies") * F.coalesce(partners, F.lit(1))).drop(partners)
+
+
 def repeat_copies(counted: DataFrame, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
     """The bag that a counted frame stands for. A row's copies are written in blocks, by many tasks."""
     block_starts = F.sequence(F.lit(1), "copies", F.lit(block_size))

@@ -10,7 +10,7 @@ from invoice_chaser.functions.statuses import is_pending
 from invoice_chaser.functions.text import null_if_empty
 from invoice_chaser.operators.lookups import SUPPLIER_DAY, supplier_requests
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
-from invoice_chaser.operators.skew import per_key
+from invoice_chaser.operators.skew import per_key, times
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import STATUSES, WORKLIST, column_names
 
@@ -80,8 +80,7 @@ def attach_statuses(items: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each item once per invoice row with its document and order reference."""
     keys = [*INVOICE_DAY, "order_ref"]
     statuses = per_key(invoices, [*keys, *STATUSES], F.sum("copies").alias("invoice_rows"))
-    copies = F.col("copies") * F.col("invoice_rows")
-    return items.join(statuses, keys).withColumn("copies", copies).select(*WORKLIST_COLUMNS)
+    return times(items.join(statuses, keys), "invoice_rows").select(*WORKLIST_COLUMNS)
 
 
 def unresolved_items(invoices: DataFrame, resolved: DataFrame, fallback_email: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """The snapshot history: states, changes and lifetimes of invoices."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from invoice_chaser.analytics import history
-from invoice_chaser.operators.states import STATE_COLUMNS, summarized_states
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.upkeep import update_status_history
 from invoice_chaser.queries.common import MORNING_RUN, new_store, open_inputs
@@ -17,9 +15,7 @@ def invoice_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_invoice_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """One state per invoice and day, chosen from its repeated and conflicting rows."""
-    snapshots = open_inputs(spark, data_dir).snapshots
-    states = summarized_states(snapshots, ["document", "run_date"], STATE_COLUMNS, F.count("*").alias("source_rows"))
-    return states.select("document", "run_date", *STATE_COLUMNS, "stage", "source_rows")
+    return history.full_daily_states(open_inputs(spark, data_dir).snapshots)
 
 
 def run_windows(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

@@ -120,6 +120,13 @@ def test_lookups_that_find_nothing_raise_alerts(plan):
     assert "null" not in alerts["no supplier"].body
 
 
-def test_a_flood_of_copies_is_counted_not_paired(make_inputs):
-    flood = make_inputs(invoice_snapshots=[invoice("flood")] * 50_000, purchase_orders=[order("123456", "01")] * 9_000)
-    assert bag(day_plan(flood, RUN).worklist, "route", "copies") == bag([(3, 50_000)])
+def test_floods_of_copies_are_counted_not_paired(make_inputs):
+    rows = [invoice("numbered", "a...", "123456"), invoice("listed", supplier_id="901"), invoice("vague")]
+    flood = make_inputs(
+        invoice_snapshots=rows * 20_000,
+        purchase_orders=[order("123456", "01")] * 9_000,
+        exception_suppliers=[listing("901", "desk@example.com")] * 5_000,
+    )
+    assert bag(day_plan(flood, RUN).worklist, "route", "copies") == bag(
+        [(1, 20_000 * 9_000 * 20_000), (2, 20_000 * 5_000 * 20_000), (3, 20_000)]
+    )
