@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
-from invoice_chaser.operators.skew import per_key, spread, times
+from invoice_chaser.operators.skew import per_key, salted_join, spread, times
 from invoice_chaser.params import DateWindow
-from invoice_chaser.schemas import LOOKUP_REQUESTS, SUPPLIER_MATCHES, column_names
+from invoice_chaser.schemas import LOOKUP_REQUESTS, ORDER_MATCHES, SUPPLIER_MATCHES, column_names
 
+ORDER_DAY = ["run_date", "order_no"]
 SUPPLIER_DAY = ["run_date", "supplier_id"]
 
 
@@ -22,16 +23,21 @@ def orders_in_window(orders: DataFrame, window: DateWindow, run_days: Sequence[d
     return orders.where(span).withColumn("run_date", F.explode(covering)).where(F.col("run_date").isNotNull())
 
 
-def match_by_order(routed: DataFrame, recent_orders: DataFrame, details: Sequence[str]) -> DataFrame:
-    """One match per route-1 request and order row with its number, of whichever supplier.
+def _counted_orders(recent_orders: DataFrame, *details: str) -> DataFrame:
+    return per_key(recent_orders, [*ORDER_DAY, *details], F.count("*").alias("order_rows"))
 
-    Order rows that agree in the wanted `details` are counted first, so a number with very many rows
-    and very many requests does not pair them all.
-    """
-    keys = ["run_date", "order_no"]
-    orders = per_key(recent_orders, [*keys, *details], F.count("*").alias("order_rows"))
-    matches = times(on_route(routed, Route.BY_ORDER).join(orders, keys), "order_rows")
-    return matches.select(*INVOICE_DAY, "order_ref", "order_no", *details, "copies")
+
+def match_by_order(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:
+    """One match per route-1 request and order row with its number, of whichever supplier."""
+    orders = _counted_orders(recent_orders, "warehouse", "order_date")
+    matches = times(salted_join(on_route(routed, Route.BY_ORDER), orders, ORDER_DAY), "order_rows")
+    return matches.select("run_date", *column_names(ORDER_MATCHES), "copies")
+
+
+def warehouses_by_order(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:
+    """`match_by_order` without the order dates, so that a request meets just one row per warehouse."""
+    matches = on_route(routed, Route.BY_ORDER).join(_counted_orders(recent_orders, "warehouse"), ORDER_DAY)
+    return times(matches, "order_rows").select(*INVOICE_DAY, "order_ref", "order_no", "warehouse", "copies")
 
 
 def supplier_requests(routed: DataFrame) -> DataFrame:

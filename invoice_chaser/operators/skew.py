@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.scratch import materialized
 
-COPIES_PER_BLOCK = 50_000
+# Where rows multiply, about this many result rows make one unit of work.
+ROWS_PER_BLOCK = 20_000
+SALTS_PER_CORE = 8
 
 # A shuffle is skewed if one partition would get this many times its even share.
 SKEW_FACTOR = 1.5
@@ -56,6 +58,29 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return hashed.groupBy("_key_hash", *keys).agg(*aggregates).drop("_key_hash")
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key can have many rows on both sides. It counts their keys first.
+
+    Adaptive execution goes by the bytes that enter a join, and misses a key whose pairs are many
+    although its rows are few. Such a key gets a salt per block of pairs: its rows are dealt out
+    among the salts, and its partners are repeated for each.
+    """
+    sides = rows.select(*keys, F.lit(True).alias("_own")).union(partners.select(*keys, F.lit(False)))
+    blocks = F.ceil(F.count_if("_own") / ROWS_PER_BLOCK * F.count_if(~F.col("_own")))
+    most = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    hot = per_key(sides, keys, F.least(blocks, F.lit(most)).alias("_salts")).where(F.col("_salts") > 1)
+    if hot.isEmpty():
+        return rows.join(partners, list(keys))
+    salts, salted_keys = F.coalesce("_salts", F.lit(1)), [*keys, "_salt"]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return spread(side.join(hot, list(keys), "left").select(*side.columns, salt.alias("_salt")), salted_keys)
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, salted_keys).drop("_salt")
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """The counted form of a bag."""
     return per_key(rows, rows.columns, F.count("*").alias("copies"))
@@ -66,7 +91,7 @@ def times(joined: DataFrame, partners: str) -> DataFrame:
     return joined.withColumn("copies", F.col("copies") * F.coalesce(partners, F.lit(1))).drop(partners)
 
 
-def repeat_copies(counted: DataFrame, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
+def repeat_copies(counted: DataFrame, block_size: int = ROWS_PER_BLOCK) -> DataFrame:
     """The bag that a counted frame stands for. A row's copies are written in blocks, by many tasks."""
     block_starts = F.sequence(F.lit(1), "copies", F.lit(block_size))
     block = F.sequence("_start", F.least(F.col("_start") + (block_size - 1), "copies"))

@@ -63,7 +63,7 @@ class WorklistPlan:
 
     @property
     def order_matches(self) -> DataFrame:
-        return lookups.match_by_order(self.routed, self._numbered_orders, ["warehouse", "order_date"])
+        return lookups.match_by_order(self.routed, self._numbered_orders)
 
     @property
     def supplier_matches(self) -> DataFrame:
@@ -81,7 +81,7 @@ class WorklistPlan:
     def rejoined_on(self, column: str) -> DataFrame:
         """The worklist under another `RunParams.rejoin_on`, from the same routing."""
         params = replace(self.params, rejoin_on=column)
-        order_matches = lookups.match_by_order(self.routed, self._numbered_orders, ["warehouse"])
+        order_matches = lookups.warehouses_by_order(self.routed, self._numbered_orders)
         items = worklist.work_items(self.routed, order_matches, self._buyers, self._warehouses, params)
         resolved = self.scratch.keep(worklist.attach_statuses(items, self.invoices))
         return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoice_chaser.functions.order_refs import order_number
 from invoice_chaser.functions.statuses import is_credit
+from invoice_chaser.operators.skew import salted_join
 from invoice_chaser.schemas import column_names
 from invoice_chaser.scratch import Scratch
 from invoice_chaser.session import concurrently
@@ -68,7 +69,7 @@ class OrderMatches:
         citing = invoices.withColumn("span", reached).withColumnsRenamed({"day": "document_date", "party": "document"})
         cited = orders.select("order_no", span(0), "day", "party").toDF("order_no", "span", "order_date", "warehouse")
         near = F.datediff("order_date", "document_date").between(-self._days_before, self._days_after)
-        return citing.join(cited, ["order_no", "span"]).where(near).select("month", *column_names(MATCHES))
+        return salted_join(citing, cited, ["order_no", "span"]).where(near).select("month", *column_names(MATCHES))
 
 
 def _within_reach(table: DatedTable, arrivals: DataFrame, days_back: int, days_ahead: int) -> DataFrame:

@@ -71,6 +71,20 @@ def test_daily_states_combine_a_hot_invoice_before_the_shuffle(make_inputs):
     assert bag(flooded) - bag(calm) == bag([("hot", DAY, "0000", "a", ".", ".", ".", "awaiting_receipt")])
 
 
+def test_pairs_of_one_key_are_made_by_many_tasks(spark):
+    def side(name, hot_rows):
+        key = F.when(F.col("id") < hot_rows, -1).when(F.col("id") % 10 > 0, F.col("id"))
+        return spark.range(1000).select(key.alias("key"), F.col("id").alias(name))
+
+    def fingerprint(pairs):
+        return pairs.agg(F.count("*"), F.sum(F.hash("key", "invoice", "order"))).first()
+
+    invoices, order_rows = side("invoice", 900), side("order", 600)
+    joined = skew.salted_join(invoices, order_rows, ["key"])
+    assert fingerprint(joined) == fingerprint(invoices.join(order_rows, "key"))
+    assert max(rows_per_task(joined)) < 900 * 600 / 2
+
+
 def test_copies_of_one_row_are_written_out_by_many_tasks(spark):
     counted = frame(spark, [("hot", 10_001), (None, 100), ("single", 1)], "name string, copies bigint")
     repeated = skew.repeat_copies(counted, block_size=100)
