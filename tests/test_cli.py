@@ -38,6 +38,11 @@ def test_days_are_run_caught_up_and_corrected(make_inputs, store, tmp_path, caps
     run("correct-day", "2024-01-16T18:00", f"--export={settled.path('invoice_export')}", "--run-time=08:00")
     assert bag(store.ledger.read(), "closed", "receipt_reminders") == bag([(True, 1)])
 
+    main(["compact-ledger", f"--store={store.root}"])
+    assert bag(store.ledger.read(revision=1)) == bag(store.ledger.read(revision=0))
+    main(["update-history", f"--store={store.root}"])
+    assert bag(store.status_history.read(), "stage") == bag([("awaiting_receipt",), ("settled",)])
+
     main(["unused-folders", f"--store={store.root}"])
     assert f"{store.root}/ledger/" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="already has a ledger"):
