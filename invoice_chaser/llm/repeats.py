@@ -152,7 +152,7 @@ def _segment_bounds(data: np.ndarray, offsets: np.ndarray, gram: int, window: in
 
         # With its place in the low bits, the least value names the leftmost of the lowest grams.
         placed = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
-        winners = (_widened(placed, gram, window, np.minimum) & _PLACE_MASK).view(np.int64)
+        winners = (_widened(placed, 1, window - gram + 1, np.minimum) & _PLACE_MASK).view(np.int64)
         changed = np.flatnonzero(np.diff(winners, prepend=last_winner - first))
         changes.append(first + changed)
         anchors.append(hashes[winners[changed]])
@@ -168,7 +168,7 @@ def _segment_bounds(data: np.ndarray, offsets: np.ndarray, gram: int, window: in
 
 
 def _widened(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value for the `width` bytes at each place, one for the `wanted` bytes there, by doubling."""
+    """From values that each sum up `width` places, those that sum up `wanted` places, by doubling."""
     while width < wanted:
         step = min(width, wanted - width)
         values, width = combine(values[:-step], values[step:]), width + step
