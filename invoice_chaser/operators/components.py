@@ -5,6 +5,8 @@ of edges never grows, a chain needs steps in the order of the logarithm of its l
 neighbours are only ever aggregated, so a hub is no burden for any one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,16 @@ from invoice_chaser.operators.skew import per_key
 from invoice_chaser.scratch import materialized
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialized) -> DataFrame:
     """For links given as two columns: each `node` and its `root`, the least node it is connected to.
 
-    A root has no row of its own.
+    A root has no row of its own. `keep` stores the edges after each step.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialized(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = keep(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialized(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
