@@ -34,7 +34,8 @@ _NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "T
 
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 
 _BSD_CLAUSES = (

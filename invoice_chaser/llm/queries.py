@@ -100,7 +100,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
