@@ -16,10 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.llm.arrays import matrix, spanning_links
-from invoice_chaser.llm.frames import Workspace, finite_vectors, laid_end_to_end, lasting, one_vector_per_id
+from invoice_chaser.llm.frames import (
+    Workspace,
+    component_roots,
+    finite_vectors,
+    laid_end_to_end,
+    lasting,
+    one_vector_per_id,
+)
 from invoice_chaser.llm.tasks import Columns, map_batches, map_groups
-from invoice_chaser.llm.tiles import group_weights, sides, tiled
-from invoice_chaser.operators.components import connected_components
+from invoice_chaser.llm.tiles import sides, tiled, weighed
 from invoice_chaser.operators.skew import per_key
 
 KEY_BITS = 62
@@ -59,10 +65,10 @@ def embedding_groups(vectors: DataFrame, settings: ProjectionPasses = Projection
     with Workspace(vectors.sparkSession) as work:
         usable = finite_vectors(vectors).where(F.exists("embedding", lambda component: component != 0))
         usable = work.keep(one_vector_per_id(usable))
-        links = work.keep(_window_links(usable, settings, work).distinct())
-        roots = connected_components(links).toDF("vec_id", "group")
+        links = work.keep_narrow(_window_links(usable, settings, work).distinct())
+        roots = component_roots(links, work).toDF("vec_id", "group")
         members = roots.union(roots.select("group", "group").distinct())
-        linked = lasting(_link_counts(work.keep(_labelled(members, usable, settings)), settings, work))
+        linked = lasting(_link_counts(work.keep(_labelled(members, usable, settings)), settings))
     component = F.coalesce("group", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))
@@ -130,7 +136,7 @@ def _labelled(members: DataFrame, usable: DataFrame, settings: ProjectionPasses)
     return map_batches(paired, label, schema).withColumn("weight", F.lit(1))
 
 
-def _link_counts(members: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
+def _link_counts(members: DataFrame, settings: ProjectionPasses) -> DataFrame:
     """Each member's `group` and its `n_links` there: those who share its label, and those that the tiles find."""
 
     def count(tile: pa.RecordBatch) -> Columns:
@@ -141,7 +147,7 @@ def _link_counts(members: DataFrame, settings: ProjectionPasses, work: Workspace
         n_links[left], n_links[right] = linked.sum(axis=1), linked.sum(axis=0)
         return tile["group"].to_numpy(), tile["vec_id"].to_numpy(), n_links
 
-    tiles = tiled(members, work.keep(group_weights(members)), "vec_id", settings.block_size)
+    tiles = tiled(weighed(members), "vec_id", settings.block_size)
     across_labels = map_groups(tiles, "tile", count, "group long, vec_id long, n_links long")
     within_label = members.join(per_key(members, ["label"], (F.count("*") - 1).alias("n_links")), "label")
     both = across_labels.union(within_label.select("group", "vec_id", "n_links"))

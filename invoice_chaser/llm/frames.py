@@ -1,20 +1,24 @@
 """DataFrame building blocks that several corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.llm.arrays import offsets_of
+from invoice_chaser.llm.arrays import offsets_of, spanning_links
 from invoice_chaser.llm.tasks import Columns, map_partitions
+from invoice_chaser.operators.components import connected_components
 from invoice_chaser.scratch import Scratch
 
 # Two non-null numbers that tell documents apart, also where an id is null or is used for several texts.
 ROW_KEY = ["key_id", "key_hash"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_NARROW_FILE = 16
+_LINKS_PER_TASK = 1_000_000
 
 
 class Workspace(Scratch):
@@ -29,10 +33,35 @@ class Workspace(Scratch):
         finally:
             settings.set(_SHUFFLE_CLEANUP, chosen)
 
+    def keep_narrow(self, rows: DataFrame) -> DataFrame:
+        """`keep` for a table of ids and counts. Shuffles are sized for texts, and would leave it in tiny files."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        files = partitions // _PARTITIONS_PER_NARROW_FILE
+        return self.keep(rows.repartition(files) if files > 1 else rows)
+
 
 def lasting(rows: DataFrame) -> DataFrame:
-    """`rows` computed once into a `Workspace` that stays for as long as the application."""
-    return Workspace(rows.sparkSession).keep(rows)
+    """Narrow `rows` computed once into a `Workspace` that stays for as long as the application."""
+    return Workspace(rows.sparkSession).keep_narrow(rows)
+
+
+def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
+    """The `connected_components` of stored links between longs.
+
+    Each task first contracts a bounded share of the links by itself, which saves most rounds of shuffles.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        share = np.empty((2, 0), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                share = np.hstack([share, batch.columns])
+            if batch is None or share.shape[1] >= _LINKS_PER_TASK:
+                yield spanning_links(share.ravel(), *np.arange(share.size).reshape(share.shape))
+                share = share[:, :0]
+
+    shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
+    return connected_components(map_partitions(shares, contract, "node long, root long"), work.keep_narrow)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -77,7 +106,9 @@ def one_vector_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def laid_end_to_end(rows: DataFrame, order: Sequence[str | Column], item: str, size: Column, work: Scratch) -> DataFrame:
+def laid_end_to_end(
+    rows: DataFrame, order: Sequence[str | Column], item: str, size: Column, work: Workspace
+) -> DataFrame:
     """Each `item` (a long) with its `position`: the total size of the rows before it in the given order.
 
     The rows are sorted in ranges and summed within each. Only one total per range, and so per
@@ -93,7 +124,7 @@ def laid_end_to_end(rows: DataFrame, order: Sequence[str | Column], item: str, s
 
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.select(item, size.alias("size"), F.spark_partition_id().alias("range"))
-    summed = work.keep(map_partitions(ranged, add_up, f"{item} long, range int, start long, end long"))
+    summed = work.keep_narrow(map_partitions(ranged, add_up, f"{item} long, range int, start long, end long"))
     totals = summed.groupBy("range").agg(F.max("end").alias("size")).toArrow().sort_by("range")
     shifts = pa.table({"range": totals["range"], "shift": offsets_of(np.asarray(totals["size"]))[:-1]})
     shifted = summed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "range")

@@ -19,19 +19,18 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.llm.arrays import least_reachable, matrix, spanning_links
-from invoice_chaser.llm.frames import ROW_KEY, Workspace, boxed, lasting, row_key, texts_of
+from invoice_chaser.llm.frames import ROW_KEY, Workspace, boxed, component_roots, lasting, row_key, texts_of
 from invoice_chaser.llm.shingles import minwise_tokens, overlaps, shingle_sets
 from invoice_chaser.llm.tasks import Columns, map_groups, map_texts
-from invoice_chaser.llm.tiles import group_weights, sides, tiled
-from invoice_chaser.operators.components import connected_components
+from invoice_chaser.llm.tiles import sides, tiled, weighed
 from invoice_chaser.operators.skew import per_key
 
 N_TOKENS = 128
-MIN_DEPTH = 8
+MIN_DEPTH = 9
 
 # A pair is looked at in full unless its tokens agree this many standard deviations less than the threshold asks.
 SCREEN_DEVIATIONS = 4.5
@@ -59,8 +58,8 @@ class ChosenPaths:
             raise ValueError(f"settings out of range: {self}")
 
     def depth(self, n_sets: int) -> int:
-        """The level on which all nodes are compared, in several tiles if they are still large."""
-        return max(MIN_DEPTH, (n_sets // self.leaf_size).bit_length())
+        """The odd level on which all nodes are compared, in several tiles if they are still large."""
+        return max(MIN_DEPTH, (n_sets // self.leaf_size).bit_length() | 1)
 
     def trees(self, depth: int) -> int:
         """How many trees of that depth reach the recall, whatever share of a pair's tokens happen to agree."""
@@ -109,7 +108,7 @@ def _grouped(docs: DataFrame, settings: ChosenPaths) -> DataFrame:
             )
         )
         links = _Forest(texts, settings, work).links(sets.drop("fingerprint"))
-        roots = connected_components(links).toDF("doc_id", "root")
+        roots = component_roots(links, work).toDF("doc_id", "root")
         groups = sets.join(roots, "doc_id", "left").select("fingerprint", F.coalesce("root", "doc_id").alias("root"))
         component = F.when(linkable, F.col("root")).otherwise(F.col("doc_id"))
         answer = [component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")]
@@ -141,20 +140,19 @@ class _Forest:
 
     def links(self, sets: DataFrame) -> DataFrame:
         """Confirmed links that connect the same distinct sets as all similar pairs do."""
-        keep = self.work.keep
         depth = self.settings.depth(sets.count())
-        tree_numbers = F.explode(F.sequence(F.lit(1), F.lit(self.settings.trees(depth))))
-        first_level = self._children(sets.withColumn("group", tree_numbers))
-        nodes = per_key(first_level, ["group"], F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-        members = keep(first_level.join(nodes.where(F.col("size") > 1), "group"))
-
-        known = self._pivot_links(members.where(F.col("size") > self.settings.leaf_size), depth)
-        sets = sets.join(members, "doc_id", "left_semi").join(known, "doc_id", "left")
-        sets = keep(sets.withColumn("label", F.coalesce("label", "doc_id")))
-        members = keep(members.select("group", "doc_id").join(sets.drop("tokens"), "doc_id"))
+        trees = self.settings.trees(depth)
+        sets = self.work.keep(self._with_first_nodes(sets, trees))
+        known = self._pivot_links(sets, trees)
+        label, group = F.coalesce("label", "doc_id").alias("label"), F.explode("nodes.group").alias("group")
+        members = sets.join(known, "doc_id", "left").select("doc_id", "weight", label, group)
         tokens = sets.select("doc_id", "tokens")
-        candidates = keep(self._screened(self._leaves(members, tokens, depth).join(tokens, "doc_id")).distinct())
-        return known.union(keep(self._confirmed(candidates)))
+        leaves = self._tiled(self._leaves(members, tokens, depth)).join(tokens, "doc_id")
+        candidates = self.work.keep_narrow(self._screened(leaves).distinct())
+        return known.union(self._confirmed(self._tiled(weighed(candidates))))
+
+    def _tiled(self, members: DataFrame) -> DataFrame:
+        return tiled(members, "doc_id", self.settings.leaf_size)
 
     def _children(self, members: DataFrame) -> DataFrame:
         """Move members, which bring their `tokens`, one level down."""
@@ -163,31 +161,46 @@ class _Forest:
         choice = F.xxhash64("group", "branch", F.lit(self.settings.seed))
         token = F.get("tokens", F.pmod(choice, N_TOKENS).cast("int"))
         branched = members.withColumn("branch", F.explode(branches))
-        return branched.withColumn("group", F.xxhash64(choice, token)).drop("branch", "tokens")
-
-    def _pivot_links(self, crowded: DataFrame, depth: int) -> DataFrame:
-        """A `label` for sets in crowded nodes: each is compared once, in a block with the pivot it meets most often."""
-        meetings = crowded.where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id", "weight", "pivot").count()
-        often = F.col("count") >= self.settings.trees(depth) / 2
-        favourite = F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("group")
-        followers = self.work.keep(meetings.where(often).groupBy("doc_id", "weight").agg(favourite))
-        pivots = followers.groupBy("group").agg(F.max("weight").alias("weight")).withColumn("doc_id", F.col("group"))
-        members = followers.withColumn("label", F.lit(0)).unionByName(pivots.withColumn("label", F.lit(1)))
-        return self.work.keep(self._confirmed(members).groupBy("doc_id").agg(F.min("label").alias("label")))
+        return branched.withColumn("group", F.xxhash64(choice, token)).drop("branch")
+
+    def _with_first_nodes(self, sets: DataFrame, trees: int) -> DataFrame:
+        """The sets that share a node on the first level, with all such `nodes`: `group`, `weight` and `pivot`."""
+        members = self._children(sets.withColumn("group", F.explode(F.sequence(F.lit(1), F.lit(trees)))))
+        node = F.struct("group", F.sum("weight").alias("weight"), F.min("doc_id").alias("pivot"))
+        nodes = per_key(members, ["group"], F.count("*").alias("size"), node.alias("node")).where(F.col("size") > 1)
+        shared = members.join(nodes, "group").groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        return sets.join(shared, "doc_id")
+
+    def _pivot_links(self, sets: DataFrame, trees: int) -> DataFrame:
+        """A `label` for sets whose crowded nodes often have one pivot: they are compared in blocks that include it."""
+        crowded = F.filter("nodes", lambda node: node["weight"] > self.settings.leaf_size)
+
+        def rated(node: Column) -> Column:
+            meetings = F.size(F.filter("crowded", lambda other: other["pivot"] == node["pivot"]))
+            return F.struct(meetings.alias("meetings"), node["weight"].alias("crowd"), node["pivot"].alias("pivot"))
+
+        favourites = sets.withColumn("crowded", crowded).select(
+            "doc_id", F.inline(F.array(F.array_max(F.transform("crowded", rated))))
+        )
+        followers = favourites.where((F.col("meetings") >= trees / 2) & (F.col("pivot") != F.col("doc_id")))
+        block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("crowd") / self.settings.leaf_size))
+        followers = self.work.keep(followers.select(F.xxhash64("pivot", block).alias("tile"), "doc_id", "pivot"))
+        if followers.isEmpty():
+            return followers.select("doc_id", F.col("pivot").alias("label")).limit(0)
+        return self._confirmed(followers.drop("pivot").union(followers.drop("doc_id").distinct()))
 
     def _leaves(self, members: DataFrame, tokens: DataFrame, depth: int) -> DataFrame:
-        """Branch until nodes are small but for their main label, and return the tiles of those nodes."""
-        levels, leaves = [], []
-        for level in range(1, depth + 1):
-            weights = self.work.keep(group_weights(members))
+        """Branch, two levels at a time, until nodes are small but for their main label; return those `weighed`."""
+        leaves = []
+        for level in range(1, depth + 1, 2):
+            members = self.work.keep_narrow(weighed(members))
             is_leaf = (F.col("other_weight") <= self.settings.leaf_size) | F.lit(level == depth)
-            levels.append(members)
-            leaves.append(weights.where(is_leaf))
-            if (large := weights.where(~is_leaf)).isEmpty():
+            leaves.append(members.where(is_leaf))
+            if (large := members.where(~is_leaf)).isEmpty():
                 break
-            members = self.work.keep(self._children(members.join(large, "group", "left_semi").join(tokens, "doc_id")))
-        all_levels, all_leaves = (reduce(DataFrame.unionByName, parts) for parts in (levels, leaves))
-        return tiled(all_levels, all_leaves, "doc_id", self.settings.leaf_size)
+            below = self._children(self._children(large.join(tokens, "doc_id")))
+            members = self.work.keep_narrow(below.select("doc_id", "weight", "label", "group"))
+        return reduce(DataFrame.unionByName, leaves)
 
     def _screened(self, tiles: DataFrame) -> DataFrame:
         """Compare all pairs of each tile by their tokens, and return the groups that the promising pairs form.
@@ -212,11 +225,8 @@ class _Forest:
 
         return map_groups(tiles.drop("group"), "tile", screen, "group long, doc_id long, label long, weight long")
 
-    def _confirmed(self, members: DataFrame) -> DataFrame:
-        """Compare each group's members on their full sets, and link each `doc_id` to the least `label` it reaches."""
-        weights = self.work.keep(group_weights(members))
-        if weights.isEmpty():
-            return members.select("doc_id", F.col("doc_id").alias("label")).limit(0)
+    def _confirmed(self, tiles: DataFrame) -> DataFrame:
+        """Compare each tile's members on their full sets, and link each `doc_id` to the least `label` it reaches."""
         width, threshold = self.settings.shingle_words, Fraction(self.settings.threshold).limit_denominator()
 
         def confirm(tile: pa.RecordBatch) -> Columns:
@@ -226,5 +236,5 @@ class _Forest:
             linked = (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
             return spanning_links(tile["doc_id"].to_numpy(), *np.nonzero(np.triu(linked, 1)))
 
-        tiles = tiled(members, weights, "doc_id", self.settings.leaf_size).select("tile", "doc_id")
-        return map_groups(self.texts.join(tiles.hint("merge"), "doc_id"), "tile", confirm, "doc_id long, label long")
+        texts = self.texts.join(tiles.select("tile", "doc_id").hint("merge"), "doc_id")
+        return self.work.keep_narrow(map_groups(texts, "tile", confirm, "doc_id long, label long"))

@@ -13,24 +13,21 @@ from pyspark.sql import functions as F
 from invoice_chaser.operators.skew import per_key
 
 
-def group_weights(members: DataFrame) -> DataFrame:
-    """For each group with several labels: its `main_label`, the `main_weight` of that and the `other_weight`.
-
-    Labels can tie, so store the result before using it.
-    """
+def weighed(members: DataFrame) -> DataFrame:
+    """The members of groups with several labels, with the group's `main_label`, `main_weight` and `other_weight`."""
     labels = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = per_key(
         labels,
         ["group"],
-        F.max_by("label", "weight").alias("main_label"),
+        F.max(F.struct("weight", "label"))["label"].alias("main_label"),
         F.max("weight").alias("main_weight"),
         (F.sum("weight") - F.max("weight")).alias("other_weight"),
     )
-    return groups.where(F.col("other_weight") > 0)
+    return members.join(groups.where(F.col("other_weight") > 0), "group")
 
 
-def tiled(members: DataFrame, weights: DataFrame, member: str, block_weight: int) -> DataFrame:
-    """The members of the groups in `weights`, once for each `tile` that they lie in, with their `side` there.
+def tiled(members: DataFrame, member: str, block_weight: int) -> DataFrame:
+    """`weighed` members once for each `tile` that they lie in, with their `side` there.
 
     The side is -1 or 1, or 0 where a block faces itself. Any two members of a group whose labels
     differ face each other in exactly one tile.
@@ -42,12 +39,11 @@ def tiled(members: DataFrame, weights: DataFrame, member: str, block_weight: int
     salt = F.xxhash64(member)
     block = F.when(set_apart, mixed_blocks + F.pmod(salt, main_blocks)).otherwise(F.pmod(salt, mixed_blocks))
     partners = F.when(set_apart, mixed_blocks).otherwise(mixed_blocks + main_blocks)
-    placed = members.join(weights, "group").select(
-        *members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    )
+    placed = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     side = F.signum(F.col("block") - F.col("partner")).cast("byte")
-    return placed.select(*members.columns, tile.alias("tile"), side.alias("side"))
+    working = ("main_label", "main_weight", "other_weight", "block", "partner")
+    return placed.withColumns({"tile": tile, "side": side}).drop(*working)
 
 
 def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
