@@ -95,11 +95,11 @@ def _find(corpus: DataFrame, gram: int, search: RepeatSearch, work: Workspace) -
     with Workspace(corpus.sparkSession) as briefly:
         segments = briefly.keep(_segments(corpus, gram, search.min_bytes))
         anchors = per_key(segments, ["anchor"], F.sum("copies").alias("copies")).where(F.col("copies") > 1)
-        shared = work.keep(segments.join(anchors.hint("merge"), "anchor", "left_semi"))
+        shared = work.keep_narrow(segments.join(anchors.hint("merge"), "anchor", "left_semi"))
     distinct = work.keep(_distinct_segments(shared, corpus))
 
     sizes = per_key(distinct, ["anchor"], F.sum(F.length("data")).alias("size"))
-    crowded = work.keep(sizes.where((F.col("size") > search.shard_bytes) & F.lit(gram < search.min_bytes)))
+    crowded = work.keep_narrow(sizes.where((F.col("size") > search.shard_bytes) & F.lit(gram < search.min_bytes)))
     if crowded.isEmpty():
         found = _indexed(distinct, search)
     else:
@@ -109,7 +109,7 @@ def _find(corpus: DataFrame, gram: int, search: RepeatSearch, work: Workspace) -
         found = found.union(_find(crowd, longer_gram, search, work))
 
     start, end = F.col("place") + F.col("start"), F.col("last_place") + F.col("end")
-    return shared.join(work.keep(found), SEGMENT_KEY).select(*ROW_KEY, start.alias("start"), end.alias("end"))
+    return shared.join(work.keep_narrow(found), SEGMENT_KEY).select(*ROW_KEY, start.alias("start"), end.alias("end"))
 
 
 def _segments(corpus: DataFrame, gram: int, window: int) -> DataFrame:
