@@ -38,6 +38,9 @@ SCREEN_DEVIATIONS = 4.5
 # A document weighs one for each so many shingles, so that a block is bounded in bytes as well.
 SHINGLES_PER_WEIGHT = 2048
 
+# Above this weight, one comparison with a pivot costs less than screening the same node in every tree.
+CROWDED_WEIGHT = 64
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -173,7 +176,7 @@ class _Forest:
 
     def _pivot_links(self, sets: DataFrame, trees: int) -> DataFrame:
         """A `label` for sets whose crowded nodes often have one pivot: they are compared in blocks that include it."""
-        crowded = F.filter("nodes", lambda node: node["weight"] > self.settings.leaf_size)
+        crowded = F.filter("nodes", lambda node: node["weight"] > min(CROWDED_WEIGHT, self.settings.leaf_size))
 
         def rated(node: Column) -> Column:
             meetings = F.size(F.filter("crowded", lambda other: other["pivot"] == node["pivot"]))
