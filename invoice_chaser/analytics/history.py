@@ -1,13 +1,16 @@
 """How invoices change from snapshot to snapshot. Every function takes clean snapshot rows."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Stage
 from invoice_chaser.functions.order_refs import order_method
 from invoice_chaser.functions.statuses import DONE, KNOWN_CODES, is_credit, is_done, needs_action, stage
-from invoice_chaser.operators.days import RunCalendar
-from invoice_chaser.operators.skew import clustered, per_key
+from invoice_chaser.operators.days import RunCalendar, date_array
+from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import (
     STATE_COLUMNS,
     daily_states,
@@ -46,7 +49,7 @@ def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
 
 def full_daily_states(snapshots: DataFrame) -> DataFrame:
     """Every column of each invoice's daily state, and the number of `source_rows` that it was chosen from."""
-    rows = clustered(with_document(snapshots), "document")
+    rows = with_document(snapshots)
     states = summarized_states(rows, ["document", "run_date"], STATE_COLUMNS, F.count("*").alias("source_rows"))
     return states.select("document", "run_date", *STATE_COLUMNS, "stage", "source_rows")
 
@@ -119,34 +122,38 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     return states.select(F.inline(F.array(on_own_day, on_next_run))).where(F.col("change").isNotNull())
 
 
-def status_periods(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Each invoice's periods of unchanged statuses, carrying on from any periods of `earlier` days.
+def status_periods(snapshots: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each invoice's periods of unchanged statuses, with the days on which it was `seen` in each.
 
-    A daily state is a period of one day, and neighbouring periods with equal statuses merge. Days on
-    which an invoice is absent don't break a period.
+    A daily state is a period of one day, and neighbouring periods with equal statuses merge, also
+    with `known` ones from `periods_without`. Days on which an invoice is absent don't break a period.
     """
-    one_day = {"valid_from": F.col("run_date"), "last_seen": F.col("run_date"), "days_seen": F.lit(1)}
-    columns = ["document", "valid_from", "last_seen", "days_seen", *STATUSES, "stage"]
-    pieces = daily_states(snapshots).withColumns(one_day).select(*columns)
-    if earlier is not None:
-        pieces = pieces.union(earlier.select(*columns))
+    columns = ["document", *STATUSES, "stage", "seen"]
+    pieces = daily_states(snapshots).withColumn("seen", F.array("run_date")).select(*columns)
+    if known is not None:
+        pieces = pieces.union(known.select(*columns))
 
     in_order = Window.partitionBy("document").orderBy("valid_from")
     statuses = F.struct(*STATUSES)
     return (
-        pieces.withColumn("starts", ~statuses.eqNullSafe(F.lag(statuses).over(in_order)))
+        pieces.withColumn("valid_from", F.array_min("seen"))
+        .withColumn("starts", ~statuses.eqNullSafe(F.lag(statuses).over(in_order)))
         .withColumn("period", F.count_if("starts").over(in_order))
         .groupBy("document", "period", *STATUSES, "stage")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("days_seen").alias("days_seen"),
-        )
+        .agg(F.min("valid_from").alias("valid_from"), F.sort_array(F.flatten(F.collect_list("seen"))).alias("seen"))
+        .withColumns({"last_seen": F.array_max("seen"), "days_seen": F.size("seen").cast("bigint")})
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
-        .select(*column_names(STATUS_HISTORY))
+        .select(*column_names(STATUS_HISTORY), "seen")
     )
 
 
+def periods_without(periods: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Take days out of `status_periods`. Those that other states could then interrupt fall apart into single days."""
+    single_days = F.transform(F.array_except("seen", date_array(days)), lambda day: F.array(day))
+    pieces = F.when(F.col("last_seen") < min(days), F.array("seen")).otherwise(single_days)
+    return periods.withColumn("seen", F.explode(pieces))
+
+
 def credit_moves(snapshots: DataFrame) -> DataFrame:
     """Each pair of successive credit states of an invoice, with the supplier of the first."""
     timeline = invoice_timeline()

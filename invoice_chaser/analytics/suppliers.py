@@ -10,7 +10,7 @@ from invoice_chaser.functions.order_refs import order_method
 from invoice_chaser.functions.statuses import has_error, is_credit, is_done, is_settled
 from invoice_chaser.functions.suppliers import name_key, tax_id_base
 from invoice_chaser.operators.components import connected_components
-from invoice_chaser.operators.skew import per_key
+from invoice_chaser.operators.skew import per_key, salted_join
 from invoice_chaser.operators.states import daily_states
 from invoice_chaser.scratch import materialized
 
@@ -128,8 +128,7 @@ def exception_list_near_misses(snapshots: DataFrame, exception_suppliers: DataFr
     listed = _identity_keys(exception_suppliers.withColumnRenamed("name", "supplier_name"))
     invoices = per_key(snapshots, ["supplier_id"], F.count_distinct("document").alias("documents"))
     return (
-        _identity_keys(unlisted)
-        .join(listed.withColumnRenamed("supplier_id", "listed_id"), ["basis", "key"])
+        salted_join(_identity_keys(unlisted), listed.withColumnRenamed("supplier_id", "listed_id"), ["basis", "key"])
         .groupBy("supplier_id", "listed_id")
         .agg(any_row(F.col("basis") == "base").alias("same_base"), any_row(F.col("basis") == "name").alias("same_name"))
         .join(invoices, "supplier_id")

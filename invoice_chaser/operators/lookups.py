@@ -3,34 +3,40 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
 from invoice_chaser.operators.routing import INVOICE_DAY, on_route
-from invoice_chaser.operators.skew import per_key, salted_join, spread, times
+from invoice_chaser.operators.skew import per_key, salted_join, times
 from invoice_chaser.params import DateWindow
 from invoice_chaser.schemas import LOOKUP_REQUESTS, ORDER_MATCHES, SUPPLIER_MATCHES, column_names
+from invoice_chaser.scratch import Scratch
 
 ORDER_DAY = ["run_date", "order_no"]
 SUPPLIER_DAY = ["run_date", "supplier_id"]
 
 
+def in_any_window(window: DateWindow, run_days: Sequence[date]) -> Column:
+    """Whether an order is dated from the start of the first run's window to the end of the last one's."""
+    return F.col("order_date").between(window.start(min(run_days)), window.end(max(run_days)))
+
+
 def orders_in_window(orders: DataFrame, window: DateWindow, run_days: Sequence[date]) -> DataFrame:
     """Each order once for every run day, as `run_date`, whose window covers its date."""
     covering = F.array(*(F.when(window.covers("order_date", day), day) for day in run_days))
-    span = F.col("order_date").between(window.start(min(run_days)), window.end(max(run_days)))
-    return orders.where(span).withColumn("run_date", F.explode(covering)).where(F.col("run_date").isNotNull())
+    recent = orders.where(in_any_window(window, run_days))
+    return recent.withColumn("run_date", F.explode(covering)).where(F.col("run_date").isNotNull())
 
 
 def _counted_orders(recent_orders: DataFrame, *details: str) -> DataFrame:
     return per_key(recent_orders, [*ORDER_DAY, *details], F.count("*").alias("order_rows"))
 
 
-def match_by_order(routed: DataFrame, recent_orders: DataFrame) -> DataFrame:
+def match_by_order(routed: DataFrame, recent_orders: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """One match per route-1 request and order row with its number, of whichever supplier."""
     orders = _counted_orders(recent_orders, "warehouse", "order_date")
-    matches = times(salted_join(on_route(routed, Route.BY_ORDER), orders, ORDER_DAY), "order_rows")
+    matches = times(salted_join(on_route(routed, Route.BY_ORDER), orders, ORDER_DAY, scratch=scratch), "order_rows")
     return matches.select("run_date", *column_names(ORDER_MATCHES), "copies")
 
 
@@ -56,17 +62,14 @@ def supplier_warehouses(recent_orders: DataFrame) -> DataFrame:
 def match_by_supplier(requests: DataFrame, buyers: DataFrame) -> DataFrame:
     """One row for each of the `supplier_requests` and each of its `supplier_warehouses`. None repeats.
 
-    A request joins its supplier's warehouses as one array, and is spread by invoice before that is
-    unpacked. So all tasks share the work of a supplier with many invoices and many warehouses.
+    A request meets at most one row per warehouse, so adaptive execution can split a large supplier by size.
     """
-    packed = per_key(buyers, SUPPLIER_DAY, F.collect_list(F.struct("warehouse", "order_rows")).alias("buyers"))
-    matches = spread(requests.join(packed, SUPPLIER_DAY), requests.columns).select("*", F.inline("buyers"))
-    return matches.select("run_date", *column_names(SUPPLIER_MATCHES))
+    return requests.join(buyers, SUPPLIER_DAY).select("run_date", *column_names(SUPPLIER_MATCHES))
 
 
 def repeated_warehouses(supplier_matches: DataFrame) -> DataFrame:
-    """The warehouses that more than one order row ties to the same invoice."""
-    named = supplier_matches.where(F.col("warehouse").isNotNull())
+    """The warehouses that more than one order row ties to the same invoice, however many references it has."""
+    named = supplier_matches.where(F.col("warehouse").isNotNull()).drop("order_ref").distinct()
     totals = named.groupBy(*INVOICE_DAY, "warehouse").agg(F.sum("order_rows").alias("order_rows"))
     return totals.where(F.col("order_rows") > 1)
 

@@ -7,8 +7,9 @@ from invoice_chaser.codes import Route
 from invoice_chaser.functions.dates import GRID_DATE_FORMAT, format_local_time
 from invoice_chaser.functions.statuses import is_credit, needs_action
 from invoice_chaser.operators.ledger import COUNTERS
-from invoice_chaser.operators.skew import count_copies, repeat_copies
+from invoice_chaser.operators.skew import salted_join
 from invoice_chaser.schemas import REPORT, column_names
+from invoice_chaser.scratch import Scratch
 
 # What the report shows for an invoice without a ledger row on the day.
 NOT_HANDLED = {
@@ -19,7 +20,7 @@ NOT_HANDLED = {
 }
 
 
-def reconcile(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
+def reconcile(snapshots: DataFrame, ledger: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The report rows of every day in `snapshots`, with their `run_date`.
 
     Each credit row that needs action appears once per ledger row updated that day with its
@@ -28,15 +29,11 @@ def reconcile(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     keys = ["run_date", "document", "order_ref"]
     dated = ledger.withColumn("run_date", F.col("updated_at").cast("date"))
-    handled = count_copies(dated.select(*keys, "updated_at", "route", *COUNTERS))
+    handled = dated.select(*keys, format_local_time("updated_at").alias("processed_at"), "route", *COUNTERS)
     issued_at = F.concat(F.date_format("document_date", GRID_DATE_FORMAT), F.lit(" "), "document_time")
-    report = (
-        snapshots.where(is_credit() & needs_action())
-        .join(handled, keys, "left")
-        .withColumns({"document_datetime": issued_at, "processed_at": format_local_time("updated_at")})
-        .fillna({**NOT_HANDLED, "copies": 1})
-    )
-    return repeat_copies(report.select("run_date", *column_names(REPORT), "copies"))
+    needing_action = snapshots.where(is_credit() & needs_action()).withColumn("document_datetime", issued_at)
+    report = salted_join(needing_action, handled, keys, "left", scratch).fillna(NOT_HANDLED)
+    return report.select("run_date", *column_names(REPORT))
 
 
 def handling_by_route(report: DataFrame) -> DataFrame:

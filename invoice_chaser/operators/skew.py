@@ -10,39 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from invoice_chaser.scratch import materialized
+from invoice_chaser.scratch import Scratch, materialized
 
-# Where rows multiply, about this many result rows make one unit of work.
-ROWS_PER_BLOCK = 20_000
-SALTS_PER_CORE = 8
-
-# A shuffle is skewed if one partition would get this many times its even share.
-SKEW_FACTOR = 1.5
-
-
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether a shuffle by `key` would be skewed. Only the key is read, and only counts are shuffled."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.pmod(F.hash(key), partitions)).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > SKEW_FACTOR * total / partitions
+# A row that turns into no more rows than this does so where it is.
+SMALL_FAN_OUT = 64
 
-
-def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """All of `rows`, shuffled by `key` once so that no later grouping or window on it shuffles again.
-
-    That would put a hot key into one task. If there is one, the rows stay where they are, and the
-    next aggregation combines them before it shuffles. The result is the same either way.
-    """
-    return rows if has_hot_key(rows, key) else rows.repartition(key)
+# Where rows multiply by more, so many result rows make one unit of work, and so many units one task.
+ROWS_PER_BLOCK = 20_000
+BLOCKS_PER_TASK = 50
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out rows that are about to be multiplied to all cores, by `keys`.
+def spread(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
+    """Deal out rows by `keys` to as many tasks as the `blocks` that they will grow into call for.
 
-    The number of tasks is fixed, since adaptive execution sees only the bytes before the growth.
+    Adaptive execution can't choose that number, since it sees only the bytes before the growth.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(blocks, cores), blocks // BLOCKS_PER_TASK, 1), *keys)
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -58,27 +42,35 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return hashed.groupBy("_key_hash", *keys).agg(*aggregates).drop("_key_hash")
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key can have many rows on both sides. It counts their keys first.
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner", scratch: Scratch | None = None
+) -> DataFrame:
+    """An inner or left join in which a key can have many rows on both sides. It counts the partners first.
 
     Adaptive execution goes by the bytes that enter a join, and misses a key whose pairs are many
     although its rows are few. Such a key gets a salt per block of pairs: its rows are dealt out
-    among the salts, and its partners are repeated for each.
+    among the salts, and its partners are repeated for each. All other keys join as usual.
     """
-    sides = rows.select(*keys, F.lit(True).alias("_own")).union(partners.select(*keys, F.lit(False)))
-    blocks = F.ceil(F.count_if("_own") / ROWS_PER_BLOCK * F.count_if(~F.col("_own")))
-    most = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    hot = per_key(sides, keys, F.least(blocks, F.lit(most)).alias("_salts")).where(F.col("_salts") > 1)
-    if hot.isEmpty():
-        return rows.join(partners, list(keys))
-    salts, salted_keys = F.coalesce("_salts", F.lit(1)), [*keys, "_salt"]
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return spread(side.join(hot, list(keys), "left").select(*side.columns, salt.alias("_salt")), salted_keys)
-
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, salted_keys).drop("_salt")
+    keys = list(keys)
+    crowded = per_key(partners.dropna(subset=keys), keys, F.count("*").alias("_partners"))
+    crowded = crowded.where(F.col("_partners") > SMALL_FAN_OUT)
+    if crowded.isEmpty():
+        return rows.join(partners, keys, how)
+
+    keep = (scratch or Scratch(rows.sparkSession)).keep
+    blocks = F.ceil(F.sum("_partners") / ROWS_PER_BLOCK)
+    salts = F.least(blocks, F.ceil(F.count("*") / SMALL_FAN_OUT))
+    hot = keep(per_key(rows.join(crowded, keys), keys, blocks.alias("_blocks"), salts.alias("_salts")))
+    all_blocks = hot.agg(F.sum("_blocks")).first()[0] or 0
+
+    # Dealing by position parts equal rows too. It is stored, so that a repeated task deals alike.
+    in_turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), "_salts")
+    dealt = keep(rows.join(hot, keys).select(*rows.columns, in_turn.alias("_salt")))
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    repeated = partners.join(hot, keys).select(*partners.columns, each_salt.alias("_salt"))
+    salted_keys = [*keys, "_salt"]
+    hot_pairs = spread(dealt, salted_keys, all_blocks).join(spread(repeated, salted_keys, all_blocks), salted_keys)
+    return rows.join(hot, keys, "left_anti").join(partners, keys, how).union(hot_pairs.drop("_salt"))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -92,11 +84,23 @@ def times(joined: DataFrame, partners: str) -> DataFrame:
 
 
 def repeat_copies(counted: DataFrame, block_size: int = ROWS_PER_BLOCK) -> DataFrame:
-    """The bag that a counted frame stands for. A row's copies are written in blocks, by many tasks."""
-    block_starts = F.sequence(F.lit(1), "copies", F.lit(block_size))
-    block = F.sequence("_start", F.least(F.col("_start") + (block_size - 1), "copies"))
-    blocks = spread(counted.withColumn("_start", F.explode(block_starts)), [*counted.columns, "_start"])
-    return blocks.withColumn("_copy", F.explode(block)).drop("copies", "_start", "_copy")
+    """The bag that a counted frame stands for. It adds up the large counts first.
+
+    Rows with few copies are repeated in place. Only the others are shuffled, in blocks, to many tasks.
+    """
+
+    def repeated(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        return rows.withColumn("_copy", F.explode(F.sequence(first, last))).drop("copies", "_start", "_copy")
+
+    copies, start = F.col("copies"), F.col("_start")
+    floods = counted.where(copies > SMALL_FAN_OUT)
+    in_place = repeated(counted.where(copies <= SMALL_FAN_OUT), F.lit(1), copies)
+    flood_rows = floods.agg(F.sum(copies)).first()[0]
+    if not flood_rows:
+        return in_place
+    blocks = floods.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(block_size))))
+    blocks = spread(blocks, blocks.columns, -(-flood_rows // block_size))
+    return in_place.union(repeated(blocks, start, F.least(start + (block_size - 1), copies)))
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.functions.aggregates import fields_of, least_row, newest_first
 from invoice_chaser.functions.statuses import stage
-from invoice_chaser.operators.skew import clustered, per_key
+from invoice_chaser.operators.skew import per_key
 from invoice_chaser.schemas import STATUSES
 
 # The columns of a state. Of rows loaded at the same time, the least in this order wins.
@@ -40,7 +40,7 @@ def _winning_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], w
 
 def daily_states(snapshots: DataFrame, *wanted: str) -> DataFrame:
     """Per `document` and `run_date`: the supplier, the statuses, their `stage` and the wanted columns."""
-    return _winning_rows(clustered(with_document(snapshots), "document"), ["document", "run_date"], [], wanted)
+    return _winning_rows(with_document(snapshots), ["document", "run_date"], [], wanted)
 
 
 def first_states(snapshots: DataFrame, *wanted: str) -> DataFrame:

@@ -11,6 +11,7 @@ from invoice_chaser.operators.days import distinct_days, on_days
 from invoice_chaser.operators.ledger import last_notice_day
 from invoice_chaser.operators.report import order_by_route, reconcile
 from invoice_chaser.params import RunParams
+from invoice_chaser.scratch import Scratch
 from invoice_chaser.session import concurrently
 from invoice_chaser.sources.files import write_csv
 from invoice_chaser.sources.store import Store
@@ -28,7 +29,9 @@ def publish_reports(
     def write_out(day: date) -> None:
         write_csv(read_report(store, day), store.report_folder(params.on(day).run_ts))
 
-    reports = store.report.replace_days(days, reconcile(on_days(snapshots, days), ledger))
+    handled = on_days(ledger.withColumn("run_date", F.to_date("updated_at")), days)
+    with Scratch(store.spark) as scratch:
+        reports = store.report.replace_days(days, reconcile(on_days(snapshots, days), handled, scratch))
     concurrently(store.spark, *(partial(write_out, day) for day in days))
     return reports
 

@@ -65,7 +65,6 @@ def test_daily_states_combine_a_hot_invoice_before_the_shuffle(make_inputs):
     even = [invoice(f"K{number}", on=offset) for number in range(2000) for offset in range(3)]
     flood = [invoice("hot", supplier_id=f"{number:04}") for number in range(4000)]
     calm, flooded = (daily_states(make_inputs(invoice_snapshots=rows).snapshots) for rows in (even, even + flood))
-    assert re.search(r"hashpartitioning\(document#\d+, 4\)", physical_plan(calm))
     assert re.search(r"hashpartitioning\(document#\d+, run_date", physical_plan(flooded))
     assert "row_number(), 1, Partial" in physical_plan(flooded)
     assert bag(flooded) - bag(calm) == bag([("hot", DAY, "0000", "a", ".", ".", ".", "awaiting_receipt")])
@@ -84,6 +83,11 @@ def test_pairs_of_one_key_are_made_by_many_tasks(spark):
     assert fingerprint(joined) == fingerprint(invoices.join(order_rows, "key"))
     assert max(rows_per_task(joined)) < 900 * 600 / 2
 
+    copies = invoices.withColumn("invoice", F.lit(0))
+    kept = skew.salted_join(copies, order_rows, ["key"], "left")
+    assert fingerprint(kept) == fingerprint(copies.join(order_rows, "key", "left"))
+    assert max(rows_per_task(kept)) < 900 * 600 / 2
+
 
 def test_copies_of_one_row_are_written_out_by_many_tasks(spark):
     counted = frame(spark, [("hot", 10_001), (None, 100), ("single", 1)], "name string, copies bigint")
@@ -93,6 +97,14 @@ def test_copies_of_one_row_are_written_out_by_many_tasks(spark):
     assert bag(skew.count_copies(repeated)) == bag(counted)
 
 
+def test_rows_with_few_copies_are_not_shuffled_and_a_flood_gets_tasks_by_its_size(spark):
+    def repeated(copies):
+        return skew.repeat_copies(frame(spark, [("many", copies), ("single", 1)], "name string, copies bigint"))
+
+    assert "Exchange" not in physical_plan(repeated(16))
+    assert re.search(r"hashpartitioning\(.*, 1000\)", physical_plan(repeated(10**9)))
+
+
 def test_rows_of_a_hot_group_are_numbered_across_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = skew.number_rows(with_hot_key(spark, "key"), ["key"], ["id"])
