@@ -16,17 +16,12 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
-    def _matches(self, pattern: str):
-        return self._file_system.globStatus(self._child(pattern)) or []
-
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        return [status.getPath().getName() for status in self._file_system.globStatus(self._child(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names(pattern)`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
 
     def remove(self, name: str) -> None:
         """Delete an entry and everything below it."""

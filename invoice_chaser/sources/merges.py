@@ -1,13 +1,14 @@
 """Merging rows into a dated table. Merging the same rows again changes nothing."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.scratch import Scratch
-from invoice_chaser.sources.tables import DatedTable
+from invoice_chaser.sources.tables import DatedTable, Notes
 
 
 def not_yet_stored(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,21 +28,31 @@ def append_new(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
         table.append(not_yet_stored(table, scratch.keep(rows), keys))
 
 
-def upsert(table: DatedTable, rows: DataFrame, keys: Sequence[str], never_later: bool = False) -> None:
-    """Put `rows` in place of all stored rows that have their `keys`, on whichever day those lie.
+def upsert(
+    table: DatedTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    never_later: bool = False,
+    replaced: DataFrame | None = None,
+    notes: Notes | None = None,
+) -> None:
+    """Put `rows` in place of all stored rows that have their `keys`, or those of `replaced`, on whichever day.
 
     Only the days that gain or lose a row are rewritten; of the others, only the keys are read. If
     a key's rows can move to earlier days but `never_later`, days before the first of `rows` are not
     read at all.
     """
+    if not table.days():
+        table.append(rows, notes)
+        return
     with Scratch(table.spark) as scratch:
         rows = scratch.keep(rows.select(table.day_column, *table.columns))
         gaining = distinct_days(rows, table.day_column)
-        if not gaining:
-            return
-        changed = per_key(rows, keys)
-        searched = table.read(day for day in table.days() if day >= gaining[0] or not never_later)
+        changed = per_key(rows if replaced is None else replaced, keys)
+        first = min(gaining, default=date.max) if never_later else date.min
+        searched = table.read(day for day in table.days() if day >= first)
         losing = distinct_days(searched.join(changed, list(keys), "left_semi"), table.day_column)
         touched = sorted({*gaining, *losing})
         kept = table.read(touched).join(changed, list(keys), "left_anti")
-        table.replace_days(touched, table.balanced(kept.unionByName(rows)))
+        if touched or notes:
+            table.replace_days(touched, table.balanced(kept.unionByName(rows)), notes)

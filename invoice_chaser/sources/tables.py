@@ -13,10 +13,10 @@ takes one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,18 @@ log = logging.getLogger(__name__)
 
 DayFolders = dict[date, str]
 
+# What a job wants to remember about a table's content, as JSON values that change together with it.
+Notes = Mapping[str, Any]
+
+# A day that appending has given more folders than this is rewritten as one.
+MAX_FOLDERS_PER_DAY = 32
+
+
+class _Manifest(NamedTuple):
+    folders: dict[date, list[str]]
+    changes: dict[date, int]
+    notes: Notes
+
 
 class Table:
     """Folders named `load=<id>/<day_column>=<day>` below a path, and a manifest that lists them by day."""
@@ -38,14 +50,33 @@ class Table:
         self.columns = column_names(schema)
         self.day_column = day_column
         self._written_here: set[str] = set()
+        self._known_change = 0
 
     def days(self) -> list[date]:
         """The days that the table holds, in order."""
-        return sorted(self._manifest())
+        return sorted(self._manifest().folders)
+
+    def last_change(self) -> int:
+        """The number of the table's latest change, 0 if it has had none. Found by doubling steps, without a listing."""
+        known, step = self._known_change, 1
+        while step:
+            if self._manifests.has(_manifest_name(known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        self._known_change = known
+        return known
+
+    def changes(self) -> dict[date, int]:
+        """For each day, the number of the last change that wrote to it."""
+        return self._manifest().changes
+
+    def notes(self) -> Notes:
+        return self._manifest().notes
 
     def drop_days(self, days: Collection[date]) -> None:
         """Take days out of the table without touching the others."""
-        dropped = {folder for day, folders in self._manifest().items() if day in days for folder in folders}
+        dropped = {folder for day, folders in self._manifest().folders.items() if day in days for folder in folders}
         if dropped:
             self._commit(drop=days, add={})
         for folder in dropped & self._written_here:
@@ -53,7 +84,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped and unfinished writes. Ask while no job uses the table."""
-        used = {folder for folders in self._manifest().values() for folder in folders}
+        used = {folder for folders in self._manifest().folders.values() for folder in folders}
         used_loads = {folder.partition("/")[0] for folder in used}
         unused = []
         for load in Folder(self.spark, self.path).names("load=*"):
@@ -64,28 +95,33 @@ class Table:
     def _manifests(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_manifests")
 
-    def _manifest(self, name: str | None = None) -> dict[date, list[str]]:
-        """The content of the named manifest, by default of the newest."""
-        name = name or self._manifests.last_name("*.json")
-        content = json.loads(self._manifests.read_text(name)) if name else {}
-        return {date.fromisoformat(day): folders for day, folders in content.items()}
-
-    def _commit(self, drop: Iterable[date], add: DayFolders) -> None:
-        """In one step, forget the days in `drop` and then add a folder to each day in `add`."""
-        current = self._manifests.last_name("*.json")
-        manifest = self._manifest(current)
+    def _manifest(self, change: int | None = None) -> _Manifest:
+        """The table as the numbered change left it, by default the latest."""
+        change = self.last_change() if change is None else change
+        content = json.loads(self._manifests.read_text(_manifest_name(change))) if change else {}
+        notes, changes = content.pop("notes", {}), content.pop("changes", {})
+        folders = {date.fromisoformat(day): names for day, names in content.items()}
+        return _Manifest(folders, {day: changes.get(str(day), 0) for day in folders}, notes)
+
+    def _commit(self, drop: Iterable[date], add: DayFolders, notes: Notes | None = None) -> None:
+        """In one step, forget the days in `drop`, add a folder to each day in `add`, and replace any `notes`."""
+        number = self.last_change() + 1
+        folders, changes, old_notes = self._manifest(number - 1)
         for day in drop:
-            manifest.pop(day, None)
+            folders.pop(day, None)
         for day, folder in add.items():
-            manifest.setdefault(day, []).append(folder)
-        number = int(current.removesuffix(".json")) + 1 if current else 1
-        content = {day.isoformat(): manifest[day] for day in sorted(manifest)}
-        self._manifests.create_text(f"{number:010d}.json", json.dumps(content, indent=1))
-        log.info("%s: change %d wrote %d day(s) and leaves %d", self.path, number, len(add), len(manifest))
-
-    def _write(self, rows: DataFrame, days: Sequence[date] = ()) -> DayFolders:
+            folders.setdefault(day, []).append(folder)
+        content = {
+            **{str(day): folders[day] for day in sorted(folders)},
+            "changes": {str(day): number if day in add else changes[day] for day in sorted(folders)},
+            "notes": old_notes if notes is None else notes,
+        }
+        self._manifests.create_text(_manifest_name(number), json.dumps(content, indent=1))
+        log.info("%s: change %d wrote %d day(s) and leaves %d", self.path, number, len(add), len(folders))
+
+    def _write(self, rows: DataFrame, days: Sequence[date] = (), prefix: str = "") -> DayFolders:
         """Write a new load. If `days` names just one day, the rows need no day column and no sort."""
-        load = f"load={uuid.uuid4()}"
+        load = f"load={prefix}{uuid.uuid4()}"
         if len(days) == 1:
             rows.select(*self.columns).write.parquet(f"{self.path}/{load}/{self.day_column}={days[0]}")
         else:
@@ -107,11 +143,15 @@ class Table:
         return reader.parquet(*paths).select(self.day_column, *self.columns)
 
 
+def _manifest_name(change: int) -> str:
+    return f"{change:010d}.json"
+
+
 class WholeTable(Table):
     """A table that is always replaced in full."""
 
     def read(self) -> DataFrame:
-        return self._scan(folders[-1] for folders in self._manifest().values()).drop(self.day_column)
+        return self._scan(folders[-1] for folders in self._manifest().folders.values()).drop(self.day_column)
 
     def replace(self, day: date, rows: DataFrame) -> DataFrame:
         """Make `rows`, loaded on `day`, the table's only content, and return them as stored."""
@@ -127,13 +167,13 @@ class DatedTable(Table):
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Filters on the day column prune folders too."""
-        manifest = self._manifest()
+        manifest = self._manifest().folders
         wanted = manifest if days is None else set(days)
         return self._scan(folder for day in sorted(wanted) for folder in manifest.get(day, []))
 
-    def replace_days(self, days: Sequence[date], rows: DataFrame) -> DataFrame:
+    def replace_days(self, days: Sequence[date], rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows`, which must all belong to `days`, their content. A day without rows is emptied."""
-        self._commit(drop=days, add=self._write(rows, days))
+        self._commit(drop=days, add=self._write(rows, days), notes=notes)
         return self.read(days)
 
     def replace_days_of(self, rows: DataFrame) -> DataFrame:
@@ -142,9 +182,23 @@ class DatedTable(Table):
         self._commit(drop=written, add=written)
         return self.read(written)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their days without touching the stored ones."""
-        self._commit(drop=[], add=self._write(self.balanced(rows)))
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows to their days. A day that has gathered many folders is then rewritten as one."""
+        self._commit(drop=[], add=self._write(self.balanced(rows)), notes=notes)
+        scattered = [day for day, folders in self._manifest().folders.items() if len(folders) > MAX_FOLDERS_PER_DAY]
+        if scattered:
+            self.replace_days_of(self.read(scattered))
+
+    def has_part(self, sender: str, number: int) -> bool:
+        """Whether `add_part` has stored that part."""
+        folders = self._manifest().folders.values()
+        return any(name.startswith(f"load={sender}-{number}-") for names in folders for name in names)
+
+    def add_part(self, rows: DataFrame, sender: str, number: int) -> None:
+        """Add rows to their days where the same sender began those, and replace the other days that they have."""
+        stored, written = self._manifest().folders, self._write(self.balanced(rows), prefix=f"{sender}-{number}-")
+        foreign = [day for day in stored.keys() & written.keys() if not stored[day][0].startswith(f"load={sender}-")]
+        self._commit(drop=foreign, add=written)
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Regroup rows of many days, so that a small day gets one file and a large one many tasks."""
@@ -156,6 +210,7 @@ class Draft(NamedTuple):
 
     folders: DayFolders
     rows: DataFrame
+    notes: Notes
 
 
 class VersionedTable(Table):
@@ -163,29 +218,38 @@ class VersionedTable(Table):
 
     def read(self, day: date | None = None, revision: int = -1) -> DataFrame:
         """The version of `day`, by default the newest; by default in its latest revision."""
-        manifest = self._manifest()
+        manifest = self._manifest().folders
         day = day or max(manifest, default=None)
         if day not in manifest:
             raise LookupError(f"{self.path} has no version of {day or 'any day'}")
         return self._scan([manifest[day][revision]]).drop(self.day_column)
 
-    def newest_before(self, day: date) -> DataFrame:
-        """The version that a run on `day` starts from."""
+    def day_before(self, day: date) -> date:
+        """The day of the version that a run on `day` starts from."""
         earlier = [held for held in self.days() if held < day]
         if not earlier:
             raise LookupError(f"{self.path} has no version before {day}")
-        return self.read(earlier[-1])
+        return earlier[-1]
 
-    def draft(self, days: Sequence[date], rows: DataFrame) -> Draft:
+    def newest_before(self, day: date) -> DataFrame:
+        """The version that a run on `day` starts from."""
+        return self.read(self.day_before(day))
+
+    def draft(self, days: Sequence[date], rows: DataFrame, notes: Mapping[date, Any] | None = None) -> Draft:
         """Write a version for each of the days; one without rows is an empty version."""
         folders = self._write(rows, days)
         for day in set(days) - set(folders):
             folders |= self._write(self._scan([]), [day])
-        return Draft(folders, self._scan(folders.values()))
+        return Draft(folders, self._scan(folders.values()), {str(day): (notes or {}).get(day) for day in days})
 
     def publish(self, draft: Draft) -> None:
-        """Make the draft's versions visible. Later versions no longer follow from them and are dropped."""
-        self._commit(drop=[held for held in self.days() if held >= min(draft.folders)], add=draft.folders)
+        """Make the draft's versions visible. Later versions no longer follow from them and are dropped.
+
+        A version's note goes with it only in this way; it outlasts the replay horizon.
+        """
+        first = min(draft.folders)
+        notes = {day: note for day, note in self.notes().items() if day < str(first)} | dict(draft.notes)
+        self._commit(drop=[held for held in self.days() if held >= first], add=draft.folders, notes=notes)
 
     def revise_newest(self, rows: DataFrame) -> DataFrame:
         """Store and return the next revision of the newest version. The earlier ones stay readable."""

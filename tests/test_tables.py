@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from invoice_chaser.sources import tables
 from invoice_chaser.sources.merges import append_new, upsert
 from invoice_chaser.sources.tables import DatedTable, VersionedTable, WholeTable
 from tests.comparing import bag
@@ -91,3 +92,19 @@ def test_versions_appear_only_when_published_and_outdate_later_ones(spark, tmp_p
     assert table.days() == [day(1)]
     with pytest.raises(LookupError):
         table.newest_before(day(1))
+
+
+def test_a_day_of_many_appends_is_merged_into_one_folder(dated, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DAY", 2)
+    for name in "xy":
+        dated.append(rows((1, name)))
+    assert bag(dated.read([day(1)]), "name") == bag(["b", "x", "y"])
+    assert len({Path(file).parent for file in dated.read([day(1)]).inputFiles()}) == 1
+    assert DatedTable(dated.spark, dated.path, dated.schema).changes() == {day(0): 1, day(1): 4, day(2): 1}
+
+
+def test_parts_add_up_but_replace_what_others_stored(dated, rows):
+    dated.add_part(rows((0, "x")), "feed", 0)
+    dated.add_part(rows((0, "y"), (1, "z")), "feed", 1)
+    assert bag(dated.read()) == bag(rows((0, "x"), (0, "y"), (1, "z"), (2, "c")))
+    assert dated.has_part("feed", 1) and not dated.has_part("feed", 2)
