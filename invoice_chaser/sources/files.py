@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from invoice_chaser.operators.conform import require_columns
@@ -23,6 +24,8 @@ READ_OPTIONS = {
     "parquet": {},
 }
 
+JSON_RECORDS_PROBED = 1000
+
 
 def read_grid(spark: SparkSession, path: str, headers: Collection[str], file_format: str, **options: str) -> DataFrame:
     """The declared columns of CSV, JSON Lines or Parquet files, all as text.
@@ -35,7 +38,10 @@ def read_grid(spark: SparkSession, path: str, headers: Collection[str], file_for
     options = READ_OPTIONS[file_format] | options
     if file_format == "csv" and "lineSep" not in options:
         options["lineSep"] = _record_separator(spark, path)
-    found = spark.read.load(path, file_format, **options).columns
+    if file_format == "json" and _first_json_keys(spark, path).issuperset(headers):
+        found = list(headers)
+    else:
+        found = spark.read.load(path, file_format, **options).columns
     require_columns(found, headers)
     # CSV fields are matched by position, so there the schema has to follow the file's header.
     names = found if file_format == "csv" else headers
@@ -43,6 +49,12 @@ def read_grid(spark: SparkSession, path: str, headers: Collection[str], file_for
     return spark.read.load(path, file_format, schema, **options).select(*headers)
 
 
+def _first_json_keys(spark: SparkSession, path: str) -> set[str]:
+    """The fields of the first records. They usually show all columns, which spares Spark a pass to infer them."""
+    records = spark.read.text(path).limit(JSON_RECORDS_PROBED).select(F.json_object_keys("value"))
+    return {key for (keys,) in records.collect() for key in keys or ()}
+
+
 def _record_separator(spark: SparkSession, path: str) -> str:
     """How the header line ends. Left to detect that itself, the parser alters line breaks inside fields."""
     header = spark.read.text(path, lineSep="\n").first()

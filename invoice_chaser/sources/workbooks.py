@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from invoice_chaser.schemas import text_schema
+from invoice_chaser.scratch import materialized
 from invoice_chaser.sources import xlsx
 
 # The decoder travels with the tasks, so executors don't need this package installed.
@@ -56,7 +57,7 @@ def read_sheet_strictly(spark: SparkSession, path: str, sheet: str, headers: Seq
     workbooks = scan_workbooks(spark, path)
     if workbooks.isEmpty():
         raise ValueError(f"there is no workbook at {path}")
-    rows = read_sheets(workbooks, sheet, {header: header for header in headers})
+    rows = materialized(read_sheets(workbooks, sheet, {header: header for header in headers}))
     unusable = rows.where(F.col("problem").isNotNull()).first()
     if unusable:
         raise ValueError(f"can't read sheet {sheet} of {unusable.file_path}: {unusable.problem}")
