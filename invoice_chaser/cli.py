@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from invoice_chaser import schemas
 from invoice_chaser.operators.conform import clean_rows, clean_snapshots
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans import backlog, daily, loading, upkeep
+from invoice_chaser.plans import backlog, daily, deliveries, loading, queue, upkeep
 from invoice_chaser.queries import catalog
 from invoice_chaser.session import build_session
 from invoice_chaser.sources.files import read_grid
@@ -62,13 +62,27 @@ def correct_day(args: Arguments) -> None:
     backlog.correct_day(store, export, loading.stored_directory(store), load, runs)
 
 
+def record_queue(args: Arguments) -> None:
+    """Send and record other desks' work items. Runs that an item comes late for are replayed at the hour of --at."""
+    store, params = _store(args), _params(args)
+    queue.take_in(store, clean_rows(store.spark.read.schema(schemas.QUEUE).parquet(*args.items)), params)
+    backlog.catch_up(store, store.snapshots.read(), loading.stored_directory(store), params)
+
+
+def reconcile_deliveries(args: Arguments) -> None:
+    """Take the queue's bounced reminders out of the ledger, and write out the messages that reached nobody."""
+    store = _store(args)
+    log = clean_rows(store.spark.read.schema(schemas.DELIVERY_LOG).parquet(*args.log))
+    deliveries.reconcile_deliveries(store, log, _params(args)).write.parquet(args.output)
+
+
 def compact_ledger(args: Arguments) -> None:
     """Fold the newest ledger version to one row per invoice."""
     upkeep.compact_stored_ledger(_store(args))
 
 
 def update_history(args: Arguments) -> None:
-    """Add the new snapshot days to the status history, which outlives them."""
+    """Add new and corrected snapshot days to the status history, which outlives them."""
     store = _store(args)
     upkeep.update_status_history(store, store.snapshots.read())
 
@@ -162,6 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--export", required=True, help=GRID_PATH)
     options.add_argument("--run-time", type=time.fromisoformat, help="hour of the runs, if not that of --at")
 
+    timed(command(record_queue)).add_argument("--items", nargs="+", required=True, help="Parquet files of work items")
+
+    options = timed(command(reconcile_deliveries))
+    options.add_argument("--log", nargs="+", required=True, help="Parquet files of the mailer's whole delivery log")
+    options.add_argument("--output", required=True, help="a new folder for the undelivered messages")
+
     command(compact_ledger)
     command(update_history)
     command(unused_folders)

@@ -40,3 +40,12 @@ class Method(StrEnum):
     DIRECT = "direct"
     RESCUED = "rescued"
     NONE = "none"
+
+
+class Delivery(StrEnum):
+    """What became of a mail, as far as the mailer has logged it."""
+
+    DELIVERED = "delivered"
+    DEFERRED = "deferred"
+    BOUNCED = "bounced"
+    UNLOGGED = "unlogged"

@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def least_row(*order: str | Column) -> Column:
+def least_row(*order: str | Column, among: Column | None = None) -> Column:
     """The group's first row in ascending `order`, as a struct that holds each named column.
 
     Named columns sort their nulls last. Expressions only steer the order and must not be null.
+    With `among`, only the rows that meet that condition compete.
     """
     fields = []
     for position, key in enumerate(order):
@@ -15,7 +16,7 @@ def least_row(*order: str | Column) -> Column:
             fields += [F.isnull(key).alias(f"_order_{position}"), F.col(key)]
         else:
             fields.append(key.alias(f"_order_{position}"))
-    return F.min(F.struct(*fields))
+    return F.min(F.struct(*fields) if among is None else F.when(among, F.struct(*fields)))
 
 
 def newest_first(timestamp: str) -> Column:

@@ -14,7 +14,7 @@ from invoice_chaser.functions.dates import GRID_DATE_FORMAT, local_time, parse_d
 from invoice_chaser.functions.text import clean, clean_code, clean_order_ref
 from invoice_chaser.params import RunParams
 
-CODE_COLUMNS = (*schemas.STATUSES, "payment_form", "invoice_uid")
+CODE_COLUMNS = (*schemas.STATUSES, "payment_form", "invoice_uid", "address", "outcome", "action")
 
 
 class MissingColumnsError(ValueError):

@@ -28,6 +28,12 @@ def date_array(days: Iterable[date]) -> Column:
     return F.array(*map(F.lit, days)).cast("array<date>")
 
 
+def latest_of(days: Iterable[date], until: Column) -> Column:
+    """The last of the days that is not after `until`; null if there is none."""
+    reached = (F.when(until >= day, day) for day in sorted(days, reverse=True))
+    return F.coalesce(*reached, F.lit(None).cast("date"))
+
+
 class RunCalendar:
     """The snapshot days, as expressions that step from one run to the next across any gap."""
 

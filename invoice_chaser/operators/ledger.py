@@ -1,7 +1,8 @@
 """The ledger: what has been sent for each invoice, and whose follow-up has ended.
 
 An invoice is known by its number alone, so two suppliers that use one number share their ledger
-rows. An invoice can have several rows; a single closed one ends its follow-up.
+rows. An invoice can have several rows; a single closed one ends its follow-up. The closed row that
+an error or manual notice adds is *sealed*: no later reminder is merged into it.
 """
 
 from datetime import date
@@ -48,7 +49,7 @@ def close_ledger(ledger: DataFrame, snapshots: DataFrame, params: RunParams) ->
     """
     marked = ledger.join(per_key(_settled_documents(snapshots, params), ["document", "settled"]), "document", "left")
     closed = F.col("closed") | at_cap(params) | F.col("settled").isNotNull()
-    return marked.withColumn("closed", closed).select(*LEDGER_COLUMNS)
+    return marked.withColumn("closed", closed).select(*ledger.columns)
 
 
 def closed_documents(ledger: DataFrame) -> DataFrame:
@@ -75,6 +76,15 @@ def last_notice_day(ledger: DataFrame) -> date | None:
     return ledger.agg(F.max("updated_at").cast("date")).first()[0]
 
 
+def is_reminder() -> Column:
+    return F.col("kind").isin(*COUNTERS.values())
+
+
+def with_seals(ledger: DataFrame) -> DataFrame:
+    """The ledger with a non-null column `sealed`. Rows that came from elsewhere are not."""
+    return ledger.fillna({"sealed": False}) if "sealed" in ledger.columns else ledger.withColumn("sealed", F.lit(False))
+
+
 def ledger_entries(notices: DataFrame) -> DataFrame:
     """Give each notice the ledger columns of a row of its own.
 
@@ -82,8 +92,7 @@ def ledger_entries(notices: DataFrame) -> DataFrame:
     row is closed from the start.
     """
     counters = {name: (F.col("kind") == kind).cast("int") for name, kind in COUNTERS.items()}
-    is_reminder = F.col("kind").isin(*COUNTERS.values())
-    return notices.withColumns({"updated_at": F.col("queued_at"), "closed": ~is_reminder, **counters})
+    return notices.withColumns({"updated_at": F.col("queued_at"), "closed": ~is_reminder(), **counters})
 
 
 def append_notices(ledger: DataFrame, notices: DataFrame) -> DataFrame:
@@ -96,15 +105,19 @@ def merge_notices(ledger: DataFrame, notices: DataFrame) -> DataFrame:
 
     One reminder counts per invoice and day. Every row that the invoice already has adds the
     counted reminders and takes the values of the latest; an invoice without rows gets an open
-    one. Each error or manual notice appends a closed row.
+    one. Each error or manual notice appends a closed row. If the ledger tells which rows are
+    `sealed`, those take no part, and the result tells it too.
     """
-    entries = ledger_entries(notices)
-    reminders = entries.where(~F.col("closed"))
-    unknown = per_key(reminders, ["document"]).join(per_key(ledger, ["document"]), "document", "left_anti")
-    rows = ledger.unionByName(blank_rows(unknown), allowMissingColumns=True)
+    entries = ledger_entries(notices).withColumn("sealed", F.col("closed"))
+    reminders, stored = entries.where(~F.col("closed")), with_seals(ledger)
+    known = per_key(stored.where(~F.col("sealed")), ["document"])
+    unknown = per_key(reminders, ["document"]).join(known, "document", "left_anti")
+    rows = stored.unionByName(with_seals(blank_rows(unknown)), allowMissingColumns=True)
+    tallied = rows.join(_tally_reminders(reminders), "document", "left")
+    tallied = tallied.withColumns({name: F.when(~F.col("sealed"), F.col(name)) for name in ("sent", "latest")})
     counts = {name: F.col(name) + F.coalesce(f"sent.{name}", F.lit(0)) for name in COUNTERS}
-    updated = take_latest_values(rows.join(_tally_reminders(reminders), "document", "left")).withColumns(counts)
-    return updated.select(*LEDGER_COLUMNS).union(entries.where("closed").select(*LEDGER_COLUMNS))
+    updated = take_latest_values(tallied).withColumns(counts)
+    return updated.select(*ledger.columns).union(entries.where("closed").select(*ledger.columns))
 
 
 def blank_rows(invoices: DataFrame) -> DataFrame:

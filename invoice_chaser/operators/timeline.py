@@ -6,6 +6,9 @@ never undone. So an invoice gets every notice that its snapshots call for until
 which a closing rule holds, and running totals over those notices find that day. The ledger is then
 joined once, however many days there are, with the same result as `close_ledger` followed by
 `merge_notices` or `append_notices`, day by day.
+
+Notices from the queue, which have an `item_id`, are recorded whether their invoice is closed or not,
+and also on days without a run.
 """
 
 from collections.abc import Sequence
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.functions.aggregates import any_row, least_row
 from invoice_chaser.functions.statuses import is_settled
-from invoice_chaser.operators.days import date_array
+from invoice_chaser.operators.days import date_array, latest_of
 from invoice_chaser.operators.ledger import (
     COUNTERS,
     LEDGER_COLUMNS,
@@ -25,21 +28,25 @@ from invoice_chaser.operators.ledger import (
     blank_rows,
     ledger_entries,
     take_latest_values,
+    with_seals,
 )
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import invoice_timeline, with_document
 from invoice_chaser.params import RunParams
 
 
-def follow_invoices(opening: DataFrame, candidates: DataFrame, snapshots: DataFrame, params: RunParams) -> DataFrame:
+def follow_invoices(
+    opening: DataFrame, candidates: DataFrame, snapshots: DataFrame, run_days: Sequence[date], params: RunParams
+) -> DataFrame:
     """The course of each invoice that the runs could notify or see settled, in periods between such days.
 
-    `candidates` are the notices that the runs would send if nothing were closed, and `snapshots`
-    are the rows of the run days. A period lasts from `since` to the day before `until`; a null
-    leaves that end open. It tells:
+    `candidates` are the queued notices and those that the runs would send if nothing were closed,
+    and `snapshots` are the rows of the run days. A period lasts from `since` to the day before
+    `until`; a null leaves that end open. It tells:
 
-    - `followed`: whether the invoice still gets notices on the day `since`;
-    - `sent_before` and `sent`: the reminders merged into its rows before and up to that day;
+    - `followed`: whether the invoice still gets the runs' notices on the day `since`;
+    - `sent`: the reminders merged into its rows up to that day;
+    - `sent_before`: those of them that the last run up to that day found;
     - `latest`: the last of those reminders;
     - `needs_row`: whether that day's reminder is the first that the ledger hears of the invoice;
     - `settled_on`: the last day so far on which it was settled.
@@ -58,28 +65,32 @@ def follow_invoices(opening: DataFrame, candidates: DataFrame, snapshots: DataFr
         return F.struct(*(F.sum(f"reminder.{name}").over(frame).cast("int").alias(name) for name in COUNTERS))
 
     at_start_of_day = {
+        "first_since_run": ~latest_of(run_days, day).eqNullSafe(F.lag(latest_of(run_days, day)).over(timeline)),
+        "brought_rows": F.bool_or("brought_rows").over(so_far),
         "until": F.lead(day).over(timeline),
         "had_rows": F.count("closed").over(earlier) > 0,
         "was_closed": F.bool_or("closed").over(earlier),
         **{name: highest_counter(name) for name in COUNTERS},
     }
     ends = F.col("was_closed") | at_cap(params) | (F.col("settled") & F.col("had_rows"))
-    is_merged = F.lit(merging) & day.isNotNull() & F.col("followed") & ~F.col("notice.closed")
+    counted = F.when(F.col("followed"), F.col("notice")).otherwise(F.col("queued_notice"))
+    is_first = F.col("reminder").isNotNull() & (F.count("reminder").over(earlier) == 0)
     return (
         _daily_events(opening, candidates, snapshots)
         .withColumns(at_start_of_day)
         .where(day.isNotNull() | F.col("until").isNotNull())
         .withColumn("followed", F.count_if(ends).over(so_far) == 0)
-        .withColumn("reminder", F.when(is_merged, F.col("notice")))
+        .withColumn("reminder", F.when(F.lit(merging) & day.isNotNull() & ~counted["closed"], counted))
+        .withColumn("found_by_run", F.when(F.col("first_since_run"), reminders(earlier)))
         .select(
             "document",
             day.alias("since"),
             "until",
             "followed",
-            reminders(earlier).alias("sent_before"),
+            F.last("found_by_run", ignorenulls=True).over(so_far).alias("sent_before"),
             reminders(so_far).alias("sent"),
             F.last("reminder", ignorenulls=True).over(so_far).alias("latest"),
-            (F.col("reminder").isNotNull() & ~F.col("had_rows")).alias("needs_row"),
+            (is_first & ~F.col("brought_rows")).alias("needs_row"),
             F.max(F.when(F.col("settled"), day)).over(so_far).alias("settled_on"),
         )
     )
@@ -88,19 +99,22 @@ def follow_invoices(opening: DataFrame, candidates: DataFrame, snapshots: DataFr
 def _daily_events(opening: DataFrame, candidates: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per invoice and day: the `notice` that counts, the highest counters, and any row `closed` or `settled`.
 
-    An invoice's opening rows come first, as a day without a date.
+    `queued_notice` counts if the run sends none. An invoice's opening rows come first, as a day
+    without a date; `brought_rows` tells whether reminders can be merged into any of them.
     """
-    columns = ["document", "closed", *COUNTERS]
-    notices = ledger_entries(candidates).select(*columns, "run_date", *NOTICE_VALUES)
+    columns, order = ["document", "closed", *COUNTERS], ["closed", *NOTICE_VALUES, *COUNTERS]
+    notices = ledger_entries(candidates).select(*columns, "run_date", "item_id", *NOTICE_VALUES)
     settlements = snapshots.where(is_settled()).select("document", "run_date", F.lit(True).alias("settled"))
     events = notices.unionByName(settlements, allowMissingColumns=True)
-    events = events.unionByName(opening.select(*columns), allowMissingColumns=True)
+    events = events.unionByName(with_seals(opening).select(*columns, "sealed"), allowMissingColumns=True)
     return per_key(
         with_document(events),
         ["document", "run_date"],
-        least_row("closed", *NOTICE_VALUES, *COUNTERS).alias("notice"),
+        least_row(*order).alias("notice"),
+        least_row(*order, among=F.col("item_id").isNotNull()).alias("queued_notice"),
         F.bool_or("closed").alias("closed"),
         any_row(F.col("settled")).alias("settled"),
+        any_row(~F.col("sealed")).alias("brought_rows"),
         *(F.max(name).alias(name) for name in COUNTERS),
     )
 
@@ -112,28 +126,37 @@ def while_followed(rows: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def ledger_versions(
-    opening: DataFrame, notices: DataFrame, periods: DataFrame, days: Sequence[date], params: RunParams
+    opening: DataFrame,
+    notices: DataFrame,
+    periods: DataFrame,
+    days: Sequence[date],
+    run_days: Sequence[date],
+    params: RunParams,
 ) -> DataFrame:
-    """The whole ledger as each of the runs leaves it, by `run_date`. `notices` are those really sent."""
+    """The whole ledger as each of the `days` leaves it, by `run_date`. `notices` are those really sent."""
     day, added_on, takes_reminders = F.col("run_date"), F.col("added_on"), F.col("takes_reminders")
+    last_run = latest_of(run_days, day)
+
+    def in_period(candidate: Column) -> Column:
+        return (candidate >= F.greatest("since", added_on)) & (F.col("until").isNull() | (candidate < F.col("until")))
 
     def counters(sent: str) -> dict[str, Column]:
         added = {name: F.when(takes_reminders, F.col(f"{sent}.{name}")) for name in COUNTERS}
         return {name: F.col(f"own.{name}") + F.coalesce(added[name], F.lit(0)) for name in COUNTERS}
 
-    closes = (F.col("settled_on") > added_on) | (at_cap(params) & (day > added_on))
+    closes = (F.col("settled_on") > added_on) | (at_cap(params) & (last_run > added_on))
+    own_days = F.explode(F.filter(date_array(days), in_period))
     versions = (
         _rows_as_added(opening, notices, periods, min(days), params)
         .join(periods, "document", "left")
-        .select("*", F.struct(*COUNTERS).alias("own"), F.explode(date_array(days)).alias("run_date"))
-        .where((day >= F.greatest("since", added_on)) & (F.col("until").isNull() | (day < F.col("until"))))
-        # A run closes by the counters that it finds, and only then adds its own reminder.
-        .withColumn("found", F.when(day == F.col("since"), F.col("sent_before")).otherwise(F.col("sent")))
+        .select("*", F.struct(*COUNTERS).alias("own"), own_days.alias("run_date"))
+        # A run closes by the counters that it finds, and only then are the day's reminders added.
+        .withColumn("found", F.when(last_run <= F.col("since"), F.col("sent_before")).otherwise(F.col("sent")))
         .withColumns(counters("found"))
         .withColumn("closed", F.col("closed") | F.coalesce(closes, F.lit(False)))
         .withColumns({**counters("sent"), "latest": F.when(takes_reminders, F.col("latest"))})
     )
-    return take_latest_values(versions).select("run_date", *LEDGER_COLUMNS)
+    return take_latest_values(versions).select("run_date", *LEDGER_COLUMNS, "sealed")
 
 
 def _rows_as_added(
@@ -142,7 +165,8 @@ def _rows_as_added(
     """Every row that any version holds, as it was when it was `added_on`, and whether it `takes_reminders`."""
     carried = opening.withColumn("added_on", F.lit(first_day - timedelta(days=1)))
     blank = blank_rows(periods.where("needs_row").select("document", F.col("since").alias("added_on")))
+    known = with_seals(carried.unionByName(blank, allowMissingColumns=True))
     entries = ledger_entries(notices).select(*LEDGER_COLUMNS, F.col("run_date").alias("added_on"))
     appended = entries.where("closed") if params.ledger_mode == "upsert" else entries
-    updatable = carried.unionByName(blank, allowMissingColumns=True).withColumn("takes_reminders", F.lit(True))
-    return updatable.unionByName(appended.withColumn("takes_reminders", F.lit(False)))
+    appended = appended.withColumns({"sealed": F.col("closed"), "takes_reminders": F.lit(False)})
+    return known.withColumn("takes_reminders", ~F.col("sealed")).unionByName(appended)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans import daily
+from invoice_chaser.plans import daily, queue
 from invoice_chaser.plans.loading import ingest_export
-from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
+from invoice_chaser.plans.progress import Progress
+from invoice_chaser.plans.upkeep import fold_into_history
+from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.sources.store import Store
 
 # More days per pass save shuffles of the ledger and the orders; fewer lose less work in a stop.
@@ -20,47 +22,42 @@ DAYS_PER_PASS = 10
 def catch_up(
     store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days_per_pass: int = DAYS_PER_PASS
 ) -> DataFrame:
-    """Run every unfinished snapshot day from the day of `params` on, and return the final ledger.
+    """Work every unfinished snapshot day from the day of `params` on, and all queued notices; return the ledger.
 
-    Each run takes place at the hour of `params`. After a stop, call it again.
+    Each run takes place at the hour of `params`. After a stop, call it again. A snapshot or a notice
+    that has arrived behind the newest version is worked too, and the days after it are replayed. If
+    that is no longer possible, or an earlier snapshot is unworked, the job fails before any change.
     """
-    finished = max(store.ledger.days(), default=date.min)
-    waiting = [day for day in distinct_days(snapshots.where(F.col("run_date") >= params.run_date)) if day > finished]
-    run_days(store, snapshots, directory, params, waiting, days_per_pass)
+    progress = Progress(store)
+    held = distinct_days(snapshots.where(F.col("run_date") > progress.imported_on))
+    due = [day for day in progress.outdated_runs(held) if day >= params.run_date]
+    progress.require_worked_before(params.run_date, held)
+    progress.require_worked_before(max(due, default=params.run_date), set(store.snapshots.days()).difference(held))
+    first = min([*due, progress.first_day_to_record(held) or date.max])
+    progress.require_replayable(first, held)
+    _run_days(store, snapshots, directory, params, [day for day in held if day >= first], days_per_pass)
+    queue.record_journal(store, version_per_day=True)
     return store.ledger.read()
 
 
 def correct_day(store: Store, export: DataFrame, directory: Directory, load: RunParams, runs: RunParams) -> DataFrame:
     """Replace an old day's snapshot, run that day and the later ones again, and return the final ledger.
 
-    `load` says which day the export belongs to; `runs` gives the settings and the hour of the
-    runs. Earlier days are left alone. A day past the replay horizon is refused before any change.
+    `load` says which day the export belongs to; `runs` gives the settings and the hour of the runs.
+    The status history follows, if it has the day. The correction is refused before any change if the
+    day is past the replay horizon, or the snapshot of a later run has expired.
     """
-    store.ledger.newest_before(load.run_date)
-    ingest_export(store, export, load)
-    days = [day for day in store.snapshots.days() if day >= load.run_date]
-    run_days(store, store.snapshots.read(days), directory, runs, days)
-    return store.ledger.read()
+    day, progress = load.run_date, Progress(store)
+    progress.require_replayable(day, store.snapshots.days())
+    progress.require_worked_before(day, store.snapshots.days())
+    corrected = ingest_export(store, export, load)
+    if str(day) in store.status_history.notes():
+        fold_into_history(store, corrected, [day])
+    return catch_up(store, store.snapshots.read(), directory, runs.on(day))
 
 
-def run_days(
-    store: Store,
-    snapshots: DataFrame,
-    directory: Directory,
-    params: RunParams,
-    days: Sequence[date],
-    days_per_pass: int = DAYS_PER_PASS,
+def _run_days(
+    store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days: Sequence[date], per_pass: int
 ) -> None:
-    """Store the worklist, messages, alerts, audit rows, report and ledger version of each ascending day.
-
-    The items and matches behind a worklist are large and serve only to explain it. They are not
-    stored here, and any that an earlier run left for these days are dropped as out of date.
-    """
-    for start in range(0, len(days), days_per_pass):
-        span = days[start : start + days_per_pass]
-        plan = WorklistPlan(snapshots, store.ledger.newest_before(span[0]), directory, params, span)
-        draft = daily.send_notices(store, plan)
-        for table in (store.exception_items, store.error_items, store.order_matches, store.supplier_matches):
-            table.drop_days(span)
-        daily.report_on(store, plan, draft)
-        daily.finish(store, plan, draft)
+    for start in range(0, len(days), per_pass):
+        daily.run_pass(store, daily.plan_pass(store, snapshots, directory, params, days[start : start + per_pass]))

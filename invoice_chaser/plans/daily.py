@@ -5,6 +5,7 @@ and publishes their ledger versions last. A version is what marks a day as finis
 stops anywhere earlier is simply started again, and gives the same tables and message keys.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,60 +13,71 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
 from invoice_chaser.operators import notices, timeline
+from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.routing import on_route
 from invoice_chaser.operators.skew import repeat_copies
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans import loading
+from invoice_chaser.plans.progress import Progress
 from invoice_chaser.plans.reporting import publish_reports, read_report
 from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
 from invoice_chaser.session import concurrently
 from invoice_chaser.sources.store import Store
-from invoice_chaser.sources.tables import Draft
-
-
-class UnfinishedDayError(RuntimeError):
-    """An earlier day has a snapshot but no ledger version."""
+from invoice_chaser.sources.tables import DatedTable, Draft
 
 
 def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: RunParams) -> DataFrame:
     """Load the day's raw inputs, follow up every open invoice, and return the day's report."""
-    opening = store.ledger.newest_before(params.run_date)
-    _refuse_to_skip_days(store, params.run_date)
+    _require_ready(store, params.run_date, store.snapshots.days())
     snapshot, directory = concurrently(
         store.spark,
         lambda: loading.ingest_export(store, export, params),
         lambda: loading.load_directory(store, lists, params),
     )
-    loading.expire_snapshots(store, params)
-
-    plan = WorklistPlan(snapshot, opening, directory, params)
-    draft, *_ = concurrently(
+    concurrently(
         store.spark,
-        lambda: send_notices(store, plan),
-        lambda: store_addressed_items(store, plan),
-        lambda: store_order_matches(store, plan),
-        lambda: store_supplier_matches(store, plan),
+        lambda: run_pass(store, plan_pass(store, snapshot, directory, params)),
+        lambda: loading.expire_snapshots(store, params),
     )
-    report_on(store, plan, draft)
-    finish(store, plan, draft)
     return read_report(store, params.run_date)
 
 
-def _refuse_to_skip_days(store: Store, run_day: date) -> None:
-    """A run that passed over an unfinished day would lose that day's notices from the ledger for good."""
-    last_finished = max(day for day in store.ledger.days() if day < run_day)
-    skipped = [day for day in store.snapshots.days() if last_finished < day < run_day]
-    if skipped:
-        raise UnfinishedDayError(f"the snapshot of {skipped[0]} has not been worked; catch up first")
-
-
 def advance_ledger(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> DataFrame:
     """Send and record the notices for a snapshot that is already loaded; return the next ledger."""
-    plan = WorklistPlan(snapshots, store.ledger.newest_before(params.run_date), directory, params)
+    since_import = distinct_days(snapshots.where(F.col("run_date") > Progress(store).imported_on))
+    _require_ready(store, params.run_date, {*since_import, *store.snapshots.days()})
+    plan = plan_pass(store, snapshots, directory, params)
     finish(store, plan, send_notices(store, plan))
     return store.ledger.read(params.run_date)
 
 
+def _require_ready(store: Store, run_day: date, snapshot_days: Collection[date]) -> None:
+    progress = Progress(store)
+    progress.require_replayable(run_day, snapshot_days)
+    progress.require_worked_before(run_day, snapshot_days)
+    progress.require_recorded_before(run_day, snapshot_days)
+
+
+def plan_pass(
+    store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days: Collection[date] = ()
+) -> WorklistPlan:
+    """Route the run day, or several `days`, against the ledger version before them."""
+    opening = store.ledger.read_with_seals(store.ledger.day_before(min(days, default=params.run_date)))
+    return WorklistPlan(snapshots, opening, directory, params, days)
+
+
+def run_pass(store: Store, plan: WorklistPlan) -> None:
+    """Notify, record and report on all days of the plan."""
+    draft = send_notices(store, plan)
+    report_on(store, plan, draft)
+    finish(store, plan, draft)
+
+
+def store_lookup_requests(store: Store, plan: WorklistPlan) -> DataFrame:
+    requests = on_route(plan.routed, Route.BY_ORDER, Route.BY_SUPPLIER)
+    return store.lookup_requests.replace_days(plan.days, repeat_copies(requests))
+
+
 def store_addressed_items(store: Store, plan: WorklistPlan) -> DataFrame:
     """Replace the stored exception items and error items, which need no lookup; return both."""
 
@@ -88,35 +100,61 @@ def store_supplier_matches(store: Store, plan: WorklistPlan) -> DataFrame:
     return store.supplier_matches.replace_days(plan.days, plan.supplier_matches)
 
 
-def store_worklist(store: Store, plan: WorklistPlan, worklist: DataFrame) -> DataFrame:
-    return store.worklist.replace_days(plan.days, repeat_copies(worklist))
+def store_worklist(store: Store, plan: WorklistPlan) -> DataFrame:
+    return store.worklist.replace_days(plan.days, repeat_copies(plan.worklist))
 
 
-def send_alerts(store: Store, plan: WorklistPlan, misses: DataFrame) -> DataFrame:
+def send_alerts(store: Store, plan: WorklistPlan) -> DataFrame:
     """Replace the alerts in the outbox by one for each lookup that found nothing."""
-    return store.alerts.replace_days(plan.days, notices.render_alerts(repeat_copies(misses), plan.params))
+    return store.alerts.replace_days(plan.days, notices.render_alerts(repeat_copies(plan.misses), plan.params))
 
 
 def send_notices(store: Store, plan: WorklistPlan) -> Draft:
-    """Replace the worklist, messages, alerts and audit rows; return the next ledger versions, unpublished."""
-    days, params = plan.days, plan.params
-    worklist, misses = plan.worklist, plan.misses
-    candidates = notices.with_notice(notices.worklist_items(worklist, params))
-    periods = plan.scratch.keep(timeline.follow_invoices(plan.opening, candidates, plan.sightings, params))
-    # The plan has left out only what is closed on the first day.
-    if len(days) > 1:
-        worklist, misses = timeline.while_followed(worklist, periods), timeline.while_followed(misses, periods)
-
-    items = notices.worklist_items(store_worklist(store, plan, worklist), params)
-    sent = notices.with_notice(items)
-    draft, *_ = concurrently(
+    """Replace the messages, alerts and audit rows, and every step's rows and counts; return the next versions.
+
+    The versions are not published yet. They also take in the queued notices up to the plan's last
+    day, and each day that has only such notices gets a version too.
+    """
+    run_days, params, progress = plan.days, plan.params, Progress(store)
+    start = store.ledger.day_before(run_days[0])
+    queue_days = [day for day in progress.unrecorded_days(start) if day <= run_days[-1]]
+    queued = progress.unrecorded(start, run_days[-1])
+    days = sorted({*run_days, *(day for day in queue_days if day > start)})
+
+    def with_queued(items: DataFrame) -> DataFrame:
+        own = notices.with_notice(items)
+        return own.unionByName(queued, allowMissingColumns=True) if queue_days else own
+
+    def replace_own(table: DatedTable, rows: DataFrame) -> None:
+        from_queue = table.read(run_days).where(F.col("item_id").isNotNull())
+        table.replace_days(run_days, rows.select(from_queue.columns).union(from_queue))
+
+    candidates = with_queued(notices.worklist_items(plan.worklist, params))
+    periods = plan.scratch.keep(timeline.follow_invoices(plan.opening, candidates, plan.sightings, run_days, params))
+    # The plan has left out only what the opening version closes on the first day.
+    if len(run_days) > 1 or queue_days:
+        plan.narrow(lambda rows: timeline.while_followed(rows, periods))
+
+    def notify() -> Draft:
+        items = notices.worklist_items(store_worklist(store, plan), params)
+        versions = timeline.ledger_versions(plan.opening, with_queued(items), periods, days, run_days, params)
+        return concurrently(
+            store.spark,
+            lambda: store.ledger.draft(days, versions, progress.bases_for(days, run_days)),
+            lambda: replace_own(store.outbox, notices.render_messages(notices.with_notice(items), params)),
+            lambda: replace_own(store.audit, notices.audit_rows(items)),
+        )[0]
+
+    return concurrently(
         store.spark,
-        lambda: store.ledger.draft(days, timeline.ledger_versions(plan.opening, sent, periods, days, params)),
-        lambda: store.outbox.replace_days(days, notices.render_messages(sent, params)),
-        lambda: store.audit.replace_days(days, notices.audit_rows(items)),
-        lambda: send_alerts(store, plan, misses),
-    )
-    return draft
+        notify,
+        lambda: send_alerts(store, plan),
+        lambda: store_lookup_requests(store, plan),
+        lambda: store_addressed_items(store, plan),
+        lambda: store_order_matches(store, plan),
+        lambda: store_supplier_matches(store, plan),
+        lambda: store.step_counts.replace_days(run_days, plan.row_counts()),
+    )[0]
 
 
 def report_on(store: Store, plan: WorklistPlan, draft: Draft) -> None:

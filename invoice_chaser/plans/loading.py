@@ -10,6 +10,7 @@ from invoice_chaser import schemas
 from invoice_chaser.functions.dates import months_before
 from invoice_chaser.operators import conform
 from invoice_chaser.params import RunParams
+from invoice_chaser.plans.upkeep import fold_into_history
 from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.session import concurrently
 from invoice_chaser.sources.store import Store
@@ -104,7 +105,12 @@ def retention_cutoff(params: RunParams) -> date:
 
 
 def expire_snapshots(store: Store, params: RunParams) -> None:
-    """Drop the snapshots, and their quarantines, of every day up to the retention cutoff."""
+    """Drop the snapshots, and their quarantines, of every day up to the retention cutoff.
+
+    Any of them that the status history lacks are folded into it first.
+    """
     cutoff = retention_cutoff(params)
+    expiring = [day for day in store.snapshots.days() if day <= cutoff]
+    fold_into_history(store, store.snapshots.read(expiring), expiring)
     for table in (store.snapshots, store.export_quarantine):
         table.drop_days([day for day in table.days() if day <= cutoff])

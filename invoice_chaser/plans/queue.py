@@ -1,9 +1,9 @@
 """Jobs for the work items that other desks hand in through the notice queue.
 
-The functions replace whole days, as the daily run does, so the queue needs a store of its own.
+Their notices go into the store's journal, and from there into the one ledger that the runs read too.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,41 +14,79 @@ from invoice_chaser.operators.ledger import LEDGER_COLUMNS, ledger_entries, merg
 from invoice_chaser.operators.notices import audit_rows, queued_items, render_messages, with_notice
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
-from invoice_chaser.scratch import Scratch
+from invoice_chaser.plans.progress import Progress
+from invoice_chaser.sources.journal import Journal
 from invoice_chaser.sources.merges import append_new, upsert
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import DatedTable
 
 
 def write_outbox(store: Store, queue: DataFrame, params: RunParams) -> DataFrame:
-    """Replace the messages of every day in the clean queue by one per item with a notice."""
-    messages = render_messages(with_notice(queued_items(queue)), params)
-    return store.outbox.replace_days(_queued_days(queue), messages)
+    """Replace the queue's messages of every day in the clean queue by one per item with a notice.
+
+    The messages of those days' runs stay.
+    """
+    return _replace_messages(store, with_notice(queued_items(queue)), queued_days(queue), params)
 
 
 def write_audit(store: Store, queue: DataFrame) -> DataFrame:
-    """Replace the audit rows of every day in the clean queue by one per item."""
-    return store.audit.replace_days_of(audit_rows(queued_items(queue)))
+    """Replace the queue's audit rows of every day in the clean queue by one per item."""
+    rows = audit_rows(queued_items(queue))
+    if store.audit.days():
+        rows = _with_rows_of_runs(store.audit, rows, queued_days(queue))
+    return store.audit.replace_days_of(rows)
+
+
+def take_in(store: Store, queue: DataFrame, params: RunParams) -> None:
+    """Journal the clean queue's notices and put their messages into the outbox. The next run records them."""
+    store.journal.add(queue)
+    days = queued_days(queue)
+    _replace_messages(store, store.journal.read(days), days, params)
 
 
 def record_queue(store: Store, queue: DataFrame) -> DataFrame:
-    """Merge the clean queue's notices into the ledger, and return the newest version.
+    """Journal the clean queue's notices, merge them into the ledger, and return the newest version.
 
-    Like a run, this starts from the version before the queue's first day, so a rerun counts nothing
-    twice. The result is the version of the queue's last day.
+    Items are known by their ids, so deliveries may overlap, repeat and hold any dates. If an item is
+    late for a run that can be replayed, it stays in the journal and the job asks for a catch-up.
     """
-    days = _queued_days(queue)
-    if days:
-        with Scratch(store.spark) as scratch:
-            merged = merge_notices(store.ledger.newest_before(days[0]), scratch.keep(with_notice(queued_items(queue))))
-            store.ledger.publish(store.ledger.draft(days[-1:], merged))
+    store.journal.add(queue)
+    Progress(store).require_recorded_before(date.max, store.snapshots.days())
+    record_journal(store)
     return store.ledger.read()
 
 
-def _queued_days(queue: DataFrame) -> list[date]:
+def record_journal(store: Store, *, version_per_day: bool = False, afresh: bool = False) -> None:
+    """Merge the notices that no run has recorded into the ledger, as the version of their last day or of each.
+
+    The job starts from the last version that they leave right, or if `afresh`, from that of the last run.
+    """
+    progress, versions = Progress(store), store.ledger.days()
+    if not versions:
+        raise LookupError(f"{store.ledger.path} has no version to start from")
+    start, lacking = max({versions[0], *progress.run_days}), progress.unrecorded_days(versions[-1])
+    if not afresh:
+        start = max([start, *(day for day in versions if not lacking or day < lacking[0])])
+    days = sorted({max(day, start + timedelta(days=1)) for day in progress.unrecorded_days(start)})
+    for day in days if version_per_day else days[-1:]:
+        merged = merge_notices(store.ledger.read_with_seals(start), progress.unrecorded(start, day))
+        store.ledger.publish(store.ledger.draft([day], merged, progress.bases_for([day])))
+        start, progress = day, Progress(store)
+
+
+def queued_days(queue: DataFrame) -> list[date]:
     return distinct_days(queue.select(F.to_date("queued_at").alias("run_date")))
 
 
+def _replace_messages(store: Store, notices: DataFrame, days: list[date], params: RunParams) -> DataFrame:
+    return store.outbox.replace_days(days, _with_rows_of_runs(store.outbox, render_messages(notices, params), days))
+
+
+def _with_rows_of_runs(table: DatedTable, rows: DataFrame, days: list[date]) -> DataFrame:
+    """Add the stored rows of those days that came from a run, not from the queue."""
+    return rows.select(table.day_column, *table.columns).union(table.read(days).where(F.col("item_id").isNull()))
+
+
 def _by_month(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("updated_month", F.trunc(F.to_date("updated_at"), "month"))
 
@@ -77,25 +115,34 @@ class LiveLedger:
     """A ledger that takes items in any order, in any batches, and any number of times.
 
     A late item can displace a reminder that has been counted, so counters can't just be raised.
-    The notices are kept in a journal, and the rows of each invoice in a batch are worked out afresh
-    from its opening rows and its journal. Only the months that hold such rows are rewritten.
+    A batch only adds its notices to a journal, at a cost that does not grow with the ledger. An
+    invoice with new notices is worked out afresh, from its opening rows and its journal, when the
+    ledger is read, and every so many batches the results are folded into the stored rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, opening: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, opening: DataFrame, batches_per_fold: int = 100):
         """Open the ledger at `path`. The clean `opening` rows must be the same every time."""
         self._opening = opening
-        self._journal = DatedTable(spark, f"{path}/journal", f"{schemas.QUEUE}, kind string")
+        self._batches_per_fold = batches_per_fold
+        self._journal = Journal(spark, f"{path}/journal")
         self._table = DatedTable(spark, f"{path}/rows", schemas.LEDGER, "updated_month")
-        if not self._table.days():
-            self._table.append(_by_month(opening))
+        if not self._table.last_change():
+            self._table.append(_by_month(opening), {"folded": 0})
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*LEDGER_COLUMNS)
+        touched, rows = self._unfolded()
+        return self._table.read().join(touched, "document", "left_anti").select(*LEDGER_COLUMNS).unionByName(rows)
 
     def record(self, queue: DataFrame) -> None:
         """Bring the ledger up to date with a batch of clean queue rows."""
-        append_new(self._journal, with_notice(queued_items(queue)), ["item_id"])
-        touched = per_key(queue, ["document"])
+        self._journal.add(queue)
+        if self._journal.last_change() - self._table.notes()["folded"] >= self._batches_per_fold:
+            _, rows = self._unfolded()
+            upsert(self._table, _by_month(rows), ["document"], notes={"folded": self._journal.last_change()})
+
+    def _unfolded(self) -> tuple[DataFrame, DataFrame]:
+        """The invoices with notices since the last fold, and all of their rows."""
+        touched = per_key(self._journal.items_beyond(self._table.notes()["folded"]), ["document"])
         opening = self._opening.join(touched, "document", "left_semi")
         journal = self._journal.read().join(touched, "document", "left_semi")
-        upsert(self._table, _by_month(merge_notices(opening, journal)), ["document"])
+        return touched, merge_notices(opening, journal)

@@ -1,9 +1,13 @@
 """Jobs that keep the stored ledger and history in shape between runs."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.analytics.history import status_periods
+from invoice_chaser.analytics.history import periods_without, status_periods
+from invoice_chaser.operators.days import date_array, distinct_days, on_days
 from invoice_chaser.operators.ledger import close_ledger, compact_ledger
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
@@ -14,7 +18,7 @@ from invoice_chaser.sources.store import Store
 
 def close_stored_ledger(store: Store, snapshots: DataFrame, params: RunParams) -> DataFrame:
     """Apply the run day's closing, and nothing else, as a revision of the newest ledger version."""
-    return store.ledger.revise_newest(close_ledger(store.ledger.read(), snapshots, params))
+    return store.ledger.revise_newest(close_ledger(store.ledger.read_with_seals(), snapshots, params))
 
 
 def compact_stored_ledger(store: Store) -> DataFrame:
@@ -25,17 +29,25 @@ def compact_stored_ledger(store: Store) -> DataFrame:
 
 
 def update_status_history(store: Store, snapshots: DataFrame) -> DataFrame:
-    """Add the snapshot days that the stored status history lacks, and return it. Run it before they expire.
+    """Fold every day of the snapshots into the stored status history, and return it."""
+    fold_into_history(store, snapshots, distinct_days(snapshots))
+    return store.status_history.read().drop(store.status_history.day_column, "seen")
+
+
+def fold_into_history(store: Store, snapshots: DataFrame, days: Sequence[date]) -> None:
+    """Add those of the days that the history lacks, and replace those whose stored snapshot has changed since.
 
-    Only the invoices of the new days are worked out again, and only their months are rewritten.
+    Only the invoices of such days are worked out again, and only their months are rewritten.
     """
-    table = store.status_history
-    month = F.trunc("valid_from", "month")
-    if table.days():
-        new_days = snapshots.where(F.col("run_date") > table.read().agg(F.max("last_seen")).first()[0])
-        earlier = table.read().join(per_key(new_days, ["document"]), "document", "left_semi")
-        periods = status_periods(new_days, earlier).withColumn(table.day_column, month)
-        upsert(table, periods, ["document"], never_later=True)
-    else:
-        table.append(status_periods(snapshots).withColumn(table.day_column, month))
-    return table.read().drop(table.day_column)
+    table, loads = store.status_history, store.snapshots.changes()
+    folded = table.notes()
+    days = [day for day in days if folded.get(str(day)) != loads.get(day, 0)]
+    if not days:
+        return
+    rows, stored = on_days(snapshots, days), table.read()
+    outdated = stored.where((F.col("last_seen") >= min(days)) & F.arrays_overlap("seen", date_array(days)))
+    touched = per_key(rows.select("document").union(outdated.select("document")), ["document"])
+    known = periods_without(stored.join(touched, "document", "left_semi"), days) if table.days() else None
+    periods = status_periods(rows, known).withColumn(table.day_column, F.trunc("valid_from", "month"))
+    notes = {**folded, **{str(day): loads.get(day, 0) for day in days}}
+    upsert(table, periods, ["document"], replaced=touched, notes=notes)

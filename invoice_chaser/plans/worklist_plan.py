@@ -1,6 +1,6 @@
 """The steps from snapshot to worklist, wired together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
 from functools import cached_property, reduce
@@ -42,17 +42,14 @@ class WorklistPlan:
         opening: DataFrame,
         directory: Directory,
         params: RunParams,
-        days: Sequence[date] = (),
+        days: Collection[date] = (),
     ):
         self.days = sorted(days) or [params.run_date]
         self.snapshots = on_days(snapshots, self.days)
         self.opening = opening
         self.params = params
         self.scratch = Scratch(snapshots.sparkSession)
-        self._warehouses = directory.warehouses
-        self._numbered_orders = lookups.orders_in_window(directory.orders, params.order_window, self.days)
-        self._supplier_orders = lookups.orders_in_window(directory.orders, params.supplier_window, self.days)
-        self._buyers = lookups.supplier_warehouses(self._supplier_orders)
+        self._directory = directory
 
         self.sightings = self.scratch.keep(routing.invoice_sightings(self.snapshots))
         closed = closed_by_run_day(opening, self.sightings, params.on(self.days[0]))
@@ -61,9 +58,28 @@ class WorklistPlan:
             routing.route_invoices(self.invoices, directory.exception_suppliers, params.fallback_email)
         )
 
+    @cached_property
+    def _recent_orders(self) -> DataFrame:
+        """The orders that either lookup can find, from the plan's only scan of them."""
+        by_order, by_supplier = self.params.order_window, self.params.supplier_window
+        recent = lookups.in_any_window(by_order, self.days) | lookups.in_any_window(by_supplier, self.days)
+        return self.scratch.keep(self._directory.orders.where(recent))
+
+    @cached_property
+    def _numbered_orders(self) -> DataFrame:
+        return lookups.orders_in_window(self._recent_orders, self.params.order_window, self.days)
+
+    @cached_property
+    def _supplier_orders(self) -> DataFrame:
+        return lookups.orders_in_window(self._recent_orders, self.params.supplier_window, self.days)
+
+    @cached_property
+    def _buyers(self) -> DataFrame:
+        return lookups.supplier_warehouses(self._supplier_orders)
+
     @property
     def order_matches(self) -> DataFrame:
-        return lookups.match_by_order(self.routed, self._numbered_orders)
+        return lookups.match_by_order(self.routed, self._numbered_orders, self.scratch)
 
     @property
     def supplier_matches(self) -> DataFrame:
@@ -82,23 +98,30 @@ class WorklistPlan:
         """The worklist under another `RunParams.rejoin_on`, from the same routing."""
         params = replace(self.params, rejoin_on=column)
         order_matches = lookups.warehouses_by_order(self.routed, self._numbered_orders)
-        items = worklist.work_items(self.routed, order_matches, self._buyers, self._warehouses, params)
+        items = worklist.work_items(self.routed, order_matches, self._buyers, self._directory.warehouses, params)
         resolved = self.scratch.keep(worklist.attach_statuses(items, self.invoices))
         return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))
 
+    def narrow(self, still_open: Callable[[DataFrame], DataFrame]) -> None:
+        """Leave out of all steps the invoices and days that `still_open` drops."""
+        self.worklist = self.scratch.keep(still_open(self.worklist))
+        self.routed = self.scratch.keep(still_open(self.routed))
+
     def row_counts(self) -> DataFrame:
-        """Per step and route, the rows that the step hands on and their distinct invoices."""
+        """Per day, step and route, the rows that the step hands on and their distinct invoices."""
+        by_order = lookups.warehouses_by_order(self.routed, self._numbered_orders)
         by_supplier = {"route": F.lit(Route.BY_SUPPLIER), "copies": F.lit(1)}
         steps = {
             "routed": self.routed,
-            "order_matches": self.order_matches.withColumn("route", F.lit(Route.BY_ORDER)),
+            "order_matches": by_order.withColumn("route", F.lit(Route.BY_ORDER)),
             "supplier_matches": self.supplier_matches.withColumns(by_supplier),
             "misses": self.misses,
             "worklist": self.worklist,
         }
-        marked = [rows.select(F.lit(step).alias("step"), "route", "document", "copies") for step, rows in steps.items()]
+        columns = ["run_date", "route", "document", "copies"]
+        marked = [rows.select(F.lit(step).alias("step"), *columns) for step, rows in steps.items()]
         return (
             reduce(DataFrame.unionByName, marked)
-            .groupBy("step", "route")
+            .groupBy("run_date", "step", "route")
             .agg(F.sum("copies").alias("row_count"), F.count_distinct("document").alias("documents"))
         )

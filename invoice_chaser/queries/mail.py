@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoice_chaser.operators import notices
+from invoice_chaser.operators import deliveries, notices
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans import queue
-from invoice_chaser.queries.common import MORNING_RUN, new_store, open_inputs
+from invoice_chaser.plans.deliveries import reconcile_deliveries
+from invoice_chaser.queries.common import MORNING_RUN, new_store, open_inputs, store_with_ledger
 
 
 def _item_first(rows: DataFrame) -> DataFrame:
@@ -26,3 +27,17 @@ def recipient_digest(spark: SparkSession, data_dir: str, params: RunParams = MOR
     """The queue's notices as one numbered list per day and address, in place of a mail for each."""
     messages = notices.render_messages(notices.queue_notices(open_inputs(spark, data_dir).queue), params)
     return notices.recipient_digest(messages, params.fallback_email)
+
+
+def undelivered_notices(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """The queue's messages that reached nobody, with the counters left once bounced reminders are taken back."""
+    inputs = open_inputs(spark, data_dir)
+    store = store_with_ledger(inputs, params)
+    store.journal.add(inputs.queue)
+    return reconcile_deliveries(store, inputs.delivery_log, params)
+
+
+def dead_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose mail keeps bouncing, with the warehouses and the number of suppliers listed under them."""
+    inputs = open_inputs(spark, data_dir)
+    return deliveries.dead_mailboxes(inputs.delivery_log, inputs.warehouses, inputs.exception_suppliers)

@@ -1,6 +1,7 @@
 """Whole runs of the follow-up, for one day or several."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from invoice_chaser.analytics.follow_up import changed_notices, messages_against
 from invoice_chaser.operators import notices
 from invoice_chaser.operators.worklist import first_per_route
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans import backlog, daily, loading
+from invoice_chaser.plans import backlog, daily, loading, queue, trail
 from invoice_chaser.queries.common import EVENING_RUN, MORNING_RUN, day_plan, directory, open_inputs, store_with_ledger
 
 
@@ -51,11 +52,32 @@ def catch_up_runs(spark: SparkSession, data_dir: str, params: RunParams = MORNIN
     return backlog.catch_up(store_with_ledger(inputs, params), inputs.snapshots, directory(inputs), params)
 
 
+def shared_ledger_runs(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """The ledger after the runs and the other desks' queued notices, worked together in date order.
+
+    Every notice counts toward the caps, whoever sent it, and can end the follow-up for later runs.
+    """
+    inputs = open_inputs(spark, data_dir)
+    first_day = min({params.run_date, *queue.queued_days(inputs.queue)} - {date.min})
+    store = store_with_ledger(inputs, params.on(first_day))
+    queue.take_in(store, inputs.queue, params)
+    unworked = inputs.snapshots.where(F.col("run_date") >= params.run_date)
+    return backlog.catch_up(store, unworked, directory(inputs), params)
+
+
+def invoice_trail(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """Why each invoice that needed action did or didn't reach a run's worklist, read from the runs' stored steps."""
+    inputs = open_inputs(spark, data_dir)
+    store = store_with_ledger(inputs, params)
+    backlog.catch_up(store, inputs.snapshots, directory(inputs), params)
+    return trail.invoice_trail(store)
+
+
 def replay_corrected_day(
     spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN, correction: RunParams = EVENING_RUN
 ) -> DataFrame:
     """The notices that change when the export replaces a day that has been worked, and later days follow."""
-    inputs = open_inputs(spark, data_dir)
+    inputs, params = open_inputs(spark, data_dir), replace(params, replay_horizon_days=None)
     store = store_with_ledger(inputs, params)
     unworked = loading.import_snapshots(store, inputs.snapshots.where(F.col("run_date") >= params.run_date))
     backlog.catch_up(store, unworked, directory(inputs), params)

@@ -47,13 +47,13 @@ def repeated_warehouses(spark: SparkSession, data_dir: str, params: RunParams =
 def lookup_miss_alerts(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The alerts, as stored in the outbox, about lookups that found no order."""
     plan = day_plan(open_inputs(spark, data_dir), params)
-    return daily.send_alerts(new_store(spark), plan, plan.misses).drop("run_date")
+    return daily.send_alerts(new_store(spark), plan).drop("run_date")
 
 
 def build_worklist(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored worklist in route order: which invoices need a notice today, and who gets it."""
     plan = day_plan(open_inputs(spark, data_dir), params)
-    return order_by_route(daily.store_worklist(new_store(spark), plan, plan.worklist)).drop("run_date")
+    return order_by_route(daily.store_worklist(new_store(spark), plan)).drop("run_date")
 
 
 def worklist_literal_rejoin(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
@@ -64,7 +64,7 @@ def worklist_literal_rejoin(spark: SparkSession, data_dir: str, params: RunParam
 
 def run_row_counts(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """How many rows and invoices each step of the run hands on, by route."""
-    return day_plan(open_inputs(spark, data_dir), params).row_counts()
+    return day_plan(open_inputs(spark, data_dir), params).row_counts().drop("run_date")
 
 
 def daily_report(spark: SparkSession, data_dir: str, params: RunParams = PREVIOUS_RUN) -> DataFrame:

@@ -101,7 +101,12 @@ SUPPLIER_MATCHES = (
 WORKLIST = (
     f"document string, email string, order_ref string, route int, warehouse string, {STATUS_FIELDS}"
 )
+STEP_COUNTS = "step string, route int, row_count bigint, documents bigint"
 QUEUE = f"item_id bigint, {WORKLIST}, queued_at timestamp_ntz"
+DELIVERY_LOG = "event_id bigint, item_id bigint, address string, outcome string, logged_at timestamp_ntz"
+REMINDER_TRIAL = (
+    f"check_id bigint, document string, route int, {STATUS_FIELDS}, action string, checked_at timestamp_ntz"
+)
 
 MESSAGES = text_schema("document", "kind", "recipient", "message_key", "subject", "body")
 OUTBOX = f"item_id bigint, {MESSAGES}"

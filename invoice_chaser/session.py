@@ -13,6 +13,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Statuses and address lists compress so well that a small file can be too large to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Two streams keep a state row for every invoice, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Settings that can only be made when a session starts. One run compiles more classes than Spark's

@@ -38,6 +38,14 @@ class InputFolder:
     def queue(self) -> DataFrame:
         return conform.clean_rows(self.raw("notice_queue", schemas.QUEUE))
 
+    @cached_property
+    def delivery_log(self) -> DataFrame:
+        return conform.clean_rows(self.raw("delivery_log", schemas.DELIVERY_LOG))
+
+    @cached_property
+    def reminder_trial(self) -> DataFrame:
+        return conform.clean_rows(self.raw("reminder_trial", schemas.REMINDER_TRIAL))
+
     @cached_property
     def export(self) -> DataFrame:
         return read_grid(self.spark, self.path("invoice_export"), schemas.EXPORT_HEADERS, "parquet")

@@ -1,11 +1,30 @@
 """The tables that the daily follow-up keeps between runs."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from invoice_chaser import schemas
-from invoice_chaser.sources.tables import DatedTable, Table, VersionedTable, WholeTable
+from invoice_chaser.operators.ledger import with_seals
+from invoice_chaser.sources.journal import Journal
+from invoice_chaser.sources.tables import DatedTable, DayFolders, Table, VersionedTable, WholeTable
+
+
+class LedgerVersions(VersionedTable):
+    """The ledger by day. Only the jobs that derive the next version see which rows are `sealed`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{schemas.LEDGER}, sealed boolean")
+
+    def read(self, day: date | None = None, revision: int = -1) -> DataFrame:
+        return super().read(day, revision).drop("sealed")
+
+    def read_with_seals(self, day: date | None = None) -> DataFrame:
+        return with_seals(super().read(day))
+
+    def _write(self, rows: DataFrame, days: Sequence[date] = (), prefix: str = "") -> DayFolders:
+        return super()._write(with_seals(rows), days, prefix)
 
 
 class Store:
@@ -22,18 +41,26 @@ class Store:
         self.warehouses = WholeTable(spark, f"{root}/warehouses", schemas.WAREHOUSES)
         self.exception_suppliers = WholeTable(spark, f"{root}/exception_suppliers", schemas.EXCEPTION_SUPPLIERS)
 
+        self.lookup_requests = DatedTable(spark, f"{root}/lookup_requests", schemas.LOOKUP_REQUESTS)
         self.exception_items = DatedTable(spark, f"{root}/exception_items", schemas.ROUTED)
         self.error_items = DatedTable(spark, f"{root}/error_items", schemas.ROUTED)
         self.order_matches = DatedTable(spark, f"{root}/order_matches", schemas.ORDER_MATCHES)
         self.supplier_matches = DatedTable(spark, f"{root}/supplier_matches", schemas.SUPPLIER_MATCHES)
         self.worklist = DatedTable(spark, f"{root}/worklist", schemas.WORKLIST)
+        self.step_counts = DatedTable(spark, f"{root}/step_counts", schemas.STEP_COUNTS)
+
+        self.journal = Journal(spark, f"{root}/journal")
+        self.bounced_items = WholeTable(spark, f"{root}/bounced_items", "item_id bigint")
+        self.delivery_quarantine = WholeTable(spark, f"{root}/delivery_quarantine", schemas.DELIVERY_LOG)
 
         self.outbox = DatedTable(spark, f"{root}/outbox/notices", schemas.OUTBOX)
         self.alerts = DatedTable(spark, f"{root}/outbox/alerts", schemas.ALERTS)
         self.audit = DatedTable(spark, f"{root}/audit", schemas.AUDIT)
-        self.ledger = VersionedTable(spark, f"{root}/ledger", schemas.LEDGER)
+        self.ledger = LedgerVersions(spark, f"{root}/ledger")
         self.report = DatedTable(spark, f"{root}/report", schemas.REPORT)
-        self.status_history = DatedTable(spark, f"{root}/status_history", schemas.STATUS_HISTORY, "first_month")
+        self.status_history = DatedTable(
+            spark, f"{root}/status_history", f"{schemas.STATUS_HISTORY}, seen array<date>", "first_month"
+        )
 
     def report_folder(self, run_ts: datetime) -> str:
         """Where people find the report of a run: a folder per day, and in it one per run time."""

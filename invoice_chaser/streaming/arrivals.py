@@ -1,5 +1,6 @@
 """What the streaming jobs share: a file source and a restartable batch loop."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -45,12 +46,15 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
-        """Pass each batch to `handle`. After a stop the last batch comes again, which it must bear."""
+    @property
+    def name(self) -> str:
+        """Tells this job's batch numbers from those of a job with another checkpoint."""
+        return hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]
+
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """Pass each batch and its number to `handle`. After a stop the last batch comes again, which it must bear."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _: handle(batch))
-            .trigger(**trigger)
-            .start(checkpointLocation=self.checkpoint)
-        )
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint)

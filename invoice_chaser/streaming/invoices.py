@@ -6,11 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoice_chaser.codes import Stage
 from invoice_chaser.functions.statuses import is_credit, stage
+from invoice_chaser.functions.text import null_if_empty
 from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.states import summarized_states, with_document
 from invoice_chaser.params import RunParams
 from invoice_chaser.schemas import STATUS_FIELDS
-from invoice_chaser.sources.merges import upsert
+from invoice_chaser.scratch import Scratch
+from invoice_chaser.session import apply_defaults
+from invoice_chaser.sources.merges import not_yet_stored, upsert
 from invoice_chaser.sources.tables import DatedTable
 from invoice_chaser.streaming.arrivals import StreamRun
 
@@ -21,7 +24,8 @@ def _credit_stages(snapshots: DataFrame) -> DataFrame:
 
 def _store_updates(by_invoice: DataFrame, table: DatedTable, run: StreamRun) -> StreamingQuery:
     """Upsert what an aggregation by invoice changes. A late row can only move an invoice to an earlier day."""
-    return run.start(by_invoice, lambda changed: upsert(table, changed, ["document"], never_later=True), mode="update")
+    apply_defaults(table.spark)
+    return run.start(by_invoice, lambda rows, _: upsert(table, rows, ["document"], never_later=True), mode="update")
 
 
 class CurrentInvoices:
@@ -94,14 +98,14 @@ class StageCounts:
     """The exact number of credit invoices per day, city and stage.
 
     Exact counts need each group's members. They are kept in a table by day rather than in the state
-    store, so a batch handles only the days that it has rows for.
+    store, so a batch reads only the days that it has rows for, and writes only new members.
     """
 
     GROUP = ("run_date", "buyer_city", "stage")
 
     def __init__(self, spark: SparkSession, path: str):
         group, time = "buyer_city string, stage string", "last_inserted_at timestamp_ntz"
-        self._members = DatedTable(spark, f"{path}/members", f"{group}, document string, {time}")
+        self._members = DatedTable(spark, f"{path}/members", f"{group}, document string")
         self._counts = DatedTable(spark, f"{path}/counts", f"{group}, documents bigint, {time}")
 
     def read(self) -> DataFrame:
@@ -109,10 +113,20 @@ class StageCounts:
 
     def follow(self, snapshots: DataFrame, run: StreamRun) -> StreamingQuery:
         rows = _credit_stages(snapshots).select(*self.GROUP, "document", F.col("inserted_at").alias("last_inserted_at"))
-        return run.start(rows, self._recount)
+        return run.start(rows, lambda batch, number: self._count(batch, f"{run.name}-{number}"))
 
-    def _recount(self, batch: DataFrame) -> None:
+    def _count(self, batch: DataFrame, name: str) -> None:
+        """The counts note their batch and are stored before the members, so a batch cut short counts once."""
         latest = F.max("last_inserted_at").alias("last_inserted_at")
-        seen = self._members.read(distinct_days(batch)).unionByName(batch)
-        members = self._members.replace_days_of(seen.groupBy(*self.GROUP, "document").agg(latest))
-        self._counts.replace_days_of(members.groupBy(*self.GROUP).agg(F.count("*").alias("documents"), latest))
+        with Scratch(self._counts.spark) as scratch:
+            # A clean city is never empty, so '' can stand for a missing one in the join.
+            seen = scratch.keep(batch.fillna({"buyer_city": ""}).groupBy(*self.GROUP, "document").agg(latest))
+            new = not_yet_stored(self._members, seen, self._members.columns)
+            if self._counts.notes().get("batch") != name:
+                days = distinct_days(seen)
+                added = seen.withColumn("documents", F.lit(0)).unionByName(new.withColumn("documents", F.lit(1)))
+                added = added.withColumn("buyer_city", null_if_empty("buyer_city")).drop("document")
+                groups = self._counts.read(days).unionByName(added).groupBy(*self.GROUP)
+                counts = groups.agg(F.sum("documents").alias("documents"), latest)
+                self._counts.replace_days(days, counts, {"batch": name})
+            self._members.append(new)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoice_chaser.functions.order_refs import order_number
 from invoice_chaser.functions.statuses import is_credit
+from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.skew import salted_join
 from invoice_chaser.schemas import column_names
 from invoice_chaser.scratch import Scratch
@@ -44,7 +45,7 @@ class OrderMatches:
         sightings = invoiced.union(ordered).toDF(*column_names(SIGHTINGS), "on_invoice").dropna()
         return run.start(sightings.withColumn("month", F.trunc("day", "month")), self._match)
 
-    def _match(self, batch: DataFrame) -> None:
+    def _match(self, batch: DataFrame, _: int) -> None:
         """Matches are stored before the sightings, so that a batch cut short finds them new again."""
         spark, keys = self._matches.spark, column_names(SIGHTINGS)
         with Scratch(spark) as scratch:
@@ -54,11 +55,11 @@ class OrderMatches:
             earlier_orders = _within_reach(self._orders, invoices, self._days_before, self._days_after)
             earlier_invoices = _within_reach(self._invoices, orders, self._days_after, self._days_before)
             all_orders = earlier_orders.unionByName(orders.drop("on_invoice"))
-            pairs = self._pairs(invoices, all_orders).union(self._pairs(earlier_invoices, orders))
+            pairs = self._pairs(invoices, all_orders, scratch).union(self._pairs(earlier_invoices, orders, scratch))
             append_new(self._matches, pairs, column_names(MATCHES))
             concurrently(spark, lambda: self._invoices.append(invoices), lambda: self._orders.append(orders))
 
-    def _pairs(self, invoices: DataFrame, orders: DataFrame) -> DataFrame:
+    def _pairs(self, invoices: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
         """Dates are cut into spans as long as the reach, so an invoice meets only two spans of orders."""
         length = self._days_before + self._days_after + 1
 
@@ -69,11 +70,15 @@ class OrderMatches:
         citing = invoices.withColumn("span", reached).withColumnsRenamed({"day": "document_date", "party": "document"})
         cited = orders.select("order_no", span(0), "day", "party").toDF("order_no", "span", "order_date", "warehouse")
         near = F.datediff("order_date", "document_date").between(-self._days_before, self._days_after)
-        return salted_join(citing, cited, ["order_no", "span"]).where(near).select("month", *column_names(MATCHES))
+        pairs = salted_join(citing, cited, ["order_no", "span"], scratch=scratch)
+        return pairs.where(near).select("month", *column_names(MATCHES))
 
 
 def _within_reach(table: DatedTable, arrivals: DataFrame, days_back: int, days_ahead: int) -> DataFrame:
-    """The stored months that lie at most so many days before or after any of the arrivals."""
-    earliest = F.trunc(F.date_sub(F.min("day"), days_back), "month")
-    first, last = arrivals.agg(earliest, F.date_add(F.max("day"), days_ahead)).first()
-    return table.read(month for month in table.days() if first and first <= month <= last)
+    """The stored months that lie at most so many days before or after a month with arrivals.
+
+    Months are compared by their distance, since a date near the calendar's ends can't be shifted.
+    """
+    arrived, longest_month = distinct_days(arrivals, "month"), 31
+    reach = range(-days_back - longest_month, days_ahead + longest_month)
+    return table.read(month for month in table.days() if any((month - other).days in reach for other in arrived))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from invoice_chaser import schemas
+from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.notices import distinct_messages
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.backlog import catch_up
-from invoice_chaser.plans.loading import expire_snapshots, import_snapshots
+from invoice_chaser.plans.loading import expire_snapshots
+from invoice_chaser.plans.progress import Progress
 from invoice_chaser.plans.queue import LiveLedger
 from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.sources.merges import append_new
@@ -24,21 +26,31 @@ def run_arriving_days(
 ) -> StreamingQuery:
     """Store and work each snapshot day from the day of `params` on, at its hour.
 
-    Days must arrive whole and in date order, alone or several together. The ledger versions are
-    the job's only state: a day that has one is not worked again. `directory` is called for each
-    batch, so that it finds the current orders and contacts.
+    A day may arrive in any number of batches, and behind later days. Each batch adds its rows to
+    their days, once, and those days and the ones after them are worked again. A batch for a day that
+    can't be replayed any more stops the job before any change. `directory` is called for each batch,
+    so that it finds the current orders and contacts.
     """
 
-    def work(batch: DataFrame) -> None:
-        catch_up(store, import_snapshots(store, batch), directory(), params)
-        expire_snapshots(store, params.on(store.ledger.days()[-1]))
+    def work(batch: DataFrame, number: int) -> None:
+        if not store.snapshots.has_part(run.name, number):
+            days = distinct_days(batch)
+            if not days:
+                return
+            progress, held = Progress(store), store.snapshots.days()
+            progress.require_replayable(days[0], held)
+            if days[0] in progress.run_days and days[0] not in held:
+                raise LookupError(f"rows have arrived for {days[0]}, whose snapshot is gone")
+            store.snapshots.add_part(batch, run.name, number)
+        catch_up(store, store.snapshots.read(), directory(), params)
+        expire_snapshots(store, params.on(max(Progress(store).run_days)))
 
     return run.start(snapshots.where(F.col("run_date") >= params.run_date), work)
 
 
 def record_arriving_items(queue: DataFrame, ledger: LiveLedger, run: StreamRun) -> StreamingQuery:
     """Record each work item in the ledger once, however late or often it arrives."""
-    return run.start(queue, ledger.record)
+    return run.start(queue, lambda batch, _: ledger.record(batch))
 
 
 def message_table(spark: SparkSession, path: str) -> DatedTable:
@@ -52,4 +64,4 @@ def feed_outbox(queue: DataFrame, outbox: DatedTable, params: RunParams, run: St
     The outbox itself remembers what has been sent. Each batch is checked against the keys of its
     own days only, so no state grows with the age of the stream.
     """
-    return run.start(queue, lambda batch: append_new(outbox, distinct_messages(batch, params), ["message_key"]))
+    return run.start(queue, lambda batch, _: append_new(outbox, distinct_messages(batch, params), ["message_key"]))

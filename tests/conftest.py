@@ -48,6 +48,12 @@ def make_inputs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return lambda **tables: InputFolder(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables))
 
 
+@pytest.fixture
+def ask(spark: SparkSession, make_inputs: Callable[..., InputFolder]) -> Callable[..., list[tuple]]:
+    """Runs a query on lists of raw rows, by table name."""
+    return lambda query, **tables: list(map(tuple, query(spark, make_inputs(**tables).folder).collect()))
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -5,7 +5,7 @@ All values, including the deliberately broken ones, are made up for the tests.
 
 import random
 
-from tests.rows import at, contact, day, entry, exported, invoice, item, listing, order
+from tests.rows import at, contact, day, entry, event, exported, invoice, item, listing, order
 
 RUN_DAYS = (-31, -30, -13, -10, -6, -5, -4, -3, 0, 1, 2, 3, 4, 7, 8, 9)
 SUPPLIERS = ("900", "900", "900", " 901", "902", "9.02-1", "903", "904", "905", "-1", "", None)
@@ -46,6 +46,7 @@ def tables(seed: int = 7, invoices: int = 150) -> dict[str, list[dict]]:
         ],
         "notice_ledger": _with_repeats(draw, [_entry(draw, draw.choice([*documents, " "])) for _ in documents]),
         "notice_queue": _with_repeats(draw, [_item(draw, -1 - number, documents[:40]) for number in range(300)]),
+        "delivery_log": _with_repeats(draw, [_event(draw, -1 - number) for number in range(500)]),
     }
 
 
@@ -129,3 +130,9 @@ def _item(draw: random.Random, item_id: int, documents: list[str]) -> dict:
         warehouse=draw.choice(WAREHOUSES),
         queued_at=at(draw.choice((0, 1, 20)), draw.choice((8, 23))),
     )
+
+
+def _event(draw: random.Random, event_id: int) -> dict:
+    address = draw.choice(("a@example.com", " B@example.com", "x@example.com", "", None))
+    outcomes = ("bounced", " Bounced", "deferred", "lost", *(() if address == "x@example.com" else ("delivered",)))
+    return event(event_id, draw.choice((*range(-310, 0), None)), draw.choice(outcomes), address, draw.randrange(3))

@@ -22,6 +22,8 @@ INPUT_SCHEMAS = {
     "exception_suppliers": schemas.text_schema("nit", "nombre", "correo"),
     "notice_ledger": schemas.LEDGER,
     "notice_queue": schemas.QUEUE,
+    "delivery_log": schemas.DELIVERY_LOG,
+    "reminder_trial": schemas.REMINDER_TRIAL,
     "contact_workbooks": "file_path string, modified_at timestamp_ntz, content binary",
 }
 ARROW_TYPES = {
@@ -89,6 +91,11 @@ def item(item_id: int, document: str | None, statuses: Sequence = "a...", **othe
     return {"item_id": item_id, "document": document, **dict(zip(schemas.STATUSES, statuses)), **usual, **other}
 
 
+def event(event_id: int, item_id: int | None, outcome: str, address: str | None = "a@example.com", on: int = 0) -> dict:
+    """A row of the delivery log."""
+    return {"event_id": event_id, "item_id": item_id, "address": address, "outcome": outcome, "logged_at": at(on)}
+
+
 def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     """Rows, as tuples or as dicts in which a missing column is null."""
     fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])

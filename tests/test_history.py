@@ -2,11 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from invoice_chaser.plans import loading
 from invoice_chaser.plans.upkeep import update_status_history
 from invoice_chaser.queries import sql
 from invoice_chaser.sources.inputs import InputFolder
-from tests.comparing import assert_matches_sql
-from tests.rows import day
+from tests.comparing import assert_matches_sql, bag
+from tests.rows import DAY, RUN, day, exported, invoice
 
 
 def test_history_outlives_the_snapshots_that_it_came_from(spark, knotty_dir, store):
@@ -14,3 +15,24 @@ def test_history_outlives_the_snapshots_that_it_came_from(spark, knotty_dir, sto
     update_status_history(store, snapshots.where(F.col("run_date") <= day(0)))
     history = update_status_history(store, snapshots.where(F.col("run_date") >= day(-4)))
     assert_matches_sql(history, knotty_dir, sql.statement("status_history"))
+
+
+def test_history_takes_in_expiring_days_and_follows_a_reloaded_one(make_inputs, store):
+    rows = [*(invoice("A", on=offset) for offset in range(4)), invoice("withdrawn", on=2)]
+    reloaded = [exported(invoice("A", "aaa.")), exported(invoice("B"))]
+    inputs = make_inputs(invoice_snapshots=rows, invoice_export=reloaded)
+    loading.import_snapshots(store, inputs.snapshots)
+    loading.expire_snapshots(store, RUN.on(day(32)))
+    assert store.snapshots.days() == [day(2), day(3)]
+    update_status_history(store, store.snapshots.read())
+
+    loading.ingest_export(store, inputs.export, RUN.on(day(2)))
+    history = update_status_history(store, store.snapshots.read())
+    assert bag(history, "document", "valid_from", "valid_to", "last_seen", "days_seen", "stage") == bag(
+        [
+            ("A", DAY, day(2), day(1), 2, "awaiting_receipt"),
+            ("A", day(2), day(3), day(2), 1, "settled"),
+            ("A", day(3), None, day(3), 1, "awaiting_receipt"),
+            ("B", day(2), None, day(2), 1, "awaiting_receipt"),
+        ]
+    )

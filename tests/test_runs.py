@@ -9,8 +9,10 @@ import pytest
 from invoice_chaser.operators import ledger, notices
 from invoice_chaser.operators.skew import repeat_copies
 from invoice_chaser.plans import backlog, daily, loading
+from invoice_chaser.plans.progress import UnfinishedDayError
+from invoice_chaser.plans.upkeep import update_status_history
 from invoice_chaser.plans.worklist_plan import WorklistPlan
-from invoice_chaser.queries.common import directory, store_with_ledger
+from invoice_chaser.queries.common import directory, new_store, store_with_ledger
 from invoice_chaser.sources.inputs import InputFolder
 from invoice_chaser.sources.tables import Table
 from tests.comparing import bag
@@ -70,7 +72,10 @@ def test_reminders_stop_at_the_caps_and_a_correction_changes_only_later_days(cou
     assert [row["processed_at"] for row in published(store.report_folder(at(7)))] == ["No procesado"]
 
     earlier_files = store.ledger.read(day(3)).inputFiles(), store.outbox.read([day(3)]).inputFiles()
+    columns = update_status_history(store, store.snapshots.read()).columns
     final = backlog.correct_day(store, courses.export, directory(courses), RUN.on(day(4)), RUN)
+    afresh = update_status_history(new_store(store.spark), store.snapshots.read())
+    assert bag(store.status_history.read(), *columns) == bag(afresh)
     assert bag(final, *STATE) == bag([("no receipt", True, 4, 0), *FINAL_STATE[1:]])
     assert store.outbox.days() == [day(offset) for offset in range(4)]
     assert (store.ledger.read(day(3)).inputFiles(), store.outbox.read([day(3)]).inputFiles()) == earlier_files
@@ -149,6 +154,8 @@ def test_a_day_can_be_run_again(make_inputs, store):
     daily.run_day(store, inputs.export.where("numero_documento = 'fine'"), raw_lists(inputs), RUN)
     for table in (store.error_items, store.exception_items, store.supplier_matches, store.alerts):
         assert table.read().isEmpty(), table.path
+    steps = ("routed", "order_matches", "worklist")
+    assert bag(store.step_counts.read()) == bag((DAY, step, 1, 1, 1) for step in steps)
     assert bag(store.ledger.read(), *STATE) == bag([("fine", False, 3, 0)])
     assert bag(store.ledger.read(day(-3))) == bag(inputs.ledger)
 
@@ -156,6 +163,6 @@ def test_a_day_can_be_run_again(make_inputs, store):
 def test_a_run_does_not_pass_over_an_unfinished_day(courses):
     store = store_with_ledger(courses, RUN)
     loading.ingest_export(store, courses.export, RUN)
-    with pytest.raises(daily.UnfinishedDayError, match=str(DAY)):
+    with pytest.raises(UnfinishedDayError, match=str(DAY)):
         daily.run_day(store, courses.export, raw_lists(courses), RUN.on(day(1)))
     assert store.snapshots.days() == [DAY]

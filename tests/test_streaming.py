@@ -18,7 +18,7 @@ from invoice_chaser.streaming.invoices import CurrentInvoices, OverdueAlerts, St
 from invoice_chaser.streaming.order_matches import OrderMatches
 from tests import knotty
 from tests.comparing import assert_matches_sql, bag
-from tests.rows import INPUT_SCHEMAS, RUN, arrow_table, at
+from tests.rows import DAY, INPUT_SCHEMAS, RUN, arrow_table, at, entry, item
 
 TABLES = knotty.tables()
 
@@ -27,8 +27,8 @@ class CrashingRun(StreamRun):
     """Fails after its first batch is stored, but before Spark has noted that batch as done."""
 
     def start(self, stream, handle, mode="append"):
-        def handle_and_crash(batch):
-            handle(batch)
+        def handle_and_crash(batch, number):
+            handle(batch, number)
             raise OSError("power cut")
 
         return super().start(stream, handle_and_crash, mode)
@@ -96,9 +96,10 @@ def test_order_matches(spark, knotty_dir, tmp_path, deliver, crash_and_resume):
     assert_matches_sql(table.read(), knotty_dir, sql.statement("stream_order_matches"))
 
 
-def test_ledger(spark, knotty_dir, tmp_path, deliver, crash_and_resume):
+@pytest.mark.parametrize("batches_per_fold", [2, 3])
+def test_ledger(spark, knotty_dir, tmp_path, deliver, crash_and_resume, batches_per_fold):
     def open_ledger():
-        return LiveLedger(spark, f"{tmp_path}/ledger", InputFolder(spark, knotty_dir).ledger)
+        return LiveLedger(spark, f"{tmp_path}/ledger", InputFolder(spark, knotty_dir).ledger, batches_per_fold)
 
     def start(part, run):
         inbox = deliver("notice_queue", overlapping_half("notice_queue", part))
@@ -108,6 +109,20 @@ def test_ledger(spark, knotty_dir, tmp_path, deliver, crash_and_resume):
     assert_matches_sql(open_ledger().read(), knotty_dir, sql.statement("record_notices"))
 
 
+def test_a_batch_between_folds_reads_none_of_the_ledger(spark, make_inputs, tmp_path):
+    inputs = make_inputs(notice_ledger=[entry("A", 1)], notice_queue=[item(1, "A")])
+    ledger = LiveLedger(spark, str(tmp_path), inputs.ledger)
+    stored = {file: file.read_bytes() for file in (tmp_path / "rows").rglob("*.parquet")}
+    # The ledger's files are deliberately emptied for the length of the batch.
+    for file in stored:
+        file.write_bytes(b"")
+    unreadable = inputs.ledger.where("raise_error('the opening rows were read') IS NULL")
+    LiveLedger(spark, str(tmp_path), unreadable).record(inputs.queue)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert stored and bag(ledger.read(), "document", "receipt_reminders") == bag([("A", 2)])
+
+
 def test_outbox(spark, knotty_dir, tmp_path, deliver, crash_and_resume):
     outbox = runs.message_table(spark, f"{tmp_path}/outbox")
 
@@ -126,10 +141,13 @@ def test_daily_runs(spark, knotty_dir, deliver, crash_and_resume):
     store = store_with_ledger(inputs, RUN)
 
     def start(part, run):
-        days = [row for row in TABLES["invoice_snapshots"] if (row["inserted_at"] >= at(1, 0)) == bool(part)]
-        arriving = arriving_snapshots(spark, deliver("invoice_snapshots", days))
+        """The first file holds only some rows of the first day."""
+        rows = enumerate(TABLES["invoice_snapshots"])
+        own = [row for number, row in rows if (row["inserted_at"] >= at(1, 0) or number % 2) == part]
+        arriving = arriving_snapshots(spark, deliver("invoice_snapshots", own), files_per_batch=1)
         return runs.run_arriving_days(arriving, store, lambda: directory(inputs), RUN, run)
 
     crash_and_resume(start)
     assert_matches_sql(store.ledger.read(), knotty_dir, sql.statement("catch_up_runs"))
     assert_matches_sql(notice_counts(store.audit.read()), knotty_dir, sql.statement("stream_daily_runs"))
+    assert bag(store.snapshots.read(), *inputs.snapshots.columns) == bag(inputs.snapshots.where(f"run_date >= '{DAY}'"))
