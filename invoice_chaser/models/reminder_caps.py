@@ -1,12 +1,10 @@
 """Estimating what each further reminder gains, and where sending more stops paying.
 
-A run sends one reminder for each pending invoice, so an invoice's n-th wait in a stage comes with
-its n-th reminder, and waits past the cap show how invoices move on when reminders do nothing any
-more. The ledger's counters can't number the waits: they stop when an invoice moves on, so they
-depend on the very outcome that is measured.
-
-The estimates are observational. Slow invoices make up more of the late waits, so the gains are
-upper bounds: they can argue for a lower cap, never for a higher one.
+A *case* is a day on which an invoice was pending and its n-th reminder was next in turn: `route`,
+`stage`, `reminder_no`, whether the reminder was `sent`, and whether the invoice had `advanced` at its
+next sighting. A trial that withholds reminders by lot gives cases that differ only in the reminder.
+Cases from the ledger are observational: an invoice goes without reminders mostly once it has had
+many, so slow invoices weigh more in the baseline and the gains lean high.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,71 +12,113 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Stage
 from invoice_chaser.functions.aggregates import least_row, newest_first
-from invoice_chaser.functions.statuses import has_advanced, is_credit, is_pending
+from invoice_chaser.functions.statuses import awaits_receipt, has_advanced, is_credit, is_pending, stage
 from invoice_chaser.operators.days import RunCalendar
 from invoice_chaser.operators.ledger import last_notice_day
 from invoice_chaser.operators.skew import per_key
-from invoice_chaser.operators.states import daily_states, invoice_timeline
+from invoice_chaser.operators.states import daily_states, invoice_timeline, with_document
 from invoice_chaser.params import RunParams
 
-# A route's rate is shrunk toward that of all routes as if by this many more waits.
-PRIOR_WAITS = 30
+# A route's rate is shrunk toward that of all routes as if by this many more cases.
+PRIOR_CASES = 30
+
+# What a trial did where a reminder was due.
+SENT, WITHHELD = "sent", "withheld"
+
+
+def trial_cases(checks: DataFrame) -> DataFrame:
+    """The cases of a trial's clean checks. Of an invoice's checks on one day, the last counts."""
+    checks = with_document(checks).withColumns({"run_date": F.to_date("checked_at"), "stage": stage()})
+    newest = F.row_number().over(Window.partitionBy("document", "run_date").orderBy(F.desc("check_id")))
+    in_stage = Window.partitionBy("document", "stage").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    due = _with_next_stage(checks.withColumn("place", newest).where(F.col("place") == 1))
+    due = due.where(F.col("action").isin(SENT, WITHHELD)).withColumn("sent", F.col("action") == SENT)
+    return _as_cases(due.withColumn("reminder_no", F.count_if("sent").over(in_stage) + 1))
 
 
-def observed_waits(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per run on which a reminded invoice was pending: `route`, `stage`, `wait_no` and `advanced`.
+def ledger_cases(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The cases that the ledger can vouch for, up to its last day, on the route of the invoice's last reminder.
 
-    The route is that of the invoice's latest reminder. Waits can be numbered only for invoices
-    dated within the history, and had reminders only up to the ledger's last day.
+    A wait had a reminder if a ledger row is dated that day, and none after the last such day. Between
+    those, it had none if every reminder has a dated row, and one if the counter equals the number of
+    waits so far. Waits of which neither can be said are left out.
     """
-    latest_route = least_row(newest_first("updated_at"), "route")["route"].alias("route")
-    routes = per_key(ledger.where(is_pending()), ["document"], latest_route)
-    first_day, last_day = RunCalendar(snapshots).first(), last_notice_day(ledger)
-    usable = (F.col("document_date") >= first_day) & (F.col("run_date") <= last_day) & F.col("next_stage").isNotNull()
-    return (
-        daily_states(snapshots, "payment_form", "document_date")
-        .where(is_credit())
-        .withColumn("next_stage", F.lead("stage").over(invoice_timeline()))
-        .where(is_pending())
-        .withColumn("wait_no", F.row_number().over(Window.partitionBy("document", "stage").orderBy("run_date")))
-        .where(usable)
-        .join(routes, "document")
-        .select("route", "stage", "wait_no", has_advanced("stage", "next_stage").alias("advanced"))
+    counter = F.when(awaits_receipt(), F.col("receipt_reminders")).otherwise(F.col("decision_reminders"))
+    dated = ledger.where(is_pending() & (counter > 0)).withColumns({"stage": stage(), "day": F.to_date("updated_at")})
+    latest = least_row(newest_first("updated_at"), "route").alias("latest")
+    reminders = per_key(
+        dated.groupBy("document", "stage", "day").agg(F.max(counter).alias("counter"), latest),
+        ["document", "stage"],
+        F.collect_list("day").alias("days"),
+        F.sum("counter").alias("total"),
+        F.min("latest")["route"].alias("route"),
+    )
+
+    day, total, last_day = F.col("run_date"), F.col("total"), F.array_max("days")
+    in_stage = Window.partitionBy("document", "stage")
+    seen_from_start = F.col("document_date") >= RunCalendar(snapshots).first()
+    each_is_dated = F.size("days") == total
+    each_wait_counted = seen_from_start & (F.count_if(day <= last_day).over(in_stage) == total)
+    number = (
+        F.when(day >= last_day, total + (day > last_day).cast("int"))
+        .when(each_is_dated, F.size(F.filter("days", lambda earlier: earlier < day)) + 1)
+        .when(each_wait_counted, F.row_number().over(in_stage.orderBy(day)))
     )
+    sent = F.array_contains("days", day) | ((day < last_day) & ~each_is_dated)
+    waits = _with_next_stage(daily_states(snapshots, "payment_form", "document_date").where(is_credit()))
+    waits = waits.where(day <= last_notice_day(ledger)).join(reminders, ["document", "stage"])
+    return _as_cases(waits.withColumns({"reminder_no": number, "sent": sent}).where(F.col("reminder_no").isNotNull()))
 
 
-def recommend_caps(waits: DataFrame, params: RunParams, reminder_cost: float = 0.5) -> DataFrame:
-    """Per route, stage and `reminder_no` up to the current cap: what the reminder gains, and the cap to choose.
+def _with_next_stage(states: DataFrame) -> DataFrame:
+    """The pending states after which the invoice was seen again."""
+    followed = states.withColumn("next_stage", F.lead("stage").over(invoice_timeline()))
+    return followed.where(is_pending() & F.col("next_stage").isNotNull())
 
-    `advance_rate` is the chance of moving on by the next run, `baseline_rate` that chance past the
-    cap. Left alone, an invoice waits 1 / `baseline_rate` more runs, so the difference of the two
-    rates times that wait is `runs_saved`. `recommended_cap` is the number up to which the savings,
-    less `reminder_cost` runs for each reminder, add up to the most. It is at least 1, and stays the
-    current cap where no wait outlasted it. All windows run over the few rows left after counting.
+
+def _as_cases(waits: DataFrame) -> DataFrame:
+    advanced = has_advanced("stage", "next_stage").alias("advanced")
+    return waits.select("route", "stage", F.col("reminder_no").cast("int"), "sent", advanced)
+
+
+def recommend_caps(cases: DataFrame, params: RunParams, reminder_cost: float = 0.2) -> DataFrame:
+    """Per route, stage and `reminder_no` that was ever sent: what the reminder gains, and the cap to choose.
+
+    `advance_rate` is the chance of moving on by the next run after the reminder, and `baseline_rate`
+    that chance without it. Left alone, an invoice waits 1 / `baseline_rate` more runs, so the difference
+    of the two rates times that wait is `runs_saved`. `recommended_cap` is the number up to which the
+    savings, less `reminder_cost` runs for each reminder, add up to the most. It is at least 1, can lie
+    above the current cap, and stays the current one where no invoice ever went without a reminder.
+    All windows run over the few rows left after counting.
     """
-    cap = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, params.receipt_cap).otherwise(params.decision_cap)
-    reminder_no = F.when(F.col("wait_no") <= cap, F.col("wait_no")).alias("reminder_no")
-    counts = waits.groupBy("route", "stage", reminder_no).agg(
-        F.count("*").alias("reminders"), F.count_if("advanced").alias("advanced")
+    sent, advanced = F.col("sent"), F.col("advanced")
+    counts = cases.groupBy("route", "stage", "reminder_no").agg(
+        F.count_if(sent).alias("reminders"),
+        F.count_if(sent & advanced).alias("advanced"),
+        F.count_if(~sent).alias("left_alone"),
+        F.count_if(~sent & advanced).alias("advanced_alone"),
     )
 
-    def pooled(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("stage", "reminder_no"))
+    def shrunk(hits: str, tries: str, scope: list[str], prior: Column) -> Column:
+        window = Window.partitionBy(scope)
+        return (F.sum(hits).over(window) + PRIOR_CASES * prior) / (F.sum(tries).over(window) + PRIOR_CASES)
 
-    def past_the_cap(name: str, *scope: str) -> Column:
-        return F.max(F.when(F.col("reminder_no").isNull(), F.col(name))).over(Window.partitionBy(*scope))
+    def rate(hits: str, tries: str) -> Column:
+        """Where cases are few, both rates lean toward the stage's baseline, that is toward no gain."""
+        of_all_routes = shrunk(hits, tries, ["stage", "reminder_no"], F.col("stage_baseline"))
+        return shrunk(hits, tries, ["route", "stage", "reminder_no"], of_all_routes)
 
-    shrunk = (F.col("advanced") + PRIOR_WAITS * F.col("pooled_rate")) / (F.col("reminders") + PRIOR_WAITS)
-    baseline = F.coalesce(past_the_cap("advance_rate", "route", "stage"), past_the_cap("pooled_rate", "stage"))
+    hits, tries = (F.sum(name).over(Window.partitionBy("stage")) for name in ("advanced_alone", "left_alone"))
+    rates = {"advance_rate": rate("advanced", "reminders"), "baseline_rate": rate("advanced_alone", "left_alone")}
+    cap = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, params.receipt_cap).otherwise(params.decision_cap)
     series = Window.partitionBy("route", "stage")
     net_gain = F.sum(F.col("reminders") * (F.col("runs_saved") - reminder_cost)).over(series.orderBy("reminder_no"))
     return (
-        counts.withColumn("pooled_rate", (pooled("advanced") + 1) / (pooled("reminders") + 2))
-        .withColumn("advance_rate", shrunk)
-        .withColumn("baseline_rate", baseline)
-        .where(F.col("reminder_no").isNotNull())
+        counts.withColumn("stage_baseline", F.when(tries > 0, (hits + 1) / (tries + 2)))
+        .withColumns(rates)
+        .where(F.col("reminders") > 0)
         .withColumn("runs_saved", F.col("advance_rate") / F.col("baseline_rate") - 1)
         .withColumns({"net_gain": net_gain, "current_cap": cap})
         .withColumn("recommended_cap", F.coalesce(F.max_by("reminder_no", "net_gain").over(series), "current_cap"))
-        .drop("pooled_rate", "net_gain")
+        .drop("stage_baseline", "net_gain")
     )

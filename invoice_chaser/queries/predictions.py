@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoice_chaser.models import backlog_forecast
-from invoice_chaser.models.reminder_caps import observed_waits, recommend_caps
+from invoice_chaser.models.reminder_caps import ledger_cases, recommend_caps, trial_cases
 from invoice_chaser.models.slow_settlement import SlowSettlementModel, settlement_cases
 from invoice_chaser.models.supplier_segments import segment_suppliers, supplier_behavior
 from invoice_chaser.models.warehouse_choice import WarehouseModel, warehouse_cases
@@ -62,6 +62,14 @@ def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_reminder_caps(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
-    """How many runs of waiting each further reminder saves, and the cap that follows, per route and stage."""
+    """How many runs of waiting each further reminder saves, and the cap that follows, per route and stage.
+
+    `evidence` tells the estimates from the randomised 'trial', which deserve more trust, from those
+    that the 'ledger' and the snapshots give.
+    """
     inputs = open_inputs(spark, data_dir)
-    return recommend_caps(observed_waits(inputs.snapshots, inputs.ledger), params)
+    sources = {"trial": trial_cases(inputs.reminder_trial), "ledger": ledger_cases(inputs.snapshots, inputs.ledger)}
+    trial, ledger = (
+        recommend_caps(cases, params).select(F.lit(name).alias("evidence"), "*") for name, cases in sources.items()
+    )
+    return trial.union(ledger)

@@ -3,13 +3,14 @@
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from invoice_chaser.models.backlog_forecast import forecast_backlog
-from invoice_chaser.models.reminder_caps import observed_waits, recommend_caps
+from invoice_chaser.models.reminder_caps import ledger_cases, recommend_caps, trial_cases
 from invoice_chaser.models.slow_settlement import SlowSettlementModel, settlement_cases
 from invoice_chaser.models.supplier_segments import SHARES, segment_suppliers
 from invoice_chaser.models.warehouse_choice import WarehouseModel
@@ -103,39 +104,56 @@ def test_suppliers_that_behave_alike_share_a_segment(spark):
     assert bag(segment_suppliers(behavior), "supplier_id", "segment") == bag([("a", 1), ("b", 1), ("c", 0)])
 
 
-def test_waits_are_numbered_within_their_stage(make_inputs):
-    course = ["a...", "a...", "aa..", "aa..", "aaa."]
-    inputs = make_inputs(
-        invoice_snapshots=[
-            invoice(document, codes, on=offset, document_date=dated)
-            for document, dated in {"watched": DAY, "older": day(-1), "never reminded": DAY}.items()
-            for offset, codes in enumerate(course)
-        ],
-        notice_ledger=[entry("watched", route=3, updated_at=at(2)), entry("watched", route=1), entry("older")],
-    )
-    assert bag(observed_waits(inputs.snapshots, inputs.ledger)) == bag(
-        [(3, "awaiting_receipt", 1, False), (3, "awaiting_receipt", 2, True), (3, "awaiting_decision", 1, False)]
+def test_ledger_cases_count_only_reminders_that_were_sent(make_inputs):
+    names = {1: "counted", 2: "dated", 3: "unclear", 5: "never reminded"}
+    rows = [invoice(name, on=offset, document_date=DAY) for name in names.values() for offset in range(4)]
+    rows += [invoice(name, "aa..", on=4, document_date=DAY) for name in names.values()]
+    ledger = [entry("counted", 3, updated_at=at(2)), entry("unclear", 2, route=3, updated_at=at(3))]
+    ledger += [entry("dated", 1, route=2, updated_at=at(offset)) for offset in (0, 2, 2)]
+    inputs = make_inputs(invoice_snapshots=rows, notice_ledger=ledger)
+    assert bag(ledger_cases(inputs.snapshots, inputs.ledger).drop("stage")) == bag(
+        [
+            *[(1, 1, True, False), (1, 2, True, False), (1, 3, True, False), (1, 4, False, True)],
+            *[(2, 1, True, False), (2, 2, False, False), (2, 2, True, False), (2, 3, False, True)],
+            (3, 2, True, True),
+        ]
     )
 
 
-def test_recommended_caps_recover_planted_effects(spark):
-    useful_reminders, draw = {1: 2, 3: 5}, random.Random(5)
-    waits = [
-        (route, "awaiting_receipt", wait_no, draw.random() < (0.4 if wait_no <= useful else 0.1))
-        for route, useful in useful_reminders.items()
-        for wait_no in range(1, 11)
-        for _ in range(1000)
-    ]
-    waits.append((1, "awaiting_decision", 1, True))
-    caps = recommend_caps(frame(spark, waits, "route int, stage string, wait_no int, advanced boolean"), RUN)
+def test_a_withheld_reminder_is_due_again_under_its_number(make_inputs):
+    checks = [(0, "a...", "withheld"), (0, "a...", " Sent"), (1, "a...", "withheld"), (2, "a...", None)]
+    checks += [(3, "a...", "sent"), (5, "aa..", "sent"), (6, "aa..", "sent")]
+    rows = [(number, "A", 1, *codes, action, at(offset)) for number, (offset, codes, action) in enumerate(checks)]
+    receipts = [("awaiting_receipt", *case) for case in [(1, True, False), (2, False, False), (2, True, True)]]
+    cases = trial_cases(make_inputs(reminder_trial=rows * 2).reminder_trial)
+    assert bag(cases.drop("route")) == bag([*receipts, ("awaiting_decision", 1, True, False)])
+
+
+def test_recommended_caps_recover_effects_planted_in_snapshots_and_ledger(make_inputs):
+    draw, rows, ledger = random.Random(5), [], []
+    for route, useful_reminders in {1: 2, 3: 9}.items():
+        for number in range(6000):
+            name, last_reminder = f"{route}/{number}", draw.choice((1, 3, 6, 11, 11, 11))
+            for wait in range(1, 13):
+                rows.append(invoice(name, on=wait, document_date=day(1)))
+                if draw.random() < (0.25 if wait <= min(useful_reminders, last_reminder) else 0.1):
+                    rows.append(invoice(name, "aaa.", on=wait + 1, document_date=day(1)))
+                    break
+            sent = min(wait, last_reminder)
+            ledger.append(entry(name, sent, route=route, updated_at=at(sent)))
+    rows += [invoice("undecided", "aa..", on=offset) for offset in (1, 2)]
+    ledger.append(entry("undecided", 0, 1, "aa..", updated_at=at(1)))
+    inputs = make_inputs(invoice_snapshots=rows, notice_ledger=ledger)
+    caps = recommend_caps(ledger_cases(inputs.snapshots, inputs.ledger), RUN)
     assert set(bag(caps, "route", "stage", "recommended_cap")) == {
         (1, "awaiting_receipt", 2),
-        (3, "awaiting_receipt", 5),
+        (3, "awaiting_receipt", 9),
         (1, "awaiting_decision", 3),
     }
 
 
 def test_caps_are_recommended_for_the_sample(spark, sample):
     rows = predictions.learn_reminder_caps(spark, sample).collect()
-    assert {row.route for row in rows} >= {1, 2, 3, 5}
-    assert all(1 <= row.recommended_cap <= row.current_cap and 0 < row.advance_rate < 1 for row in rows)
+    assert {(row.evidence, row.route) for row in rows} >= set(product(("trial", "ledger"), (1, 2, 3, 5)))
+    assert all(row.recommended_cap >= 1 and 0 < row.advance_rate < 1 for row in rows)
+    assert any(row.reminder_no > row.current_cap for row in rows if row.evidence == "trial")
