@@ -55,9 +55,11 @@ def exact_rows(data_dir: str, name: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The result has the statement's column names, types and rows."""
+    """The result has the statement's column names, types and rows, of which there are some."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(map(tuple, result.collect()), expected.fetchall())
+        rows = expected.fetchall()
+        assert rows, "two empty results prove nothing"
+        assert_same_rows(map(tuple, result.collect()), rows)
