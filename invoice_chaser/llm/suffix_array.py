@@ -48,18 +48,21 @@ def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarr
 
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of symbols whose last one is their only 0."""
-    bucket_offsets = offsets_of(np.bincount(symbols))
-    if np.diff(bucket_offsets).max() == 1:
+    n_symbols = int(symbols.max()) + 1
+    if n_symbols >= len(symbols) and np.bincount(symbols).max() == 1:
         return np.argsort(symbols)
     is_smaller = _classified(symbols)
     leftmost = np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1
     numbers = np.full(len(symbols), -1, np.int32)
     numbers[leftmost] = np.arange(len(leftmost))
 
+    # Each symbol's bucket has a part for its larger suffixes, and then one for its smaller ones.
+    part_sizes = np.bincount(2 * symbols.astype(np.intp) + is_smaller, minlength=2 * n_symbols)
+
     # Inducing from the leftmost smaller suffixes in any order sorts the substrings between them.
-    roughly = numbers[_induced(symbols, is_smaller, bucket_offsets, leftmost)]
-    names = _substring_names(symbols, leftmost, roughly[roughly >= 0])
-    return _induced(symbols, is_smaller, bucket_offsets, leftmost[_sorted_suffixes(names)])
+    roughly = numbers.take(_induced(symbols, is_smaller, part_sizes, leftmost))
+    names = _substring_names(symbols, leftmost, roughly.compress(roughly >= 0))
+    return _induced(symbols, is_smaller, part_sizes, leftmost.take(_sorted_suffixes(names)))
 
 
 def _classified(symbols: np.ndarray) -> np.ndarray:
@@ -75,48 +78,58 @@ def _substring_names(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
     is_new = run_starts(lengths)
     undecided, shift = np.flatnonzero(~is_new), 0
     while len(undecided):
-        differs = symbols[starts[undecided] + shift] != symbols[starts[undecided - 1] + shift]
-        is_new[undecided[differs]] = True
+        differs = symbols[shift:].take(starts.take(undecided)) != symbols[shift:].take(starts.take(undecided - 1))
+        is_new[undecided.compress(differs)] = True
         shift += 1
-        undecided = undecided[~differs & (lengths[undecided] > shift)]
+        undecided = undecided.compress(~differs & (lengths.take(undecided) > shift))
     ranks = np.cumsum(is_new) - 1
     names = np.empty(len(order), np.min_scalar_type(ranks[-1]))
     names[order] = ranks
     return names
 
 
-def _induced(symbols: np.ndarray, is_smaller: np.ndarray, bucket_offsets: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _induced(symbols: np.ndarray, is_smaller: np.ndarray, part_sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Place the seeds, induce the larger suffixes from the left, and then the smaller ones from the right."""
-    n_larger = np.bincount(symbols[~is_smaller], minlength=len(bucket_offsets) - 1)
-    part_sizes = np.column_stack([n_larger, np.diff(bucket_offsets) - n_larger]).ravel()
-    for_smaller = np.repeat(np.tile([False, True], len(n_larger)), part_sizes)
+    part_offsets = offsets_of(part_sizes)
+    for_smaller = np.repeat(np.arange(len(part_sizes)) & 1 == 1, part_sizes)
 
     # Slots that the first scan leaves empty hold the whole text, from which nothing is induced.
-    slots = np.where(for_smaller, 0, _AWAITED)
-    _append_to_buckets(slots, bucket_offsets[:-1] + n_larger, symbols, seeds)
-    _scan(slots, bucket_offsets[:-1].copy(), symbols, ~is_smaller)
-    slots[1:][for_smaller[1:]] = _AWAITED
-    _scan(slots[::-1], len(slots) - bucket_offsets[1:], symbols, is_smaller)
-    return slots
-
-
-def _scan(slots: np.ndarray, heads: np.ndarray, symbols: np.ndarray, is_wanted: np.ndarray) -> None:
-    """Pass over the slots, and put each suffix's predecessor into its bucket if that is of the wanted kind."""
-    induces = np.append(False, is_wanted[:-1])
-    done, reach = 0, 256
-    while done < len(slots):
-        stretch = slots[done : done + reach]
-        if stretch[gap := stretch.argmin()] == _AWAITED:
-            stretch = stretch[:gap]
-        _append_to_buckets(slots, heads, symbols, stretch[induces[stretch]] - 1)
-        done, reach = done + len(stretch), 256 + 2 * len(stretch)
-
-
-def _append_to_buckets(slots: np.ndarray, heads: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray) -> None:
-    """Put suffixes at the heads of their first symbols' buckets, in the order given, and advance those heads."""
-    buckets = symbols[suffixes]
-    order = buckets.argsort(kind="stable")
-    buckets = buckets[order].astype(np.intp)
-    places = heads[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)
-    slots[places] = suffixes[order]
-    np.maximum.at(heads, buckets, places + 1)
+    slots = np.where(for_smaller, np.int32(0), _AWAITED)
+    _Buckets(slots, part_offsets[1::2], symbols).append(seeds)
+    _Buckets(slots, part_offsets[:-1:2], symbols).scan(~is_smaller)
+    np.putmask(slots[1:], for_smaller[1:], _AWAITED)
+    mirrored = slots[::-1].copy()
+    _Buckets(mirrored, len(slots) - part_offsets[2::2], symbols).scan(is_smaller)
+    return mirrored[::-1]
+
+
+class _Buckets:
+    """Slots that are divided among the symbols, and filled from the given `heads` on."""
+
+    def __init__(self, slots: np.ndarray, heads: np.ndarray, symbols: np.ndarray):
+        self._slots, self._heads, self._symbols = slots, heads.copy(), symbols
+
+    def scan(self, is_wanted: np.ndarray) -> None:
+        """Pass over the slots, and append each suffix's predecessor if that is of the wanted kind."""
+        induces = np.append(False, is_wanted[:-1])
+        done, reach = 0, 256
+        while done < len(self._slots):
+            stretch = self._slots[done : done + reach]
+            if stretch[gap := stretch.argmin()] == _AWAITED:
+                stretch = stretch[:gap]
+            self.append(stretch.compress(induces.take(stretch)) - 1)
+            done, reach = done + len(stretch), 256 + 2 * len(stretch)
+
+    def append(self, suffixes: np.ndarray) -> None:
+        """Put suffixes into the buckets of their first symbols, in the order given."""
+        if not len(suffixes):
+            return
+        symbols = self._symbols.take(suffixes)
+        order = symbols.argsort(kind="stable")
+        symbols, is_edge = symbols.take(order), np.ones(len(order) + 1, bool)
+        np.not_equal(symbols[1:], symbols[:-1], out=is_edge[1:-1])
+        (edges,) = is_edge.nonzero()
+        buckets, counts = symbols.take(edges[:-1]).astype(np.intp), edges[1:] - edges[:-1]
+        heads = self._heads.take(buckets)
+        self._slots[(heads - edges[:-1]).repeat(counts) + np.arange(len(order))] = suffixes.take(order)
+        self._heads[buckets] = heads + counts
