@@ -17,7 +17,7 @@ from invoice_chaser.scratch import Scratch
 ROW_KEY = ["key_id", "key_hash"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_PARTITIONS_PER_NARROW_FILE = 16
+_PARTITIONS_PER_NARROW_FILE = 8
 _LINKS_PER_TASK = 1_000_000
 
 
