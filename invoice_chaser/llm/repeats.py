@@ -41,7 +41,7 @@ class RepeatSearch:
     """The least length of a repeat, and about how many bytes one suffix array holds."""
 
     min_bytes: int = 200
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 18
 
     def __post_init__(self):
         if not _WORD_BYTES <= self.min_bytes <= min(self.shard_bytes, _WINDOWS_AT_ONCE):
