@@ -31,6 +31,7 @@ from invoice_chaser.operators.skew import per_key
 
 N_TOKENS = 128
 MIN_DEPTH = 9
+MAX_LEVELS_PER_STEP = 3
 
 # A pair is looked at in full unless its tokens agree this many standard deviations less than the threshold asks.
 SCREEN_DEVIATIONS = 4.5
@@ -61,8 +62,8 @@ class ChosenPaths:
             raise ValueError(f"settings out of range: {self}")
 
     def depth(self, n_sets: int) -> int:
-        """The odd level on which all nodes are compared, in several tiles if they are still large."""
-        return max(MIN_DEPTH, (n_sets // self.leaf_size).bit_length() | 1)
+        """The level on which all nodes are compared, in several tiles if they are still large."""
+        return max(MIN_DEPTH, (n_sets // self.leaf_size).bit_length())
 
     def trees(self, depth: int) -> int:
         """How many trees of that depth reach the recall, whatever share of a pair's tokens happen to agree."""
@@ -157,18 +158,23 @@ class _Forest:
     def _tiled(self, members: DataFrame) -> DataFrame:
         return tiled(members, "doc_id", self.settings.leaf_size)
 
-    def _children(self, members: DataFrame) -> DataFrame:
-        """Move members, which bring their `tokens`, one level down."""
-        chance = F.pmod(F.xxhash64("group", F.lit(self.settings.seed)), 1000) / 1000
-        branches = F.sequence(F.lit(1), F.floor(chance + 1 / self.settings.threshold))
-        choice = F.xxhash64("group", "branch", F.lit(self.settings.seed))
-        token = F.get("tokens", F.pmod(choice, N_TOKENS).cast("int"))
-        branched = members.withColumn("branch", F.explode(branches))
-        return branched.withColumn("group", F.xxhash64(choice, token)).drop("branch")
+    def _children(self, nodes: Column) -> Column:
+        """The nodes one level below an array of nodes that a set reaches with its `tokens`."""
+        seed = F.lit(self.settings.seed)
+
+        def child(node: Column, branch: Column) -> Column:
+            choice = F.xxhash64(node, branch, seed)
+            return F.xxhash64(choice, F.get("tokens", F.pmod(choice, N_TOKENS).cast("int")))
+
+        def all_children(node: Column) -> Column:
+            branches = F.floor(F.pmod(F.xxhash64(node, seed), 1000) / 1000 + 1 / self.settings.threshold)
+            return F.transform(F.sequence(F.lit(1), branches), lambda branch: child(node, branch))
+
+        return F.flatten(F.transform(nodes, all_children))
 
     def _with_first_nodes(self, sets: DataFrame, trees: int) -> DataFrame:
         """The sets that share a node on the first level, with all such `nodes`: `group`, `weight` and `pivot`."""
-        members = self._children(sets.withColumn("group", F.explode(F.sequence(F.lit(1), F.lit(trees)))))
+        members = sets.withColumn("group", F.explode(self._children(F.sequence(F.lit(1), F.lit(trees)))))
         node = F.struct("group", F.sum("weight").alias("weight"), F.min("doc_id").alias("pivot"))
         nodes = per_key(members, ["group"], F.count("*").alias("size"), node.alias("node")).where(F.col("size") > 1)
         shared = members.join(nodes, "group").groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
@@ -193,17 +199,22 @@ class _Forest:
         return self._confirmed(followers.drop("pivot").union(followers.drop("doc_id").distinct()))
 
     def _leaves(self, members: DataFrame, tokens: DataFrame, depth: int) -> DataFrame:
-        """Branch, two levels at a time, until nodes are small but for their main label; return those `weighed`."""
-        leaves = []
-        for level in range(1, depth + 1, 2):
+        """Branch until nodes are small but for their main label, and return those nodes' members `weighed`.
+
+        Nodes that are still large far down shrink slowly, so they are weighed only every few levels.
+        """
+        leaves, level = [], 1
+        while True:
             members = self.work.keep_narrow(weighed(members))
             is_leaf = (F.col("other_weight") <= self.settings.leaf_size) | F.lit(level == depth)
             leaves.append(members.where(is_leaf))
             if (large := members.where(~is_leaf)).isEmpty():
-                break
-            below = self._children(self._children(large.join(tokens, "doc_id")))
-            members = self.work.keep_narrow(below.select("doc_id", "weight", "label", "group"))
-        return reduce(DataFrame.unionByName, leaves)
+                return reduce(DataFrame.unionByName, leaves)
+            nodes = F.array("group")
+            for _ in range(min(level, MAX_LEVELS_PER_STEP, depth - level)):
+                nodes, level = self._children(nodes), level + 1
+            below = large.join(tokens, "doc_id").select("doc_id", "weight", "label", F.explode(nodes).alias("group"))
+            members = self.work.keep_narrow(below)
 
     def _screened(self, tiles: DataFrame) -> DataFrame:
         """Compare all pairs of each tile by their tokens, and return the groups that the promising pairs form.
