@@ -87,9 +87,10 @@ def recommend_caps(cases: DataFrame, params: RunParams, reminder_cost: float = 0
     `advance_rate` is the chance of moving on by the next run after the reminder, and `baseline_rate`
     that chance without it. Left alone, an invoice waits 1 / `baseline_rate` more runs, so the difference
     of the two rates times that wait is `runs_saved`. `recommended_cap` is the number up to which the
-    savings, less `reminder_cost` runs for each reminder, add up to the most. It is at least 1, can lie
-    above the current cap, and stays the current one where no invoice ever went without a reminder.
-    All windows run over the few rows left after counting.
+    savings add up to the most, less `reminder_cost` runs for each reminder and less their
+    `standard_error`, so that chance alone buys no reminder. It is at least 1, can lie above the current
+    cap, and stays the current one where no invoice ever went without a reminder. All windows run over
+    the few rows left after counting.
     """
     sent, advanced = F.col("sent"), F.col("advanced")
     counts = cases.groupBy("route", "stage", "reminder_no").agg(
@@ -108,16 +109,22 @@ def recommend_caps(cases: DataFrame, params: RunParams, reminder_cost: float = 0
         of_all_routes = shrunk(hits, tries, ["stage", "reminder_no"], F.col("stage_baseline"))
         return shrunk(hits, tries, ["route", "stage", "reminder_no"], of_all_routes)
 
+    def variance(share: str, tries: str) -> Column:
+        return F.col(share) * (1 - F.col(share)) / (F.col(tries) + PRIOR_CASES)
+
     hits, tries = (F.sum(name).over(Window.partitionBy("stage")) for name in ("advanced_alone", "left_alone"))
     rates = {"advance_rate": rate("advanced", "reminders"), "baseline_rate": rate("advanced_alone", "left_alone")}
     cap = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, params.receipt_cap).otherwise(params.decision_cap)
     series = Window.partitionBy("route", "stage")
-    net_gain = F.sum(F.col("reminders") * (F.col("runs_saved") - reminder_cost)).over(series.orderBy("reminder_no"))
+    noise = F.sqrt(variance("advance_rate", "reminders") + variance("baseline_rate", "left_alone"))
+    sure_gain = F.col("runs_saved") - F.col("standard_error") - reminder_cost
+    net_gain = F.sum(F.col("reminders") * sure_gain).over(series.orderBy("reminder_no"))
     return (
         counts.withColumn("stage_baseline", F.when(tries > 0, (hits + 1) / (tries + 2)))
         .withColumns(rates)
         .where(F.col("reminders") > 0)
         .withColumn("runs_saved", F.col("advance_rate") / F.col("baseline_rate") - 1)
+        .withColumn("standard_error", noise / F.col("baseline_rate"))
         .withColumns({"net_gain": net_gain, "current_cap": cap})
         .withColumn("recommended_cap", F.coalesce(F.max_by("reminder_no", "net_gain").over(series), "current_cap"))
         .drop("stage_baseline", "net_gain")
