@@ -50,7 +50,8 @@ def raw_lists(inputs):
 
 
 def contents(store):
-    return {name: bag(table.read()) for name, table in vars(store).items() if isinstance(table, Table)}
+    tables = {name: table for name, table in vars(store).items() if isinstance(table, Table)}
+    return {name: sorted(map(repr, table.read().collect())) for name, table in tables.items()}
 
 
 def published(folder):
