@@ -27,6 +27,7 @@ EXAMPLES = [
     "https://nobody:made-up@example.com",
 ]
 NEAR_MISSES = ["token: token: abcdef", "secret=short", "paſſword=abcdefg", HEX[1:], HEX.upper(), ACCESS[:-1], "İ🙂é"]
+NEAR_MISSES += ["-----BEGIN PUBLIC KEY-----"]
 
 
 def brute_force(text):
@@ -60,6 +61,7 @@ def test_spans_are_those_of_a_full_scan(spark):
     rows = [*enumerate(texts), (None, ACCESS), (0, HEX), (0, HEX)]
     found = [(row.doc_id, tuple(map(tuple, row.spans))) for row in find_secrets(documents(spark, rows)).collect()]
     assert bag(found) == bag((doc_id, brute_force(text)) for doc_id, text in rows)
+    assert not any(map(brute_force, NEAR_MISSES))
     assert {kind for _, spans in found for _, _, kind in spans} == {rule.kind for rule in RULES}
 
 
