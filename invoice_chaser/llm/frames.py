@@ -48,7 +48,7 @@ def lasting(rows: DataFrame) -> DataFrame:
 def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
     """The `connected_components` of stored links between longs.
 
-    Each task first contracts a bounded share of the links by itself, which saves most rounds of shuffles.
+    Each task first contracts a bounded share of the links by itself, which saves most of the shuffles.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -82,11 +82,13 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def unboxed(rows: DataFrame, text: Column) -> DataFrame:
-    """The documents of a `boxed` frame with a new text. Their `n_chars`, if they have one, follows it."""
+    """The documents of a `boxed` frame with a new text. Their `n_chars`, if they have one, follows a change."""
     row = F.col("row").withField("text", F.col("text"))
     fields = rows.schema["row"].dataType
     if "n_chars" in fields.names:
-        row = row.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
+        unchanged = F.col("text").eqNullSafe(F.col("row.text"))
+        n_chars = F.length("text").cast(fields["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(unchanged, F.col("row.n_chars")).otherwise(n_chars))
     return rows.select("row", text.alias("text")).select(row.alias("row")).select("row.*")
 
 

@@ -31,8 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_left(spark, tokenizer):
     cleaned |= {6: long, None: "a"}
     texts = {3: f"{cleaned[3]}{passage}", 4: f"{passage}{cleaned[4]}", 5: "a password=made-up"}
     rows = [*(cleaned | texts).items(), (2, edited(original, 1, 2)), (6, long), (7, None), (8, ""), (9, "123")]
-    docs = spark.createDataFrame([(*row, "en" if row[0] else None, None, None) for row in rows], SCHEMAS["documents"])
-    docs, counts = with_clashes(docs), []
+    rows = [(doc_id, text, "en" if doc_id else None, None, len(text) if text else None) for doc_id, text in rows]
+    docs, counts = with_clashes(spark.createDataFrame(rows, SCHEMAS["documents"])), []
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialized(stage(spark, docs, "unused"))
