@@ -216,13 +216,16 @@ def _shard_spans(segments: pa.Array, copies: np.ndarray, window: int) -> tuple[n
     """
     data, offsets = flat_bytes(segments)
     data, offsets = np.insert(data, offsets[1:], _SEPARATOR), offsets + np.arange(len(offsets))
-    suffixes, owners = suffix_array(data), owners_of(offsets)
-    windows = np.cumsum(permuted_common_prefixes(data, suffixes)[suffixes] < window)
-    is_repeated = np.empty(len(data), bool)
-    is_repeated[suffixes] = (np.bincount(windows, copies[owners[suffixes]]) > 1)[windows]
-    is_repeated &= np.arange(len(data)) + window < offsets[1:][owners]
+    suffixes = suffix_array(data)
+    like_previous = (permuted_common_prefixes(data, suffixes) >= window).take(suffixes)
+    is_repeated = np.repeat(copies > 1, np.diff(offsets))
+    is_repeated[suffixes.compress(like_previous | np.roll(like_previous, -1))] = True
+
+    # The last suffixes of a segment reach its separator, and begin with no window.
+    sizes = np.column_stack([np.diff(offsets) - window, np.full(len(copies), window)])
+    is_repeated &= np.repeat(np.tile([True, False], len(copies)), sizes.ravel())
     starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-    owners = owners[starts]
+    owners = np.searchsorted(offsets, starts, "right") - 1
     return owners, starts - offsets[owners], ends + window - 1 - offsets[owners]
 
 

@@ -117,16 +117,18 @@ class _Buckets:
             stretch = self._slots[done : done + reach]
             if stretch[gap := stretch.argmin()] == _AWAITED:
                 stretch = stretch[:gap]
-            self.append(stretch.compress(induces.take(stretch)) - 1)
+            stretch = stretch.astype(np.intp)
+            self.append(stretch.compress(induces[stretch]) - 1)
             done, reach = done + len(stretch), 256 + 2 * len(stretch)
 
     def append(self, suffixes: np.ndarray) -> None:
         """Put suffixes into the buckets of their first symbols, in the order given."""
         if not len(suffixes):
             return
-        symbols = self._symbols.take(suffixes)
+        symbols = self._symbols[suffixes]
         order = symbols.argsort(kind="stable")
-        symbols, is_edge = symbols.take(order), np.ones(len(order) + 1, bool)
+        symbols, is_edge = symbols[order], np.empty(len(order) + 1, bool)
+        is_edge[0] = is_edge[-1] = True
         np.not_equal(symbols[1:], symbols[:-1], out=is_edge[1:-1])
         (edges,) = is_edge.nonzero()
         buckets, counts = symbols.take(edges[:-1]).astype(np.intp), edges[1:] - edges[:-1]
