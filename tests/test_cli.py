@@ -6,7 +6,7 @@ from invoice_chaser import schemas
 from invoice_chaser.cli import main
 from invoice_chaser.queries import catalog
 from tests.comparing import bag
-from tests.rows import day, exported, invoice, order
+from tests.rows import at, day, event, exported, invoice, item, order
 from tests.workbooks import text_rows, workbook
 
 
@@ -24,8 +24,8 @@ def test_days_are_run_caught_up_and_corrected(make_inputs, store, tmp_path, caps
         f"--exceptions={waiting.path('exception_suppliers')}",
     ]
 
-    def run(command, at, *options):
-        main([command, f"--store={store.root}", f"--at={at}", f"--settings={tmp_path}/settings.toml", *options])
+    def run(command, time, *options):
+        main([command, f"--store={store.root}", f"--at={time}", f"--settings={tmp_path}/settings.toml", *options])
 
     main(["init", f"--store={store.root}", "--as-of=2024-01-14"])
     run("run-day", "2024-01-15T08:00", f"--export={waiting.path('invoice_export')}", *lists)
@@ -43,6 +43,12 @@ def test_days_are_run_caught_up_and_corrected(make_inputs, store, tmp_path, caps
     main(["update-history", f"--store={store.root}"])
     assert bag(store.status_history.read(), "stage") == bag([("awaiting_receipt",), ("settled",)])
 
+    queued = make_inputs(notice_queue=[item(1, "B", queued_at=at(2))], delivery_log=[event(1, 1, "bounced")])
+    run("record-queue", "2024-01-17T08:00", f"--items={queued.path('notice_queue')}")
+    assert bag(store.ledger.read(), "document") == bag(["A", "B"])
+    run("reconcile-deliveries", "2024-01-17T08:00", f"--log={queued.path('delivery_log')}", f"--output={tmp_path}/lost")
+    assert bag(store.ledger.read(), "document") == bag(["A"])
+
     main(["unused-folders", f"--store={store.root}"])
     assert f"{store.root}/ledger/" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="already has a ledger"):
