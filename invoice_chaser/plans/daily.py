@@ -62,7 +62,7 @@ def plan_pass(
     store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days: Collection[date] = ()
 ) -> WorklistPlan:
     """Route the run day, or several `days`, against the ledger version before them."""
-    opening = store.ledger.read_with_seals(store.ledger.day_before(min(days, default=params.run_date)))
+    opening = store.ledger.read_with_seals(Progress(store).starting_version(min(days, default=params.run_date)))
     return WorklistPlan(snapshots, opening, directory, params, days)
 
 
@@ -116,7 +116,7 @@ def send_notices(store: Store, plan: WorklistPlan) -> Draft:
     day, and each day that has only such notices gets a version too.
     """
     run_days, params, progress = plan.days, plan.params, Progress(store)
-    start = store.ledger.day_before(run_days[0])
+    start = progress.starting_version(run_days[0])
     queue_days = [day for day in progress.unrecorded_days(start) if day <= run_days[-1]]
     queued = progress.unrecorded(start, run_days[-1])
     days = sorted({*run_days, *(day for day in queue_days if day > start)})

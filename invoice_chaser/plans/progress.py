@@ -60,6 +60,20 @@ class Progress:
         bounced = self._store.bounced_items
         return items.join(bounced.read(), "item_id", "left_anti") if bounced.days() else items
 
+    def starting_version(self, before: date | None = None, afresh: bool = False) -> date:
+        """The day of the newest version, of all or `before` a day, that new work can build on.
+
+        Versions since the last run hold only queued notices. They are passed over if a notice has come
+        late for them, since it can displace one that they count, and always if the work is done `afresh`.
+        """
+        earlier = [day for day in self._versions if before is None or day < before]
+        if not earlier:
+            raise LookupError(f"{self._store.ledger.path} has no version to start from")
+        last_run = max({earlier[0], *self.run_days.intersection(earlier)})
+        lacking = self.unrecorded_days(earlier[-1])
+        current = [] if afresh else [day for day in earlier if not lacking or day < lacking[0]]
+        return max([last_run, *current])
+
     def first_day_to_record(self, snapshot_days: Collection[date]) -> date | None:
         """From when the ledger must be worked to take in all queued notices; None if it has them.
 

@@ -61,12 +61,8 @@ def record_journal(store: Store, *, version_per_day: bool = False, afresh: bool
 
     The job starts from the last version that they leave right, or if `afresh`, from that of the last run.
     """
-    progress, versions = Progress(store), store.ledger.days()
-    if not versions:
-        raise LookupError(f"{store.ledger.path} has no version to start from")
-    start, lacking = max({versions[0], *progress.run_days}), progress.unrecorded_days(versions[-1])
-    if not afresh:
-        start = max([start, *(day for day in versions if not lacking or day < lacking[0])])
+    progress = Progress(store)
+    start = progress.starting_version(afresh=afresh)
     days = sorted({max(day, start + timedelta(days=1)) for day in progress.unrecorded_days(start)})
     for day in days if version_per_day else days[-1:]:
         merged = merge_notices(store.ledger.read_with_seals(start), progress.unrecorded(start, day))

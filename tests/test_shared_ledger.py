@@ -70,6 +70,15 @@ def test_queued_notices_count_toward_the_caps_and_steer_later_runs(spark, make_i
     assert bag(store.outbox.read([DAY]), "item_id", "document") == bag(messages)
 
 
+def test_a_late_rival_for_a_day_without_a_run_counts_once(make_inputs):
+    inputs = make_inputs(notice_queue=[item(1, "A", route=3), item(2, "A", "aa..")])
+    store = store_with_ledger(inputs, RUN)
+    queue.record_queue(store, inputs.queue.where("item_id = 1"))
+    store.journal.add(inputs.queue)
+    ledger = daily.advance_ledger(store, inputs.snapshots, directory(inputs), RUN.on(day(1)))
+    assert bag(ledger, *STATE) == bag([("A", False, 0, 1, at(0))])
+
+
 def test_an_earlier_day_is_worked_or_refused_and_an_expired_one_blocks_corrections(make_inputs):
     rows = [invoice("first", "e..."), invoice("second", "e...", on=1), invoice("third", on=2)]
     inputs = make_inputs(invoice_snapshots=rows, invoice_export=[exported(invoice("first"))])
