@@ -21,6 +21,8 @@ WINDOW_BYTES = 96
 WINDOWS_AT_ONCE = 1024
 EXCERPT_CHARS = 8 * WINDOW_BYTES
 
+_OVERSAMPLING = 3
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -57,8 +59,12 @@ def fit_language_model(
     Rows without a language or without a letter teach nothing; if no others exist, no language is learned.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     draw = F.xxhash64("text", F.lit(seed))
+
+    # Only a language's lowest draws can make the sample, so the others never travel to the task that ranks them.
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_docs)
+    may_rank = (draw / 2.0**64 + 0.5) * F.col("count") < _OVERSAMPLING * docs_per_language
+    labelled = labelled.join(F.broadcast(sizes), "lang").where(may_rank & _has_letter(F.col("text")))
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
     excerpts = labelled.select("lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS).alias("text"))
     ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
