@@ -5,7 +5,10 @@ Every other pair of bytes is a certain cut, so a piece falls into fragments that
 independently and whose ids are then concatenated.
 """
 
+import heapq
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,6 +20,9 @@ from invoice_chaser.llm.arrays import flat_bytes, offsets_of
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {code: code for code in _PRINTABLE} | dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
 
+# A sweep costs a fragment's whole length for one kind of merge. Words need fewer sweeps than this.
+MAX_SWEEPS = 64
+
 
 def spelled_bytes(spelling: str) -> bytes:
     """The bytes that a string in the byte-level alphabet stands for."""
@@ -65,7 +71,9 @@ class MergeTable:
         """Apply each fragment's best merge until none is left. A token's id lands on its first byte, -1 elsewhere."""
         no_merge = len(self._pairs)
         places, result = np.arange(len(ids)), np.full(len(ids), -1, np.int32)
-        while len(ids):
+        for _ in range(MAX_SWEEPS):
+            if not len(ids):
+                break
             ranks = self._pairs.get_indexer(ids << 32 | np.roll(ids, -1))
             ranks[(ranks < 0) | ends_fragment] = no_merge
             offsets = np.append(0, np.flatnonzero(ends_fragment) + 1)
@@ -79,8 +87,39 @@ class MergeTable:
             goes_on[lefts + 1] = False
             remaining = np.flatnonzero(goes_on)
             ids, ends_fragment, places = ids[remaining], ends_fragment[remaining], places[remaining]
+        for first, end in pairwise(np.append(0, np.flatnonzero(ends_fragment) + 1)):
+            result[places[first:end]] = self._merge_long_fragment(ids[first:end].tolist())
         return result
 
+    def _merge_long_fragment(self, parts: list[int]) -> list[int]:
+        """Finish one fragment from a heap of its pairs. A token's id lands on its first part, -1 elsewhere."""
+        # The parts are linked in a ring, closed by a -1 that merges with nothing.
+        ids, ranks, heap = [*parts, -1], self._ranks, []
+        before, after = list(range(-1, len(parts))), [*range(1, len(ids)), 0]
+
+        def rank_at(left: int) -> int | None:
+            return ranks.get(ids[left] << 32 | ids[after[left]])
+
+        def offer(left: int) -> None:
+            if (rank := rank_at(left)) is not None:
+                heapq.heappush(heap, (rank, left))
+
+        for left in range(len(parts)):
+            offer(left)
+        while heap:
+            rank, left = heapq.heappop(heap)
+            if rank_at(left) == rank:
+                right = after[left]
+                ids[left], ids[right] = int(self._merged_ids[rank]), -1
+                after[left], before[after[right]] = after[right], left
+                offer(before[left])
+                offer(left)
+        return ids[:-1]
+
+    @cached_property
+    def _ranks(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
 
 def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
     """Of pairs that start at consecutive places, as in 'aaaa', every second one from the left."""

@@ -38,6 +38,11 @@ def test_odd_texts(codec, tokenizer):
     assert_like_the_library(codec, tokenizer, ODD_TEXTS)
 
 
+def test_very_long_unbroken_words(codec, tokenizer):
+    letters = "".join(np.random.default_rng(0).choice(list("aeilnorst"), 300_000))
+    assert_like_the_library(codec, tokenizer, [letters, "a cat", f"{letters[:900]}{'e' * 501} {letters[900:2000]}"])
+
+
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text("aeilnst' .1É"), min_size=1))
 def test_any_texts(codec, tokenizer, texts):
