@@ -19,9 +19,15 @@ SQL_DEFAULTS = {
     ),
 }
 
-# Settings that can only be made when a session starts. One run compiles more classes than Spark's
-# default cache holds, so a series of runs would compile them all again each time.
-START_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+# Settings that can only be made when a session starts.
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # One run compiles more classes than Spark's default cache holds, so a series of runs would
+    # compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 MAX_CONCURRENT_JOBS = 8
 
