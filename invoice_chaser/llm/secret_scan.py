@@ -19,9 +19,9 @@ _CHUNK_CHARS = 1024
 
 @dataclass(frozen=True)
 class Rule:
-    """One kind of secret: `group` of the leftmost non-overlapping matches, if it has `min_chars` characters.
+    """One kind of secret: the leftmost non-overlapping matches whose `group` has `min_chars` characters.
 
-    The group must end where the match ends, and a match must not be empty.
+    The group is the secret itself. It must end where the match ends, and a match must not be empty.
     """
 
     kind: str
@@ -56,8 +56,9 @@ RULES = BASE_RULES + FORMAT_RULES
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """For each row: `doc_id` and its `spans`, each with `start`, exclusive `end` and `kind`.
+    """For each row: `doc_id` and its `spans`, each with `start`, exclusive `end`, `kind` and `secret_start`.
 
+    A span is a whole match, such as a name with its assigned value, which begins at `secret_start`.
     Places count code points from 0. Spans of different kinds can overlap; they are ordered by start,
     and then as the rules are. A null or empty text has none, and a long one is searched in full.
     Rows are verified one by one, so null and repeated ids do no harm.
@@ -66,13 +67,14 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[REDACTED]") -> DataFrame:
-    """The rows with all columns, and one placeholder for each run of text that `find_secrets` covers.
+    """The rows with all columns, and one placeholder for each run of text that the secrets of `find_secrets` cover.
 
-    Texts without a secret, null ones included, stay as they are.
+    The name in front of an assigned value stays. So do texts without a secret, null ones included.
     """
-    text, spans = F.col("row.text").cast("string"), F.col("spans")
-    redacted = F.when(F.size(spans) > 0, F.array_join(_outside(text, spans), placeholder)).otherwise(text)
-    return unboxed(_with_spans(docs, rules), redacted)
+    text = F.col("row.text").cast("string")
+    secrets = F.sort_array(F.transform("spans", lambda span: span.withField("start", span["secret_start"])))
+    redacted = bound(secrets, lambda ordered: F.array_join(_outside(text, ordered), placeholder))
+    return unboxed(_with_spans(docs, rules), F.when(F.size("spans") > 0, redacted).otherwise(text))
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -96,18 +98,22 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
     """A rule's spans in a text. Their places follow from the lengths of the matches and of the gaps between."""
     pattern = F.lit(rule.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+    def span(match: Column, end: Column) -> Column:
+        fields = {"start": end - F.length(match), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def placed(secrets: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(secrets))
-        steps = F.zip_with(gaps, F.regexp_extract_all(text, pattern, 0), lambda gap, own: F.length(gap) + F.length(own))
-        spans = F.zip_with(secrets, _running(steps, operator.add), span)
-        long_enough = F.filter(spans, lambda own: own["end"] - own["start"] >= rule.min_chars)
-        return F.when(F.size(secrets) > 0, long_enough).otherwise(F.array())
+    def with_secret(own: Column, secret: Column) -> Column:
+        return own.withField("secret_start", own["end"] - F.length(secret))
 
-    return bound(F.regexp_extract_all(text, pattern, rule.group), placed)
+    def placed(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, own: F.length(gap) + F.length(own))
+        spans = F.zip_with(matches, _running(steps, operator.add), span)
+        spans = F.zip_with(spans, F.regexp_extract_all(text, pattern, rule.group), with_secret)
+        long_enough = F.filter(spans, lambda own: own["end"] - own["secret_start"] >= rule.min_chars)
+        return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
+
+    return bound(F.regexp_extract_all(text, pattern, 0), placed)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

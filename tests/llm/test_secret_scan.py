@@ -32,12 +32,12 @@ NEAR_MISSES += ["-----BEGIN PUBLIC KEY-----"]
 
 def brute_force(text):
     found = [
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(), number, match.end(), rule.kind, match.start(rule.group))
         for number, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
     ]
-    return tuple((start, end, kind) for start, _, end, kind in sorted(found))
+    return tuple((start, *rest) for start, _, *rest in sorted(found))
 
 
 def test_queries_name_the_mandatory_trigrams():
@@ -62,13 +62,14 @@ def test_spans_are_those_of_a_full_scan(spark):
     found = [(row.doc_id, tuple(map(tuple, row.spans))) for row in find_secrets(documents(spark, rows)).collect()]
     assert bag(found) == bag((doc_id, brute_force(text)) for doc_id, text in rows)
     assert not any(map(brute_force, NEAR_MISSES))
-    assert {kind for _, spans in found for _, _, kind in spans} == {rule.kind for rule in RULES}
+    assert {kind for _, spans in found for _, _, kind, _ in spans} == {rule.kind for rule in RULES}
 
 
 def test_overlapping_secrets_get_one_placeholder(spark):
     changes = {
         f"🙂 token=x{HEX}x, {ACCESS}{HEX[10:]}{HEX}": "🙂 token=#, #",
         f"{HEX} {'é' * 3000}\n" * 300: f"# {'é' * 3000}\n" * 300,
+        f"https://{HEX}:made-up@example.com": "https://#:#@example.com",
         "clean": "clean",
         "": "",
         None: None,
@@ -79,7 +80,7 @@ def test_overlapping_secrets_get_one_placeholder(spark):
 
 def test_digest_covers_the_base_rules_and_no_python_runs(spark, tmp_path):
     documents(spark, [(1, f"eyJx.eyJy.z token={HEX}"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    found, base = queries.document_secrets(spark, str(tmp_path)), "assign:18:42,hex:18:42"
+    found, base = queries.document_secrets(spark, str(tmp_path)), "assign:12:42,hex:18:42"
     assert bag(found) == bag(
         [(1, 1, 0, 1, sha256(base.encode()).hexdigest(), f"jwt:0:11,{base}"), (2, 0, 0, 0, sha256().hexdigest(), "")]
     )
