@@ -109,6 +109,19 @@ def send_alerts(store: Store, plan: WorklistPlan) -> DataFrame:
     return store.alerts.replace_days(plan.days, notices.render_alerts(repeat_copies(plan.misses), plan.params))
 
 
+def store_steps(store: Store, plan: WorklistPlan) -> None:
+    """Replace the alerts and the rows of the steps before the worklist, and then the counts of all steps."""
+    order_matches, supplier_matches, *_ = concurrently(
+        store.spark,
+        lambda: store_order_matches(store, plan),
+        lambda: store_supplier_matches(store, plan),
+        lambda: send_alerts(store, plan),
+        lambda: store_lookup_requests(store, plan),
+        lambda: store_addressed_items(store, plan),
+    )
+    store.step_counts.replace_days(plan.days, plan.row_counts_with(order_matches, supplier_matches))
+
+
 def send_notices(store: Store, plan: WorklistPlan) -> Draft:
     """Replace the messages, alerts and audit rows, and every step's rows and counts; return the next versions.
 
@@ -145,16 +158,7 @@ def send_notices(store: Store, plan: WorklistPlan) -> Draft:
             lambda: replace_own(store.audit, notices.audit_rows(items)),
         )[0]
 
-    return concurrently(
-        store.spark,
-        notify,
-        lambda: send_alerts(store, plan),
-        lambda: store_lookup_requests(store, plan),
-        lambda: store_addressed_items(store, plan),
-        lambda: store_order_matches(store, plan),
-        lambda: store_supplier_matches(store, plan),
-        lambda: store.step_counts.replace_days(run_days, plan.row_counts()),
-    )[0]
+    return concurrently(store.spark, notify, lambda: store_steps(store, plan))[0]
 
 
 def report_on(store: Store, plan: WorklistPlan, draft: Draft) -> None:

@@ -85,9 +85,9 @@ class WorklistPlan:
     def supplier_matches(self) -> DataFrame:
         return lookups.match_by_supplier(lookups.supplier_requests(self.routed), self._buyers)
 
-    @property
+    @cached_property
     def misses(self) -> DataFrame:
-        return lookups.lookup_misses(self.routed, self._numbered_orders, self._supplier_orders)
+        return self.scratch.keep(lookups.lookup_misses(self.routed, self._numbered_orders, self._supplier_orders))
 
     @cached_property
     def worklist(self) -> DataFrame:
@@ -106,15 +106,22 @@ class WorklistPlan:
         """Leave out of all steps the invoices and days that `still_open` drops."""
         self.worklist = self.scratch.keep(still_open(self.worklist))
         self.routed = self.scratch.keep(still_open(self.routed))
+        vars(self).pop("misses", None)
 
     def row_counts(self) -> DataFrame:
         """Per day, step and route, the rows that the step hands on and their distinct invoices."""
         by_order = lookups.warehouses_by_order(self.routed, self._numbered_orders)
-        by_supplier = {"route": F.lit(Route.BY_SUPPLIER), "copies": F.lit(1)}
+        return self._count_steps(by_order, self.supplier_matches)
+
+    def row_counts_with(self, order_matches: DataFrame, supplier_matches: DataFrame) -> DataFrame:
+        """The `row_counts` of a run that has stored its matches in full, which need not be joined again."""
+        return self._count_steps(order_matches.withColumn("copies", F.lit(1)), supplier_matches)
+
+    def _count_steps(self, by_order: DataFrame, by_supplier: DataFrame) -> DataFrame:
         steps = {
             "routed": self.routed,
             "order_matches": by_order.withColumn("route", F.lit(Route.BY_ORDER)),
-            "supplier_matches": self.supplier_matches.withColumns(by_supplier),
+            "supplier_matches": by_supplier.withColumns({"route": F.lit(Route.BY_SUPPLIER), "copies": F.lit(1)}),
             "misses": self.misses,
             "worklist": self.worklist,
         }
