@@ -5,9 +5,15 @@ pass concatenates the signs of random projections into a key, sorts all vectors
 each with a window of its successors. The verified pairs of all passes are united into groups. A
 window can't hold all partners of a vector in a large group, so the links within each group are then
 counted exactly.
+
+Vectors that share a key prefix in a pass form a *range*. One that is too crowded for a window is
+compared in full, in tiles. So a pair is found if it shares a range in any pass, and the chance of that
+depends on its angle alone, not on how many vectors lie around it. Where the measured crowding makes it
+cheaper, the prefix is lengthened, and further passes keep that chance up.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +30,7 @@ from invoice_chaser.llm.frames import (
     lasting,
     one_vector_per_id,
 )
-from invoice_chaser.llm.tasks import Columns, map_batches, map_groups
+from invoice_chaser.llm.tasks import Columns, map_batches, map_groups, map_partitions
 from invoice_chaser.llm.tiles import sides, tiled, weighed
 from invoice_chaser.operators.skew import per_key
 
@@ -45,12 +51,19 @@ class ProjectionPasses:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.window <= self.block_size):
             raise ValueError(f"settings out of range: {self}")
 
-    def passes(self, n_vectors: int) -> int:
-        """How many passes reach the recall, if a pair must share the key bits that leave half a window of vectors."""
-        bits = max(1.0, math.log2(1 + 2 * n_vectors / self.window))
+    def prefix_bits(self, n_vectors: int) -> int:
+        """The length of the key prefix that leaves evenly spread vectors in ranges of half a window at most."""
+        return max(1, math.ceil(math.log2(1 + 2 * n_vectors / self.window)))
+
+    def passes_for_prefix(self, bits: int) -> int:
+        """How many passes reach the recall, if a pair must share so many key bits in one of them."""
         found = (1 - math.acos(self.threshold) / math.pi) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found))
 
+    def passes(self, n_vectors: int) -> int:
+        """How many passes are made before the crowding is measured."""
+        return self.passes_for_prefix(self.prefix_bits(n_vectors))
+
 
 def embedding_groups(vectors: DataFrame, settings: ProjectionPasses = ProjectionPasses()) -> DataFrame:
     """For each row: `vec_id`, `n_links`, `component_id` and whether it is `kept`.
@@ -65,8 +78,7 @@ def embedding_groups(vectors: DataFrame, settings: ProjectionPasses = Projection
     with Workspace(vectors.sparkSession) as work:
         usable = finite_vectors(vectors).where(F.exists("embedding", lambda component: component != 0))
         usable = work.keep(one_vector_per_id(usable))
-        links = work.keep_narrow(_window_links(usable, settings, work).distinct())
-        roots = component_roots(links, work).toDF("vec_id", "group")
+        roots = _group_roots(usable, settings, work).toDF("vec_id", "group")
         members = roots.union(roots.select("group", "group").distinct())
         linked = lasting(_link_counts(work.keep(_labelled(members, usable, settings)), settings))
     component = F.coalesce("group", "vec_id")
@@ -89,15 +101,40 @@ def _directions(embeddings: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _window_links(usable: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
-    """Links that connect the same vectors as the verified pairs of all passes' windows do."""
-    passes = settings.passes(usable.count())
+def _group_roots(usable: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
+    """Each vector that links lead to a lesser id, with the least such id."""
+    n_vectors = usable.count()
+    first = range(settings.passes(n_vectors))
+    keys = work.keep(_sort_keys(usable, first, settings))
+    links = work.keep_narrow(_window_links(keys, usable, settings, work).distinct())
+    roots = component_roots(links, work).toDF("vec_id", "root")
 
-    def sort_keys(batch: pa.RecordBatch) -> Columns:
-        rows = _directions(batch["embedding"])
-        planes = np.random.default_rng(settings.seed).standard_normal((rows.shape[1], passes, KEY_BITS))
-        keys = [(rows @ planes[:, number] > 0) @ (1 << np.arange(KEY_BITS)) for number in range(passes)]
-        return np.repeat(np.arange(passes), len(rows)), np.concatenate(keys), np.tile(batch["vec_id"], passes)
+    bits, crowded = _cheapest_ranges(keys, roots, n_vectors, settings, work)
+    links = roots
+    if further := range(first.stop, settings.passes_for_prefix(bits)):
+        further_keys = work.keep(_sort_keys(usable, further, settings))
+        links = links.union(_window_links(further_keys, usable, settings, work))
+        crowded = _crowded_ranges(keys.union(further_keys), roots, bits, settings, work)
+    elif crowded.isEmpty():
+        return roots
+    return component_roots(work.keep_narrow(links.union(_tile_links(crowded, usable, settings)).distinct()), work)
+
+
+def _sort_keys(usable: DataFrame, passes: range, settings: ProjectionPasses) -> DataFrame:
+    """Each vector's `key` in each `pass`."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows = _directions(batch["embedding"])
+            for number in passes:
+                planes = np.random.default_rng([settings.seed, number]).standard_normal((rows.shape[1], KEY_BITS))
+                yield np.full(len(rows), number), (rows @ planes > 0) @ (1 << np.arange(KEY_BITS)), batch["vec_id"]
+
+    return map_partitions(usable, project, "pass int, key long, vec_id long")
+
+
+def _window_links(keys: DataFrame, usable: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
+    """Links that connect the same vectors as the verified pairs of all passes' windows do."""
 
     def verify(block: pa.RecordBatch) -> Columns:
         block = block.sort_by("position")
@@ -107,7 +144,6 @@ def _window_links(usable: DataFrame, settings: ProjectionPasses, work: Workspace
             pairs.append(np.argwhere(np.tril(np.triu(close, 1), window)) + start)
         return spanning_links(block["vec_id"].to_numpy(), *np.concatenate(pairs).T)
 
-    keys = work.keep(map_batches(usable, sort_keys, "pass int, key long, vec_id long"))
     placed = laid_end_to_end(keys, ["pass", "key", F.xxhash64("pass", "vec_id")], "vec_id", F.lit(1), work)
 
     # A block also gets the first vectors of the next one, which complete its last windows.
@@ -117,6 +153,53 @@ def _window_links(usable: DataFrame, settings: ProjectionPasses, work: Workspace
     return map_groups(blocked, "block", verify, "vec_id long, partner long")
 
 
+def _crowded_ranges(
+    keys: DataFrame, roots: DataFrame, bits: int, settings: ProjectionPasses, work: Workspace
+) -> DataFrame:
+    """The `weighed` members of the ranges that no window spans. Those already connected share a label."""
+    ranged = keys.select(F.xxhash64("pass", F.shiftright("key", KEY_BITS - bits)).alias("group"), "vec_id")
+    sizes = per_key(ranged, ["group"], F.count("*").alias("size"))
+    members = ranged.join(sizes.where(F.col("size") > settings.window + 1), "group").join(roots, "vec_id", "left")
+    members = members.select("group", "vec_id", F.coalesce("root", "vec_id").alias("label"), F.lit(1).alias("weight"))
+    return work.keep_narrow(weighed(work.keep_narrow(members)))
+
+
+def _cheapest_ranges(
+    keys: DataFrame, roots: DataFrame, n_vectors: int, settings: ProjectionPasses, work: Workspace
+) -> tuple[int, DataFrame]:
+    """A prefix length and its `_crowded_ranges`. It grows while that saves more tile rows than its passes add.
+
+    Every length reaches the recall, so the choice decides only the cost.
+    """
+    faced = F.col("other_weight") + F.when(F.col("label") != F.col("main_label"), F.col("main_weight")).otherwise(0)
+    cheapest, least_rows = None, math.inf
+    for bits in range(settings.prefix_bits(n_vectors), KEY_BITS + 1, 2):
+        passes = settings.passes_for_prefix(bits)
+        if passes * n_vectors >= least_rows:
+            break
+        crowded = _crowded_ranges(keys, roots, bits, settings, work)
+        tile_rows = crowded.agg(F.sum(F.ceil(faced / settings.block_size))).first()[0] or 0
+        rows = passes * (n_vectors + tile_rows / settings.passes(n_vectors))
+        if rows >= least_rows:
+            break
+        cheapest, least_rows = (bits, crowded), rows
+    return cheapest
+
+
+def _tile_links(crowded: DataFrame, usable: DataFrame, settings: ProjectionPasses) -> DataFrame:
+    """Links that connect the same labels as all verified pairs within the crowded ranges do."""
+
+    def verify(tile: pa.RecordBatch) -> Columns:
+        left, right = sides(tile)
+        rows, labels = _directions(tile["embedding"]), tile["label"].to_numpy()
+        linked = (rows[left] @ rows[right].T >= settings.threshold) & (labels[left, None] != labels[right])
+        on_left, on_right = np.nonzero(linked)
+        return spanning_links(labels, left[on_left], right[on_right])
+
+    tiles = tiled(crowded.join(usable, "vec_id"), "vec_id", settings.block_size)
+    return map_groups(tiles, "tile", verify, "vec_id long, partner long")
+
+
 def _labelled(members: DataFrame, usable: DataFrame, settings: ProjectionPasses) -> DataFrame:
     """The groups' members, ready to be tiled.
 

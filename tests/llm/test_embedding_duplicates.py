@@ -1,6 +1,7 @@
 """The sorted projection passes against comparing all pairs."""
 
 import numpy as np
+import pytest
 
 from invoice_chaser.llm.embedding_duplicates import ProjectionPasses, embedding_groups
 from tests.comparing import bag
@@ -22,6 +23,28 @@ def test_links_and_groups_are_those_of_all_pairs(spark):
     assert bag(found) == bag((number, linked[number].sum(), root, root == number) for number, root in roots.items())
 
 
+def at_cosine(unit, cosine, random):
+    """For each unit vector, another one at exactly this cosine."""
+    aside = random.standard_normal(unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    return cosine * unit + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+# Large blocks leave the crowded ranges to tiles alone; small ones make further passes worth their cost.
+@pytest.mark.parametrize("block_size", [1024, 16])
+def test_pairs_in_a_dense_region_are_found(spark, block_size):
+    random = np.random.default_rng(2)
+    topic = at_cosine(np.full((1500, 64), 1 / 8), 0.88, random)
+    unit = random.permutation(np.vstack([topic, at_cosine(topic[:500], 0.951, random)]))
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+
+    settings = ProjectionPasses(window=8, block_size=block_size)
+    found = embedding_groups(embeddings(spark, enumerate(unit.tolist())), settings)
+    n_links = np.array([row.n_links for row in found.orderBy("vec_id").collect()])
+    assert (n_links <= expected).all()
+    assert n_links.sum() >= 0.995 * expected.sum()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0]]
     usable = [(10, [1.0, 0.0]), (11, [1e300, 1e299]), (12, [1e-300]), (13, [-1.0, 0.0]), (13, [1.0, 0.0])]
