@@ -1,8 +1,10 @@
 """Recognising licences by the Dice coefficient of word bigrams, with built-in Spark functions only.
 
 Every sentence, line and paragraph of a text, and the text as a whole, is a *passage* that is held
-against the templates. Two bounds prune without losing a match: a template must be about as large as
-the passage, and a text must have one of the few words without which no template can be reached.
+against the templates. A notice among other words is found by a *window*: a run of as many words as
+its template has. Three bounds prune without losing a match: a template must be about as large as the
+passage, a passage or window must have one of the few words without which no template can be reached,
+and a template gets windows only in a text that has enough of its bigrams.
 """
 
 import math
@@ -26,13 +28,18 @@ _SPELLING = ("licenc", "licens")
 
 _ROUNDING = 1e-9
 
+# Hits sort best first. `start` and `end` count the words of the text before a hit and up to its end.
+_HITS = "array<struct<minus_dice: double, licence: string, start: int, end: int>>"
+
 
 def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """For each row: `doc_id`, its best `licence` with that one's `dice`, and all `matches`, the best first.
 
     Case, punctuation and white space don't count. A passage stands for the licence of its closest
-    template if the coefficient reaches the threshold. `matches` holds each licence once, with its
-    highest `dice`. Ties go to the licence whose name sorts first.
+    template if the coefficient reaches the threshold. So does a window for its own template, unless a
+    better match has claimed some of its words: a notice doesn't also count for licences of a similar
+    wording. `matches` holds each licence once, with its highest `dice`. Ties go to the licence whose
+    name sorts first.
 
     A text without a match, null and empty ones included, has a null licence and a coefficient of 0.
     Texts are read in full and rows are scanned one by one, so null and repeated ids do no harm.
@@ -43,18 +50,25 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     cues = _strings(set().union(*(_cue_words(bigrams, threshold) for _, bigrams in bigram_sets)))
     known = F.array(
         *(
-            F.struct(F.lit(licence).alias("licence"), _strings({" ".join(pair) for pair in bigrams}).alias("bigrams"))
-            for licence, bigrams in bigram_sets
+            F.struct(
+                F.lit(licence).alias("licence"),
+                _strings({" ".join(pair) for pair in bigrams}).alias("bigrams"),
+                F.lit(len(_template_words(template.text))).alias("n_words"),
+            )
+            for template, (licence, bigrams) in zip(templates, bigram_sets, strict=True)
         )
     )
 
     text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
-    promising = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, cues))
-    closest = F.transform(promising, lambda words: bound(_bigrams(words), lambda own: _closest(own, known, threshold)))
-    ranked = F.sort_array(F.filter(closest, lambda match: -match["minus_dice"] >= threshold - _ROUNDING))
-    matches = F.when(F.arrays_overlap(_words(text), cues), bound(ranked, _best_per_licence)).otherwise(F.array())
+    splits = F.array_distinct(F.array(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
+    of_passages = F.flatten(F.transform(splits, lambda passages: _passage_hits(passages, cues, known, threshold)))
+
+    def matches_in(words: Column) -> Column:
+        of_windows = _window_hits(words, cues, known, threshold)
+        hits = bound(of_passages, lambda whole: F.concat(whole, _without_overlaps(F.concat(whole, of_windows))))
+        return F.when(F.arrays_overlap(words, cues), bound(F.sort_array(hits), _best_per_licence)).otherwise(F.array())
 
+    matches = bound(_words(text), matches_in)
     best = F.get("matches", 0)
     summary = [best["licence"].alias("licence"), F.coalesce(best["dice"], F.lit(0.0)).alias("dice")]
     return texts_of(docs).select("doc_id", matches.alias("matches")).select("doc_id", *summary, "matches")
@@ -89,20 +103,78 @@ def _cue_words(bigrams: set[tuple[str, str]], threshold: float) -> set[str]:
     return cues
 
 
-def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
-    """The best template of a fitting size, as a struct that sorts better matches first; null if none fits."""
+def _reaches(common: Column, size: Column, template: Column, threshold: float) -> Column:
+    """Whether `size` bigrams, of which `common` are the template's too, reach the threshold."""
+    return 2 * common / (size + F.size(template["bigrams"])) >= threshold - _ROUNDING
+
+
+def _scored(bigrams: Column, template: Column, start: Column, end: Column) -> Column:
+    dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (F.size(bigrams) + F.size(template["bigrams"]))
+    return F.struct(
+        (-dice).alias("minus_dice"), template["licence"].alias("licence"), start.alias("start"), end.alias("end")
+    )
+
+
+def _hits(scored: Column, threshold: float) -> Column:
+    return F.filter(scored, lambda match: -match["minus_dice"] >= threshold - _ROUNDING)
+
+
+def _passage_hits(passages: Column, cues: Column, templates: Column, threshold: float) -> Column:
+    """For passages that make up a text in this order, each one's best hit among the templates of a fitting size."""
+
+    def read(so_far: Column, words: Column) -> Column:
+        start, end = so_far["end"], so_far["end"] + F.size(words)
+
+        def closest(own: Column) -> Column:
+            def fits(template: Column) -> Column:
+                return _reaches(F.least(F.size(own), F.size(template["bigrams"])), F.size(own), template, threshold)
+
+            scored = F.transform(F.filter(templates, fits), lambda template: _scored(own, template, start, end))
+            return F.slice(F.sort_array(_hits(scored, threshold)), 1, 1)
+
+        hits = F.when(F.arrays_overlap(words, cues), F.concat(so_far["hits"], bound(_bigrams(words), closest)))
+        return F.struct(end.alias("end"), hits.otherwise(so_far["hits"]).alias("hits"))
+
+    nothing = F.struct(F.lit(0).alias("end"), F.array().cast(_HITS).alias("hits"))
+    return F.aggregate(F.transform(passages, _words), nothing, read)["hits"]
+
+
+def _window_hits(words: Column, cues: Column, templates: Column, threshold: float) -> Column:
+    """The hits of each template among the windows of its size around the cue words."""
+
+    def within_reach(present: Column) -> Column:
+        def enough(template: Column) -> Column:
+            common = F.size(F.array_intersect(template["bigrams"], present))
+            return bound(common, lambda count: _reaches(count, count, template, threshold))
+
+        return F.filter(templates, lambda template: (template["n_words"] <= F.size(words)) & enough(template))
+
+    def around(places: Column, template: Column) -> Column:
+        size = template["n_words"]
+
+        def covering(place: Column) -> Column:
+            return F.sequence(F.greatest(place - size + 1, F.lit(0)), F.least(place, F.size(words) - size))
+
+        def scored(start: Column) -> Column:
+            window = F.slice(words, start + 1, size)
+            return bound(bound(window, _bigrams), lambda own: _scored(own, template, start, start + size))
+
+        return _hits(F.transform(F.array_distinct(F.flatten(F.transform(places, covering))), scored), threshold)
+
+    candidates = bound(F.array_intersect(_bigrams(words), F.flatten(templates["bigrams"])), within_reach)
+    marked = F.transform(words, lambda word, at: F.when(F.array_contains(cues, word), at))
+    cue_places = F.filter(marked, lambda at: at.isNotNull())
+    return F.flatten(bound(cue_places, lambda places: F.transform(candidates, lambda one: around(places, one))))
 
-    def dice(common: Column, template: Column) -> Column:
-        return 2 * common / (F.size(bigrams) + F.size(template["bigrams"]))
 
-    def fits(template: Column) -> Column:
-        return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= threshold - _ROUNDING
+def _without_overlaps(hits: Column) -> Column:
+    """Going from the best hit to the worst, those whose words no hit taken so far has claimed."""
 
-    def scored(template: Column) -> Column:
-        common = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        return F.struct((-dice(common, template)).alias("minus_dice"), template["licence"].alias("licence"))
+    def take(taken: Column, hit: Column) -> Column:
+        claimed = F.exists(taken, lambda other: (other["start"] < hit["end"]) & (hit["start"] < other["end"]))
+        return F.when(claimed, taken).otherwise(F.concat(taken, F.array(hit)))
 
-    return F.array_min(F.transform(F.filter(templates, fits), scored))
+    return F.aggregate(F.sort_array(hits), F.array().cast(_HITS), take)
 
 
 def _best_per_licence(ranked: Column) -> Column:

@@ -1,8 +1,8 @@
-"""The licence scan against scoring every passage with every template."""
+"""The licence scan against scoring every passage and every window with every template."""
 
 import re
 import textwrap
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import regex
@@ -15,23 +15,35 @@ from tests.llm.corpus import documents, edited, prose
 from tests.plans import physical_plan
 
 
-def bigrams(text):
-    return set(pairwise(regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))))
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))
 
 
 def dice(own, other):
     return 2 * len(own & other) / (len(own) + len(other))
 
 
-KNOWN = [(licence, bigrams(text)) for licence, text in TEMPLATES]
+KNOWN = [(licence, set(pairwise(words_of(text))), len(words_of(text))) for licence, text in TEMPLATES]
 
 
 def brute_force(text):
     ends = (r"[.!?]\s+", r"[\r\n]+", r"\n[^\p{L}\p{N}\n]*\n")
-    passages = map(bigrams, {text, *(part for end in ends for part in regex.split(end, text))})
-    closest = [min((-dice(own, other), name) for name, other in KNOWN) for own in passages]
+    words, closest, windows = words_of(text), [], []
+    for parts in ([text], *(regex.split(end, text) for end in ends)):
+        passages = list(map(words_of, parts))
+        for passage, end in zip(passages, accumulate(map(len, passages))):
+            own = set(pairwise(passage))
+            closest.append(min((-dice(own, other), name, end - len(passage), end) for name, other, _ in KNOWN))
+    for name, other, size in KNOWN:
+        for start in range(len(words) - size + 1):
+            windows.append((-dice(set(pairwise(words[start : start + size])), other), name, start, start + size))
+    claimed, taken = set(), []
+    for hit in sorted(hit for hit in closest + windows if -hit[0] >= 0.8):
+        if claimed.isdisjoint(range(*hit[2:])):
+            claimed.update(range(*hit[2:]))
+            taken.append(hit)
     best = {}
-    for minus_dice, name in sorted(closest):
+    for minus_dice, name, *_ in sorted(closest + taken):
         if -minus_dice >= 0.8:
             best.setdefault(name, -minus_dice)
     return list(best.items())
@@ -46,6 +58,23 @@ def test_pruning_loses_no_match(spark):
     assert {len(matches) for matches in found} >= {0, 1, 2}
 
 
+def test_notices_among_other_words(spark):
+    # The notices and their owners are made up for the test.
+    reserved, gpl = ("LicenseRef-All-Rights-Reserved", 1.0), "under the GNU General Public License, version"
+    expected = {
+        "This project is licensed under the MIT License.": [("MIT", 1.0)],
+        "Copyright 2020 Foo, all rights reserved.": [reserved],
+        "By Foo, all rights reserved, released under\nthe ISC licence since May": [("ISC", 1.0), reserved],
+        f"{prose(1, 40)} licensed {gpl} 3 {prose(2, 40)}": [("GPL-3.0", 1.0)],
+        f"Foo is licensed {gpl} 3 and Bar is released {gpl} 2 for now": [("GPL-2.0", 1.0), ("GPL-3.0", 1.0)],
+        "This work is licensed under the GNU (the) General Public License version 3": [("GPL-3.0", 20 / 23)],
+        f"{prose(3, 40)} this is free and unencumbered software released into the public realm": [("Unlicense", 0.9)],
+        "All seats are reserved under the rights of the MIT choir.": [],
+    }
+    found = [list(map(tuple, row.matches)) for row in scan_licences(documents(spark, enumerate(expected))).collect()]
+    assert found == list(expected.values())
+
+
 def test_threshold_ties_and_odd_rows(spark):
     templates = [Template("B", "a b c d e f"), Template("A", "z b c d e f")]
     rows = [(1, "y b c d e f"), (2, "y b c d e y"), (None, "a b c d e f"), (3, None), (3, None), (4, ""), (5, "f")]
