@@ -97,10 +97,10 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda known: body(known))[0]
 
 
-def finite_vectors(vectors: DataFrame) -> DataFrame:
+def finite_vectors(vectors: DataFrame, *kept: str) -> DataFrame:
     """The rows that have a `vec_id`, and an `embedding` without null, infinite or NaN components."""
     finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < float("inf"))
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite)
+    return vectors.select(F.col("vec_id").cast("long"), "embedding", *kept).where(F.col("vec_id").isNotNull() & finite)
 
 
 def one_vector_per_id(vectors: DataFrame) -> DataFrame:
