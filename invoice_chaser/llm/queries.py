@@ -1,18 +1,22 @@
 """Ready-made queries: each applies one operator, as it is set for production, to a whole table of a folder.
 
-The folder holds `documents`, `embeddings` and `labels` as Parquet. Where an operator returns texts
-or token ids, the query reports their digests, by which two runs are easily compared.
+The folder holds `documents`, `embeddings`, `labels` and `benchmark` as Parquet. Where an operator returns
+texts or token ids, the query reports their digests, by which two runs are easily compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoice_chaser.llm import bpe, language, licences, packing, quality, repeats, secret_scan, top_k
+from invoice_chaser.llm import bpe, byte_bpe, language, licences, packing, quality, repeats, secret_scan, top_k
 from invoice_chaser.llm.embedding_duplicates import embedding_groups
+from invoice_chaser.llm.hard_negatives import Mining, mine_hard_negatives
+from invoice_chaser.llm.lexical_search import Ranking, ranked_search
 from invoice_chaser.llm.near_duplicates import near_duplicate_groups
+from invoice_chaser.llm.ranked_tokens import ID_TYPE, RankedTokens
 from invoice_chaser.session import apply_defaults
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 MIN_QUALITY = 0.3
 
@@ -112,6 +116,35 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of their ids and of the bytes decoded from them."""
+    coded = byte_bpe.round_trip(read_table(spark, data_dir, "documents"), RankedTokens.read(RANK_FILE, tokenizer_dir))
+    return coded.select(
+        "doc_id",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `training_triplets` of the embeddings under their own labels."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector, in steps of 1/256: five positives, each with five negatives at 80 to 100% of it."""
+    mining = Mining(positives=5, negatives=5, min_percent=80)
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors, mining, scale=256)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which are the likeliest to have leaked it."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = ranked_search(items, read_table(spark, data_dir, "documents"), 10, Ranking(saturation=8, length_percent=90))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
 def _fold(n_folds: int) -> Column:
     """The fold of a document, by the checksum of its id as text. Without an id it is in none, and never trained on."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
