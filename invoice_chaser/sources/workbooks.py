@@ -18,16 +18,27 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 
 def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_path` and `content` of every .xlsx file at or below `path`."""
+    """The `file_path` and `content` of every .xlsx file at or below `path`, empty files included."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     contents = files.select(F.col("_metadata.file_path").alias("file_path"), "content")
     # Spark lists files of zero bytes but yields no row for them, and they must be reported too.
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(files.inputFiles(), pa.string())}))
-    listed = listed.withColumn("file_path", F.regexp_replace("file_path", "^file:///", "file:/"))
-    empty = listed.join(contents, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    empty = _listed_files(files).join(contents, "file_path", "left_anti").withColumn("content", F.lit(b""))
     return contents.unionByName(empty)
 
 
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The `file_path` of each file that Spark found for a scan.
+
+    Executors list a wide tree of folders into Spark's file index. The paths go from there straight
+    into a distributed table, so Python only ever holds a handle to them.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    found = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(found))
+    listed = spark._jsparkSession.createDataset(paths.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^([^/]+:)///", "$1/").alias("file_path"))
+
+
 def read_sheets(workbooks: DataFrame, sheet: str, headers: Mapping[str, str]) -> DataFrame:
     """The rows of `sheet` in each workbook, with `file_path`, `sheet_row` and `problem`.
 

@@ -89,6 +89,18 @@ def test_folder_is_read_whole_and_bad_files_are_reported(spark, tmp_path):
         read_sheet_strictly(spark, str(tmp_path / "sede año" / "renamed.xlsx"), EXCEPTION_SHEET, HEADERS)
 
 
+def test_a_wide_tree_is_listed_by_executors_and_no_path_reaches_python(spark, tmp_path, monkeypatch):
+    for branch in range(40):
+        (tmp_path / f"branch {branch}").mkdir()
+        (tmp_path / f"branch {branch}" / "contacts.xlsx").write_bytes(GOOD if branch % 2 else b"")
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    workbooks = scan_workbooks(spark, str(tmp_path))
+    assert set(tracker.getJobIdsForGroup()) - earlier_jobs
+    assert bag(workbooks, "content") == {(GOOD,): 20, (b"",): 20}
+
+
 def test_sample_workbooks_give_contacts_or_one_problem_each(spark, data_root):
     rows = read_contact_workbooks(spark, str(data_root / "sf0.01")).collect()
     assert len({(row.file_path, row.sheet_row) for row in rows}) == len(rows)
