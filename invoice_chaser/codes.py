@@ -49,3 +49,12 @@ class Delivery(StrEnum):
     DEFERRED = "deferred"
     BOUNCED = "bounced"
     UNLOGGED = "unlogged"
+
+
+class Obstacle(StrEnum):
+    """Why a snapshot row can't be worked on its day."""
+
+    UNDATED = "undated"
+    NO_EARLIER_LEDGER = "no_earlier_ledger"
+    SNAPSHOT_GONE = "snapshot_gone"
+    LATER_SNAPSHOT_GONE = "later_snapshot_gone"

@@ -27,6 +27,11 @@ def second_of_day(text: str) -> Column:
     return F.when(valid, hours * 3600 + minutes * 60 + seconds)
 
 
+def day_literal(day: date) -> Column:
+    """A date as a literal. It goes by way of text, since `lit` fails on years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def local_time(moment: datetime) -> Column:
     """`moment` as a literal without a time zone."""
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")

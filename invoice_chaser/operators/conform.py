@@ -42,15 +42,21 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def conform(raw: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Take the columns that `headers` names, rename them as it says, and clean them."""
+def conform(raw: DataFrame, headers: Mapping[str, str], *others: Column) -> DataFrame:
+    """Take the columns that `headers` names, rename them as it says, and clean them. `others` are added."""
     require_columns(raw.columns, headers)
-    return clean_rows(raw.select(*(F.col(old).cast("string").alias(new) for old, new in headers.items())))
+    return clean_rows(raw.select(*(F.col(old).cast("string").alias(new) for old, new in headers.items()), *others))
 
 
-def _with_date_parsed(rows: DataFrame, column: str, date_format: str) -> DataFrame:
-    """A generator of one value keeps Spark from parsing the text again in every filter on the date."""
-    return rows.withColumn(column, F.explode(F.array(parse_date(column, date_format))))
+def _dated_grid(
+    grid: DataFrame, headers: Mapping[str, str], declared: Iterable[str], column: str, date_format: str
+) -> DataFrame:
+    """The conformed grid with `column` as a date. Where that is unreadable, `rejected` holds the raw row."""
+    raw_row = F.struct(*(F.col(name).cast("string").alias(name) for name in declared))
+    rows = conform(grid, headers, raw_row.alias("rejected"))
+    # A generator of one value keeps Spark from parsing the text again in every filter on the date.
+    dated = rows.withColumn(column, F.explode(F.array(parse_date(column, date_format))))
+    return dated.withColumn("rejected", F.when(F.col(column).isNull(), F.col("rejected")))
 
 
 def clean_snapshots(raw: DataFrame) -> DataFrame:
@@ -58,26 +64,32 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
     return clean_rows(raw).withColumn("run_date", F.col("inserted_at").cast("date"))
 
 
-def clean_export(export: DataFrame, date_format: str = GRID_DATE_FORMAT) -> DataFrame:
-    """Every row of the invoice grid under the snapshot's names. An unreadable `document_date` is null."""
-    return _with_date_parsed(conform(export, schemas.EXPORT_HEADERS), "document_date", date_format)
+def _dated_export(export: DataFrame, date_format: str) -> DataFrame:
+    return _dated_grid(export, schemas.EXPORT_HEADERS, schemas.EXPORT_HEADERS, "document_date", date_format)
 
 
-def export_to_snapshot(export: DataFrame, params: RunParams) -> DataFrame:
-    """The exported invoices that are dated within the run's window, as that run's snapshot."""
-    stamped = clean_export(export, params.date_format).withColumn("inserted_at", local_time(params.run_ts))
-    return stamped.where(params.invoice_window.covers("document_date", params.run_date))
+def clean_export(export: DataFrame, date_format: str = GRID_DATE_FORMAT) -> DataFrame:
+    """Every row of the invoice grid under the snapshot's names. An unreadable `document_date` is null."""
+    return _dated_export(export, date_format).drop("rejected")
 
 
-def unreadable_dates(raw: DataFrame, column: str, date_format: str = GRID_DATE_FORMAT) -> DataFrame:
-    """The raw rows whose `column` is no valid date."""
-    return raw.where(parse_date(column, date_format).isNull())
+def sift_export(export: DataFrame, params: RunParams) -> DataFrame:
+    """The exported invoices in the run's window as its snapshot, and as `rejected` those with an unreadable date."""
+    stamped = _dated_export(export, params.date_format).withColumn("inserted_at", local_time(params.run_ts))
+    in_window = params.invoice_window.covers("document_date", params.run_date)
+    return stamped.where(in_window | F.col("document_date").isNull())
 
 
 def clean_orders(grid: DataFrame, date_format: str = GRID_DATE_FORMAT, keep: Iterable[str] = ()) -> DataFrame:
     """The order grid's four lookup columns, and any text columns to `keep`. An unreadable date is null."""
     headers = schemas.ORDER_LOOKUP_HEADERS | {name: name for name in keep}
-    return _with_date_parsed(conform(grid, headers), "order_date", date_format)
+    return _dated_grid(grid, headers, (), "order_date", date_format).drop("rejected")
+
+
+def sift_orders(grid: DataFrame, date_format: str = GRID_DATE_FORMAT) -> DataFrame:
+    """The `clean_orders` of a complete grid, and as `rejected` its rows with an unreadable date."""
+    require_columns(grid.columns, schemas.ORDER_HEADERS)
+    return _dated_grid(grid, schemas.ORDER_LOOKUP_HEADERS, schemas.ORDER_HEADERS, "order_date", date_format)
 
 
 def clean_warehouses(sheet: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

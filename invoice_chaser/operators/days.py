@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from invoice_chaser.functions.dates import day_literal
+
 
 def distinct_days(rows: DataFrame, column: str = "run_date") -> list[date]:
     """The dates in a non-null column, in order. The calendar bounds their number, not the data."""
@@ -25,7 +27,7 @@ def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def date_array(days: Iterable[date]) -> Column:
     """The days as an array literal, which keeps its type when it is empty."""
-    return F.array(*map(F.lit, days)).cast("array<date>")
+    return F.array(*map(day_literal, days)).cast("array<date>")
 
 
 def latest_of(days: Iterable[date], until: Column) -> Column:
@@ -34,6 +36,13 @@ def latest_of(days: Iterable[date], until: Column) -> Column:
     return F.coalesce(*reached, F.lit(None).cast("date"))
 
 
+def earliest_of(days: Iterable[date], since: Column, strictly_after: bool = False) -> Column:
+    """The first of the days from `since` on, or of all if that is null; null if there is none."""
+    in_order = map(day_literal, sorted(days))
+    ahead = (F.when(since.isNull() | (since < day if strictly_after else since <= day), day) for day in in_order)
+    return F.coalesce(*ahead, F.lit(None).cast("date"))
+
+
 class RunCalendar:
     """The snapshot days, as expressions that step from one run to the next across any gap."""
 

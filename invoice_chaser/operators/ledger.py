@@ -3,8 +3,13 @@
 An invoice is known by its number alone, so two suppliers that use one number share their ledger
 rows. An invoice can have several rows; a single closed one ends its follow-up. The closed row that
 an error or manual notice adds is *sealed*: no later reminder is merged into it.
+
+The jobs that change a stored ledger work on *keyed* rows. These tell whether they are `sealed`, and
+those without a document have an empty one, so that they can be grouped and joined like an invoice.
+No clean document is empty, so they still match no snapshot row or notice.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +18,7 @@ from pyspark.sql import functions as F
 from invoice_chaser.codes import Kind
 from invoice_chaser.functions.aggregates import any_row, least_row, newest_first
 from invoice_chaser.functions.statuses import is_settled
+from invoice_chaser.functions.text import null_if_empty
 from invoice_chaser.operators.days import on_day
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import with_document
@@ -21,6 +27,7 @@ from invoice_chaser.schemas import LEDGER, STATUSES, column_names
 
 LEDGER_COLUMNS = column_names(LEDGER)
 COUNTERS = {"receipt_reminders": Kind.RECEIPT_REMINDER, "decision_reminders": Kind.DECISION_REMINDER}
+CHANGE_KEY = ["document", "changed_on", "revision"]
 
 # What a notice writes into the ledger. Of rival notices, the least in this order wins.
 NOTICE_VALUES = ("route", "email", "order_ref", *STATUSES, "updated_at")
@@ -34,24 +41,38 @@ def reminders_exhausted(params: RunParams) -> Column:
     return F.col("receipt_reminders") >= params.receipt_cap
 
 
-def at_cap(params: RunParams) -> Column:
-    return tacitly_accepted(params) | reminders_exhausted(params)
+def at_cap(params: RunParams, counters: Mapping[str, Column] | None = None) -> Column:
+    """Whether a row's own counters, or the ones given, have reached a cap."""
+    if counters is None:
+        return tacitly_accepted(params) | reminders_exhausted(params)
+    receipts, decisions = counters["receipt_reminders"], counters["decision_reminders"]
+    return (decisions >= params.decision_cap) | (receipts >= params.receipt_cap)
 
 
-def _settled_documents(snapshots: DataFrame, params: RunParams) -> DataFrame:
-    return on_day(snapshots, params.run_date).where(is_settled()).select("document", F.lit(True).alias("settled"))
+def settled_documents(snapshots: DataFrame, day: date) -> DataFrame:
+    """The `document` of each snapshot row of the day that is `settled`, whatever its payment form."""
+    return on_day(snapshots, day).where(is_settled()).select("document", F.lit(True).alias("settled"))
 
 
 def close_ledger(ledger: DataFrame, snapshots: DataFrame, params: RunParams) -> DataFrame:
-    """Close the rows that have reached a cap, and those of invoices settled on the run day.
+    """Close the rows that have reached a cap, and those of invoices settled on the run day."""
+    return close_rows(ledger, settled_documents(snapshots, params.run_date), params)
 
-    Settling counts whatever the payment form. No row is added, lost or reopened.
-    """
-    marked = ledger.join(per_key(_settled_documents(snapshots, params), ["document", "settled"]), "document", "left")
+
+def close_rows(ledger: DataFrame, settled: DataFrame, params: RunParams) -> DataFrame:
+    """Close the rows that have reached a cap, and those of `settled` documents. None is added, lost or reopened."""
+    marked = ledger.join(per_key(settled, ["document"]).withColumn("settled", F.lit(True)), "document", "left")
     closed = F.col("closed") | at_cap(params) | F.col("settled").isNotNull()
     return marked.withColumn("closed", closed).select(*ledger.columns)
 
 
+def closing_changes(ledger: DataFrame, settled: DataFrame, params: RunParams) -> DataFrame:
+    """Of the `close_rows` of a keyed ledger, all rows of the invoices in which one is newly closed."""
+    closed = close_rows(ledger.withColumn("was_open", ~F.col("closed")), settled, params)
+    changed = per_key(closed.where(F.col("was_open") & F.col("closed")), ["document"])
+    return closed.join(changed, "document", "left_semi").select(*ledger.columns)
+
+
 def closed_documents(ledger: DataFrame) -> DataFrame:
     """The invoices whose follow-up has ended, each once."""
     return per_key(with_document(ledger).where("closed"), ["document"])
@@ -60,7 +81,7 @@ def closed_documents(ledger: DataFrame) -> DataFrame:
 def closed_by_run_day(ledger: DataFrame, snapshots: DataFrame, params: RunParams) -> DataFrame:
     """The `closed_documents` of `close_ledger`, from one aggregation and without shuffling ledger rows."""
     rows = ledger.select("document", (F.col("closed") | at_cap(params)).alias("closed"))
-    facts = rows.unionByName(_settled_documents(snapshots, params), allowMissingColumns=True)
+    facts = rows.unionByName(settled_documents(snapshots, params.run_date), allowMissingColumns=True)
     ended = any_row(F.col("closed")) | (any_row(F.col("settled")) & (F.count("closed") > 0))
     return per_key(with_document(facts), ["document"], ended.alias("ended")).where("ended").select("document")
 
@@ -85,6 +106,21 @@ def with_seals(ledger: DataFrame) -> DataFrame:
     return ledger.fillna({"sealed": False}) if "sealed" in ledger.columns else ledger.withColumn("sealed", F.lit(False))
 
 
+def keyed(ledger: DataFrame) -> DataFrame:
+    return with_seals(ledger).fillna({"document": ""})
+
+
+def unkeyed(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn("document", null_if_empty("document")).select(*LEDGER_COLUMNS)
+
+
+def among(rows: DataFrame, only: DataFrame | None, how: str = "left_semi") -> DataFrame:
+    """The rows whose `document` is in `only`, where a null stands for the rows without one; all if there is no list."""
+    if only is None:
+        return rows
+    return rows.join(only.select(F.col("document").alias("_listed")), F.expr("document <=> _listed"), how)
+
+
 def ledger_entries(notices: DataFrame) -> DataFrame:
     """Give each notice the ledger columns of a row of its own.
 
@@ -163,3 +199,11 @@ def compact_ledger(ledger: DataFrame) -> DataFrame:
         F.sum("source_rows").alias("source_rows"),
     )
     return folded.select("*", "latest.*").select(*LEDGER_COLUMNS, "source_rows")
+
+
+def compaction_changes(ledger: DataFrame) -> DataFrame:
+    """Of the `compact_ledger` of a keyed ledger, the rows that differ. Those without a document leave one of nulls."""
+    uneven = (F.count("*") > 1) | any_row(F.col("sealed") | (F.col("document") == ""))
+    changed = per_key(ledger, ["document"], uneven.alias("uneven")).where("uneven").select("document")
+    compacted = with_seals(compact_ledger(unkeyed(ledger.join(changed, "document", "left_semi"))))
+    return changed.join(compacted, "document", "left").select(*ledger.columns)

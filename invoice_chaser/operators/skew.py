@@ -83,24 +83,33 @@ def times(joined: DataFrame, partners: str) -> DataFrame:
     return joined.withColumn("copies", F.col("copies") * F.coalesce(partners, F.lit(1))).drop(partners)
 
 
-def repeat_copies(counted: DataFrame, block_size: int = ROWS_PER_BLOCK) -> DataFrame:
-    """The bag that a counted frame stands for. It adds up the large counts first.
+def repeat_copies(counted: DataFrame, block_size: int = ROWS_PER_BLOCK, flood: int | None = None) -> DataFrame:
+    """The bag that a counted frame stands for. Unless its `flood_size` is given, a job finds that first."""
+    flood = counted.agg(flood_size()).first()[0] if flood is None else flood
+    return repeat_few(counted).union(repeat_flood(counted, flood, block_size)) if flood else repeat_few(counted)
+
+
+def flood_size() -> Column:
+    """An aggregate over a counted frame: the copies of the rows that have too many to be repeated in place."""
+    return F.coalesce(F.sum(F.when(F.col("copies") > SMALL_FAN_OUT, F.col("copies"))), F.lit(0))
 
-    Rows with few copies are repeated in place. Only the others are shuffled, in blocks, to many tasks.
-    """
 
-    def repeated(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-        return rows.withColumn("_copy", F.explode(F.sequence(first, last))).drop("copies", "_start", "_copy")
+def repeat_few(counted: DataFrame) -> DataFrame:
+    """The rows that have few copies, each repeated where it is."""
+    return _repeated(counted.where(F.col("copies") <= SMALL_FAN_OUT), F.lit(1), F.col("copies"))
 
+
+def repeat_flood(counted: DataFrame, flood: int, block_size: int = ROWS_PER_BLOCK) -> DataFrame:
+    """The other rows, shuffled in blocks to as many tasks as their `flood_size` calls for, and repeated there."""
     copies, start = F.col("copies"), F.col("_start")
-    floods = counted.where(copies > SMALL_FAN_OUT)
-    in_place = repeated(counted.where(copies <= SMALL_FAN_OUT), F.lit(1), copies)
-    flood_rows = floods.agg(F.sum(copies)).first()[0]
-    if not flood_rows:
-        return in_place
-    blocks = floods.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(block_size))))
-    blocks = spread(blocks, blocks.columns, -(-flood_rows // block_size))
-    return in_place.union(repeated(blocks, start, F.least(start + (block_size - 1), copies)))
+    starts = F.explode(F.sequence(F.lit(1), copies, F.lit(block_size)))
+    blocks = counted.where(copies > SMALL_FAN_OUT).withColumn("_start", starts)
+    blocks = spread(blocks, blocks.columns, -(-flood // block_size))
+    return _repeated(blocks, start, F.least(start + (block_size - 1), copies))
+
+
+def _repeated(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    return rows.withColumn("_copy", F.explode(F.sequence(first, last))).drop("copies", "_start", "_copy")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

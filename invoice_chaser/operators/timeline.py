@@ -1,25 +1,25 @@
-"""What a series of runs does to the ledger, worked out for all of its days at once.
+"""What a series of days does to the ledger, worked out for all of them at once.
 
 Each run closes the ledger, notifies the invoices left open and records the notices. That looks
 sequential, but the ledger only decides whether an invoice is notified, never how, and closing is
 never undone. So an invoice gets every notice that its snapshots call for until the first day on
-which a closing rule holds, and running totals over those notices find that day. The ledger is then
-joined once, however many days there are, with the same result as `close_ledger` followed by
-`merge_notices` or `append_notices`, day by day.
+which a closing rule holds, and running totals over those notices find that day. The ledger's rows
+are then joined once, however many days there are, with the same result as `close_ledger` followed
+by `merge_notices` or `append_notices`, day by day.
 
 Notices from the queue, which have an `item_id`, are recorded whether their invoice is closed or not,
-and also on days without a run.
+and also on days without a run. One from before the first day counts on the first day.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from invoice_chaser.functions.aggregates import any_row, least_row
 from invoice_chaser.functions.statuses import is_settled
-from invoice_chaser.operators.days import date_array, latest_of
+from invoice_chaser.operators.days import earliest_of, latest_of
 from invoice_chaser.operators.ledger import (
     COUNTERS,
     LEDGER_COLUMNS,
@@ -31,142 +31,192 @@ from invoice_chaser.operators.ledger import (
     with_seals,
 )
 from invoice_chaser.operators.skew import per_key
-from invoice_chaser.operators.states import invoice_timeline, with_document
+from invoice_chaser.operators.states import invoice_timeline
 from invoice_chaser.params import RunParams
 
 
-def follow_invoices(
-    opening: DataFrame, candidates: DataFrame, snapshots: DataFrame, run_days: Sequence[date], params: RunParams
-) -> DataFrame:
-    """The course of each invoice that the runs could notify or see settled, in periods between such days.
+class Timeline:
+    """The `days` after the keyed `opening` rows of a ledger, of which the `run_days` have a run.
 
-    `candidates` are the queued notices and those that the runs would send if nothing were closed,
-    and `snapshots` are the rows of the run days. A period lasts from `since` to the day before
-    `until`; a null leaves that end open. It tells:
-
-    - `followed`: whether the invoice still gets the runs' notices on the day `since`;
-    - `sent`: the reminders merged into its rows up to that day;
-    - `sent_before`: those of them that the last run up to that day found;
-    - `latest`: the last of those reminders;
-    - `needs_row`: whether that day's reminder is the first that the ledger hears of the invoice;
-    - `settled_on`: the last day so far on which it was settled.
+    The opening rows need only be those of the invoices that the days can change.
     """
-    timeline = invoice_timeline()
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    day, merging = F.col("run_date"), params.ledger_mode == "upsert"
-
-    def highest_counter(name: str) -> Column:
-        """Merged reminders raise all rows of an invoice alike; appended ones are rows of their own."""
-        raised_by = F.when(day.isNull(), F.col(name)).otherwise(F.col(f"notice.{name}"))
-        return (F.sum(raised_by) if merging else F.max(name)).over(earlier)
-
-    def reminders(frame: WindowSpec) -> Column:
-        return F.struct(*(F.sum(f"reminder.{name}").over(frame).cast("int").alias(name) for name in COUNTERS))
-
-    at_start_of_day = {
-        "first_since_run": ~latest_of(run_days, day).eqNullSafe(F.lag(latest_of(run_days, day)).over(timeline)),
-        "brought_rows": F.bool_or("brought_rows").over(so_far),
-        "until": F.lead(day).over(timeline),
-        "had_rows": F.count("closed").over(earlier) > 0,
-        "was_closed": F.bool_or("closed").over(earlier),
-        **{name: highest_counter(name) for name in COUNTERS},
-    }
-    ends = F.col("was_closed") | at_cap(params) | (F.col("settled") & F.col("had_rows"))
-    counted = F.when(F.col("followed"), F.col("notice")).otherwise(F.col("queued_notice"))
-    is_first = F.col("reminder").isNotNull() & (F.count("reminder").over(earlier) == 0)
-    return (
-        _daily_events(opening, candidates, snapshots)
-        .withColumns(at_start_of_day)
-        .where(day.isNotNull() | F.col("until").isNotNull())
-        .withColumn("followed", F.count_if(ends).over(so_far) == 0)
-        .withColumn("reminder", F.when(F.lit(merging) & day.isNotNull() & ~counted["closed"], counted))
-        .withColumn("found_by_run", F.when(F.col("first_since_run"), reminders(earlier)))
-        .select(
-            "document",
-            day.alias("since"),
-            "until",
-            "followed",
-            F.last("found_by_run", ignorenulls=True).over(so_far).alias("sent_before"),
-            reminders(so_far).alias("sent"),
-            F.last("reminder", ignorenulls=True).over(so_far).alias("latest"),
-            (is_first & ~F.col("brought_rows")).alias("needs_row"),
-            F.max(F.when(F.col("settled"), day)).over(so_far).alias("settled_on"),
+
+    def __init__(self, opening: DataFrame, days: Sequence[date], run_days: Sequence[date], params: RunParams):
+        self._opening = opening
+        self._days = list(days)
+        self._run_days = list(run_days)
+        self._params = params
+        self._merging = params.ledger_mode == "upsert"
+
+    def courses(self, candidates: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
+        """Each invoice on each day, as `run_date`, on which something can happen to it.
+
+        `candidates` are the queued notices and those that the runs would send if nothing were closed,
+        and `sightings` are the snapshot rows of the run days. A row tells:
+
+        - `followed`: whether the invoice still gets the runs' notices;
+        - `latest`: the last reminder merged into its rows;
+        - `row_since`: the day of its first reminder, if the ledger had no row to merge that into;
+        - `now` and `before`: its standing after this day, and after the one before it (null for the first).
+
+        A standing has its `day`, the reminders `sent` so far, those of them that the `last_run`
+        `found`, and the last day on which the invoice was settled, `settled_on`.
+        """
+        day, since, until = F.col("run_date"), F.col("since"), F.col("until")
+        # Rows change when a period begins, and at the next run, which closes those that are now at a cap.
+        turns = F.array(
+            F.when(since.isNotNull(), earliest_of(self._days, since)),
+            earliest_of(self._run_days, since, strictly_after=True),
+        )
+        standing = F.struct(
+            day.alias("day"),
+            "sent",
+            "last_run",
+            F.when(F.col("last_run") <= since, F.col("sent_before")).otherwise(F.col("sent")).alias("found"),
+            "settled_on",
+        )
+        return (
+            self._periods(self._daily_events(candidates, sightings))
+            .withColumn("run_date", F.explode(F.array_distinct(turns)))
+            .where(day.isNotNull() & (until.isNull() | (day < until)))
+            .withColumn("last_run", latest_of(self._run_days, day))
+            .select("document", "run_date", "followed", "latest", "row_since", standing.alias("now"))
+            .withColumn("before", F.lag("now").over(invoice_timeline()))
+        )
+
+    def changes(self, notices: DataFrame, courses: DataFrame) -> DataFrame:
+        """All rows that an invoice has after a day that `changed` it, with that day as `changed_on`.
+
+        `notices` are those really sent. An invoice is also listed, changed or not, on any run day that
+        one of its rows gives as `updated_at`, since that day's report shows the row.
+        """
+        added_on, takes_reminders = F.col("added_on"), F.col("takes_reminders")
+
+        def counters(reminders: str) -> dict[str, Column]:
+            added = {name: F.when(takes_reminders, F.col(f"{reminders}.{name}")) for name in COUNTERS}
+            return {name: F.col(name) + F.coalesce(added[name], F.lit(0)) for name in COUNTERS}
+
+        def finds_row(day: str) -> Column:
+            return F.col(day).isNotNull() & (added_on.isNull() | (F.col(day) > added_on))
+
+        def closed(standing: str) -> Column:
+            """A run closes by the counters that it finds, and only then are the day's reminders added."""
+            capped = at_cap(self._params, counters(f"{standing}.found")) & finds_row(f"{standing}.last_run")
+            return F.col("closed") | finds_row(f"{standing}.settled_on") | F.coalesce(capped, F.lit(False))
+
+        reminded = takes_reminders & _is_news(F.to_date("latest.updated_at"))
+        changed = _is_news(added_on) | reminded | ~closed("now").eqNullSafe(closed("before"))
+        values = {"closed": closed("now"), **counters("now.sent"), "latest": F.when(takes_reminders, F.col("latest"))}
+        rows = (
+            self._rows_as_added(notices, courses)
+            .join(courses.withColumnRenamed("run_date", "changed_on"), "document")
+            .where(added_on.isNull() | (added_on <= F.col("changed_on")))
+            .withColumns({"changed": changed, **values})
+        )
+        rows = take_latest_values(rows).select("changed_on", *LEDGER_COLUMNS, "sealed", "changed")
+        if not self._run_days:
+            # Then the courses hold only days with a notice, and each of those changes its invoice.
+            return rows.withColumns({"changed": F.lit(True), "revision": F.lit(0)})
+        of_note = rows.where(F.col("changed") | (F.to_date("updated_at") == F.col("changed_on")))
+        listed = per_key(of_note, ["document", "changed_on"], F.bool_or("changed").alias("changed"))
+        return rows.drop("changed").join(listed, ["document", "changed_on"]).withColumn("revision", F.lit(0))
+
+    def _daily_events(self, candidates: DataFrame, sightings: DataFrame | None) -> DataFrame:
+        """Per invoice and day: the `notice` that counts, the highest counters, and any row `closed` or `settled`.
+
+        `queued_notice` counts if the run sends none. An invoice's opening rows come first, as a day
+        without a date; `brought_rows` tells whether reminders can be merged into any of them. Until
+        something `stirs`, the invoice has only closed rows, to which settling does nothing.
+        """
+        columns, order = ["document", "closed", *COUNTERS], ["closed", *NOTICE_VALUES, *COUNTERS]
+        stirs = F.lit(True).alias("stirs")
+        events = ledger_entries(candidates).select(*columns, "run_date", "item_id", *NOTICE_VALUES, stirs)
+        others = [self._opening.select(*columns, "sealed", (~F.col("closed")).alias("stirs"))]
+        if sightings is None:
+            events = events.withColumn("settled", F.lit(False))
+        else:
+            dated = self._opening.select("document", F.to_date("updated_at").alias("run_date"), stirs)
+            others.append(dated.where(F.col("run_date").isin(self._run_days)))
+            others.append(sightings.where(is_settled()).select("document", "run_date", F.lit(True).alias("settled")))
+        for rows in others:
+            events = events.unionByName(rows, allowMissingColumns=True)
+        return per_key(
+            events,
+            ["document", "run_date"],
+            least_row(*order).alias("notice"),
+            least_row(*order, among=F.col("item_id").isNotNull()).alias("queued_notice"),
+            F.bool_or("closed").alias("closed"),
+            F.bool_or("stirs").alias("stirs"),
+            any_row(F.col("settled")).alias("settled"),
+            any_row(~F.col("sealed")).alias("brought_rows"),
+            *(F.max(name).alias(name) for name in COUNTERS),
         )
-    )
 
+    def _periods(self, events: DataFrame) -> DataFrame:
+        """The running totals of each invoice, from each of its event days, `since`, to the day before `until`.
+
+        A null leaves that end open. `sent_before` are the reminders that the last run up to `since` found.
+        """
+        timeline, day = invoice_timeline(), F.col("run_date")
+        earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        def highest_counter(name: str) -> Column:
+            """Merged reminders raise all rows of an invoice alike; appended ones are rows of their own."""
+            raised_by = F.when(day.isNull(), F.col(name)).otherwise(F.col(f"notice.{name}"))
+            return (F.sum(raised_by) if self._merging else F.max(name)).over(earlier)
+
+        def reminders(frame: WindowSpec) -> Column:
+            return F.struct(*(F.sum(f"reminder.{name}").over(frame).cast("int").alias(name) for name in COUNTERS))
+
+        last_run = latest_of(self._run_days, day)
+        at_start_of_day = {
+            "first_since_run": ~last_run.eqNullSafe(F.lag(last_run).over(timeline)),
+            "brought_rows": F.bool_or("brought_rows").over(so_far),
+            "stirs": F.bool_or("stirs").over(so_far),
+            "until": F.lead(day).over(timeline),
+            "had_rows": F.count("closed").over(earlier) > 0,
+            "was_closed": F.bool_or("closed").over(earlier),
+            **{name: highest_counter(name) for name in COUNTERS},
+        }
+        ends = F.col("was_closed") | at_cap(self._params) | (F.col("settled") & F.col("had_rows"))
+        counted = F.when(F.col("followed"), F.col("notice")).otherwise(F.col("queued_notice"))
+        needs_row = F.col("reminder").isNotNull() & ~F.col("brought_rows")
+        return (
+            events.withColumns(at_start_of_day)
+            .withColumn("followed", F.count_if(ends).over(so_far) == 0)
+            .withColumn("reminder", F.when(F.lit(self._merging) & day.isNotNull() & ~counted["closed"], counted))
+            .withColumn("found_by_run", F.when(F.col("first_since_run"), reminders(earlier)))
+            .where("stirs")
+            .select(
+                "document",
+                day.alias("since"),
+                "until",
+                "followed",
+                F.last("found_by_run", ignorenulls=True).over(so_far).alias("sent_before"),
+                reminders(so_far).alias("sent"),
+                F.last("reminder", ignorenulls=True).over(so_far).alias("latest"),
+                F.min(F.when(needs_row, day)).over(so_far).alias("row_since"),
+                F.max(F.when(F.col("settled"), day)).over(so_far).alias("settled_on"),
+            )
+        )
 
-def _daily_events(opening: DataFrame, candidates: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per invoice and day: the `notice` that counts, the highest counters, and any row `closed` or `settled`.
+    def _rows_as_added(self, notices: DataFrame, courses: DataFrame) -> DataFrame:
+        """Every row as it was when it was `added_on` (null for an opening row), and whether it `takes_reminders`."""
+        first_reminded = courses.where(_is_news(F.col("row_since")))
+        blank = blank_rows(first_reminded.select("document", F.col("row_since").alias("added_on")))
+        known = with_seals(self._opening.unionByName(blank, allowMissingColumns=True))
+        entries = ledger_entries(notices).select(*LEDGER_COLUMNS, F.col("run_date").alias("added_on"))
+        appended = entries.where("closed") if self._merging else entries
+        appended = appended.withColumns({"sealed": F.col("closed"), "takes_reminders": F.lit(False)})
+        return known.withColumn("takes_reminders", ~F.col("sealed")).unionByName(appended)
 
-    `queued_notice` counts if the run sends none. An invoice's opening rows come first, as a day
-    without a date; `brought_rows` tells whether reminders can be merged into any of them.
-    """
-    columns, order = ["document", "closed", *COUNTERS], ["closed", *NOTICE_VALUES, *COUNTERS]
-    notices = ledger_entries(candidates).select(*columns, "run_date", "item_id", *NOTICE_VALUES)
-    settlements = snapshots.where(is_settled()).select("document", "run_date", F.lit(True).alias("settled"))
-    events = notices.unionByName(settlements, allowMissingColumns=True)
-    events = events.unionByName(with_seals(opening).select(*columns, "sealed"), allowMissingColumns=True)
-    return per_key(
-        with_document(events),
-        ["document", "run_date"],
-        least_row(*order).alias("notice"),
-        least_row(*order, among=F.col("item_id").isNotNull()).alias("queued_notice"),
-        F.bool_or("closed").alias("closed"),
-        any_row(F.col("settled")).alias("settled"),
-        any_row(~F.col("sealed")).alias("brought_rows"),
-        *(F.max(name).alias(name) for name in COUNTERS),
-    )
-
-
-def while_followed(rows: DataFrame, periods: DataFrame) -> DataFrame:
+
+def _is_news(day: Column) -> Column:
+    """On a row of the courses: whether something of that day was not yet part of the standing `before`."""
+    return day.isNotNull() & (F.col("before").isNull() | (day > F.col("before.day")))
+
+
+def while_followed(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """Drop the rows of each invoice and `run_date` on which its follow-up had already ended."""
-    ended = periods.where(~F.col("followed")).select("document", F.col("since").alias("run_date"))
-    return rows.join(ended, ["run_date", "document"], "left_anti")
-
-
-def ledger_versions(
-    opening: DataFrame,
-    notices: DataFrame,
-    periods: DataFrame,
-    days: Sequence[date],
-    run_days: Sequence[date],
-    params: RunParams,
-) -> DataFrame:
-    """The whole ledger as each of the `days` leaves it, by `run_date`. `notices` are those really sent."""
-    day, added_on, takes_reminders = F.col("run_date"), F.col("added_on"), F.col("takes_reminders")
-    last_run = latest_of(run_days, day)
-
-    def in_period(candidate: Column) -> Column:
-        return (candidate >= F.greatest("since", added_on)) & (F.col("until").isNull() | (candidate < F.col("until")))
-
-    def counters(sent: str) -> dict[str, Column]:
-        added = {name: F.when(takes_reminders, F.col(f"{sent}.{name}")) for name in COUNTERS}
-        return {name: F.col(f"own.{name}") + F.coalesce(added[name], F.lit(0)) for name in COUNTERS}
-
-    closes = (F.col("settled_on") > added_on) | (at_cap(params) & (last_run > added_on))
-    own_days = F.explode(F.filter(date_array(days), in_period))
-    versions = (
-        _rows_as_added(opening, notices, periods, min(days), params)
-        .join(periods, "document", "left")
-        .select("*", F.struct(*COUNTERS).alias("own"), own_days.alias("run_date"))
-        # A run closes by the counters that it finds, and only then are the day's reminders added.
-        .withColumn("found", F.when(last_run <= F.col("since"), F.col("sent_before")).otherwise(F.col("sent")))
-        .withColumns(counters("found"))
-        .withColumn("closed", F.col("closed") | F.coalesce(closes, F.lit(False)))
-        .withColumns({**counters("sent"), "latest": F.when(takes_reminders, F.col("latest"))})
-    )
-    return take_latest_values(versions).select("run_date", *LEDGER_COLUMNS, "sealed")
-
-
-def _rows_as_added(
-    opening: DataFrame, notices: DataFrame, periods: DataFrame, first_day: date, params: RunParams
-) -> DataFrame:
-    """Every row that any version holds, as it was when it was `added_on`, and whether it `takes_reminders`."""
-    carried = opening.withColumn("added_on", F.lit(first_day - timedelta(days=1)))
-    blank = blank_rows(periods.where("needs_row").select("document", F.col("since").alias("added_on")))
-    known = with_seals(carried.unionByName(blank, allowMissingColumns=True))
-    entries = ledger_entries(notices).select(*LEDGER_COLUMNS, F.col("run_date").alias("added_on"))
-    appended = entries.where("closed") if params.ledger_mode == "upsert" else entries
-    appended = appended.withColumns({"sealed": F.col("closed"), "takes_reminders": F.lit(False)})
-    return known.withColumn("takes_reminders", ~F.col("sealed")).unionByName(appended)
+    return rows.join(courses.where(~F.col("followed")), ["run_date", "document"], "left_anti")

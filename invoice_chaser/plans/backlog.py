@@ -1,45 +1,70 @@
-"""Runs for several days in a row: catching up on missed days, and replaying after a correction."""
-
-from collections.abc import Sequence
-from datetime import date
+"""Bringing the ledger up to date: catching up on missed days and late notices, and replaying after a correction."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans import daily, queue
-from invoice_chaser.plans.loading import ingest_export
+from invoice_chaser.plans.loading import ingest_export, stored_directory
+from invoice_chaser.plans.passes import DAYS_PER_PASS, RunInputs, Work, run_inputs
 from invoice_chaser.plans.progress import Progress
+from invoice_chaser.plans.replay import Additions, replayed
 from invoice_chaser.plans.upkeep import fold_into_history
 from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.sources.store import Store
 
-# More days per pass save shuffles of the ledger and the orders; fewer lose less work in a stop.
-DAYS_PER_PASS = 10
-
 
 def catch_up(
     store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days_per_pass: int = DAYS_PER_PASS
 ) -> DataFrame:
-    """Work every unfinished snapshot day from the day of `params` on, and all queued notices; return the ledger.
+    """Work every unfinished snapshot day from the day of `params` on, and the whole journal; return the ledger.
 
-    Each run takes place at the hour of `params`. After a stop, call it again. A snapshot or a notice
-    that has arrived behind the newest version is worked too, and the days after it are replayed. If
-    that is no longer possible, or an earlier snapshot is unworked, the job fails before any change.
+    Each run takes place at the hour of `params`. After a stop, call it again. A snapshot that has
+    arrived behind the newest version is worked too, and the days after it are run again. If that is
+    no longer possible, or an earlier snapshot is unworked, the job fails before any change.
     """
-    progress = Progress(store)
-    held = distinct_days(snapshots.where(F.col("run_date") > progress.imported_on))
-    due = [day for day in progress.outdated_runs(held) if day >= params.run_date]
-    progress.require_worked_before(params.run_date, held)
-    progress.require_worked_before(max(due, default=params.run_date), set(store.snapshots.days()).difference(held))
-    first = min([*due, progress.first_day_to_record(held) or date.max])
-    progress.require_replayable(first, held)
-    _run_days(store, snapshots, directory, params, [day for day in held if day >= first], days_per_pass)
-    queue.record_journal(store, version_per_day=True)
+    held = distinct_days(snapshots.where(F.col("run_date") > Progress(store).imported_on))
+    work_backlog(Work(store, params, run_inputs(store, snapshots, held, directory), days_per_pass=days_per_pass))
     return store.ledger.read()
 
 
+def work_backlog(work: Work, additions: Additions | None = None) -> None:
+    """`catch_up`, where the days of `additions` need only be replayed for the invoices of those rows."""
+    progress, held, first_due = Progress(work.store), work.inputs.days, work.params.run_date
+    outdated = set(progress.outdated_runs(held)).difference(additions.days if additions else ())
+    due = sorted(day for day in outdated if day >= first_due)
+    progress.require_worked_before(first_due, held)
+    progress.require_worked_before(max(due, default=first_due), set(work.store.snapshots.days()).difference(held))
+    ledger, run_days = progress.ledger, []
+    if due:
+        progress.require_replayable(due[0], held)
+        ledger, run_days = ledger.before(due[0]), [day for day in held if day >= due[0]]
+    ledger = replayed(work, ledger, additions)
+    if not due:
+        work.publish(ledger)
+    for draft in work.passes(ledger, work.new_runs(run_days)):
+        work.publish(draft)
+
+
+def stored_inputs(store: Store) -> RunInputs | None:
+    """The store's own snapshots and directory; None if its runs were given their directory from elsewhere."""
+    if not store.orders.last_change():
+        return None
+    return RunInputs(store.snapshots.read(), store.snapshots.days(), stored_directory(store))
+
+
+def record_journal(store: Store, params: RunParams, inputs: RunInputs | None = None) -> None:
+    """Take all journal entries into the ledger, in one step and without starting a new run.
+
+    Runs that an entry comes late for are replayed from `inputs`. Where that is not possible, a late notice
+    counts on the first day after them, and a retraction waits; a later job with their snapshots puts both right.
+    """
+    work = Work(store, params, inputs)
+    ledger = replayed(work, store.ledger.versions())
+    *_, ledger = ledger, *work.passes(ledger, {})
+    work.publish(ledger)
+
+
 def correct_day(store: Store, export: DataFrame, directory: Directory, load: RunParams, runs: RunParams) -> DataFrame:
     """Replace an old day's snapshot, run that day and the later ones again, and return the final ledger.
 
@@ -54,10 +79,3 @@ def correct_day(store: Store, export: DataFrame, directory: Directory, load: Run
     if str(day) in store.status_history.notes():
         fold_into_history(store, corrected, [day])
     return catch_up(store, store.snapshots.read(), directory, runs.on(day))
-
-
-def _run_days(
-    store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days: Sequence[date], per_pass: int
-) -> None:
-    for start in range(0, len(days), per_pass):
-        daily.run_pass(store, daily.plan_pass(store, snapshots, directory, params, days[start : start + per_pass]))

@@ -1,42 +1,41 @@
-"""The follow-up run, for one day or for several days in one pass.
+"""The follow-up run of one day.
 
-A pass starts from the newest ledger version before its first day, replaces its days in each table,
-and publishes their ledger versions last. A version is what marks a day as finished: a pass that
-stops anywhere earlier is simply started again, and gives the same tables and message keys.
+A run starts from the newest ledger version before its day, after replaying any invoices whose
+earlier notices came late or were retracted. Its own version is published last; see `passes`.
 """
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.codes import Route
-from invoice_chaser.operators import notices, timeline
 from invoice_chaser.operators.days import distinct_days
-from invoice_chaser.operators.routing import on_route
-from invoice_chaser.operators.skew import repeat_copies
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans import loading
+from invoice_chaser.plans.passes import RunInputs, Work, run_inputs
 from invoice_chaser.plans.progress import Progress
-from invoice_chaser.plans.reporting import publish_reports, read_report
-from invoice_chaser.plans.worklist_plan import Directory, WorklistPlan
+from invoice_chaser.plans.replay import replayed
+from invoice_chaser.plans.reporting import read_report
+from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.session import concurrently
+from invoice_chaser.sources.ledger import Versions
 from invoice_chaser.sources.store import Store
-from invoice_chaser.sources.tables import DatedTable, Draft
 
 
 def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: RunParams) -> DataFrame:
     """Load the day's raw inputs, follow up every open invoice, and return the day's report."""
     _require_ready(store, params.run_date, store.snapshots.days())
-    snapshot, directory = concurrently(
+    _, directory = concurrently(
         store.spark,
         lambda: loading.ingest_export(store, export, params),
         lambda: loading.load_directory(store, lists, params),
     )
+    work = Work(store, params, RunInputs(store.snapshots.read(), store.snapshots.days(), directory))
+    opening = _opening(work)
     concurrently(
         store.spark,
-        lambda: run_pass(store, plan_pass(store, snapshot, directory, params)),
+        lambda: work.publish(_with_run(work, opening, reported=True)),
         lambda: loading.expire_snapshots(store, params),
     )
     return read_report(store, params.run_date)
@@ -44,132 +43,29 @@ def run_day(store: Store, export: DataFrame, lists: loading.RawLists, params: Ru
 
 def advance_ledger(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> DataFrame:
     """Send and record the notices for a snapshot that is already loaded; return the next ledger."""
+    Work(store, params).publish(send_notices(store, snapshots, directory, params))
+    return store.ledger.read(params.run_date)
+
+
+def send_notices(store: Store, snapshots: DataFrame, directory: Directory, params: RunParams) -> Versions:
+    """All of `advance_ledger` but its last step: the next ledger is returned as an unpublished draft."""
     since_import = distinct_days(snapshots.where(F.col("run_date") > Progress(store).imported_on))
     _require_ready(store, params.run_date, {*since_import, *store.snapshots.days()})
-    plan = plan_pass(store, snapshots, directory, params)
-    finish(store, plan, send_notices(store, plan))
-    return store.ledger.read(params.run_date)
+    work = Work(store, params, run_inputs(store, snapshots, {*since_import, params.run_date}, directory))
+    return _with_run(work, _opening(work), reported=False)
 
 
 def _require_ready(store: Store, run_day: date, snapshot_days: Collection[date]) -> None:
     progress = Progress(store)
     progress.require_replayable(run_day, snapshot_days)
     progress.require_worked_before(run_day, snapshot_days)
-    progress.require_recorded_before(run_day, snapshot_days)
-
-
-def plan_pass(
-    store: Store, snapshots: DataFrame, directory: Directory, params: RunParams, days: Collection[date] = ()
-) -> WorklistPlan:
-    """Route the run day, or several `days`, against the ledger version before them."""
-    opening = store.ledger.read_with_seals(Progress(store).starting_version(min(days, default=params.run_date)))
-    return WorklistPlan(snapshots, opening, directory, params, days)
-
-
-def run_pass(store: Store, plan: WorklistPlan) -> None:
-    """Notify, record and report on all days of the plan."""
-    draft = send_notices(store, plan)
-    report_on(store, plan, draft)
-    finish(store, plan, draft)
-
-
-def store_lookup_requests(store: Store, plan: WorklistPlan) -> DataFrame:
-    requests = on_route(plan.routed, Route.BY_ORDER, Route.BY_SUPPLIER)
-    return store.lookup_requests.replace_days(plan.days, repeat_copies(requests))
-
-
-def store_addressed_items(store: Store, plan: WorklistPlan) -> DataFrame:
-    """Replace the stored exception items and error items, which need no lookup; return both."""
 
-    def items(route: Route) -> DataFrame:
-        return repeat_copies(on_route(plan.routed, route))
 
-    listed, failed = concurrently(
-        store.spark,
-        lambda: store.exception_items.replace_days(plan.days, items(Route.LISTED_SUPPLIER)),
-        lambda: store.error_items.replace_days(plan.days, items(Route.STATUS_ERROR)),
-    )
-    return listed.unionByName(failed)
-
-
-def store_order_matches(store: Store, plan: WorklistPlan) -> DataFrame:
-    return store.order_matches.replace_days(plan.days, repeat_copies(plan.order_matches))
-
-
-def store_supplier_matches(store: Store, plan: WorklistPlan) -> DataFrame:
-    return store.supplier_matches.replace_days(plan.days, plan.supplier_matches)
+def _opening(work: Work) -> Versions:
+    return replayed(work, work.store.ledger.versions().before(work.params.run_date))
 
 
-def store_worklist(store: Store, plan: WorklistPlan) -> DataFrame:
-    return store.worklist.replace_days(plan.days, repeat_copies(plan.worklist))
-
-
-def send_alerts(store: Store, plan: WorklistPlan) -> DataFrame:
-    """Replace the alerts in the outbox by one for each lookup that found nothing."""
-    return store.alerts.replace_days(plan.days, notices.render_alerts(repeat_copies(plan.misses), plan.params))
-
-
-def store_steps(store: Store, plan: WorklistPlan) -> None:
-    """Replace the alerts and the rows of the steps before the worklist, and then the counts of all steps."""
-    order_matches, supplier_matches, *_ = concurrently(
-        store.spark,
-        lambda: store_order_matches(store, plan),
-        lambda: store_supplier_matches(store, plan),
-        lambda: send_alerts(store, plan),
-        lambda: store_lookup_requests(store, plan),
-        lambda: store_addressed_items(store, plan),
-    )
-    store.step_counts.replace_days(plan.days, plan.row_counts_with(order_matches, supplier_matches))
-
-
-def send_notices(store: Store, plan: WorklistPlan) -> Draft:
-    """Replace the messages, alerts and audit rows, and every step's rows and counts; return the next versions.
-
-    The versions are not published yet. They also take in the queued notices up to the plan's last
-    day, and each day that has only such notices gets a version too.
-    """
-    run_days, params, progress = plan.days, plan.params, Progress(store)
-    start = progress.starting_version(run_days[0])
-    queue_days = [day for day in progress.unrecorded_days(start) if day <= run_days[-1]]
-    queued = progress.unrecorded(start, run_days[-1])
-    days = sorted({*run_days, *(day for day in queue_days if day > start)})
-
-    def with_queued(items: DataFrame) -> DataFrame:
-        own = notices.with_notice(items)
-        return own.unionByName(queued, allowMissingColumns=True) if queue_days else own
-
-    def replace_own(table: DatedTable, rows: DataFrame) -> None:
-        from_queue = table.read(run_days).where(F.col("item_id").isNotNull())
-        table.replace_days(run_days, rows.select(from_queue.columns).union(from_queue))
-
-    candidates = with_queued(notices.worklist_items(plan.worklist, params))
-    periods = plan.scratch.keep(timeline.follow_invoices(plan.opening, candidates, plan.sightings, run_days, params))
-    # The plan has left out only what the opening version closes on the first day.
-    if len(run_days) > 1 or queue_days:
-        plan.narrow(lambda rows: timeline.while_followed(rows, periods))
-
-    def notify() -> Draft:
-        items = notices.worklist_items(store_worklist(store, plan), params)
-        versions = timeline.ledger_versions(plan.opening, with_queued(items), periods, days, run_days, params)
-        return concurrently(
-            store.spark,
-            lambda: store.ledger.draft(days, versions, progress.bases_for(days, run_days)),
-            lambda: replace_own(store.outbox, notices.render_messages(notices.with_notice(items), params)),
-            lambda: replace_own(store.audit, notices.audit_rows(items)),
-        )[0]
-
-    return concurrently(store.spark, notify, lambda: store_steps(store, plan))[0]
-
-
-def report_on(store: Store, plan: WorklistPlan, draft: Draft) -> None:
-    """Publish each day's report from the ledger as that day's run leaves it."""
-    handled = draft.rows.where(F.to_date("updated_at") == F.col("run_date"))
-    publish_reports(store, plan.snapshots, handled, plan.days, plan.params)
-
-
-def finish(store: Store, plan: WorklistPlan, draft: Draft) -> None:
-    """Publish the ledger versions, drop those past the replay horizon, and clear the plan's scratch."""
-    store.ledger.publish(draft)
-    if plan.params.replay_horizon_days is not None:
-        store.ledger.keep_replayable_from(plan.days[-1] - timedelta(days=plan.params.replay_horizon_days))
-    plan.scratch.clear()
+def _with_run(work: Work, opening: Versions, reported: bool) -> Versions:
+    day = work.params.run_date
+    *_, draft = work.passes(opening, work.new_runs([day], reported), until=day)
+    return draft

@@ -9,29 +9,35 @@ from invoice_chaser.operators.ledger import COUNTERS, is_reminder
 from invoice_chaser.operators.notices import MESSAGE_IDENTITY, recipient
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans.queue import record_journal
+from invoice_chaser.plans.backlog import record_journal, stored_inputs
+from invoice_chaser.plans.passes import RunInputs
 from invoice_chaser.scratch import materialized
 from invoice_chaser.session import concurrently
 from invoice_chaser.sources.store import Store
 
 
-def reconcile_deliveries(store: Store, log: DataFrame, params: RunParams) -> DataFrame:
+def reconcile_deliveries(store: Store, log: DataFrame, params: RunParams, inputs: RunInputs | None = None) -> DataFrame:
     """Take bounced reminders out of the ledger, and return the journal's messages that reached nobody.
 
-    `log` is the whole clean log; its stray rows go to a quarantine. The ledger since the last run is
-    merged afresh without the bounced items, so a rerun takes nothing back twice, and a reminder that
-    is delivered after all counts again. What a run has recorded changes only if its day is replayed.
-    Each message comes with its invoice's highest counters in the corrected ledger.
+    The items of a bounced reminder are retracted in the journal, and reinstated if it turns out to be
+    delivered after all. Their invoices alone are then replayed from that day on, through any runs that
+    have counted them, so a follow-up that they had ended goes on. The runs are worked from `inputs`, by
+    default the store's own. A reminder past the replay horizon stays counted. If no item's standing
+    changes, the ledger is not touched.
+
+    The clean `log` must hold all events of the messages that it mentions; others keep their standing.
+    Its stray rows go to a quarantine. Each message comes with its invoice's highest corrected counters.
     """
-    messages = store.journal.read().withColumn("recipient", recipient(params))
-    undelivered = materialized(message_outcomes(messages, log).where(F.col("status") != Delivery.DELIVERED))
-    bounced = undelivered.where(is_reminder() & (F.col("status") == Delivery.BOUNCED))
-    bounced_items = messages.join(bounced, list(MESSAGE_IDENTITY), "left_semi")
+    messages, status = store.journal.notices().withColumn("recipient", recipient(params)), F.col("status")
+    outcomes = materialized(message_outcomes(messages, log))
+    logged = messages.join(outcomes.where(is_reminder() & (status != Delivery.UNLOGGED)), list(MESSAGE_IDENTITY))
     concurrently(
         store.spark,
-        lambda: store.bounced_items.replace(params.run_date, bounced_items),
+        lambda: store.journal.revise(logged.select("item_id", (status != Delivery.BOUNCED).alias("counts"))),
         lambda: store.delivery_quarantine.replace(params.run_date, stray_events(messages, log)),
     )
-    record_journal(store, afresh=True)
-    counters = per_key(store.ledger.read(), ["document"], *(F.max(name).alias(name) for name in COUNTERS))
+    record_journal(store, params, inputs or stored_inputs(store))
+    undelivered = outcomes.where(status != Delivery.DELIVERED)
+    rows = store.ledger.versions().rows_of(undelivered)
+    counters = per_key(rows, ["document"], *(F.max(name).alias(name) for name in COUNTERS))
     return undelivered.join(counters, "document", "left").select(*undelivered.columns, *COUNTERS).fillna(0)

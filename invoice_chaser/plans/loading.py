@@ -4,15 +4,14 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from invoice_chaser import schemas
 from invoice_chaser.functions.dates import months_before
 from invoice_chaser.operators import conform
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.upkeep import fold_into_history
 from invoice_chaser.plans.worklist_plan import Directory
 from invoice_chaser.session import concurrently
+from invoice_chaser.sources.quarantine import stage_apart
 from invoice_chaser.sources.store import Store
 
 
@@ -35,38 +34,31 @@ def import_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
 
 def import_ledger(store: Store, ledger: DataFrame, as_of: date) -> None:
     """Store a clean ledger as the version that the first run after `as_of` starts from."""
-    store.ledger.publish(store.ledger.draft([as_of], ledger))
+    store.ledger.start(as_of, ledger)
 
 
 def ingest_export(store: Store, export: DataFrame, params: RunParams) -> DataFrame:
-    """Make the exported invoices the run day's snapshot, and return it.
+    """Make the exported invoices the run day's snapshot, and return it. The export is read once.
 
     Rows with an unreadable date go to the day's quarantine as they came. If no row lies in the
-    invoice window, the job fails before it writes anything.
+    invoice window, the job fails and leaves both tables as they were.
     """
-    snapshot = conform.export_to_snapshot(export, params)
-    if snapshot.isEmpty():
-        raise EmptyPeriodError(f"the export holds no invoice in the window of {params.run_date}")
-    undated = conform.unreadable_dates(export, "fecha_documento", params.date_format)
-    stored, _ = concurrently(
-        store.spark,
-        lambda: store.snapshots.replace_days([params.run_date], snapshot),
-        lambda: store.export_quarantine.replace_days([params.run_date], undated),
-    )
-    return stored
+    day = params.run_date
+    snapshot, rejected = stage_apart(store.snapshots, store.export_quarantine, day, conform.sift_export(export, params))
+    if not snapshot:
+        raise EmptyPeriodError(f"the export holds no invoice in the window of {day}")
+    store.export_quarantine.commit(drop=[day], add=rejected)
+    store.snapshots.commit(drop=[day], add=snapshot)
+    return store.snapshots.read([day])
 
 
 def load_orders(store: Store, grid: DataFrame, params: RunParams) -> DataFrame:
-    """Replace the stored orders by the grid's, in every state. Unreadable dates are quarantined."""
-    conform.require_columns(grid.columns, schemas.ORDER_HEADERS)
-    dated = conform.clean_orders(grid, params.date_format).where(F.col("order_date").isNotNull())
-    undated = conform.unreadable_dates(grid, "fecha", params.date_format)
-    stored, _ = concurrently(
-        store.spark,
-        lambda: store.orders.replace(params.run_date, dated),
-        lambda: store.order_quarantine.replace(params.run_date, undated),
-    )
-    return stored
+    """Replace the stored orders by the grid's, in every state, in one pass. Unreadable dates are quarantined."""
+    rows = conform.sift_orders(grid, params.date_format)
+    orders, rejected = stage_apart(store.orders, store.order_quarantine, params.run_date, rows)
+    store.order_quarantine.commit(drop=store.order_quarantine.days(), add=rejected)
+    store.orders.commit(drop=store.orders.days(), add=orders)
+    return store.orders.read()
 
 
 def refresh_warehouses(store: Store, sheet: DataFrame, params: RunParams) -> DataFrame:
@@ -94,7 +86,7 @@ def stored_directory(store: Store) -> Directory:
     """The orders and contact lists as they were last loaded."""
     tables = (store.orders, store.warehouses, store.exception_suppliers)
     for table in tables:
-        if not table.days():
+        if not table.last_change():
             raise LookupError(f"{table.path} has never been loaded")
     return Directory(*(table.read() for table in tables))
 
@@ -112,5 +104,5 @@ def expire_snapshots(store: Store, params: RunParams) -> None:
     cutoff = retention_cutoff(params)
     expiring = [day for day in store.snapshots.days() if day <= cutoff]
     fold_into_history(store, store.snapshots.read(expiring), expiring)
-    for table in (store.snapshots, store.export_quarantine):
+    for table in (store.snapshots, store.export_quarantine, store.late_quarantine):
         table.drop_days([day for day in table.days() if day <= cutoff])

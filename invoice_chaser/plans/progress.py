@@ -1,105 +1,92 @@
-"""Which snapshots and queued notices the ledger's versions account for, and which days can be worked again.
+"""Which snapshots and journal entries the ledger's versions account for, and which days can be worked again.
 
 Every version notes what it was made from. All answers here come from those notes; no rows are read.
 """
 
-from collections.abc import Collection, Sequence
-from datetime import date, timedelta
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Collection
+from datetime import date
+from typing import Any, NamedTuple, Self
 
+from invoice_chaser.codes import Obstacle
+from invoice_chaser.sources.ledger import Versions
 from invoice_chaser.sources.store import Store
 
 
 class UnfinishedDayError(RuntimeError):
-    """An earlier day has a snapshot or queued notices that the ledger does not account for."""
+    """An earlier day has a snapshot that the ledger does not account for."""
 
 
-class Basis(NamedTuple):
-    """The changes of the stored snapshot and of the journal that a version saw.
+class Run(NamedTuple):
+    """How a day was run. `snapshot` is the change of the stored snapshot that it saw, 0 for one from elsewhere."""
+
+    hour: str
+    snapshot: int
+    reported: bool
 
-    `snapshot` is 0 if the run's snapshot came from outside the store, and None on a day without a run.
-    """
 
-    snapshot: int | None = None
+class Basis(NamedTuple):
+    """What a version was made from: the journal up to a numbered change, and the day's run if it had one."""
+
     journal: int = 0
+    run: Run | None = None
+
+    @classmethod
+    def from_note(cls, note: Any) -> Self:
+        journal, run = note or cls()
+        return cls(journal, run and Run(*run))
 
 
 class Progress:
-    """The state of a store's ledger at the time when this is created."""
+    """The state of a store's ledger at the time when this is created, or of a draft of it."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, ledger: Versions | None = None):
         self._store = store
-        self._versions = store.ledger.days()
-        notes = {date.fromisoformat(day): note for day, note in store.ledger.notes().items()}
-        self._bases = {day: Basis(*note) for day, note in notes.items() if note}
-        self.imported_on = max({*notes, *self._versions} - self._bases.keys(), default=date.min)
-        self.run_days = {day for day, basis in self._bases.items() if basis.snapshot is not None}
-
-    def bases_for(self, days: Sequence[date], run_days: Collection[date] = ()) -> dict[date, Basis]:
-        """The notes for versions that are made now."""
-        loads, journal = self._store.snapshots.changes(), self._store.journal.last_change()
-        return {day: Basis(loads.get(day, 0) if day in run_days else None, journal) for day in days}
+        self.ledger = ledger or store.ledger.versions()
+        self.bases = {day: Basis.from_note(note) for day, note in self.ledger.bases.items()}
+        self.runs = {day: basis.run for day, basis in self.bases.items() if basis.run}
+        self.imported_on = min(self.bases, default=date.min)
 
     def outdated_runs(self, snapshot_days: Collection[date]) -> list[date]:
         """Those of the days that have had no run, or whose stored snapshot has changed since."""
         loads = self._store.snapshots.changes()
         due = (day for day in snapshot_days if day > self.imported_on)
-        return sorted(day for day in due if day not in self.run_days or loads.get(day, 0) > self._bases[day].snapshot)
-
-    def unrecorded_days(self, version: date) -> list[date]:
-        """The days of the queued notices that a version lacks."""
-        return self._store.journal.days_beyond(self._bases.get(version, Basis()).journal, version)
-
-    def unrecorded(self, version: date, until: date) -> DataFrame:
-        """The queued notices up to a day that a version lacks, without those known to have bounced."""
-        items = self._store.journal.items_beyond(self._bases.get(version, Basis()).journal, version)
-        items = items.where(F.col("run_date") <= until)
-        bounced = self._store.bounced_items
-        return items.join(bounced.read(), "item_id", "left_anti") if bounced.days() else items
-
-    def starting_version(self, before: date | None = None, afresh: bool = False) -> date:
-        """The day of the newest version, of all or `before` a day, that new work can build on.
-
-        Versions since the last run hold only queued notices. They are passed over if a notice has come
-        late for them, since it can displace one that they count, and always if the work is done `afresh`.
-        """
-        earlier = [day for day in self._versions if before is None or day < before]
-        if not earlier:
-            raise LookupError(f"{self._store.ledger.path} has no version to start from")
-        last_run = max({earlier[0], *self.run_days.intersection(earlier)})
-        lacking = self.unrecorded_days(earlier[-1])
-        current = [] if afresh else [day for day in earlier if not lacking or day < lacking[0]]
-        return max([last_run, *current])
-
-    def first_day_to_record(self, snapshot_days: Collection[date]) -> date | None:
-        """From when the ledger must be worked to take in all queued notices; None if it has them.
-
-        A notice that is older than any day which can be worked again counts on the first that can.
-        """
-        unrecorded = self.unrecorded_days(self._versions[-1]) if self._versions else []
-        if not unrecorded:
-            return None
-        last_fixed = max({self._versions[0], *self.run_days.difference(snapshot_days)})
-        return max(unrecorded[0], last_fixed + timedelta(days=1))
+        return sorted(day for day in due if day not in self.runs or loads.get(day, 0) > self.runs[day].snapshot)
+
+    def behind_journal(self) -> list[date]:
+        """The days of the versions that lack a journal entry for their own day or an earlier one."""
+        entered = self._store.journal.changes()
+        return [
+            day
+            for day in self.ledger.days()
+            if any(own <= day and change > self.bases[day].journal for own, change in entered.items())
+        ]
+
+    def replayable_days(self, snapshot_days: Collection[date]) -> list[date]:
+        """The days of the versions that can be made again: all after the oldest and after any run without snapshot."""
+        last_fixed = max({self.ledger.oldest, *self._lost_runs(snapshot_days)})
+        return [day for day in self.ledger.days() if day > last_fixed]
+
+    def obstacle(self, day: date, snapshot_days: Collection[date]) -> Obstacle | None:
+        """Why further snapshot rows of a day could not be worked, if there is a reason."""
+        lost = self._lost_runs(snapshot_days)
+        if day <= self.ledger.oldest:
+            return Obstacle.NO_EARLIER_LEDGER
+        if day in lost:
+            return Obstacle.SNAPSHOT_GONE
+        return Obstacle.LATER_SNAPSHOT_GONE if any(run_day > day for run_day in lost) else None
 
     def require_worked_before(self, day: date, snapshot_days: Collection[date]) -> None:
         """A run that passed over an earlier snapshot would lose that day's notices from the ledger."""
-        skipped = [other for other in snapshot_days if self.imported_on < other < day and other not in self.run_days]
+        skipped = [other for other in snapshot_days if self.imported_on < other < day and other not in self.runs]
         if skipped:
             raise UnfinishedDayError(f"the snapshot of {min(skipped)} has not been worked; catch up from there")
 
-    def require_recorded_before(self, day: date, snapshot_days: Collection[date]) -> None:
-        """Notices that came late for a run can displace its reminders, so that run has to be replayed first."""
-        first = self.first_day_to_record(snapshot_days)
-        if first and any(first <= run_day < day for run_day in self.run_days):
-            raise UnfinishedDayError(f"the journal has late notices for the runs since {first}; catch up first")
-
     def require_replayable(self, day: date, snapshot_days: Collection[date]) -> None:
         """Working a day withdraws all later versions, so each later run must be possible again."""
-        self._store.ledger.day_before(day)
-        lost = [run_day for run_day in self.run_days if run_day > day and run_day not in snapshot_days]
+        self.ledger.before(day)
+        lost = [run_day for run_day in self._lost_runs(snapshot_days) if run_day > day]
         if lost:
             raise LookupError(f"{day} can't be worked again: the snapshot of the run of {min(lost)} is gone")
+
+    def _lost_runs(self, snapshot_days: Collection[date]) -> set[date]:
+        return self.runs.keys() - set(snapshot_days)

@@ -3,7 +3,7 @@
 Their notices go into the store's journal, and from there into the one ledger that the runs read too.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from invoice_chaser.operators.ledger import LEDGER_COLUMNS, ledger_entries, merg
 from invoice_chaser.operators.notices import audit_rows, queued_items, render_messages, with_notice
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans.progress import Progress
+from invoice_chaser.plans.backlog import record_journal, stored_inputs
 from invoice_chaser.sources.journal import Journal
 from invoice_chaser.sources.merges import append_new, upsert
 from invoice_chaser.sources.store import Store
@@ -41,35 +41,23 @@ def take_in(store: Store, queue: DataFrame, params: RunParams) -> None:
     """Journal the clean queue's notices and put their messages into the outbox. The next run records them."""
     store.journal.add(queue)
     days = queued_days(queue)
-    _replace_messages(store, store.journal.read(days), days, params)
+    _replace_messages(store, store.journal.notices(days), days, params)
 
 
-def record_queue(store: Store, queue: DataFrame) -> DataFrame:
-    """Journal the clean queue's notices, merge them into the ledger, and return the newest version.
+def record_queue(store: Store, queue: DataFrame, params: RunParams | None = None) -> DataFrame:
+    """Journal the clean queue's notices, merge them into the ledger day by day, and return the newest version.
 
-    Items are known by their ids, so deliveries may overlap, repeat and hold any dates. If an item is
-    late for a run that can be replayed, it stays in the journal and the job asks for a catch-up.
+    Items are known by their ids, so deliveries may overlap, repeat and hold any dates. Runs that an item
+    comes late for are replayed for its invoice: at once if their `params` are given, else by the next run.
     """
     store.journal.add(queue)
-    Progress(store).require_recorded_before(date.max, store.snapshots.days())
-    record_journal(store)
+    if params:
+        record_journal(store, params, stored_inputs(store))
+    else:
+        record_journal(store, RunParams(datetime.min, replay_horizon_days=None))
     return store.ledger.read()
 
 
-def record_journal(store: Store, *, version_per_day: bool = False, afresh: bool = False) -> None:
-    """Merge the notices that no run has recorded into the ledger, as the version of their last day or of each.
-
-    The job starts from the last version that they leave right, or if `afresh`, from that of the last run.
-    """
-    progress = Progress(store)
-    start = progress.starting_version(afresh=afresh)
-    days = sorted({max(day, start + timedelta(days=1)) for day in progress.unrecorded_days(start)})
-    for day in days if version_per_day else days[-1:]:
-        merged = merge_notices(store.ledger.read_with_seals(start), progress.unrecorded(start, day))
-        store.ledger.publish(store.ledger.draft([day], merged, progress.bases_for([day])))
-        start, progress = day, Progress(store)
-
-
 def queued_days(queue: DataFrame) -> list[date]:
     return distinct_days(queue.select(F.to_date("queued_at").alias("run_date")))
 
@@ -138,7 +126,7 @@ class LiveLedger:
 
     def _unfolded(self) -> tuple[DataFrame, DataFrame]:
         """The invoices with notices since the last fold, and all of their rows."""
-        touched = per_key(self._journal.items_beyond(self._table.notes()["folded"]), ["document"])
+        touched = per_key(self._journal.entries_beyond(self._table.notes()["folded"]), ["document"])
         opening = self._opening.join(touched, "document", "left_semi")
         journal = self._journal.read().join(touched, "document", "left_semi")
         return touched, merge_notices(opening, journal)

@@ -14,16 +14,22 @@ from invoice_chaser.params import RunParams
 from invoice_chaser.scratch import Scratch
 from invoice_chaser.session import concurrently
 from invoice_chaser.sources.files import write_csv
+from invoice_chaser.sources.merges import replace_invoices
 from invoice_chaser.sources.store import Store
 
 
 def publish_reports(
-    store: Store, snapshots: DataFrame, ledger: DataFrame, days: Sequence[date], params: RunParams
+    store: Store,
+    snapshots: DataFrame,
+    ledger: DataFrame,
+    days: Sequence[date],
+    params: RunParams,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the reports of the given days, and return them.
+    """Store the reports of the given days, or correct them for the invoices in `only`, and return them.
 
-    One join serves all days. Each report is also written out for people, in route order, under a
-    name that ends in the hour of `params`.
+    One join serves all days. Each report is also written out for people, in route order,
+    under a name that ends in the hour of `params`.
     """
 
     def write_out(day: date) -> None:
@@ -31,9 +37,13 @@ def publish_reports(
 
     handled = on_days(ledger.withColumn("run_date", F.to_date("updated_at")), days)
     with Scratch(store.spark) as scratch:
-        reports = store.report.replace_days(days, reconcile(on_days(snapshots, days), handled, scratch))
+        rows = reconcile(on_days(snapshots, days), handled, scratch)
+        if only is None:
+            store.report.replace_days(days, rows)
+        else:
+            replace_invoices(store.report, days, only, rows.withColumn("copies", F.lit(1)))
     concurrently(store.spark, *(partial(write_out, day) for day in days))
-    return reports
+    return store.report.read(days)
 
 
 def backfill_reports(store: Store, snapshots: DataFrame, ledger: DataFrame, params: RunParams) -> DataFrame:

@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.analytics.history import periods_without, status_periods
 from invoice_chaser.operators.days import date_array, distinct_days, on_days
-from invoice_chaser.operators.ledger import close_ledger, compact_ledger
+from invoice_chaser.operators.ledger import compact_ledger
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
-from invoice_chaser.scratch import materialized
+from invoice_chaser.plans.revisions import COMPACTION, new_closing, revise
 from invoice_chaser.sources.merges import upsert
 from invoice_chaser.sources.store import Store
 
 
 def close_stored_ledger(store: Store, snapshots: DataFrame, params: RunParams) -> DataFrame:
-    """Apply the run day's closing, and nothing else, as a revision of the newest ledger version."""
-    return store.ledger.revise_newest(close_ledger(store.ledger.read_with_seals(), snapshots, params))
+    """Apply the run day's closing, and nothing else, as a lasting revision of the newest ledger version."""
+    revise(store, new_closing(store, snapshots, params))
+    return store.ledger.read()
 
 
 def compact_stored_ledger(store: Store) -> DataFrame:
     """Revise the newest ledger version to one row per invoice; return the rows with `source_rows`."""
-    compacted = materialized(compact_ledger(store.ledger.read()))
-    store.ledger.revise_newest(compacted)
+    compacted = compact_ledger(store.ledger.read())
+    revise(store, COMPACTION)
     return compacted
 
 

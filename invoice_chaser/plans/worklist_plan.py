@@ -6,13 +6,14 @@ from datetime import date
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Route
 from invoice_chaser.operators import lookups, routing, worklist
 from invoice_chaser.operators.days import on_days
-from invoice_chaser.operators.ledger import closed_by_run_day
+from invoice_chaser.operators.ledger import among, closed_by_run_day
+from invoice_chaser.operators.skew import flood_size, repeat_copies
 from invoice_chaser.params import RunParams
 from invoice_chaser.scratch import Scratch
 
@@ -28,6 +29,9 @@ class Directory(NamedTuple):
 class WorklistPlan:
     """Routes the run day's invoices, or those of several `days`, against the `opening` ledger.
 
+    `opening` may also be a function that fetches just the rows which the plan's `sightings` call
+    for. With `only`, a frame of distinct documents, all other invoices are left out.
+
     Invoices that are closed once the first day's closing is applied are left out. Those that a
     later day closes are still in; `operators.timeline` finds them.
 
@@ -39,20 +43,22 @@ class WorklistPlan:
     def __init__(
         self,
         snapshots: DataFrame,
-        opening: DataFrame,
+        opening: DataFrame | Callable[[DataFrame], DataFrame],
         directory: Directory,
         params: RunParams,
         days: Collection[date] = (),
+        only: DataFrame | None = None,
     ):
         self.days = sorted(days) or [params.run_date]
-        self.snapshots = on_days(snapshots, self.days)
-        self.opening = opening
+        self.only = only
+        self.snapshots = among(on_days(snapshots, self.days), only)
         self.params = params
         self.scratch = Scratch(snapshots.sparkSession)
         self._directory = directory
 
         self.sightings = self.scratch.keep(routing.invoice_sightings(self.snapshots))
-        closed = closed_by_run_day(opening, self.sightings, params.on(self.days[0]))
+        self.opening = opening if isinstance(opening, DataFrame) else self.scratch.keep(opening(self.sightings))
+        closed = closed_by_run_day(self.opening, self.sightings, params.on(self.days[0]))
         self.invoices = self.scratch.keep(routing.open_invoices(self.sightings, closed))
         self.routed = self.scratch.keep(
             routing.route_invoices(self.invoices, directory.exception_suppliers, params.fallback_email)
@@ -85,9 +91,9 @@ class WorklistPlan:
     def supplier_matches(self) -> DataFrame:
         return lookups.match_by_supplier(lookups.supplier_requests(self.routed), self._buyers)
 
-    @cached_property
+    @property
     def misses(self) -> DataFrame:
-        return self.scratch.keep(lookups.lookup_misses(self.routed, self._numbered_orders, self._supplier_orders))
+        return lookups.lookup_misses(self.routed, self._numbered_orders, self._supplier_orders)
 
     @cached_property
     def worklist(self) -> DataFrame:
@@ -104,20 +110,18 @@ class WorklistPlan:
 
     def narrow(self, still_open: Callable[[DataFrame], DataFrame]) -> None:
         """Leave out of all steps the invoices and days that `still_open` drops."""
-        self.worklist = self.scratch.keep(still_open(self.worklist))
+        self.worklist = still_open(self.worklist)
         self.routed = self.scratch.keep(still_open(self.routed))
-        vars(self).pop("misses", None)
+
+    def keep_worklist(self) -> DataFrame:
+        """Keep the finished worklist for the steps that read it, and return it with its copies written out."""
+        seen = Observation()
+        self.worklist = self.scratch.keep(self.worklist.observe(seen, flood_size().alias("flood")))
+        return repeat_copies(self.worklist, flood=seen.get["flood"])
 
     def row_counts(self) -> DataFrame:
         """Per day, step and route, the rows that the step hands on and their distinct invoices."""
-        by_order = lookups.warehouses_by_order(self.routed, self._numbered_orders)
-        return self._count_steps(by_order, self.supplier_matches)
-
-    def row_counts_with(self, order_matches: DataFrame, supplier_matches: DataFrame) -> DataFrame:
-        """The `row_counts` of a run that has stored its matches in full, which need not be joined again."""
-        return self._count_steps(order_matches.withColumn("copies", F.lit(1)), supplier_matches)
-
-    def _count_steps(self, by_order: DataFrame, by_supplier: DataFrame) -> DataFrame:
+        by_order, by_supplier = lookups.warehouses_by_order(self.routed, self._numbered_orders), self.supplier_matches
         steps = {
             "routed": self.routed,
             "order_matches": by_order.withColumn("route", F.lit(Route.BY_ORDER)),

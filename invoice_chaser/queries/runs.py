@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoice_chaser.analytics.follow_up import changed_notices, messages_against_ledger
+from invoice_chaser.analytics.ledger_history import daily_changes, resumed_invoices, retraction_effects
 from invoice_chaser.operators import notices
+from invoice_chaser.operators.days import distinct_days
 from invoice_chaser.operators.worklist import first_per_route
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans import backlog, daily, loading, queue, trail
+from invoice_chaser.plans import backlog, daily, loading, queue, trail, upkeep
+from invoice_chaser.plans.deliveries import reconcile_deliveries
+from invoice_chaser.plans.passes import RunInputs
 from invoice_chaser.queries.common import EVENING_RUN, MORNING_RUN, day_plan, directory, open_inputs, store_with_ledger
+from invoice_chaser.sources.inputs import InputFolder
+from invoice_chaser.sources.store import Store
 
 
 def daily_run(spark: SparkSession, data_dir: str, params: RunParams = EVENING_RUN) -> DataFrame:
@@ -41,7 +47,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, params: RunParams = M
     """
     inputs = open_inputs(spark, data_dir)
     store = store_with_ledger(inputs, params)
-    daily.send_notices(store, day_plan(inputs, params))
+    daily.send_notices(store, inputs.snapshots, directory(inputs), params)
     daily.advance_ledger(store, inputs.snapshots, directory(inputs), params)
     return messages_against_ledger(store.outbox.read([params.run_date]), store.ledger.read(params.run_date))
 
@@ -57,12 +63,36 @@ def shared_ledger_runs(spark: SparkSession, data_dir: str, params: RunParams = M
 
     Every notice counts toward the caps, whoever sent it, and can end the follow-up for later runs.
     """
-    inputs = open_inputs(spark, data_dir)
+    return _after_shared_runs(open_inputs(spark, data_dir), params).ledger.read()
+
+
+def ledger_changes(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """What each day of `shared_ledger_runs` did to each invoice, read from the changes that are all it stores."""
+    ledger = _after_shared_runs(open_inputs(spark, data_dir), replace(params, replay_horizon_days=None)).ledger
+    return daily_changes(ledger.versions().changes(), start=ledger.days()[0])
+
+
+def retract_late_bounces(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """Each invoice before and after the delivery log takes back reminders that runs have already counted.
+
+    The log arrives once the days of `shared_ledger_runs` and a last closing are stored. Only the invoices
+    with a bounce are replayed, and `resumed_on` is the first run that now chases one which it had given up.
+    """
+    inputs, params = open_inputs(spark, data_dir), replace(params, replay_horizon_days=None)
+    store, days = _after_shared_runs(inputs, params), distinct_days(inputs.snapshots)
+    before = upkeep.close_stored_ledger(store, inputs.snapshots, params.on(max(days, default=params.run_date)))
+    worklists = store.worklist.read()
+    reconcile_deliveries(store, inputs.delivery_log, params, RunInputs(inputs.snapshots, days, directory(inputs)))
+    resumed = resumed_invoices(worklists, store.worklist.read())
+    return retraction_effects(before, store.ledger.read(), store.journal.retracted(), resumed)
+
+
+def _after_shared_runs(inputs: InputFolder, params: RunParams) -> Store:
     first_day = min({params.run_date, *queue.queued_days(inputs.queue)} - {date.min})
     store = store_with_ledger(inputs, params.on(first_day))
     queue.take_in(store, inputs.queue, params)
-    unworked = inputs.snapshots.where(F.col("run_date") >= params.run_date)
-    return backlog.catch_up(store, unworked, directory(inputs), params)
+    backlog.catch_up(store, inputs.snapshots.where(F.col("run_date") >= params.run_date), directory(inputs), params)
+    return store
 
 
 def invoice_trail(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

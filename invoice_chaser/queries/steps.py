@@ -10,7 +10,7 @@ from invoice_chaser.operators.report import handling_by_route, order_by_route
 from invoice_chaser.operators.routing import on_route
 from invoice_chaser.operators.skew import repeat_copies
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans import daily, reporting
+from invoice_chaser.plans import reporting, steps
 from invoice_chaser.queries.common import MORNING_RUN, PREVIOUS_RUN, day_plan, new_store, open_inputs
 
 
@@ -20,22 +20,24 @@ def route_invoices(spark: SparkSession, data_dir: str, params: RunParams = MORNI
     Exception and error items already have their contact and are stored; routes 1 and 3 are the
     requests for the two lookups.
     """
-    plan = day_plan(open_inputs(spark, data_dir), params)
-    addressed = daily.store_addressed_items(new_store(spark), plan)
+    plan, store = day_plan(open_inputs(spark, data_dir), params), new_store(spark)
+    steps.store_addressed_items(store, plan)
     requests = repeat_copies(on_route(plan.routed, Route.BY_ORDER, Route.BY_SUPPLIER))
-    return addressed.unionByName(requests).drop("run_date")
+    return store.exception_items.read().union(store.error_items.read()).unionByName(requests).drop("run_date")
 
 
 def lookup_by_order(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored matches of invoices that cite an order number with that order's rows and warehouses."""
-    plan = day_plan(open_inputs(spark, data_dir), params)
-    return daily.store_order_matches(new_store(spark), plan).drop("run_date")
+    store = new_store(spark)
+    steps.store_order_matches(store, day_plan(open_inputs(spark, data_dir), params))
+    return store.order_matches.read().drop("run_date")
 
 
 def lookup_by_supplier(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored matches of invoices without an order number with their supplier's recent warehouses."""
-    plan = day_plan(open_inputs(spark, data_dir), params)
-    return daily.store_supplier_matches(new_store(spark), plan).drop("run_date")
+    store = new_store(spark)
+    steps.store_supplier_matches(store, day_plan(open_inputs(spark, data_dir), params))
+    return store.supplier_matches.read().drop("run_date")
 
 
 def repeated_warehouses(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
@@ -46,14 +48,16 @@ def repeated_warehouses(spark: SparkSession, data_dir: str, params: RunParams =
 
 def lookup_miss_alerts(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The alerts, as stored in the outbox, about lookups that found no order."""
-    plan = day_plan(open_inputs(spark, data_dir), params)
-    return daily.send_alerts(new_store(spark), plan).drop("run_date")
+    store = new_store(spark)
+    steps.send_alerts(store, day_plan(open_inputs(spark, data_dir), params))
+    return store.alerts.read().drop("run_date")
 
 
 def build_worklist(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The stored worklist in route order: which invoices need a notice today, and who gets it."""
-    plan = day_plan(open_inputs(spark, data_dir), params)
-    return order_by_route(daily.store_worklist(new_store(spark), plan)).drop("run_date")
+    store = new_store(spark)
+    steps.store_worklist(store, day_plan(open_inputs(spark, data_dir), params))
+    return order_by_route(store.worklist.read()).drop("run_date")
 
 
 def worklist_literal_rejoin(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

@@ -84,6 +84,7 @@ SNAPSHOT = (
     "order_ref string, order_date string, buyer_city string, invoice_uid string, "
     f"{STATUS_FIELDS}, source_id string, invoice_warehouse string, inserted_at timestamp_ntz"
 )
+LATE_ROWS = f"{SNAPSHOT}, reason string"
 ORDERS = "order_date date, order_no string, supplier_id string, warehouse string"
 WAREHOUSES = f"{text_schema(*WAREHOUSE_HEADERS.values())}, inserted_at timestamp_ntz"
 EXCEPTION_SUPPLIERS = text_schema(*EXCEPTION_HEADERS.values())
@@ -91,6 +92,7 @@ LEDGER = (
     f"document string, order_ref string, email string, {STATUS_FIELDS}, route int, "
     "updated_at timestamp_ntz, closed boolean, receipt_reminders int, decision_reminders int"
 )
+SETTLEMENTS = "closing bigint, document string"
 
 LOOKUP_REQUESTS = "document string, order_ref string, order_no string, supplier_id string, route int"
 ROUTED = f"{LOOKUP_REQUESTS}, email string, error_stage string"
@@ -101,7 +103,7 @@ SUPPLIER_MATCHES = (
 WORKLIST = (
     f"document string, email string, order_ref string, route int, warehouse string, {STATUS_FIELDS}"
 )
-STEP_COUNTS = "step string, route int, row_count bigint, documents bigint"
+STEP_COUNTS = "step string, route int, row_count bigint"
 QUEUE = f"item_id bigint, {WORKLIST}, queued_at timestamp_ntz"
 DELIVERY_LOG = "event_id bigint, item_id bigint, address string, outcome string, logged_at timestamp_ntz"
 REMINDER_TRIAL = (

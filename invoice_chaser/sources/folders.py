@@ -13,6 +13,11 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._file_system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full path, with its scheme."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -27,6 +32,13 @@ class Folder:
         """Delete an entry and everything below it."""
         self._file_system.delete(self._child(name), True)
 
+    def move(self, name: str, new_path: str) -> None:
+        """Give an entry a path on the same file system that nothing has yet."""
+        target = self._hadoop_path(new_path)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._child(name), target):
+            raise FileExistsError(f"can't move {name} to {new_path}")
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:

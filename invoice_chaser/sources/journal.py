@@ -1,31 +1,83 @@
-"""The journal of the notices that other desks have handed in through the queue."""
+"""The journal of the notices that other desks have handed in through the queue.
 
+It is only ever appended to. A notice that must not count after all gets a second entry that
+retracts it, and a third if it is reinstated. The ledger catches up with all three kinds alike: by
+the entries that have arrived since a version was made.
+"""
+
+from collections.abc import Iterable
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoice_chaser import schemas
+from invoice_chaser.functions.dates import day_literal
 from invoice_chaser.operators.notices import queued_items, with_notice
+from invoice_chaser.operators.skew import per_key
 from invoice_chaser.sources.merges import append_new
 from invoice_chaser.sources.tables import DatedTable
 
+NOTICE_COLUMNS = ["run_date", *schemas.column_names(schemas.QUEUE), "kind"]
+
+
+class Entry(StrEnum):
+    QUEUED = "queued"
+    RETRACTED = "retracted"
+    REINSTATED = "reinstated"
+
 
 class Journal(DatedTable):
-    """Each item with a notice once, under its day, with the number of the change that it came with as `arrival`."""
+    """Entries under the day of their notice, each with the number of the change that it came with as `arrival`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.QUEUE}, kind string, arrival bigint")
+        super().__init__(spark, path, f"{schemas.QUEUE}, kind string, entry string, arrival bigint")
 
     def add(self, queue: DataFrame) -> None:
         """Take in clean queue rows. An item is known by its id, so it may come at any time and any number of times."""
-        arrival = F.lit(self.last_change() + 1).cast("bigint")
-        append_new(self, with_notice(queued_items(queue)).withColumn("arrival", arrival), ["item_id"])
+        notices = with_notice(queued_items(queue)).withColumn("entry", F.lit(Entry.QUEUED))
+        append_new(self, self._arriving(notices), ["item_id"])
+
+    def revise(self, verdicts: DataFrame) -> None:
+        """Retract or reinstate items, given once each as `item_id` and whether it `counts`.
+
+        Only a verdict that differs from the item's standing is entered, so repeating one changes nothing.
+        """
+        differing = _balances(self.read()).join(verdicts, "item_id").where(F.col("counts") != (F.col("balance") > 0))
+        entry = F.when(F.col("counts"), Entry.REINSTATED).otherwise(Entry.RETRACTED)
+        self.append(self._arriving(differing.withColumn("entry", entry)), {"revised": True})
+
+    def notices(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Each item of the given days, or of all, once. Retracted ones were sent like the others and are included."""
+        return self.read(days).where(F.col("entry") == Entry.QUEUED).select(NOTICE_COLUMNS)
+
+    def retracted(self) -> DataFrame:
+        """The items that don't count at present."""
+        corrections = _balances(self.read().where(F.col("entry") != Entry.QUEUED))
+        return corrections.where(F.col("balance") < 0).drop("balance")
 
     def days_beyond(self, change: int, day: date = date.max) -> list[date]:
-        """The days of the items that came after the numbered change, or belong after `day`."""
+        """The days of the entries that came after the numbered change, or belong after `day`."""
         return sorted(own for own, last in self.changes().items() if last > change or own > day)
 
-    def items_beyond(self, change: int, day: date = date.max) -> DataFrame:
-        """The items that came after the numbered change, or belong after `day`. Only their days are read."""
-        return self.read(self.days_beyond(change, day)).where((F.col("arrival") > change) | (F.col("run_date") > day))
+    def entries_beyond(self, change: int, day: date = date.max) -> DataFrame:
+        """The entries that came after the numbered change, or belong after `day`. Only their days are read."""
+        beyond = (F.col("arrival") > change) | (F.col("run_date") > day_literal(day))
+        return self.read(self.days_beyond(change, day)).where(beyond)
+
+    def notices_beyond(self, change: int, day: date = date.max) -> DataFrame:
+        """The items that count now, but not among the entries up to that change and day."""
+        entries = self.entries_beyond(change, day)
+        if self.notes().get("revised"):
+            entries = _balances(entries).where(F.col("balance") > 0)
+        return entries.select(NOTICE_COLUMNS)
+
+    def _arriving(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("arrival", F.lit(self.last_change() + 1).cast("bigint"))
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    """Each item with the number of times that these entries make it count, less those that they retract it."""
+    sign = F.when(F.col("entry") == Entry.RETRACTED, -1).otherwise(1)
+    return per_key(entries, NOTICE_COLUMNS, F.sum(sign).alias("balance"))

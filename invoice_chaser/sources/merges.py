@@ -2,13 +2,50 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from invoice_chaser.operators.days import distinct_days
-from invoice_chaser.operators.skew import per_key
+from invoice_chaser.operators.ledger import among
+from invoice_chaser.operators.skew import flood_size, per_key, repeat_copies, repeat_few, repeat_flood
 from invoice_chaser.scratch import Scratch
-from invoice_chaser.sources.tables import DatedTable, Notes
+from invoice_chaser.sources.tables import DatedTable, Notes, together
+
+
+def replace_counted(table: DatedTable, days: Sequence[date], counted: DataFrame, *totals: Column) -> dict[str, Any]:
+    """Make the bag that a counted frame stands for the content of `days`; return the named `totals` over the frame.
+
+    The totals are observed during the write, and so is any flood of copies. Only a flood takes a second job.
+    """
+    seen = Observation()
+    loads = [table.stage(repeat_few(counted.observe(seen, flood_size().alias("_flood"), *totals)), days)]
+    observed = seen.get
+    if flood := observed.pop("_flood"):
+        loads.append(table.stage(repeat_flood(counted, flood), days))
+    table.commit(drop=days, add=together(*loads))
+    return observed
+
+
+def replace_invoices(table: DatedTable, days: Sequence[date], only: DataFrame, counted: DataFrame) -> None:
+    """Make the counted rows all that `days` hold for the documents in `only`.
+
+    A day that only gains rows has them appended. Only one that loses a row is written anew.
+    """
+    columns, day = [table.day_column, *table.columns], F.col(table.day_column)
+    stored = among(table.read(days), only).select(*columns, F.lit(0), F.lit(-1))
+    both = counted.select(*columns, "copies", F.col("copies").alias("gain")).union(stored)
+    compared = per_key(both, columns, F.sum("copies").alias("copies"), F.sum("gain").alias("gain"))
+    gain, seen = F.col("gain"), Observation()
+    totals = F.collect_set(F.when(gain < 0, day)).alias("losing"), F.count_if(gain != 0).alias("differing")
+    with Scratch(table.spark) as scratch:
+        compared = scratch.keep(compared.observe(seen, *totals, flood_size().alias("flood")))
+        losing, differing, flood = seen.get.values()
+        if differing:
+            due = compared.withColumn("copies", F.when(day.isin(losing), F.col("copies")).otherwise(gain))
+            added = repeat_copies(due.where(F.col("copies") > 0).drop("gain"), flood=flood)
+            table.append(among(table.read(losing), only, "left_anti").unionByName(added), emptying=losing)
 
 
 def not_yet_stored(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

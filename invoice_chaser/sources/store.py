@@ -1,30 +1,13 @@
 """The tables that the daily follow-up keeps between runs."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from invoice_chaser import schemas
-from invoice_chaser.operators.ledger import with_seals
 from invoice_chaser.sources.journal import Journal
-from invoice_chaser.sources.tables import DatedTable, DayFolders, Table, VersionedTable, WholeTable
-
-
-class LedgerVersions(VersionedTable):
-    """The ledger by day. Only the jobs that derive the next version see which rows are `sealed`."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.LEDGER}, sealed boolean")
-
-    def read(self, day: date | None = None, revision: int = -1) -> DataFrame:
-        return super().read(day, revision).drop("sealed")
-
-    def read_with_seals(self, day: date | None = None) -> DataFrame:
-        return with_seals(super().read(day))
-
-    def _write(self, rows: DataFrame, days: Sequence[date] = (), prefix: str = "") -> DayFolders:
-        return super()._write(with_seals(rows), days, prefix)
+from invoice_chaser.sources.ledger import Ledger
+from invoice_chaser.sources.tables import DatedTable, Table, WholeTable
 
 
 class Store:
@@ -36,6 +19,7 @@ class Store:
 
         self.snapshots = DatedTable(spark, f"{root}/snapshots", schemas.SNAPSHOT)
         self.export_quarantine = DatedTable(spark, f"{root}/export_quarantine", schemas.EXPORT_GRID)
+        self.late_quarantine = DatedTable(spark, f"{root}/late_quarantine", schemas.LATE_ROWS, "set_aside_on")
         self.orders = WholeTable(spark, f"{root}/orders", schemas.ORDERS)
         self.order_quarantine = WholeTable(spark, f"{root}/order_quarantine", schemas.ORDER_GRID)
         self.warehouses = WholeTable(spark, f"{root}/warehouses", schemas.WAREHOUSES)
@@ -50,13 +34,13 @@ class Store:
         self.step_counts = DatedTable(spark, f"{root}/step_counts", schemas.STEP_COUNTS)
 
         self.journal = Journal(spark, f"{root}/journal")
-        self.bounced_items = WholeTable(spark, f"{root}/bounced_items", "item_id bigint")
+        self.settlements = DatedTable(spark, f"{root}/settlements", schemas.SETTLEMENTS)
         self.delivery_quarantine = WholeTable(spark, f"{root}/delivery_quarantine", schemas.DELIVERY_LOG)
 
         self.outbox = DatedTable(spark, f"{root}/outbox/notices", schemas.OUTBOX)
         self.alerts = DatedTable(spark, f"{root}/outbox/alerts", schemas.ALERTS)
         self.audit = DatedTable(spark, f"{root}/audit", schemas.AUDIT)
-        self.ledger = LedgerVersions(spark, f"{root}/ledger")
+        self.ledger = Ledger(spark, f"{root}/ledger")
         self.report = DatedTable(spark, f"{root}/report", schemas.REPORT)
         self.status_history = DatedTable(
             spark, f"{root}/status_history", f"{schemas.STATUS_HISTORY}, seen array<date>", "first_month"

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
+from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from invoice_chaser.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-DayFolders = dict[date, str]
+DayFolders = dict[date, list[str]]
 
 # What a job wants to remember about a table's content, as JSON values that change together with it.
 Notes = Mapping[str, Any]
@@ -35,11 +36,21 @@ MAX_FOLDERS_PER_DAY = 32
 
 
 class _Manifest(NamedTuple):
-    folders: dict[date, list[str]]
+    folders: DayFolders
     changes: dict[date, int]
     notes: Notes
 
 
+def new_load(prefix: str = "") -> str:
+    """A folder name that no write has used yet."""
+    return f"load={prefix}{uuid.uuid4()}"
+
+
+def together(*loads: DayFolders) -> DayFolders:
+    """The folders of several writes, by day."""
+    return {day: [folder for load in loads for folder in load.get(day, [])] for day in sorted(set(chain(*loads)))}
+
+
 class Table:
     """Folders named `load=<id>/<day_column>=<day>` below a path, and a manifest that lists them by day."""
 
@@ -74,23 +85,60 @@ class Table:
     def notes(self) -> Notes:
         return self._manifest().notes
 
+    def stage(self, rows: DataFrame, days: Sequence[date] = (), prefix: str = "") -> DayFolders:
+        """Write rows that no reader sees before `commit`. For just one of `days`, they need no day column."""
+        load = new_load(prefix)
+        if len(days) == 1:
+            rows.select(*self.columns).write.parquet(f"{self.path}/{load}/{self.day_column}={days[0]}")
+        else:
+            by_day = rows.select(self.day_column, *self.columns).write.partitionBy(self.day_column)
+            by_day.parquet(f"{self.path}/{load}")
+        return self.staged(load)
+
+    def staged(self, load: str) -> DayFolders:
+        """The folders of a `new_load` that this run has just written below the table's path."""
+        folders = self._day_folders(load)
+        self._written_here.update(*folders.values())
+        return folders
+
+    def commit(self, drop: Collection[date], add: DayFolders, notes: Notes | None = None) -> None:
+        """In one step, forget the days in `drop`, add the folders in `add` to theirs, and replace any `notes`."""
+        number = self.last_change() + 1
+        old_folders, changes, old_notes = self._manifest(number - 1)
+        folders = together({day: names for day, names in old_folders.items() if day not in drop}, add)
+        content = {
+            **{str(day): names for day, names in folders.items()},
+            "changes": {str(day): number if day in add else changes[day] for day in folders},
+            "notes": old_notes if notes is None else notes,
+        }
+        self._manifests.create_text(_manifest_name(number), json.dumps(content, indent=1))
+        log.info("%s: change %d wrote %d day(s) and leaves %d", self.path, number, len(add), len(folders))
+
     def drop_days(self, days: Collection[date]) -> None:
         """Take days out of the table without touching the others."""
         dropped = {folder for day, folders in self._manifest().folders.items() if day in days for folder in folders}
         if dropped:
-            self._commit(drop=days, add={})
+            self.commit(drop=days, add={})
         for folder in dropped & self._written_here:
             Folder(self.spark, self.path).remove(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped and unfinished writes. Ask while no job uses the table."""
-        used = {folder for folders in self._manifest().folders.values() for folder in folders}
+        used = set(chain(*self._manifest().folders.values()))
         used_loads = {folder.partition("/")[0] for folder in used}
         unused = []
         for load in Folder(self.spark, self.path).names("load=*"):
-            unused += self._day_folders(load).values() if load in used_loads else [load]
+            unused += chain(*self._day_folders(load).values()) if load in used_loads else [load]
         return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders, committed or not."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(f"{self.schema}, {self.day_column} date")
+        if paths:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).select(self.day_column, *self.columns)
+
     @cached_property
     def _manifests(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_manifests")
@@ -103,44 +151,9 @@ class Table:
         folders = {date.fromisoformat(day): names for day, names in content.items()}
         return _Manifest(folders, {day: changes.get(str(day), 0) for day in folders}, notes)
 
-    def _commit(self, drop: Iterable[date], add: DayFolders, notes: Notes | None = None) -> None:
-        """In one step, forget the days in `drop`, add a folder to each day in `add`, and replace any `notes`."""
-        number = self.last_change() + 1
-        folders, changes, old_notes = self._manifest(number - 1)
-        for day in drop:
-            folders.pop(day, None)
-        for day, folder in add.items():
-            folders.setdefault(day, []).append(folder)
-        content = {
-            **{str(day): folders[day] for day in sorted(folders)},
-            "changes": {str(day): number if day in add else changes[day] for day in sorted(folders)},
-            "notes": old_notes if notes is None else notes,
-        }
-        self._manifests.create_text(_manifest_name(number), json.dumps(content, indent=1))
-        log.info("%s: change %d wrote %d day(s) and leaves %d", self.path, number, len(add), len(folders))
-
-    def _write(self, rows: DataFrame, days: Sequence[date] = (), prefix: str = "") -> DayFolders:
-        """Write a new load. If `days` names just one day, the rows need no day column and no sort."""
-        load = f"load={prefix}{uuid.uuid4()}"
-        if len(days) == 1:
-            rows.select(*self.columns).write.parquet(f"{self.path}/{load}/{self.day_column}={days[0]}")
-        else:
-            by_day = rows.select(self.day_column, *self.columns).write.partitionBy(self.day_column)
-            by_day.parquet(f"{self.path}/{load}")
-        folders = self._day_folders(load)
-        self._written_here.update(folders.values())
-        return folders
-
     def _day_folders(self, load: str) -> DayFolders:
         names = Folder(self.spark, f"{self.path}/{load}").names(f"{self.day_column}=*")
-        return {date.fromisoformat(name.partition("=")[2]): f"{load}/{name}" for name in names}
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(f"{self.schema}, {self.day_column} date")
-        if paths:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(self.day_column, *self.columns)
+        return {date.fromisoformat(name.partition("=")[2]): [f"{load}/{name}"] for name in names}
 
 
 def _manifest_name(change: int) -> str:
@@ -151,11 +164,11 @@ class WholeTable(Table):
     """A table that is always replaced in full."""
 
     def read(self) -> DataFrame:
-        return self._scan(folders[-1] for folders in self._manifest().folders.values()).drop(self.day_column)
+        return self.scan(chain(*self._manifest().folders.values())).drop(self.day_column)
 
     def replace(self, day: date, rows: DataFrame) -> DataFrame:
         """Make `rows`, loaded on `day`, the table's only content, and return them as stored."""
-        self._commit(drop=self.days(), add=self._write(rows, [day]))
+        self.commit(drop=self.days(), add=self.stage(rows, [day]))
         return self.read()
 
 
@@ -169,93 +182,26 @@ class DatedTable(Table):
         """The rows of the given days, or of all. Filters on the day column prune folders too."""
         manifest = self._manifest().folders
         wanted = manifest if days is None else set(days)
-        return self._scan(folder for day in sorted(wanted) for folder in manifest.get(day, []))
+        return self.scan(folder for day in sorted(wanted) for folder in manifest.get(day, []))
 
     def replace_days(self, days: Sequence[date], rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows`, which must all belong to `days`, their content. A day without rows is emptied."""
-        self._commit(drop=days, add=self._write(rows, days), notes=notes)
+        self.commit(drop=days, add=self.stage(rows, days), notes=notes)
         return self.read(days)
 
     def replace_days_of(self, rows: DataFrame) -> DataFrame:
         """Replace whichever days occur in `rows`."""
-        written = self._write(self.balanced(rows))
-        self._commit(drop=written, add=written)
+        written = self.stage(self.balanced(rows))
+        self.commit(drop=written, add=written)
         return self.read(written)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows to their days. A day that has gathered many folders is then rewritten as one."""
-        self._commit(drop=[], add=self._write(self.balanced(rows)), notes=notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, emptying: Collection[date] = ()) -> None:
+        """Add rows to their days, after `emptying` some. A day that has gathered many folders is rewritten as one."""
+        self.commit(drop=emptying, add=self.stage(self.balanced(rows)), notes=notes)
         scattered = [day for day, folders in self._manifest().folders.items() if len(folders) > MAX_FOLDERS_PER_DAY]
         if scattered:
             self.replace_days_of(self.read(scattered))
 
-    def has_part(self, sender: str, number: int) -> bool:
-        """Whether `add_part` has stored that part."""
-        folders = self._manifest().folders.values()
-        return any(name.startswith(f"load={sender}-{number}-") for names in folders for name in names)
-
-    def add_part(self, rows: DataFrame, sender: str, number: int) -> None:
-        """Add rows to their days where the same sender began those, and replace the other days that they have."""
-        stored, written = self._manifest().folders, self._write(self.balanced(rows), prefix=f"{sender}-{number}-")
-        foreign = [day for day in stored.keys() & written.keys() if not stored[day][0].startswith(f"load={sender}-")]
-        self._commit(drop=foreign, add=written)
-
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Regroup rows of many days, so that a small day gets one file and a large one many tasks."""
         return rows.hint("rebalance", self.day_column)
-
-
-class Draft(NamedTuple):
-    """Versions that are written, but that no reader of the table sees until they are published."""
-
-    folders: DayFolders
-    rows: DataFrame
-    notes: Notes
-
-
-class VersionedTable(Table):
-    """A table with a full version per day, each derived from the one before."""
-
-    def read(self, day: date | None = None, revision: int = -1) -> DataFrame:
-        """The version of `day`, by default the newest; by default in its latest revision."""
-        manifest = self._manifest().folders
-        day = day or max(manifest, default=None)
-        if day not in manifest:
-            raise LookupError(f"{self.path} has no version of {day or 'any day'}")
-        return self._scan([manifest[day][revision]]).drop(self.day_column)
-
-    def day_before(self, day: date) -> date:
-        """The day of the version that a run on `day` starts from."""
-        earlier = [held for held in self.days() if held < day]
-        if not earlier:
-            raise LookupError(f"{self.path} has no version before {day}")
-        return earlier[-1]
-
-    def newest_before(self, day: date) -> DataFrame:
-        """The version that a run on `day` starts from."""
-        return self.read(self.day_before(day))
-
-    def draft(self, days: Sequence[date], rows: DataFrame, notes: Mapping[date, Any] | None = None) -> Draft:
-        """Write a version for each of the days; one without rows is an empty version."""
-        folders = self._write(rows, days)
-        for day in set(days) - set(folders):
-            folders |= self._write(self._scan([]), [day])
-        return Draft(folders, self._scan(folders.values()), {str(day): (notes or {}).get(day) for day in days})
-
-    def publish(self, draft: Draft) -> None:
-        """Make the draft's versions visible. Later versions no longer follow from them and are dropped.
-
-        A version's note goes with it only in this way; it outlasts the replay horizon.
-        """
-        first = min(draft.folders)
-        notes = {day: note for day, note in self.notes().items() if day < str(first)} | dict(draft.notes)
-        self._commit(drop=[held for held in self.days() if held >= first], add=draft.folders, notes=notes)
-
-    def revise_newest(self, rows: DataFrame) -> DataFrame:
-        """Store and return the next revision of the newest version. The earlier ones stay readable."""
-        self._commit(drop=[], add=self._write(rows, self.days()[-1:]))
-        return self.read()
-
-    def keep_replayable_from(self, day: date) -> None:
-        """Drop the versions that no run on `day` or later starts from. The newest always stays."""
-        self.drop_days([held for held in self.days() if held < day][:-1])

@@ -1,17 +1,20 @@
 """The follow-up itself, driven by arriving snapshots and work items."""
 
 from collections.abc import Callable
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from invoice_chaser import schemas
-from invoice_chaser.operators.days import distinct_days
+from invoice_chaser.functions.dates import day_literal
 from invoice_chaser.operators.notices import distinct_messages
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans.backlog import catch_up
+from invoice_chaser.plans.backlog import work_backlog
+from invoice_chaser.plans.intake import Batch, StoredDays, take_in_snapshots
 from invoice_chaser.plans.loading import expire_snapshots
+from invoice_chaser.plans.passes import RunInputs, Work
 from invoice_chaser.plans.progress import Progress
 from invoice_chaser.plans.queue import LiveLedger
 from invoice_chaser.plans.worklist_plan import Directory
@@ -22,30 +25,36 @@ from invoice_chaser.streaming.arrivals import StreamRun
 
 
 def run_arriving_days(
-    snapshots: DataFrame, store: Store, directory: Callable[[], Directory], params: RunParams, run: StreamRun
+    snapshots: DataFrame,
+    store: Store,
+    directory: Callable[[], Directory],
+    params: RunParams,
+    run: StreamRun,
+    stored_days: StoredDays = "add",
 ) -> StreamingQuery:
     """Store and work each snapshot day from the day of `params` on, at its hour.
 
-    A day may arrive in any number of batches, and behind later days. Each batch adds its rows to
-    their days, once, and those days and the ones after them are worked again. A batch for a day that
-    can't be replayed any more stops the job before any change. `directory` is called for each batch,
-    so that it finds the current orders and contacts.
+    A day may arrive in any number of batches, and behind later days; each batch is stored once. By default
+    its rows are added to what their day holds, whoever stored that, and if the day is already worked,
+    only their invoices are replayed. With `stored_days='replace'`, the stream's rows take the place of
+    those of other writers, and the day is run anew. Choose that for a feed of corrected days, and for
+    a new checkpoint on files that were read before.
+
+    Rows that come too late to be worked are set aside in `store.late_quarantine`, and the stream goes
+    on. `directory` is called for each batch, so that it finds the current orders and contacts.
     """
+    if stored_days not in get_args(StoredDays):
+        raise ValueError(f"stored_days must be one of {get_args(StoredDays)}, not {stored_days!r}")
+
+    def work(rows: DataFrame, number: int) -> None:
+        additions = take_in_snapshots(store, rows, Batch(run.name, number), stored_days)
+        inputs = RunInputs(store.snapshots.read(), store.snapshots.days(), directory())
+        work_backlog(Work(store, params, inputs), additions)
+        if run_days := Progress(store).runs:
+            expire_snapshots(store, params.on(max(run_days)))
 
-    def work(batch: DataFrame, number: int) -> None:
-        if not store.snapshots.has_part(run.name, number):
-            days = distinct_days(batch)
-            if not days:
-                return
-            progress, held = Progress(store), store.snapshots.days()
-            progress.require_replayable(days[0], held)
-            if days[0] in progress.run_days and days[0] not in held:
-                raise LookupError(f"rows have arrived for {days[0]}, whose snapshot is gone")
-            store.snapshots.add_part(batch, run.name, number)
-        catch_up(store, store.snapshots.read(), directory(), params)
-        expire_snapshots(store, params.on(max(Progress(store).run_days)))
-
-    return run.start(snapshots.where(F.col("run_date") >= params.run_date), work)
+    day = F.col("run_date")
+    return run.start(snapshots.where(day.isNull() | (day >= day_literal(params.run_date))), work)
 
 
 def record_arriving_items(queue: DataFrame, ledger: LiveLedger, run: StreamRun) -> StreamingQuery:

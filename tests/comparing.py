@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from invoice_chaser.queries import sql
+from invoice_chaser.sources.store import Store
+from invoice_chaser.sources.tables import Table
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -20,6 +22,12 @@ def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def contents(store: Store, *left_out: str) -> dict[str, list[str]]:
+    """The rows of the store's tables by name, in a form that can be compared."""
+    tables = {name: table for name, table in vars(store).items() if isinstance(table, Table) and name not in left_out}
+    return {name: sorted(map(repr, table.read().collect())) for name, table in tables.items()}
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as bags; floating-point values need only be close."""
 

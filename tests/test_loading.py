@@ -71,6 +71,30 @@ def test_orders_load_from_delimited_files_whatever_their_notes_hold(spark, store
     assert bag(store.order_quarantine.read(), "numero") == bag([("bad",)])
 
 
+@pytest.mark.parametrize("kind", ["export", "orders"])
+def test_good_and_quarantined_rows_come_from_one_reading(spark, make_inputs, store, kind):
+    inputs = make_inputs(
+        invoice_export=[exported(invoice("A")), exported(invoice("B", document_date=None))],
+        purchase_orders=[order("1", "01"), order("2", "01", fecha="soon")],
+    )
+    load, grid, quarantine = {
+        "export": (loading.ingest_export, inputs.export, store.export_quarantine),
+        "orders": (loading.load_orders, inputs.order_grid, store.order_quarantine),
+    }[kind]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    assert load(store, grid.mapInArrow(counting, grid.schema), RUN).count() == 1
+    assert rows_read.value == 2
+    assert bag(quarantine.read(), *grid.columns) == bag(grid.tail(1))
+    load(store, grid.limit(1), RUN)
+    assert quarantine.read().isEmpty()
+
+
 @pytest.mark.parametrize("refresh", [loading.refresh_warehouses, loading.refresh_exception_suppliers])
 def test_contact_sheet_without_a_declared_column_is_refused(spark, store, refresh):
     with pytest.raises(MissingColumnsError):

@@ -7,15 +7,17 @@ from pathlib import Path
 import pytest
 
 from invoice_chaser.operators import ledger, notices
+from invoice_chaser.operators.days import on_days
 from invoice_chaser.operators.skew import repeat_copies
 from invoice_chaser.plans import backlog, daily, loading
 from invoice_chaser.plans.progress import UnfinishedDayError
+from invoice_chaser.plans.steps import step_sizes
 from invoice_chaser.plans.upkeep import update_status_history
 from invoice_chaser.plans.worklist_plan import WorklistPlan
 from invoice_chaser.queries.common import directory, new_store, store_with_ledger
+from invoice_chaser.scratch import shared_folder
 from invoice_chaser.sources.inputs import InputFolder
-from invoice_chaser.sources.tables import Table
-from tests.comparing import bag
+from tests.comparing import bag, contents
 from tests.rows import DAY, RUN, at, contact, day, entry, exported, invoice, listing, order, write_tables
 
 STATE = ("document", "closed", "receipt_reminders", "decision_reminders")
@@ -49,11 +51,6 @@ def raw_lists(inputs):
     return loading.RawLists(inputs.order_grid, inputs.warehouse_sheet, inputs.exception_sheet)
 
 
-def contents(store):
-    tables = {name: table for name, table in vars(store).items() if isinstance(table, Table)}
-    return {name: sorted(map(repr, table.read().collect())) for name, table in tables.items()}
-
-
 def published(folder):
     rows = []
     for part in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
@@ -117,9 +114,9 @@ def test_catching_up_goes_on_after_a_stop_and_drops_versions_past_the_horizon(co
 def test_one_pass_equals_closing_and_recording_day_by_day(spark, knotty_dir, settings, record):
     inputs, params, days = InputFolder(spark, knotty_dir), replace(RUN, **settings), [day(0), day(1), day(2), day(3)]
     store = store_with_ledger(inputs, params)
-    plan = WorklistPlan(inputs.snapshots, inputs.ledger, directory(inputs), params, days)
-    daily.finish(store, plan, daily.send_notices(store, plan))
-    assert not any(Path(file.removeprefix("file:")).exists() for file in plan.routed.inputFiles())
+    scratch_files = set(Path(shared_folder(spark)).glob("steps-*/*"))
+    backlog.catch_up(store, on_days(inputs.snapshots, days), directory(inputs), params)
+    assert set(Path(shared_folder(spark)).glob("steps-*/*")) == scratch_files
     for run in map(params.on, days):
         closed = ledger.close_ledger(store.ledger.newest_before(run.run_date), inputs.snapshots, run)
         worklist = repeat_copies(WorklistPlan(inputs.snapshots, closed, directory(inputs), run).worklist)
@@ -156,7 +153,7 @@ def test_a_day_can_be_run_again(make_inputs, store):
     for table in (store.error_items, store.exception_items, store.supplier_matches, store.alerts):
         assert table.read().isEmpty(), table.path
     steps = ("routed", "order_matches", "worklist")
-    assert bag(store.step_counts.read()) == bag((DAY, step, 1, 1, 1) for step in steps)
+    assert bag(step_sizes(store)) == bag((DAY, step, 1, 1, 1) for step in steps)
     assert bag(store.ledger.read(), *STATE) == bag([("fine", False, 3, 0)])
     assert bag(store.ledger.read(day(-3))) == bag(inputs.ledger)
 

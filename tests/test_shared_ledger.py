@@ -62,8 +62,8 @@ def test_queued_notices_count_toward_the_caps_and_steer_later_runs(spark, make_i
     queue.take_in(store, inputs.queue.where("item_id != 4"), RUN)
     daily.advance_ledger(store, snapshots, directory(inputs), RUN)
     queue.take_in(store, inputs.queue, RUN)
-    with pytest.raises(UnfinishedDayError, match="late notices"):
-        daily.advance_ledger(store, snapshots, directory(inputs), RUN.on(day(2)))
+    after_late_notice = daily.advance_ledger(store, snapshots, directory(inputs), RUN.on(day(2)))
+    assert bag(expected) - bag(after_late_notice, *STATE) == bag([("absent", False, 7, 0, at(3))])
     assert bag(backlog.catch_up(store, snapshots, directory(inputs), RUN.on(day(2))), *STATE) == bag(expected)
     assert ("weekend", False, 8, 0, at(1)) in bag(store.ledger.read(day(1)), *STATE)
     messages = [(None, "capped"), (None, "both"), (4, "both"), (5, "weekend")]

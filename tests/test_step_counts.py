@@ -1,16 +1,37 @@
-"""The counts that a run takes from its stored steps, against those stated from the input tables."""
+"""The counts that a run observes while it stores its steps, against those stated from the input tables."""
 
-from invoice_chaser.plans.daily import store_steps
+import pytest
+from pyspark.sql import functions as F
+
+from invoice_chaser.plans.steps import step_sizes, store_steps
 from invoice_chaser.queries.common import MORNING_RUN, day_plan, open_inputs
+from invoice_chaser.sources.merges import replace_counted
+from invoice_chaser.sources.tables import DatedTable
 from tests.comparing import bag
+from tests.rows import DAY, frame
 
 
 def test_counts_of_stored_steps_equal_those_of_the_joins(spark, store, knotty_dir):
     plan = day_plan(open_inputs(spark, knotty_dir), MORNING_RUN)
     store_steps(store, plan)
-    stored = store.step_counts.read()
+    stored = step_sizes(store)
     assert {"order_matches", "supplier_matches", "misses"} <= {row.step for row in stored.collect()}
     assert bag(stored) == bag(plan.row_counts())
 
     plan.narrow(lambda rows: rows.where("false"))
     assert plan.misses.isEmpty()
+
+
+@pytest.mark.parametrize(("copies", "readings"), [(3, 1), (5000, 2)])
+def test_totals_take_no_reading_of_their_own_and_only_a_flood_a_second_one(spark, tmp_path, copies, readings):
+    table, rows_read = DatedTable(spark, str(tmp_path), "name string"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = frame(spark, [("many", copies), ("single", 1)], "name string, copies bigint")
+    totals = replace_counted(table, [DAY], counted.mapInArrow(counting, counted.schema), F.sum("copies").alias("rows"))
+    assert totals == {"rows": copies + 1} and rows_read.value == 2 * readings
+    assert bag(table.read(), "name") == {("many",): copies, ("single",): 1}

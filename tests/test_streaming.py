@@ -7,7 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from invoice_chaser.analytics.follow_up import notice_counts
+from invoice_chaser.codes import Obstacle
 from invoice_chaser.operators.notices import MESSAGE_IDENTITY
+from invoice_chaser.plans.backlog import catch_up
+from invoice_chaser.plans.loading import expire_snapshots, import_snapshots
+from invoice_chaser.plans.progress import Progress
 from invoice_chaser.plans.queue import LiveLedger
 from invoice_chaser.queries import mail, sql, streams
 from invoice_chaser.queries.common import directory, store_with_ledger
@@ -18,7 +22,7 @@ from invoice_chaser.streaming.invoices import CurrentInvoices, OverdueAlerts, St
 from invoice_chaser.streaming.order_matches import OrderMatches
 from tests import knotty
 from tests.comparing import assert_matches_sql, bag
-from tests.rows import DAY, INPUT_SCHEMAS, RUN, arrow_table, at, entry, item
+from tests.rows import DAY, INPUT_SCHEMAS, RUN, arrow_table, at, day, entry, invoice, item
 
 TABLES = knotty.tables()
 
@@ -151,3 +155,60 @@ def test_daily_runs(spark, knotty_dir, deliver, crash_and_resume):
     assert_matches_sql(store.ledger.read(), knotty_dir, sql.statement("catch_up_runs"))
     assert_matches_sql(notice_counts(store.audit.read()), knotty_dir, sql.statement("stream_daily_runs"))
     assert bag(store.snapshots.read(), *inputs.snapshots.columns) == bag(inputs.snapshots.where(f"run_date >= '{DAY}'"))
+
+
+@pytest.fixture
+def worked_day(make_inputs):
+    """A store in which a batch job has loaded and worked one day, and the directory that it used."""
+    inputs = make_inputs(invoice_snapshots=[invoice("A", "e..."), invoice("B")])
+    store = store_with_ledger(inputs, RUN)
+    catch_up(store, import_snapshots(store, inputs.snapshots), directory(inputs), RUN)
+    return store, lambda: directory(inputs)
+
+
+def test_a_streamed_row_joins_a_worked_day_and_only_its_invoice_is_replayed(spark, tmp_path, deliver, worked_day):
+    store, lists = worked_day
+    earlier_files = set(store.outbox.read().inputFiles())
+    arriving = arriving_snapshots(spark, deliver("invoice_snapshots", [invoice("C")]))
+    runs.run_arriving_days(arriving, store, lists, RUN, StreamRun(f"{tmp_path}/progress")).awaitTermination()
+    assert bag(store.ledger.read(), "document", "closed") == bag([("A", True), ("B", False), ("C", False)])
+    assert bag(store.outbox.read(), "document") == bag(store.report.read(), "document") == bag("ABC")
+    assert earlier_files < set(store.outbox.read().inputFiles())
+    assert Progress(store).outdated_runs([DAY]) == []
+
+
+def test_a_replacing_stream_replaces_a_day_once_and_then_adds_to_it(spark, deliver, crash_and_resume, worked_day):
+    store, lists = worked_day
+
+    def start(part, run):
+        arriving = arriving_snapshots(spark, deliver("invoice_snapshots", [invoice("CD"[part])]))
+        return runs.run_arriving_days(arriving, store, lists, RUN, run, stored_days="replace")
+
+    crash_and_resume(start)
+    assert bag(store.ledger.read(), "document") == bag(store.snapshots.read(), "document") == bag("CD")
+    with pytest.raises(ValueError, match="stored_days"):
+        runs.run_arriving_days(store.snapshots.read(), store, lists, RUN, StreamRun("unused"), stored_days="merge")
+
+
+def test_rows_that_are_too_late_are_set_aside_once_and_the_stream_goes_on(
+    spark, make_inputs, deliver, crash_and_resume
+):
+    inputs = make_inputs(invoice_snapshots=[invoice("A", on=1)])
+    store = store_with_ledger(inputs, RUN)
+    catch_up(store, import_snapshots(store, inputs.snapshots), directory(inputs), RUN)
+    expire_snapshots(store, RUN.on(day(40)))
+    late = {
+        Obstacle.NO_EARLIER_LEDGER: invoice("B", on=-1),
+        Obstacle.LATER_SNAPSHOT_GONE: invoice("C"),
+        Obstacle.SNAPSHOT_GONE: invoice("D", on=1),
+        Obstacle.UNDATED: invoice("E", inserted_at=None),
+    }
+
+    def start(part, run):
+        rows = [invoice("A", on=2)] if part else late.values()
+        arriving = arriving_snapshots(spark, deliver("invoice_snapshots", rows))
+        return runs.run_arriving_days(arriving, store, lambda: directory(inputs), RUN.on(day(-5)), run)
+
+    crash_and_resume(start)
+    assert bag(store.late_quarantine.read(), "reason", "document") == bag(zip(late, "BCDE"))
+    assert bag(store.ledger.read(), "document", "receipt_reminders") == bag([("A", 2)])

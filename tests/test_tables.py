@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from invoice_chaser.operators.skew import count_copies, repeat_copies
 from invoice_chaser.sources import tables
-from invoice_chaser.sources.merges import append_new, upsert
-from invoice_chaser.sources.tables import DatedTable, VersionedTable, WholeTable
+from invoice_chaser.sources.merges import append_new, replace_invoices, upsert
+from invoice_chaser.sources.tables import DatedTable, WholeTable
 from tests.comparing import bag
 from tests.rows import day, frame
 
@@ -78,22 +79,6 @@ def test_whole_table_keeps_nothing_from_earlier_loads(spark, tmp_path, rows):
     assert bag(table.replace(day(1), rows((1, "new")))) == bag([("new",)])
 
 
-def test_versions_appear_only_when_published_and_outdate_later_ones(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path), "name string")
-    table.publish(table.draft([day(0), day(1), day(2)], rows((0, "a"), (2, "c"))))
-    assert table.newest_before(day(2)).isEmpty()
-
-    draft = table.draft([day(1)], rows((1, "b")))
-    assert bag(table.read()) == bag([("c",)])
-    table.publish(draft)
-    assert table.days() == [day(0), day(1)]
-
-    table.keep_replayable_from(day(99))
-    assert table.days() == [day(1)]
-    with pytest.raises(LookupError):
-        table.newest_before(day(1))
-
-
 def test_a_day_of_many_appends_is_merged_into_one_folder(dated, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS_PER_DAY", 2)
     for name in "xy":
@@ -103,8 +88,21 @@ def test_a_day_of_many_appends_is_merged_into_one_folder(dated, rows, monkeypatc
     assert DatedTable(dated.spark, dated.path, dated.schema).changes() == {day(0): 1, day(1): 4, day(2): 1}
 
 
-def test_parts_add_up_but_replace_what_others_stored(dated, rows):
-    dated.add_part(rows((0, "x")), "feed", 0)
-    dated.add_part(rows((0, "y"), (1, "z")), "feed", 1)
-    assert bag(dated.read()) == bag(rows((0, "x"), (0, "y"), (1, "z"), (2, "c")))
-    assert dated.has_part("feed", 1) and not dated.has_part("feed", 2)
+def test_appending_empties_only_the_days_that_are_named(dated, rows):
+    dated.append(rows((0, "x"), (1, "z")), emptying=[day(1), day(2)])
+    assert bag(dated.read()) == bag(rows((0, "a"), (0, "a"), (0, "x"), (1, "z")))
+
+
+def test_replacing_invoices_rewrites_only_the_days_that_lose_a_row(spark, tmp_path):
+    def counted(*rows):
+        return frame(spark, [(day(row[0]), *row[1:]) for row in rows], "run_date date, document string, copies bigint")
+
+    table = DatedTable(spark, str(tmp_path), "document string")
+    table.append(repeat_copies(counted((0, "a", 2), (0, "b", 1), (1, "a", 2), (1, "b", 1), (1, None, 1), (2, "a", 1))))
+    first_files, only = set(table.read([day(0)]).inputFiles()), frame(spark, [("a",), (None,)], "document string")
+    for _ in range(2):
+        replace_invoices(table, [day(0), day(1)], only, counted((0, "a", 100), (1, "a", 1)))
+        assert table.last_change() == 2
+    expected = counted((0, "a", 100), (0, "b", 1), (1, "a", 1), (1, "b", 1), (2, "a", 1))
+    assert bag(count_copies(table.read())) == bag(expected)
+    assert first_files < set(table.read([day(0)]).inputFiles())
