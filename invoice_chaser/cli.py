@@ -7,18 +7,24 @@ import tomllib
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import date, datetime, time
+from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from invoice_chaser import schemas
+from invoice_chaser.analytics.ledger_history import daily_changes
 from invoice_chaser.operators.conform import clean_rows, clean_snapshots
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans import backlog, daily, deliveries, loading, queue, upkeep
+from invoice_chaser.plans.intake import StoredDays
 from invoice_chaser.queries import catalog
 from invoice_chaser.session import build_session
 from invoice_chaser.sources.files import read_grid
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.workbooks import read_sheet_strictly
+from invoice_chaser.streaming.arrivals import StreamRun, arriving_snapshots
+from invoice_chaser.streaming.runs import run_arriving_days
 
 Arguments = argparse.Namespace
 GRID_PATH = "a file, folder or glob whose name ends in .csv, .json or .parquet"
@@ -62,20 +68,40 @@ def correct_day(args: Arguments) -> None:
     backlog.correct_day(store, export, loading.stored_directory(store), load, runs)
 
 
+def follow_inbox(args: Arguments) -> None:
+    """Store and work the snapshot files that arrive in a folder, from the day of --at on."""
+    store, run = _store(args), StreamRun(args.checkpoint, args.every)
+    arriving, directory = arriving_snapshots(store.spark, args.inbox), partial(loading.stored_directory, store)
+    run_arriving_days(arriving, store, directory, _params(args), run, args.stored_days).awaitTermination()
+
+
 def record_queue(args: Arguments) -> None:
-    """Send and record other desks' work items. Runs that an item comes late for are replayed at the hour of --at."""
+    """Send and record other desks' work items. Runs that an item comes late for are replayed for its invoice."""
     store, params = _store(args), _params(args)
     queue.take_in(store, clean_rows(store.spark.read.schema(schemas.QUEUE).parquet(*args.items)), params)
-    backlog.catch_up(store, store.snapshots.read(), loading.stored_directory(store), params)
+    backlog.record_journal(store, params, backlog.stored_inputs(store))
 
 
 def reconcile_deliveries(args: Arguments) -> None:
-    """Take the queue's bounced reminders out of the ledger, and write out the messages that reached nobody."""
+    """Take back the queue's bounced reminders, replay their invoices, and write out the undelivered messages."""
     store = _store(args)
     log = clean_rows(store.spark.read.schema(schemas.DELIVERY_LOG).parquet(*args.log))
     deliveries.reconcile_deliveries(store, log, _params(args)).write.parquet(args.output)
 
 
+def close_ledger(args: Arguments) -> None:
+    """Close what is at a cap or settled in the stored snapshot of the day of --at, without waiting for a run."""
+    store = _store(args)
+    upkeep.close_stored_ledger(store, store.snapshots.read(), _params(args))
+
+
+def export_ledger(args: Arguments) -> None:
+    """Write out the whole ledger as a worked day left it, or with --changes what each day did to each invoice."""
+    ledger = _store(args).ledger
+    rows = daily_changes(ledger.versions().changes(), ledger.days()[0]) if args.changes else ledger.read(args.as_of)
+    rows.write.parquet(args.output)
+
+
 def compact_ledger(args: Arguments) -> None:
     """Fold the newest ledger version to one row per invoice."""
     upkeep.compact_stored_ledger(_store(args))
@@ -182,6 +208,21 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--log", nargs="+", required=True, help="Parquet files of the mailer's whole delivery log")
     options.add_argument("--output", required=True, help="a new folder for the undelivered messages")
 
+    options = timed(command(follow_inbox))
+    options.add_argument("--inbox", required=True, help="the folder in which Parquet files of snapshot rows arrive")
+    options.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
+    options.add_argument("--every", help="time between batches, such as '10 minutes'; without it, stop when done")
+    options.add_argument(
+        "--stored-days", choices=get_args(StoredDays), default="add", help="what rows do to a day that others stored"
+    )
+
+    options = command(export_ledger)
+    options.add_argument("--output", required=True, help="a new folder for the rows")
+    which = options.add_mutually_exclusive_group()
+    which.add_argument("--as-of", type=date.fromisoformat, help="a worked day; by default the last")
+    which.add_argument("--changes", action="store_true")
+
+    timed(command(close_ledger))
     command(compact_ledger)
     command(update_history)
     command(unused_folders)

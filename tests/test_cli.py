@@ -49,6 +49,17 @@ def test_days_are_run_caught_up_and_corrected(make_inputs, store, tmp_path, caps
     run("reconcile-deliveries", "2024-01-17T08:00", f"--log={queued.path('delivery_log')}", f"--output={tmp_path}/lost")
     assert bag(store.ledger.read(), "document") == bag(["A"])
 
+    late = make_inputs(invoice_snapshots=[invoice("C", on=1), invoice("C", "aaa.", on=1), invoice("D", on=-9)])
+    inbox = late.pattern("invoice_snapshots")
+    run("follow-inbox", "2024-01-01T08:00", f"--inbox={inbox}", f"--checkpoint={tmp_path}/progress")
+    assert bag(store.late_quarantine.read(), "document") == bag(["D"])
+    run("close-ledger", "2024-01-16T20:00")
+    main(["export-ledger", f"--store={store.root}", f"--output={tmp_path}/now"])
+    assert bag(store.spark.read.parquet(f"{tmp_path}/now"), "document", "closed") == bag([("A", True), ("C", True)])
+    main(["export-ledger", f"--store={store.root}", "--changes", f"--output={tmp_path}/changes"])
+    changes = store.spark.read.parquet(f"{tmp_path}/changes").where("document = 'C'")
+    assert bag(changes, "run_date", "rows_before", "newly_closed") == bag([(day(1), 0, 0), (day(2), 1, 1)])
+
     main(["unused-folders", f"--store={store.root}"])
     assert f"{store.root}/ledger/" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="already has a ledger"):
