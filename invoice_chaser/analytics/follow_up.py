@@ -215,6 +215,14 @@ def changed_notices(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def intake_outcomes(messages: DataFrame, late_rows: DataFrame) -> DataFrame:
+    """Per day and `outcome`, a kind of notice or the reason for setting snapshot rows aside: rows and invoices."""
+    sent = messages.select("run_date", F.col("kind").alias("outcome"), "document")
+    outcomes = sent.union(late_rows.select(F.to_date("inserted_at"), "reason", "document"))
+    sizes = F.count("*").alias("row_count"), F.count_distinct("document").alias("documents")
+    return outcomes.groupBy("run_date", "outcome").agg(*sizes)
+
+
 def messages_against_ledger(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each invoice with a message: what the outbox holds for it, and what the ledger does."""
     sent = messages.groupBy("document").agg(

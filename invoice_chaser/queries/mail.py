@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from invoice_chaser.operators import deliveries, notices
 from invoice_chaser.params import RunParams
-from invoice_chaser.plans import queue
+from invoice_chaser.plans import queue, upkeep
 from invoice_chaser.plans.deliveries import reconcile_deliveries
 from invoice_chaser.queries.common import MORNING_RUN, new_store, open_inputs, store_with_ledger
 
@@ -37,6 +37,19 @@ def undelivered_notices(spark: SparkSession, data_dir: str, params: RunParams =
     return reconcile_deliveries(store, inputs.delivery_log, params)
 
 
+def closings_after_bounces(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
+    """The stored ledger after the queue is recorded, the run day's closing is made, and bounces are taken back.
+
+    The closing holds wherever it does not rest on a bounced reminder.
+    """
+    inputs = open_inputs(spark, data_dir)
+    store = store_with_ledger(inputs, params)
+    queue.record_queue(store, inputs.queue)
+    upkeep.close_stored_ledger(store, inputs.snapshots, params)
+    reconcile_deliveries(store, inputs.delivery_log, params)
+    return store.ledger.read()
+
+
 def dead_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses whose mail keeps bouncing, with the warehouses and the number of suppliers listed under them."""
     inputs = open_inputs(spark, data_dir)

@@ -1,31 +1,7 @@
--- uses: addressed_notices, usable_events, clean_ledger
-WITH endings AS (
-    SELECT * FROM addressed_notices LEFT JOIN usable_events USING (item_id)
-    QUALIFY row_number() OVER (
-        PARTITION BY run_date, document, kind, recipient, address ORDER BY logged_at DESC, event_id DESC
-    ) = 1
-),
-failed AS (
-    SELECT
-        run_date, document, kind, recipient,
-        CASE WHEN count(outcome) = 0 THEN 'unlogged' WHEN bool_and(outcome = 'bounced') THEN 'bounced' ELSE 'deferred' END
-            AS status,
-        max(logged_at) AS last_event_at
-    FROM endings
-    GROUP BY run_date, document, kind, recipient
-    HAVING count(*) FILTER (outcome = 'delivered') = 0
-),
-ledger AS (SELECT * FROM clean_ledger),
-items AS (
-    SELECT * FROM queue_items
-    WHERE item_id NOT IN (
-        SELECT item_id FROM addressed_notices JOIN failed USING (run_date, document, kind, recipient)
-        WHERE status = 'bounced' AND kind IN ('receipt_reminder', 'decision_reminder')
-    )
-)
+-- uses: corrected_ledger, undelivered_messages
 SELECT
-    failed.*,
+    m.*,
     coalesce(max(l.receipt_reminders), 0) AS receipt_reminders,
     coalesce(max(l.decision_reminders), 0) AS decision_reminders
-FROM failed LEFT JOIN ({merged_ledger}) l ON l.document = failed.document
+FROM undelivered_messages m LEFT JOIN corrected_ledger l ON l.document = m.document
 GROUP BY ALL

@@ -1,11 +1,15 @@
 """The streaming jobs, each run until it has taken in all input files; the result is its stored table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from invoice_chaser.analytics.follow_up import notice_counts
+from invoice_chaser.analytics.follow_up import intake_outcomes, notice_counts
 from invoice_chaser.params import RunParams
+from invoice_chaser.plans.backlog import catch_up
+from invoice_chaser.plans.loading import ingest_export
 from invoice_chaser.plans.queue import LiveLedger
-from invoice_chaser.queries.common import MORNING_RUN, directory, open_inputs, store_with_ledger
+from invoice_chaser.queries.common import EVENING_RUN, MORNING_RUN, directory, open_inputs, store_with_ledger
 from invoice_chaser.scratch import scratch_folder
 from invoice_chaser.streaming import runs
 from invoice_chaser.streaming.arrivals import StreamRun, arriving_items, arriving_orders, arriving_snapshots
@@ -34,6 +38,22 @@ def stream_daily_runs(spark: SparkSession, data_dir: str, params: RunParams = MO
     return notice_counts(store.audit.read())
 
 
+def stream_late_snapshots(
+    spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN, load: RunParams = EVENING_RUN
+) -> DataFrame:
+    """Per day, the notices by kind and the rows set aside by reason, when the whole history arrives behind a run.
+
+    The export is loaded and worked first. The streamed rows of its day are added to it, those of later
+    days start runs of their own, and those from before the ledger's first version are too late.
+    """
+    inputs = open_inputs(spark, data_dir)
+    store = store_with_ledger(inputs, params)
+    catch_up(store, ingest_export(store, inputs.export, load), directory(inputs), params)
+    arriving, any_day = _snapshots(spark, data_dir), params.on(date.min)
+    runs.run_arriving_days(arriving, store, lambda: directory(inputs), any_day, _new_run(spark)).awaitTermination()
+    return intake_outcomes(store.outbox.read(), store.late_quarantine.read())
+
+
 def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after arriving work items are recorded, each once despite retries and lateness."""
     ledger = LiveLedger(spark, scratch_folder(spark, "ledger"), open_inputs(spark, data_dir).ledger)
