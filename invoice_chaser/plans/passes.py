@@ -8,6 +8,7 @@ anywhere earlier is simply started again, and gives the same tables and message
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -131,7 +132,7 @@ class Work:
             return own if queued is None else own.unionByName(queued, allowMissingColumns=True)
 
         def record() -> Versions:
-            changes = plan.scratch.keep(timeline.changes(with_queued(worklist), courses))
+            changes = plan.scratch.keep(timeline.changes(with_queued(plan.work_items), courses()))
             handled = changes.where(F.to_date("updated_at") == F.col("changed_on"))
             return concurrently(
                 store.spark,
@@ -139,14 +140,19 @@ class Work:
                 lambda: run.reported and publish_reports(store, plan.snapshots, handled, run_days, params, self.only),
             )[0]
 
+        @cache
+        def courses() -> DataFrame:
+            return plan.scratch.keep(timeline.courses(candidates, plan.sightings))
+
         plan = WorklistPlan(self.inputs.snapshots, opening_rows, self.inputs.directory, params, run_days, self.only)
         with plan.scratch:
+            candidates = with_queued(plan.worklist)
             timeline = Timeline(plan.opening, list(stretch), run_days, params)
-            courses = plan.scratch.keep(timeline.courses(with_queued(plan.worklist), plan.sightings))
             # The plan has left out only what the opening rows close on the first day.
             if len(run_days) > 1 or queued is not None:
-                plan.narrow(lambda rows: while_followed(rows, courses))
-            worklist = plan.keep_worklist()
+                plan.narrow(lambda rows: while_followed(rows, courses()))
+            else:
+                plan.keep_worklist()
             jobs = record, lambda: store_steps(store, plan), lambda: send_messages(store, plan)
             return concurrently(store.spark, *jobs)[0]
 

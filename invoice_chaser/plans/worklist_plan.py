@@ -16,6 +16,7 @@ from invoice_chaser.operators.ledger import among, closed_by_run_day
 from invoice_chaser.operators.skew import flood_size, repeat_copies
 from invoice_chaser.params import RunParams
 from invoice_chaser.scratch import Scratch
+from invoice_chaser.session import concurrently
 
 
 class Directory(NamedTuple):
@@ -35,9 +36,9 @@ class WorklistPlan:
     Invoices that are closed once the first day's closing is applied are left out. Those that a
     later day closes are still in; `operators.timeline` finds them.
 
-    Creating the plan runs the routing. It and the other steps that several later ones read are
-    kept in `scratch`; the rest stay lazy. All results carry `run_date`, and all but
-    `supplier_matches` are counted (see `operators.skew`).
+    A step that several later ones read is run when it is first asked for, and kept in `scratch`; the
+    rest stay lazy. All results carry `run_date`, and all but `supplier_matches` are counted (see
+    `operators.skew`).
     """
 
     def __init__(
@@ -55,21 +56,34 @@ class WorklistPlan:
         self.params = params
         self.scratch = Scratch(snapshots.sparkSession)
         self._directory = directory
+        self._opening = opening
 
-        self.sightings = self.scratch.keep(routing.invoice_sightings(self.snapshots))
-        self.opening = opening if isinstance(opening, DataFrame) else self.scratch.keep(opening(self.sightings))
-        closed = closed_by_run_day(self.opening, self.sightings, params.on(self.days[0]))
-        self.invoices = self.scratch.keep(routing.open_invoices(self.sightings, closed))
-        self.routed = self.scratch.keep(
-            routing.route_invoices(self.invoices, directory.exception_suppliers, params.fallback_email)
-        )
+    @cached_property
+    def sightings(self) -> DataFrame:
+        return self.scratch.keep(routing.invoice_sightings(self.snapshots))
+
+    @cached_property
+    def opening(self) -> DataFrame:
+        given = self._opening
+        return given if isinstance(given, DataFrame) else self.scratch.keep(given(self.sightings))
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        closed = closed_by_run_day(self.opening, self.sightings, self.params.on(self.days[0]))
+        return self.scratch.keep(routing.open_invoices(self.sightings, closed))
+
+    @cached_property
+    def routed(self) -> DataFrame:
+        listed, fallback = self._directory.exception_suppliers, self.params.fallback_email
+        return self.scratch.keep(routing.route_invoices(self.invoices, listed, fallback))
 
     @cached_property
     def _recent_orders(self) -> DataFrame:
-        """The orders that either lookup can find, from the plan's only scan of them."""
+        """The orders that either lookup can find, from the plan's only scan of them. The routing runs beside it."""
         by_order, by_supplier = self.params.order_window, self.params.supplier_window
         recent = lookups.in_any_window(by_order, self.days) | lookups.in_any_window(by_supplier, self.days)
-        return self.scratch.keep(self._directory.orders.where(recent))
+        orders = self._directory.orders.where(recent)
+        return concurrently(orders.sparkSession, lambda: self.scratch.keep(orders), lambda: self.routed)[0]
 
     @cached_property
     def _numbered_orders(self) -> DataFrame:
@@ -85,11 +99,13 @@ class WorklistPlan:
 
     @property
     def order_matches(self) -> DataFrame:
-        return lookups.match_by_order(self.routed, self._numbered_orders, self.scratch)
+        orders = self._numbered_orders
+        return lookups.match_by_order(self.routed, orders, self.scratch)
 
     @property
     def supplier_matches(self) -> DataFrame:
-        return lookups.match_by_supplier(lookups.supplier_requests(self.routed), self._buyers)
+        buyers = self._buyers
+        return lookups.match_by_supplier(lookups.supplier_requests(self.routed), buyers)
 
     @property
     def misses(self) -> DataFrame:
@@ -102,22 +118,27 @@ class WorklistPlan:
 
     def rejoined_on(self, column: str) -> DataFrame:
         """The worklist under another `RunParams.rejoin_on`, from the same routing."""
-        params = replace(self.params, rejoin_on=column)
-        order_matches = lookups.warehouses_by_order(self.routed, self._numbered_orders)
+        params, orders = replace(self.params, rejoin_on=column), self._numbered_orders
+        order_matches = lookups.warehouses_by_order(self.routed, orders)
         items = worklist.work_items(self.routed, order_matches, self._buyers, self._directory.warehouses, params)
         resolved = self.scratch.keep(worklist.attach_statuses(items, self.invoices))
         return resolved.unionByName(worklist.unresolved_items(self.invoices, resolved, self.params.fallback_email))
 
     def narrow(self, still_open: Callable[[DataFrame], DataFrame]) -> None:
         """Leave out of all steps the invoices and days that `still_open` drops."""
-        self.worklist = still_open(self.worklist)
-        self.routed = self.scratch.keep(still_open(self.routed))
+        self.worklist, routed = still_open(self.worklist), still_open(self.routed)
+        self.routed, _ = concurrently(routed.sparkSession, lambda: self.scratch.keep(routed), self.keep_worklist)
 
-    def keep_worklist(self) -> DataFrame:
-        """Keep the finished worklist for the steps that read it, and return it with its copies written out."""
+    def keep_worklist(self) -> None:
+        """Keep the finished worklist for the steps that read it."""
         seen = Observation()
         self.worklist = self.scratch.keep(self.worklist.observe(seen, flood_size().alias("flood")))
-        return repeat_copies(self.worklist, flood=seen.get["flood"])
+        self.work_items = repeat_copies(self.worklist, flood=seen.get["flood"])
+
+    @cached_property
+    def work_items(self) -> DataFrame:
+        """The worklist with its copies written out."""
+        return repeat_copies(self.worklist)
 
     def row_counts(self) -> DataFrame:
         """Per day, step and route, the rows that the step hands on and their distinct invoices."""

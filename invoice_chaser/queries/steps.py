@@ -63,7 +63,7 @@ def build_worklist(spark: SparkSession, data_dir: str, params: RunParams = MORNI
 def worklist_literal_rejoin(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
     """The worklist for migration checks, in which a rescued order number ends at the fallback mailbox."""
     plan = day_plan(open_inputs(spark, data_dir), replace(params, rejoin_on="order_no"))
-    return repeat_copies(plan.worklist.drop("run_date"))
+    return plan.work_items.drop("run_date")
 
 
 def run_row_counts(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:

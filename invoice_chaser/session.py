@@ -25,6 +25,8 @@ START_DEFAULTS = {
     # One run compiles more classes than Spark's default cache holds, so a series of runs would
     # compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan again after each stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs several calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
