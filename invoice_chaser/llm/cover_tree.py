@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from invoice_chaser.llm.inner_products import exact_type, products
+
 # The scale shrinks by this factor per level, or by less where that would take too many children.
 SCALE_STEP = 1.3
 MAX_CHILDREN = 16
@@ -71,9 +73,7 @@ class DualTreeSearch:
     """
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int):
-        longest = [np.linalg.norm(side.astype(np.float64), axis=1).max() for side in (queries, points)]
-        exact_type = np.float64 if longest[0] * longest[1] < 2**52 else np.int64
-        self._queries, self._points = queries.astype(exact_type), points.astype(exact_type)
+        self._queries, self._points = (side.astype(exact_type(queries, points)) for side in (queries, points))
         self._query_ids, self._ids = query_ids, ids
         self._scores = np.full((len(queries), k), NO_SCORE)
         self._found = np.full((len(queries), k), len(points))
@@ -103,11 +103,11 @@ class DualTreeSearch:
         """Compare two leaves. One of equal points can be large, so it is taken in parts."""
         for first in range(0, len(points), LEAF_POINTS):
             part = points[first : first + LEAF_POINTS]
-            scores = (self._queries[queries] @ self._points[part].T).astype(np.int64)
+            is_own = self._query_ids[queries, None] == self._ids[part]
+            scores = products(self._queries[queries], self._points[part], ~is_own)
             self.pairs_scored += scores.size
             improving = (scores >= self._scores[queries, -1:]).any(axis=1)
-            rows = queries[improving]
-            is_own = self._query_ids[rows, None] == self._ids[part]
+            rows, is_own = queries[improving], is_own[improving]
             scores = np.hstack([self._scores[rows], np.where(is_own, NO_SCORE, scores[improving])])
             found = np.hstack([self._found[rows], np.where(is_own, len(self._points), part)])
             best = np.lexsort((found, ~scores))[:, : self._scores.shape[1]]

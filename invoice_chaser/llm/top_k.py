@@ -2,22 +2,25 @@
 
 The top level of the trees is shared: a net of centres divides queries and data into *cells*. Each
 query first searches its own cell, which gives it a k-th score to beat. A cell of queries then visits
-only the cells whose covering radius leaves room for its worst such score. Cells are dealt into
-blocks of bounded size, and a task grows the lower levels for one block of each side.
+only the cells whose covering radius leaves room for its worst such score. A cell of data, and all
+queries that visit it, are dealt into full blocks, and a task grows the lower levels for one block of each
+side. So a data row travels once for its own cell's queries, and once for each block of the others.
 """
 
 import math
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoice_chaser.llm.arrays import matrix
 from invoice_chaser.llm.cover_tree import NO_SCORE, DualTreeSearch, net, score_bound
 from invoice_chaser.llm.frames import Workspace, finite_vectors, lasting, one_vector_per_id
+from invoice_chaser.llm.inner_products import in_whole_steps
 from invoice_chaser.llm.tasks import Columns, map_batches, map_groups
 
 # The centres are picked among so many vectors. They bear on the work done, never on the result.
@@ -25,13 +28,10 @@ CENTRE_SAMPLE = 4096
 MAX_CELLS = 256
 QUERIES_PER_CELL = 256
 
-# Below this squared length, no inner product overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
-
 
 class _Cell(NamedTuple):
     number: int
-    blocks: int
+    size: int
     radius: float
 
 
@@ -43,9 +43,10 @@ def top_inner_products(
     Each component x becomes the integer floor(scale * x), and the score is the exact inner product.
     Ties go to the lesser `vec_id`, and a query never finds the vector with its own id.
 
-    On both sides, a row takes no part if its id or its vector is null, if a component is null or not
-    finite, or if it is so long that a score could overflow. A shorter vector counts as filled up with
-    zeros. Rows that share an id are one vector, the usable one that sorts first.
+    On both sides, a row takes no part if its id or its vector is null, or a component is null or not
+    finite. A shorter vector counts as filled up with zeros. Rows that share an id are one vector, the
+    usable one that sorts first. Other columns are ignored, and an empty side gives no rows. A component
+    or a score beyond 64 bits fails the job.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and the block size must be positive")
@@ -55,10 +56,11 @@ def top_inner_products(
         sample = matrix(sample).astype(np.float64) if len(sample) else np.zeros((1, 1))
         centres, _, _ = net(sample, sample[0], 0, min(MAX_CELLS, math.ceil(queries.count() / QUERIES_PER_CELL)))
         queries, vectors = (work.keep(_in_cells(side, centres)) for side in (queries, vectors))
-        query_cells, data_cells = (_cells(side, block_size) for side in (queries, vectors))
+        query_cells, data_cells = (_cells(side) for side in (queries, vectors))
 
         at_home = [(own, other) for own in query_cells for other in data_cells if own.number == other.number]
-        found = work.keep(_ranked(_search(queries.withColumn("floor", F.lit(NO_SCORE)), vectors, at_home, k), k))
+        unbounded = queries.withColumn("floor", F.lit(NO_SCORE))
+        found = work.keep(_ranked(_search(_tiles(unbounded, vectors, at_home, block_size), k), k))
         floors = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
         queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", F.lit(NO_SCORE)))
         worst = dict(queries.groupBy("cell").min("floor").collect())
@@ -69,14 +71,11 @@ def top_inner_products(
             if own.number != other.number
             and score_bound(centres[own.number], own.radius, centres[other.number], other.radius) >= worst[own.number]
         ]
-        return lasting(_ranked(found.drop("rank").union(_search(queries, vectors, visits, k)), k))
+        return lasting(_ranked(found.drop("rank").union(_search(_tiles(queries, vectors, visits, block_size), k)), k))
 
 
 def _quantized(vectors: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    usable = one_vector_per_id(finite_vectors(vectors).where(squared_length < _MAX_SQUARED_LENGTH))
-    return usable.withColumn("embedding", F.transform(scaled, lambda component: F.floor(component)))
+    return one_vector_per_id(finite_vectors(vectors)).withColumn("embedding", in_whole_steps("embedding", scale))
 
 
 def _in_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -91,26 +90,38 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     return map_batches(vectors, assign, "vec_id long, embedding array<long>, cell int, distance double")
 
 
-def _cells(vectors: DataFrame, block_size: int) -> list[_Cell]:
-    """The cells in use, at most `MAX_CELLS`, each with its number of blocks and its covering radius."""
-    measured = vectors.groupBy("cell").agg(F.ceil(F.count("*") / block_size), F.max("distance"))
-    return [_Cell(*row) for row in measured.collect()]
+def _cells(vectors: DataFrame) -> list[_Cell]:
+    """The cells in use, at most `MAX_CELLS`, each with its size and its covering radius."""
+    return [_Cell(*row) for row in vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()]
 
 
-def _search(queries: DataFrame, vectors: DataFrame, visits: list[tuple[_Cell, _Cell]], k: int) -> DataFrame:
-    """The best `k` of each block of data for each query, in the pairs of cells given: at most `MAX_CELLS` squared."""
-    numbers = np.array([(own.number, own.blocks, other.number, other.blocks) for own, other in visits], np.int64)
-    names = ["query_cell", "query_blocks", "data_cell", "data_blocks"]
-    pairs = F.broadcast(queries.sparkSession.createDataFrame(pa.table(list(numbers.reshape(-1, 4).T), names)))
+def _tiles(queries: DataFrame, vectors: DataFrame, visits: list[tuple[_Cell, _Cell]], block_size: int) -> DataFrame:
+    """Queries, which have a `floor`, and data by `tile`, for the pairs of cells given: at most `MAX_CELLS` squared."""
+    visitors = Counter()
+    for own, other in visits:
+        visitors[other] += own.size
 
-    def in_tiles(rows: DataFrame, side: str, other_side: str, floor: Column) -> DataFrame:
-        blocks = rows.join(pairs, F.col("cell") == F.col(f"{side}_cell")).select(
+    def in_tiles(rows: DataFrame, side: str, other_side: str, targets: list[tuple[_Cell, _Cell]]) -> DataFrame:
+        numbers = [
+            (own.number, to.number, math.ceil(visitors[to] / block_size), math.ceil(to.size / block_size))
+            for own, to in targets
+        ]
+        names = ["cell", "data_cell", "query_blocks", "data_blocks"]
+        routes = pa.table(list(np.array(numbers, np.int64).reshape(-1, len(names)).T), names)
+        blocks = rows.join(F.broadcast(rows.sparkSession.createDataFrame(routes)), "cell").select(
             "*",
             F.pmod(F.xxhash64("vec_id"), F.col(f"{side}_blocks")).alias(f"{side}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)).alias(f"{other_side}_block"),
         )
-        tile = F.xxhash64("query_cell", "query_block", "data_cell", "data_block")
-        return blocks.select(tile.alias("tile"), "vec_id", "embedding", floor.alias("floor"))
+        tile = F.xxhash64("data_cell", "query_block", "data_block")
+        return blocks.select(tile.alias("tile"), "vec_id", "embedding", "floor")
+
+    data = in_tiles(vectors.withColumn("floor", F.lit(None)), "data", "query", [(cell, cell) for cell in visitors])
+    return in_tiles(queries, "query", "data", visits).union(data)
+
+
+def _search(tiles: DataFrame, k: int) -> DataFrame:
+    """Each query's best `k` in each of its tiles."""
 
     def search(tile: pa.RecordBatch) -> Columns:
         tile = tile.sort_by("vec_id")
@@ -121,7 +132,6 @@ def _search(queries: DataFrame, vectors: DataFrame, visits: list[tuple[_Cell, _C
         both = DualTreeSearch(points[is_query], ids[is_query], points[~is_query], ids[~is_query], k)
         return both.run(tile["floor"].drop_null().to_numpy())
 
-    tiles = in_tiles(queries, "query", "data", F.col("floor")).union(in_tiles(vectors, "data", "query", F.lit(None)))
     return map_groups(tiles, "tile", search, "query_id long, vec_id long, score long")
 
 

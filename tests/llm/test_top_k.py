@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from invoice_chaser.llm import queries, sql, top_k
 from invoice_chaser.llm.cover_tree import NO_SCORE, DualTreeSearch, cover_tree
 from invoice_chaser.llm.top_k import top_inner_products
-from tests.comparing import bag
+from tests.comparing import assert_matches_sql, bag
 from tests.llm.corpus import embeddings
 
 
@@ -55,7 +56,36 @@ def test_many_cells_and_blocks_with_a_flood_of_one_vector(spark):
 
 
 def test_odd_vectors_take_no_part(spark):
-    unusable = [(1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [1e300, 1.0]), (None, [1.0, 1.0])]
+    unusable = [(1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [-float("inf")]), (None, [1.0, 1.0])]
     rows = embeddings(spark, [*unusable, (5, [2.0, -0.5]), (5, [2.0, -0.5]), (6, [3.9]), (7, []), (8, [0.0, 4.0, 9.0])])
     found = top_inner_products(rows.where("vec_id <= 5"), rows, 5)
     assert bag(found) == bag([(5, 1, 6, 6), (5, 2, 7, 0), (5, 3, 8, -4)])
+
+
+def test_long_vectors_take_part_and_only_a_real_overflow_fails(spark):
+    vectors = np.array([[1, 0], [1e7, 0], [0.5, 0.5], [9e6, 1], [0, 1e13]])
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = top_inner_products(rows, rows, 5, scale=256)
+    assert bag(found) == bag(brute_force(np.floor(256 * vectors).astype(int).astype(object), range(5), 5))
+    for scale in (2**10, 1e290):
+        with pytest.raises(Exception, match="overflows 64 bits"):
+            top_inner_products(rows, rows, 5, scale=scale)
+
+
+def test_a_data_row_travels_twice_however_many_cells_of_queries_visit_it(spark, monkeypatch):
+    search, data_rows = top_k._search, []
+
+    def counting(tiles, k):
+        data_rows.append(tiles.where("floor IS NULL").count())
+        return search(tiles, k)
+
+    monkeypatch.setattr(top_k, "_search", counting)
+    rows = embeddings(spark, enumerate(np.random.default_rng(4).standard_normal((2000, 32)).tolist()))
+    assert top_inner_products(rows, rows, 1, scale=16).count() == 2000
+    assert data_rows == [2000, 2000]
+
+
+def test_the_query_equals_its_sql_on_a_table_full_of_ties(spark, tmp_path):
+    vectors = np.random.default_rng(5).integers(-2, 3, (1000, 4)) / 3
+    embeddings(spark, [*enumerate(vectors.tolist()), (1000, None)]).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert_matches_sql(queries.nearest_embeddings(spark, str(tmp_path)), str(tmp_path), sql.NEAREST_EMBEDDINGS)
