@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+WINDOWS_PER_STEP = 128
+
 # How the forward and the backward direction read the time axis.
 DIRECTIONS = (slice(None), slice(None, None, -1))
 
@@ -70,12 +72,12 @@ def train(
     windows: np.ndarray, is_real: np.ndarray, labels: np.ndarray, *, hidden: int, steps: int, seed: int
 ) -> Network:
     """Fit a network by Adam, on random batches of windows. Only positions that are real, not padding, count."""
-    batch_size, peak_rate, mean_decay, square_decay = 128, 0.04, 0.9, 0.99
+    peak_rate, mean_decay, square_decay = 0.04, 0.9, 0.99
     random = np.random.default_rng(seed)
     network = new_network(hidden, labels.max() + 1, random)
     means, squares = (Network(*map(np.zeros_like, network)) for _ in range(2))
     for step in range(1, steps + 1):
-        batch = random.integers(len(labels), size=batch_size)
+        batch = random.integers(len(labels), size=WINDOWS_PER_STEP)
         weights = (is_real[:, batch] / is_real[:, batch].sum()).astype(np.float32)
         slopes = gradient(network, windows[:, batch], weights, labels[batch])
         clip = 1 / max(1.0, sum(float(np.vdot(slope, slope)) for slope in slopes) ** 0.5)

@@ -4,6 +4,7 @@ A text is cut into consecutive windows, which the network reads from both ends.
 probability for each language, and the mean over all of a document's bytes decides its language.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.llm import gru
 from invoice_chaser.llm.arrays import flat_bytes, offsets_of, owners_of
-from invoice_chaser.llm.frames import texts_of
+from invoice_chaser.llm.frames import Workspace, texts_of
 
 UNDETERMINED = "und"
 
 WINDOW_BYTES = 96
 WINDOWS_AT_ONCE = 1024
-EXCERPT_CHARS = 8 * WINDOW_BYTES
 
 _OVERSAMPLING = 3
 
@@ -54,29 +54,52 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a bounded sample of the documents.
 
-    The sample holds at most `docs_per_language` documents of each language and `max_docs` in all,
-    each by an excerpt from a random place. It depends on the texts alone, not on their order.
+    The sample holds at most `docs_per_language` distinct texts of each language and `max_docs` in all,
+    and within that bound at least one of every language. It depends neither on the order of the rows nor
+    on how often a text repeats. The windows that the training steps read are drawn from the whole of each.
     Rows without a language or without a letter teach nothing; if no others exist, no language is learned.
     """
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    draw = F.xxhash64("text", F.lit(seed))
+    text = F.col("text").cast("string")
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter(text)).select(
+        F.col("lang").cast("string"), F.xxhash64(text, F.lit(seed)).alias("draw"), text.cast("binary").alias("data")
+    )
+    with Workspace(docs.sparkSession) as work:
+        drawn = work.keep(labelled.select("lang", "draw").distinct())
+        chosen = work.keep(_lowest_draws(drawn, docs_per_language, max_docs))
+        if not (n_chosen := chosen.count()):
+            return LanguageModel((), None)
+        texts = labelled.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+        sample = _spread_windows(texts, math.ceil(steps * gru.WINDOWS_PER_STEP / n_chosen)).toArrow()
+
+    sample = sample.sort_by([(name, "ascending") for name in ("lang", "draw", "place")])
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    data, offsets = flat_bytes(sample["window"].combine_chunks())
+    network = gru.train(*_windows(data, offsets[:-1], offsets[1:]), labels, hidden=hidden, steps=steps, seed=seed)
+    return LanguageModel(tuple(languages), network)
 
+
+def _lowest_draws(drawn: DataFrame, per_language: int, most: int) -> DataFrame:
+    """Of distinct pairs of `lang` and `draw`, the lowest of each language, and no more than `most` in all."""
+    sizes = drawn.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("lowest"))
+    sizes = sizes.orderBy(F.desc("size"), "lang").limit(most)
     # Only a language's lowest draws can make the sample, so the others never travel to the task that ranks them.
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_docs)
-    may_rank = (draw / 2.0**64 + 0.5) * F.col("count") < _OVERSAMPLING * docs_per_language
-    labelled = labelled.join(F.broadcast(sizes), "lang").where(may_rank & _has_letter(F.col("text")))
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = labelled.select("lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS).alias("text"))
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= docs_per_language).orderBy("rank", "lang").limit(max_docs).toArrow()
-    if not sample.num_rows:
-        return LanguageModel((), None)
+    above_lowest = (F.col("draw").cast("double") - F.col("lowest")) / 2.0**64
+    rivals = drawn.join(F.broadcast(sizes), "lang").where(above_lowest * F.col("size") < _OVERSAMPLING * per_language)
+    ranked = rivals.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return ranked.where(F.col("rank") <= per_language).orderBy("rank", "lang").limit(most).select("lang", "draw")
 
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    data, offsets = flat_bytes(sample["text"].combine_chunks())
-    owners, starts, ends = _window_bounds(offsets)
-    network = gru.train(*_windows(data, starts, ends), labels[owners], hidden=hidden, steps=steps, seed=seed)
-    return LanguageModel(tuple(languages), network)
+
+def _spread_windows(texts: DataFrame, per_text: int) -> DataFrame:
+    """So many windows of each text, or all that it has: evenly spaced over its length, from a random first one."""
+    available = F.ceil(F.length("data") / WINDOW_BYTES)
+    taken, phase = F.least(available, F.lit(per_text)), F.pmod("draw", available)
+
+    def window(number: Column) -> Column:
+        start = F.floor((number * available + phase) / taken) * WINDOW_BYTES
+        return F.substring("data", start.cast("int") + 1, WINDOW_BYTES)
+
+    windows = F.transform(F.sequence(F.lit(0), taken - 1), window)
+    return texts.select("lang", "draw", F.posexplode(windows).alias("place", "window"))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

@@ -1,6 +1,7 @@
 """The recurrent network's gradient, and what it makes of documents."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,49 @@ def test_backpropagation_gives_the_slopes_of_the_loss():
         assert (above - below) / 2 == pytest.approx(np.vdot(slope, step), rel=1e-4), name
 
 
+def plain_shares(network, text):
+    """The network's mean probabilities, worked out one byte at a time."""
+
+    def softsign(values):
+        return values / (1 + np.abs(values))
+
+    def states(window, side):
+        state = np.zeros(network.recurrent.shape[-1])
+        for byte in window:
+            given, recalled = network.byte_inputs[side, :, byte], state @ network.recurrent[side]
+            reset, update = (softsign(given[:2] + recalled[:2]) + 1) / 2
+            state = update * state + (1 - update) * softsign(given[2] + reset * recalled[2])
+            yield network.readout[side] @ state
+
+    data, odds = text.encode(), []
+    for start in range(0, len(data), language.WINDOW_BYTES):
+        window = data[start : start + language.WINDOW_BYTES].ljust(language.WINDOW_BYTES)
+        logits = np.add(list(states(window, 0)), list(states(window[::-1], 1))[::-1])
+        odds += list(np.exp(logits + network.bias.ravel()))
+    return np.mean([own / own.sum() for own in odds[: len(data)]], axis=0)
+
+
+def test_shares_are_those_of_a_plain_pass_over_every_byte(model):
+    texts = ["a", prose(1, 50, "abcxyzαβγ"), "x" * language.WINDOW_BYTES, prose(2, 9)]
+    expected = np.array([plain_shares(model.network, text) for text in texts])
+    assert model.shares(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = language.LanguageModel(model.languages, gru.Network(*map(np.zeros_like, model.network)))
+    assert language.identify_languages(documents(spark, [(1, "αβγ")]), undecided).first().lang_pred == "first"
+
+
+def test_a_language_of_copies_is_learned_and_so_is_the_far_end_of_a_text(spark):
+    greek = F.lit([prose(seed, 200, ALPHABETS["greek"]) for seed in range(3)])[F.col("id") % 3]
+    copies = spark.range(60_000).select(greek.alias("text"), F.lit("greek").alias("lang"))
+    rows = [(f"{'0123456789' * 2000} {prose(1, 3000, ALPHABETS[name])}", name) for name in ("first", "second")]
+    docs = copies.union(spark.createDataFrame(rows, copies.schema))
+    learned = language.fit_language_model(docs, docs_per_language=1, steps=80)
+    shares = learned.shares(pa.array(prose(9, 50, ALPHABETS[name]) for name in learned.languages))
+    assert learned.languages == ("first", "greek", "second") and shares.argmax(axis=1).tolist() == [0, 1, 2]
+
+
 def test_every_byte_counts_and_odd_texts_are_undetermined(spark, model):
     first, second, greek = (prose(99, 400, letters) for letters in ALPHABETS.values())
     rows = [(1, first), (1, first), (None, greek), (2, f"{first} {second * 200}"), (3, None), (4, ""), (5, "12 + ½ 🙂")]
