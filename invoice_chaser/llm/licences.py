@@ -3,11 +3,17 @@
 Every sentence, line and paragraph of a text, and the text as a whole, is a *passage* that is held
 against the templates. A notice among other words is found by a *window*: a run of as many words as
 its template has. Three bounds prune without losing a match: a template must be about as large as the
-passage, a passage or window must have one of the few words without which no template can be reached,
-and a template gets windows only in a text that has enough of its bigrams.
+passage, a text or passage must have one of the words without which no template can be reached, and a
+window must span enough of its template's bigrams. The texts of long licences are held against whole
+texts alone.
+
+Related licences share most of their wording, and long ones quote others. So where hits overlap, the
+one with the most *evidence* wins: the bigrams of its template that were found, less those that were not.
 """
 
+import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -28,52 +34,60 @@ _SPELLING = ("licenc", "licens")
 
 _ROUNDING = 1e-9
 
+MAX_WINDOW_WORDS = 300
+
 # Hits sort best first. `start` and `end` count the words of the text before a hit and up to its end.
-_HITS = "array<struct<minus_dice: double, licence: string, start: int, end: int>>"
+_HITS = "array<struct<minus_evidence: int, minus_dice: double, licence: string, start: int, end: int>>"
 
 
 def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """For each row: `doc_id`, its best `licence` with that one's `dice`, and all `matches`, the best first.
 
-    Case, punctuation and white space don't count. A passage stands for the licence of its closest
-    template if the coefficient reaches the threshold. So does a window for its own template, unless a
-    better match has claimed some of its words: a notice doesn't also count for licences of a similar
-    wording. `matches` holds each licence once, with its highest `dice`. Ties go to the licence whose
-    name sorts first.
+    Case, punctuation and white space don't count. A passage or window stands for the licence of a
+    template if the coefficient reaches the threshold and no better hit has claimed some of its words.
+    Hits rank by evidence, then by coefficient, and ties go to the licence whose name sorts first.
+    `matches` holds each licence once, with the `dice` of its best hit.
 
     A text without a match, null and empty ones included, has a null licence and a coefficient of 0.
     Texts are read in full and rows are scanned one by one, so null and repeated ids do no harm.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    bigram_sets = [(template.licence, set(pairwise(_template_words(template.text)))) for template in templates]
-    if not (0 < threshold <= 1 and bigram_sets and all(bigrams for _, bigrams in bigram_sets)):
+    wordings = [(template.licence, _template_words(template.text)) for template in templates]
+    if not (0 < threshold <= 1 and wordings and all(len(words) > 1 for _, words in wordings)):
         raise ValueError("a threshold between 0 and 1, and templates of two words or more, are needed")
-    cues = _strings(set().union(*(_cue_words(bigrams, threshold) for _, bigrams in bigram_sets)))
-    known = F.array(
-        *(
-            F.struct(
-                F.lit(licence).alias("licence"),
-                _strings({" ".join(pair) for pair in bigrams}).alias("bigrams"),
-                F.lit(len(_template_words(template.text))).alias("n_words"),
-            )
-            for template, (licence, bigrams) in zip(templates, bigram_sets, strict=True)
-        )
-    )
+    cues, known = _compiled([pair for pair in wordings if len(pair[1]) <= MAX_WINDOW_WORDS], threshold)
+    long_cues, long_known = _compiled([pair for pair in wordings if len(pair[1]) > MAX_WINDOW_WORDS], threshold)
 
     text = F.col("text")
     splits = F.array_distinct(F.array(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
-    of_passages = F.flatten(F.transform(splits, lambda passages: _passage_hits(passages, cues, known, threshold)))
+    of_passages = F.transform(splits, lambda parts: _passage_hits(F.transform(parts, _words), cues, known, threshold))
 
     def matches_in(words: Column) -> Column:
-        of_windows = _window_hits(words, cues, known, threshold)
-        hits = bound(of_passages, lambda whole: F.concat(whole, _without_overlaps(F.concat(whole, of_windows))))
-        return F.when(F.arrays_overlap(words, cues), bound(F.sort_array(hits), _best_per_licence)).otherwise(F.array())
+        of_notices = F.concat(F.flatten(of_passages), _window_hits(words, known, threshold))
+        hits = F.concat(
+            _passage_hits(F.array(words), long_cues, long_known, threshold),
+            F.when(F.arrays_overlap(words, cues), of_notices).otherwise(F.array()),
+        )
+        return bound(_without_overlaps(hits), _best_per_licence)
 
-    matches = bound(_words(text), matches_in)
+    matches = bound(_words(F.coalesce(text, F.lit(""))), matches_in)
     best = F.get("matches", 0)
     summary = [best["licence"].alias("licence"), F.coalesce(best["dice"], F.lit(0.0)).alias("dice")]
     return texts_of(docs).select("doc_id", matches.alias("matches")).select("doc_id", *summary, "matches")
 
 
+def _compiled(wordings: Sequence[tuple[str, list[str]]], threshold: float) -> tuple[Column, Column]:
+    """Two constant arrays: the cue words of these templates, and the templates themselves."""
+    cues, templates = set(), []
+    for licence, words in wordings:
+        bigrams = set(pairwise(words))
+        cues |= _cue_words(bigrams, threshold)
+        sizes = {"n_words": len(words), "least_overlap": _least_overlap(bigrams, threshold)}
+        templates.append({"licence": licence, "bigrams": sorted(map(" ".join, bigrams)), **sizes})
+    schema = "array<struct<licence: string, bigrams: array<string>, n_words: int, least_overlap: int>>"
+    return _constant(sorted(cues), "array<string>"), _constant(templates, schema)
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), *map(F.lit, _SPELLING)), F.lit(_WORD), 0)
 
@@ -82,24 +96,31 @@ def _template_words(text: str) -> list[str]:
     return regex.findall(_WORD, text.lower().replace(*_SPELLING))
 
 
-def _strings(values: set[str]) -> Column:
-    """A constant array, as one literal in place of one for each value."""
-    return F.split(F.lit(",".join(sorted(values))), ",")
+def _constant(values: list, schema: str) -> Column:
+    """An array as one literal, in place of one for each value."""
+    return F.from_json(F.lit(json.dumps(values)), schema)
 
 
-def _bigrams(words: Column) -> Column:
+def _word_pairs(words: Column) -> Column:
     followers = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(followers, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word)))
+    return F.transform(followers, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
+
+
+def _least_overlap(bigrams: set[tuple[str, str]], threshold: float) -> int:
+    """How many of a template's bigrams anything must have to reach the threshold."""
+    return max(1, math.ceil(len(bigrams) * threshold / (2 - threshold) - _ROUNDING))
 
 
 def _cue_words(bigrams: set[tuple[str, str]], threshold: float) -> set[str]:
     """A template's longest words, so many that its bigrams without them are too few to reach the threshold."""
-    least_overlap = max(1, math.ceil(len(bigrams) * threshold / (2 - threshold) - _ROUNDING))
-    cues = set()
-    while len(bigrams) >= least_overlap:
-        cue = max((word for pair in bigrams for word in pair), key=lambda word: (len(word), word))
-        cues.add(cue)
-        bigrams = {pair for pair in bigrams if cue not in pair}
+    holding, cues, left = defaultdict(set), set(), set(bigrams)
+    for pair in bigrams:
+        for word in pair:
+            holding[word].add(pair)
+    shortest_first = sorted(holding, key=lambda word: (len(word), word))
+    while len(left) >= _least_overlap(bigrams, threshold):
+        cues.add(cue := shortest_first.pop())
+        left -= holding[cue]
     return cues
 
 
@@ -109,10 +130,14 @@ def _reaches(common: Column, size: Column, template: Column, threshold: float) -
 
 
 def _scored(bigrams: Column, template: Column, start: Column, end: Column) -> Column:
-    dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (F.size(bigrams) + F.size(template["bigrams"]))
-    return F.struct(
-        (-dice).alias("minus_dice"), template["licence"].alias("licence"), start.alias("start"), end.alias("end")
-    )
+    size = F.size(template["bigrams"])
+
+    def hit(common: Column) -> Column:
+        fields = {"minus_evidence": size - 2 * common, "minus_dice": -2 * common / (F.size(bigrams) + size)}
+        fields |= {"licence": template["licence"], "start": start, "end": end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return bound(F.size(F.array_intersect(bigrams, template["bigrams"])), hit)
 
 
 def _hits(scored: Column, threshold: float) -> Column:
@@ -120,7 +145,7 @@ def _hits(scored: Column, threshold: float) -> Column:
 
 
 def _passage_hits(passages: Column, cues: Column, templates: Column, threshold: float) -> Column:
-    """For passages that make up a text in this order, each one's best hit among the templates of a fitting size."""
+    """For the words of the passages that make up a text, each one's best hit among the templates of a fitting size."""
 
     def read(so_far: Column, words: Column) -> Column:
         start, end = so_far["end"], so_far["end"] + F.size(words)
@@ -132,39 +157,48 @@ def _passage_hits(passages: Column, cues: Column, templates: Column, threshold:
             scored = F.transform(F.filter(templates, fits), lambda template: _scored(own, template, start, end))
             return F.slice(F.sort_array(_hits(scored, threshold)), 1, 1)
 
-        hits = F.when(F.arrays_overlap(words, cues), F.concat(so_far["hits"], bound(_bigrams(words), closest)))
+        own = bound(F.array_distinct(_word_pairs(words)), closest)
+        hits = F.when(F.arrays_overlap(words, cues), F.concat(so_far["hits"], own))
         return F.struct(end.alias("end"), hits.otherwise(so_far["hits"]).alias("hits"))
 
     nothing = F.struct(F.lit(0).alias("end"), F.array().cast(_HITS).alias("hits"))
-    return F.aggregate(F.transform(passages, _words), nothing, read)["hits"]
+    return F.aggregate(passages, nothing, read)["hits"]
 
 
-def _window_hits(words: Column, cues: Column, templates: Column, threshold: float) -> Column:
-    """The hits of each template among the windows of its size around the cue words."""
+def _window_hits(words: Column, templates: Column, threshold: float) -> Column:
+    """The hits of each template among the windows of its size that span enough of its bigrams."""
 
-    def within_reach(present: Column) -> Column:
-        def enough(template: Column) -> Column:
-            common = F.size(F.array_intersect(template["bigrams"], present))
-            return bound(common, lambda count: _reaches(count, count, template, threshold))
+    def of_template(pairs: Column, template: Column) -> Column:
+        size, needed = template["n_words"], template["least_overlap"]
 
-        return F.filter(templates, lambda template: (template["n_words"] <= F.size(words)) & enough(template))
+        def starts(places: Column) -> Column:
+            def first_reaching(place: Column, at: Column) -> Column:
+                low = F.greatest(F.get(places, at + needed - 1) - size + 2, F.get(places, at - 1) + 1, F.lit(0))
+                high = F.least(place, F.size(words) - size)
+                exist = (at + needed <= F.size(places)) & (low <= high)
+                return F.when(exist, F.sequence(low, high)).otherwise(F.array())
 
-    def around(places: Column, template: Column) -> Column:
-        size = template["n_words"]
-
-        def covering(place: Column) -> Column:
-            return F.sequence(F.greatest(place - size + 1, F.lit(0)), F.least(place, F.size(words) - size))
+            return F.flatten(F.transform(places, first_reaching))
 
         def scored(start: Column) -> Column:
-            window = F.slice(words, start + 1, size)
-            return bound(bound(window, _bigrams), lambda own: _scored(own, template, start, start + size))
+            window = F.array_distinct(F.slice(pairs, start + 1, size - 1))
+            return bound(window, lambda own: _scored(own, template, start, start + size))
+
+        marked = F.transform(pairs, lambda pair, at: F.when(F.array_contains(template["bigrams"], pair), at))
+        return _hits(F.transform(bound(F.filter(marked, lambda at: at.isNotNull()), starts), scored), threshold)
+
+    def within_reach(present: Column) -> Column:
+        def enough(template: Column) -> Column:
+            common, needed = F.array_intersect(template["bigrams"], present), template["least_overlap"]
+            return (template["n_words"] <= F.size(words)) & (F.size(present) >= needed) & (F.size(common) >= needed)
+
+        return F.filter(templates, enough)
 
-        return _hits(F.transform(F.array_distinct(F.flatten(F.transform(places, covering))), scored), threshold)
+    def of_all(pairs: Column) -> Column:
+        candidates = bound(F.array_intersect(pairs, F.flatten(templates["bigrams"])), within_reach)
+        return F.flatten(F.transform(candidates, lambda template: of_template(pairs, template)))
 
-    candidates = bound(F.array_intersect(_bigrams(words), F.flatten(templates["bigrams"])), within_reach)
-    marked = F.transform(words, lambda word, at: F.when(F.array_contains(cues, word), at))
-    cue_places = F.filter(marked, lambda at: at.isNotNull())
-    return F.flatten(bound(cue_places, lambda places: F.transform(candidates, lambda one: around(places, one))))
+    return bound(_word_pairs(words), of_all)
 
 
 def _without_overlaps(hits: Column) -> Column:

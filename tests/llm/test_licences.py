@@ -2,14 +2,15 @@
 
 import re
 import textwrap
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import regex
 
 from invoice_chaser.llm import queries
 from invoice_chaser.llm.licence_templates import TEMPLATES, Template
-from invoice_chaser.llm.licences import scan_licences
+from invoice_chaser.llm.licences import MAX_WINDOW_WORDS, scan_licences
 from tests.comparing import bag
 from tests.llm.corpus import documents, edited, prose
 from tests.plans import physical_plan
@@ -19,45 +20,79 @@ def words_of(text):
     return regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))
 
 
-def dice(own, other):
-    return 2 * len(own & other) / (len(own) + len(other))
+def hit(own, template, start, end):
+    licence, other, _ = template
+    return len(other - own) - len(other & own), -2 * len(own & other) / (len(own) + len(other)), licence, start, end
 
 
 KNOWN = [(licence, set(pairwise(words_of(text))), len(words_of(text))) for licence, text in TEMPLATES]
+NOTICES = [template for template in KNOWN if template[2] <= MAX_WINDOW_WORDS]
+WHOLE_TEXTS = dict(template for template in TEMPLATES if len(words_of(template.text)) > 90)
 
 
 def brute_force(text):
     ends = (r"[.!?]\s+", r"[\r\n]+", r"\n[^\p{L}\p{N}\n]*\n")
-    words, closest, windows = words_of(text), [], []
-    for parts in ([text], *(regex.split(end, text) for end in ends)):
-        passages = list(map(words_of, parts))
+    words = words_of(text)
+    hits = [hit(set(pairwise(words)), template, 0, len(words)) for template in KNOWN]
+    for passages in (list(map(words_of, regex.split(end, text))) for end in ends):
         for passage, end in zip(passages, accumulate(map(len, passages))):
             own = set(pairwise(passage))
-            closest.append(min((-dice(own, other), name, end - len(passage), end) for name, other, _ in KNOWN))
-    for name, other, size in KNOWN:
-        for start in range(len(words) - size + 1):
-            windows.append((-dice(set(pairwise(words[start : start + size])), other), name, start, start + size))
-    claimed, taken = set(), []
-    for hit in sorted(hit for hit in closest + windows if -hit[0] >= 0.8):
-        if claimed.isdisjoint(range(*hit[2:])):
-            claimed.update(range(*hit[2:]))
-            taken.append(hit)
-    best = {}
-    for minus_dice, name, *_ in sorted(closest + taken):
-        if -minus_dice >= 0.8:
-            best.setdefault(name, -minus_dice)
+            hits += [hit(own, template, end - len(passage), end) for template in NOTICES]
+    for size, templates in groupby(sorted(NOTICES, key=itemgetter(2)), itemgetter(2)):
+        windows = [set(pairwise(words[start : start + size])) for start in range(len(words) - size + 1)]
+        for template in templates:
+            hits += [hit(own, template, at, at + size) for at, own in enumerate(windows) if own & template[1]]
+    claimed, best = set(), {}
+    for _, minus_dice, licence, start, end in sorted(found for found in hits if -found[1] >= 0.8):
+        if claimed.isdisjoint(range(start, end)):
+            claimed.update(range(start, end))
+            best.setdefault(licence, -minus_dice)
     return list(best.items())
 
 
 def test_pruning_loses_no_match(spark):
-    notices = [edited(text, seed, seed % 3 % len(text.split())) for seed, (_, text) in enumerate(TEMPLATES)]
+    wordings = [text for _, text in TEMPLATES if len(words_of(text)) <= MAX_WINDOW_WORDS]
+    notices = [edited(text, seed, seed % 3 % len(text.split())) for seed, text in enumerate(wordings)]
     wrapped = [textwrap.indent(textwrap.fill(notice.upper(), 60), " * ") for notice in notices]
     texts = [f"{prose(1, 30)}\n *\n{one}\n\n{prose(2, 9)}. {two}" for one, two in zip(wrapped, reversed(notices))]
+    texts += [edited(WHOLE_TEXTS["CC0-1.0"], 1, edits) for edits in (0, 60, 200)]
     found = [list(map(tuple, row.matches)) for row in scan_licences(documents(spark, enumerate(texts))).collect()]
     assert found == list(map(brute_force, texts))
     assert {len(matches) for matches in found} >= {0, 1, 2}
 
 
+def test_licence_files_and_notices_get_the_names_that_a_reader_gives_them(spark):
+    # The owners and projects are made up for the test.
+    def as_file(licence, *changes):
+        text = WHOLE_TEXTS[licence]
+        for old, new in changes:
+            assert regex.search(old, text)
+            text = regex.sub(old, new, text)
+        return f"Copyright (c) 2020 Foo Ltd.\nAll rights reserved.\n\n{textwrap.fill(text, 72)}"
+
+    with_bullets, own_name = (r"\b[1-4]\. ", "* "), (r"(?i)the copyright holders?", "Foo Ltd")
+    commons = "This work is licensed under a Creative Commons"
+    labelled = [
+        *((licence, as_file(licence)) for licence in WHOLE_TEXTS),
+        ("Apache-2.0", as_file("Apache-2.0", (r"(?s)APPENDIX.*", ""))),
+        ("GPL-2.0", as_file("GPL-2.0", (r"(?s)How to Apply These Terms.*", ""))),
+        ("BSD-2-Clause", as_file("BSD-2-Clause", with_bullets, own_name)),
+        ("BSD-3-Clause", as_file("BSD-3-Clause", with_bullets, own_name)),
+        ("BSD-3-Clause", as_file("BSD-3-Clause", (r"Neither .*? may be", "The name of the author may not be"))),
+        ("BSD-3-Clause", f"{textwrap.indent(as_file('BSD-3-Clause', own_name), '// ')}\n{prose(1, 2000)}"),
+        ("CC-BY-NC-4.0", f"{commons} Attribution-NonCommercial 4.0 International License."),
+        ("CC-BY-NC-ND-4.0", f"{commons} Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+        ("CC-BY-NC-SA-4.0", "Photographs by Foo are licensed under CC BY-NC-SA 4.0."),
+        ("CC-BY-SA-3.0", f"{commons} Attribution-ShareAlike 3.0 Unported License."),
+        ("LGPL-2.1", "Bar is distributed under the GNU Lesser General Public License, version 2.1."),
+        ("LGPL-2.0", WHOLE_TEXTS["LGPL-2.0"].split("How to Apply These Terms")[1]),
+        (None, "The committee reserved its judgement on the licence of the public house."),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for _, text in labelled))).collect()
+    assert [row.licence for row in found] == [licence for licence, _ in labelled]
+    assert {"BSD-3-Clause", "CC0-1.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1"} <= WHOLE_TEXTS.keys()
+
+
 def test_notices_among_other_words(spark):
     # The notices and their owners are made up for the test.
     reserved, gpl = ("LicenseRef-All-Rights-Reserved", 1.0), "under the GNU General Public License, version"
