@@ -1,7 +1,8 @@
 """Finding and redacting credentials, with built-in Spark functions only.
 
 A trigram index tells which rules can match in which documents, and only those are verified there.
-A rule without a mandatory trigram is run on every text.
+A rule without a mandatory trigram is run on every text. No text is shuffled: the candidates are sent to
+the texts, or if they are too many for that, each text meets the queries with its own postings.
 """
 
 import operator
@@ -11,11 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.llm.frames import bound, boxed, texts_of, unboxed
-from invoice_chaser.llm.trigrams import ANY_TEXT, candidates, postings, trigram_query
+from invoice_chaser.llm.frames import bound, boxed, lasting, texts_of, unboxed
+from invoice_chaser.llm.trigrams import ANY_TEXT, Query, candidates, held_trigrams, postings, queries_met, trigram_query
+
+MAX_BROADCAST_CANDIDATES = 1_000_000
+PLACEHOLDER = "[REDACTED]"
 
 _CHUNK_CHARS = 1024
 
+# The ASCII control character SUB, which stands in for each byte of a secret while a text is cut.
+_SUBSTITUTE = "\x1a"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -66,32 +73,72 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return _with_spans(texts_of(docs), rules).select("row.doc_id", "spans")
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
     """The rows with all columns, and one placeholder for each run of text that the secrets of `find_secrets` cover.
 
     The name in front of an assigned value stays. So do texts without a secret, null ones included.
     """
     text = F.col("row.text").cast("string")
-    secrets = F.sort_array(F.transform("spans", lambda span: span.withField("start", span["secret_start"])))
-    redacted = bound(secrets, lambda ordered: F.array_join(_outside(text, ordered), placeholder))
+    redacted = F.array_join(_pieces(text, F.col("spans"))["clear"], placeholder)
     return unboxed(_with_spans(docs, rules), F.when(F.size("spans") > 0, redacted).otherwise(text))
 
 
+def mask_secrets(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """The text with SUB for each byte of a secret, and a space for any SUB of its own.
+
+    Do this before cutting bytes out of a text, since a cut can take away the name by which a value is
+    known as a secret. All bytes keep their places.
+    """
+
+    def joined(piece: Column) -> Column:
+        return F.concat(piece["clear"], F.repeat(F.lit(_SUBSTITUTE), F.octet_length(piece["secret"])))
+
+    def masked(spans: Column) -> Column:
+        plain = F.replace(text, F.lit(_SUBSTITUTE), F.lit(" "))
+        return F.when(F.size(spans) > 0, F.array_join(F.transform(_pieces(plain, spans), joined), "")).otherwise(plain)
+
+    return bound(bound(_queries_met_in_place(text, rules), lambda met: _verified(text, met, rules)), masked)
+
+
+def redact_masks(text: Column, placeholder: str = PLACEHOLDER) -> Column:
+    """The text with one placeholder for each run that is left of the masks of `mask_secrets`."""
+    return F.array_join(F.split(text, f"{_SUBSTITUTE}+"), placeholder)
+
+
+def _indexed(rules: Sequence[Rule]) -> dict[str, Query]:
+    """The queries of the rules that have a mandatory trigram, each named by its rule's number."""
+    queries = {str(number): trigram_query(rule.pattern) for number, rule in enumerate(rules)}
+    return {name: query for name, query in queries.items() if query != ANY_TEXT}
+
+
+def _queries_met_in_place(text: Column, rules: Sequence[Rule]) -> Column:
+    queries = _indexed(rules)
+    held = bound(F.lower(text), lambda lowered: held_trigrams(lowered, queries.values()))
+    return bound(held, lambda own: queries_met(own, queries))
+
+
 def _with_spans(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The `boxed` documents with their `spans`."""
-    queries = {rule.pattern: trigram_query(rule.pattern) for rule in rules}
-    indexed = {pattern: query for pattern, query in queries.items() if query != ANY_TEXT}
     rows, text = boxed(docs), F.col("row.text").cast("string")
-    if indexed:
-        trigrams = set().union(*(query.trigrams() for query in indexed.values()))
-        index = postings(rows.select("key_hash", text.alias("text")), "key_hash", trigrams)
-        rows = rows.join(candidates(index, "key_hash", indexed).hint("merge"), "key_hash", "left")
+    if queries := _indexed(rules):
+        index = postings(rows.select("key_hash", text.alias("text")), "key_hash", queries.values())
+        found = lasting(candidates(index, "key_hash", queries))
+        if found.count() <= MAX_BROADCAST_CANDIDATES:
+            rows = rows.join(F.broadcast(found), "key_hash", "left")
+        else:
+            rows = rows.withColumn("queries", _queries_met_in_place(text, rules))
+    return rows.select("row", _verified(text, F.col("queries"), rules).alias("spans"))
 
-    def searched(rule: Rule) -> Column:
-        return F.when(F.array_contains("queries", rule.pattern), text) if rule.pattern in indexed else text
 
-    found = F.sort_array(F.concat(*(_matches(searched(rule), rule, number) for number, rule in enumerate(rules))))
-    return rows.select("row", F.transform(found, lambda span: span.dropFields("rule")).alias("spans"))
+def _verified(text: Column, met: Column, rules: Sequence[Rule]) -> Column:
+    """The spans in a text of the rules whose query it has `met`, and of those without a query."""
+    indexed = _indexed(rules)
+
+    def searched(number: int) -> Column:
+        return F.when(F.array_contains(met, str(number)), text) if str(number) in indexed else text
+
+    found = F.sort_array(F.concat(*(_matches(searched(number), rule, number) for number, rule in enumerate(rules))))
+    return F.transform(found, lambda span: span.dropFields("rule"))
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:
@@ -129,20 +176,30 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return bound(values.cast("array<int>"), all_levels)
 
 
-def _outside(text: Column, spans: Column) -> Column:
-    """The parts of a text before, between and after the runs that ordered spans cover.
+def _pieces(text: Column, spans: Column) -> Column:
+    """A text with some spans as pieces: each a `clear` part and the run of `secret` text after it, empty for the last.
 
     They are read from chunks, since `substring` would count its way from the text's start for each.
     """
-    starts = F.concat(F.array(F.lit(0)), _running(spans["end"], F.greatest))
-    ends = F.concat(spans["start"], F.array(F.length(text)))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
-    gaps = F.filter(gaps, lambda gap, at: (gap["length"] > 0) | (at == 0) | (at == F.size(spans)))
 
-    def part(chunks: Column, gap: Column) -> Column:
-        first, count = ((gap[field] / _CHUNK_CHARS).cast("int") for field in ("start", "length"))
-        around = F.array_join(F.slice(chunks, first + 1, count + 2), "")
-        return F.substring(around, gap["start"] % _CHUNK_CHARS + 1, gap["length"])
+    def gaps_between(secrets: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), _running(secrets["end"], F.greatest))
+        ends = F.concat(secrets["start"], F.array(F.length(text)))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+        return F.filter(gaps, lambda gap, at: (gap["start"] < gap["end"]) | (at == 0) | (at == F.size(secrets)))
+
+    def read(chunks: Column, gaps: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first, count = ((chars / _CHUNK_CHARS).cast("int") for chars in (start, end - start))
+            around = F.array_join(F.slice(chunks, first + 1, count + 2), "")
+            return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
+
+        def piece(gap: Column, at: Column) -> Column:
+            secret = part(gap["end"], F.coalesce(F.get(gaps, at + 1)["start"], gap["end"]))
+            return F.struct(part(gap["start"], gap["end"]).alias("clear"), secret.alias("secret"))
+
+        return F.transform(gaps, piece)
 
+    secrets = F.sort_array(F.transform(spans, lambda span: span.withField("start", span["secret_start"])))
     chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
-    return bound(chunked, lambda chunks: F.transform(gaps, lambda gap: part(chunks, gap)))
+    return bound(chunked, lambda chunks: bound(bound(secrets, gaps_between), lambda gaps: read(chunks, gaps)))

@@ -2,6 +2,9 @@
 
 The approach is from Cox, "Regular Expression Matching with a Trigram Index" (2012). Index and
 queries ignore case, so a query holds for at least all texts in which its expression has a match.
+
+Expressions are read by `re._parser`, a private module that CPython has had under this name since 3.11.
+A construct that is not known here is taken to require no trigram.
 """
 
 import operator
@@ -47,18 +50,28 @@ def trigram_query(pattern: str) -> Query:
     return _required(_sequence(syntax.parse(pattern, re.ASCII)))
 
 
-def postings(texts: DataFrame, key: str, trigrams: Iterable[str]) -> DataFrame:
-    """The index of the column `text` for these trigrams: a row per `trigram` and `key` of a text that holds it."""
-    present = [F.when(F.col("lowered").contains(trigram), trigram) for trigram in sorted(trigrams)]
+def held_trigrams(lowered: Column, queries: Iterable[Query]) -> Column:
+    """Those of the queries' trigrams that a text in lower case holds."""
+    trigrams = sorted(set().union(*(query.trigrams() for query in queries)))
+    return F.array_compact(F.array(*(F.when(lowered.contains(trigram), trigram) for trigram in trigrams)))
+
+
+def queries_met(held: Column, queries: Mapping[str, Query]) -> Column:
+    """The names of the queries that a text with the `held` trigrams meets."""
+    met = [F.when(query.holds(lambda part: F.array_contains(held, part)), name) for name, query in queries.items()]
+    return F.array_compact(F.array(*met))
+
+
+def postings(texts: DataFrame, key: str, queries: Iterable[Query]) -> DataFrame:
+    """The index of the column `text` for these queries: a row per `trigram` and `key` of a text that holds it."""
     lowered = texts.select(key, F.lower("text").alias("lowered"))
-    return lowered.select(F.explode(F.array_compact(F.array(*present))).alias("trigram"), key)
+    return lowered.select(F.explode(held_trigrams(F.col("lowered"), queries)).alias("trigram"), key)
 
 
 def candidates(index: DataFrame, key: str, queries: Mapping[str, Query]) -> DataFrame:
     """Intersect and unite the postings: each `key` that meets a query, with the names of the `queries` it meets."""
     held = per_key(index, [key], F.collect_set("trigram").alias("held"))
-    met = [F.when(query.holds(lambda part: F.array_contains("held", part)), name) for name, query in queries.items()]
-    return held.select(key, F.array_compact(F.array(*met)).alias("queries")).where(F.size("queries") > 0)
+    return held.select(key, queries_met(F.col("held"), queries).alias("queries")).where(F.size("queries") > 0)
 
 
 def _combined(needs_all: bool, parts: Iterable[str | Query]) -> Query:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from invoice_chaser.llm import queries
+from invoice_chaser.llm import queries, secret_scan
 from invoice_chaser.llm.secret_scan import RULES, find_secrets, redact_secrets
 from invoice_chaser.llm.trigrams import ANY_TEXT, Query, trigram_query
 from tests.comparing import bag
@@ -65,6 +65,15 @@ def test_spans_are_those_of_a_full_scan(spark):
     assert {kind for _, spans in found for _, _, kind, _ in spans} == {rule.kind for rule in RULES}
 
 
+@pytest.mark.parametrize("limit", [secret_scan.MAX_BROADCAST_CANDIDATES, 0])
+def test_no_text_is_shuffled_however_many_candidates_there_are(spark, monkeypatch, limit):
+    monkeypatch.setattr(secret_scan, "MAX_BROADCAST_CANDIDATES", limit)
+    texts = [*EXAMPLES, *NEAR_MISSES, None]
+    found = find_secrets(documents(spark, enumerate(texts)))
+    assert [tuple(map(tuple, row.spans)) for row in found.collect()] == list(map(brute_force, texts))
+    assert not re.search(r"\bExchange", physical_plan(found)) and ("Broadcast" in physical_plan(found)) == bool(limit)
+
+
 def test_overlapping_secrets_get_one_placeholder(spark):
     changes = {
         f"🙂 token=x{HEX}x, {ACCESS}{HEX[10:]}{HEX}": "🙂 token=#, #",
