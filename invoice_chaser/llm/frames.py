@@ -1,11 +1,13 @@
 """DataFrame building blocks that several corpus operators share."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoice_chaser.llm.arrays import offsets_of, spanning_links
@@ -20,18 +22,33 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARTITIONS_PER_NARROW_FILE = 8
 _LINKS_PER_TASK = 1_000_000
 
+_WRITES: dict[SparkSession, tuple[str, int]] = {}
+_WRITES_LOCK = threading.Lock()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this switch only per session. The last of any overlapping writes puts it back as the first found it."""
+    with _WRITES_LOCK:
+        chosen, writes = _WRITES.get(spark) or (spark.conf.get(_SHUFFLE_CLEANUP), 0)
+        _WRITES[spark] = chosen, writes + 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _WRITES_LOCK:
+            if (writes := _WRITES.pop(spark)[1]) > 1:
+                _WRITES[spark] = chosen, writes - 1
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, chosen)
+
 
 class Workspace(Scratch):
     """A `Scratch` that frees a table's shuffle files once it is written, since they can be as large as the corpus."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        chosen = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _freeing_shuffles(rows.sparkSession):
             return super().keep(rows)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, chosen)
 
     def keep_narrow(self, rows: DataFrame) -> DataFrame:
         """`keep` for a table of ids and counts. Shuffles are sized for texts, and would leave it in tiny files."""
