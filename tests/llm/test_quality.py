@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from invoice_chaser.llm import quality, queries
-from invoice_chaser.llm.boosting import fit_trees
+from invoice_chaser.llm.boosting import L2_PENALTY, MIN_LEAF_ROWS, fit_trees
 from tests.llm.corpus import documents, prose
 
 
@@ -25,6 +25,31 @@ def test_trees_learn_an_interaction_and_descend_as_one_row_would():
     assert model.probabilities(rows[:1])[0] == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_every_split_and_leaf_is_that_of_an_exhaustive_search(seed):
+    random = np.random.default_rng(seed)
+    values = random.integers(0, 12, 400).astype(float)
+    labels = random.random(400) < random.random(12)[values.astype(int)]
+    model = fit_trees(values[:, None], labels, n_trees=3, depth=2, learning_rate=0.5, seed=0)
+
+    def grown(members, slopes, curvatures, depth):
+        def worth(part):
+            return slopes[part].sum() ** 2 / (curvatures[part].sum() + L2_PENALTY)
+
+        halves = [(members & (values <= cut), members & (values > cut)) for cut in range(12)]
+        halves = [pair for pair in halves if depth and min(map(np.sum, pair)) >= MIN_LEAF_ROWS]
+        best = max([(members,), *halves], key=lambda parts: sum(map(worth, parts)))
+        if len(best) == 1:
+            return members * slopes[members].sum() / (curvatures[members].sum() + L2_PENALTY)
+        return sum(grown(part, slopes, curvatures, depth - 1) for part in best)
+
+    log_odds = np.full(400, model.prior)
+    for _ in range(3):
+        predicted = 1 / (1 + np.exp(-log_odds))
+        log_odds += 0.5 * grown(np.ones(400, bool), labels - predicted, predicted * (1 - predicted), 2)
+    assert model.probabilities(values[:, None]) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_statistics_of_a_short_text():
     statistics = quality.text_statistics(pa.array(["Go go go go\n42!!", ""]))
     expected = {"n_bytes": 16, "n_words": 5, "upper_case": 1 / 16, "words_per_line": 2.5, "plain_words": 0.8}
