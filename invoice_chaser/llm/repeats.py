@@ -10,7 +10,7 @@ their shard once, with a count. If an anchor still has too many different segmen
 they are themselves treated as a corpus, with longer grams, which tell them further apart.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,15 +69,22 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     )
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    search: RepeatSearch = RepeatSearch(),
+    before_cut: Callable[[Column], Column] = lambda text: text,
+    after_cut: Callable[[Column], Column] = lambda text: text,
+) -> DataFrame:
     """The rows with all columns, and `repeated_spans` cut out of their texts.
 
     A character that a span covers in part goes as a whole. A null text stays null, and a text that
-    is repeated throughout becomes empty.
+    is repeated throughout becomes empty. Only texts that lose something pass through `before_cut`,
+    which must leave every byte in its place, and `after_cut`.
     """
-    text = F.col("row.text").cast("string")
-    kept = _cut_out(text.cast("binary"), whole_characters=True)["kept"].cast("string")
-    return unboxed(_with_spans(docs, search), F.coalesce(kept, text))
+    text, uncut = F.col("row.text").cast("string"), F.col("uncut")
+    rows = _with_spans(docs, search).withColumn("uncut", F.when(F.col("spans").isNotNull(), before_cut(text)))
+    kept = after_cut(_cut_out(uncut.cast("binary"), whole_characters=True)["kept"].cast("string"))
+    return unboxed(rows, F.when(uncut.isNotNull(), kept).otherwise(text))
 
 
 def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:

@@ -7,12 +7,13 @@ import corpus_pipeline
 from invoice_chaser.llm import queries
 from invoice_chaser.scratch import materialized
 from tests.comparing import bag
-from tests.llm.corpus import CLASHING, edited, prose, with_clashes
+from tests.llm.corpus import CLASHING, documents, edited, prose, with_clashes
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "embeddings": "vec_id long, embedding array<float>, label int",
     "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
 }
 
 
@@ -46,17 +47,42 @@ def test_each_stage_acts_on_what_the_one_before_left(spark, tokenizer):
     assert dict(packed.collect()) == {doc_id: len(tokenizer.encode(text)) + 1 for doc_id, text in cleaned.items()}
 
 
+def test_no_secret_at_either_edge_of_a_repeated_passage_survives(spark):
+    # The credentials are made up for the test.
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    changes = {
+        f"{first} password=MadeUpValue111": "[REDACTED]",
+        f"{first} password=OtherMadeUp222 é": "[REDACTED] é",
+        f"é https://me:mädeup1@example.com {second}": "é https://me:[REDACTED]",
+        f"https://me:madeup2@example.com {second}": "https://me:[REDACTED]",
+        f"token=abc1madeup {third}": "token=[REDACTED]",
+        f"token=xyz2madeup {third}, secret=far-from-the-cut": "token=[REDACTED], secret=[REDACTED]",
+        f"pass{second}word=JoinedByTheCut": "password=[REDACTED]",
+        "token=no-cut-here \x1a": "token=[REDACTED] \x1a",
+    }
+    cut = materialized(corpus_pipeline.cut_repeated_passages(spark, documents(spark, enumerate(changes)), "unused"))
+    assert ("token=no-cut-here \x1a",) in bag(cut, "text")
+    redacted = corpus_pipeline.redact_secrets(spark, cut, "unused")
+    assert bag(redacted) == bag(documents(spark, enumerate(changes.values())))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         corpus_pipeline.run,
+        queries.near_duplicate_documents,
         queries.near_duplicate_embeddings,
         queries.document_languages,
         queries.token_round_trip,
         queries.document_licences,
         queries.document_quality,
         queries.nearest_embeddings,
+        queries.packed_pieces,
+        queries.repeated_passages,
         queries.document_secrets,
+        queries.byte_token_round_trip,
+        queries.hard_negatives,
+        queries.benchmark_matches,
     ],
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, query):
