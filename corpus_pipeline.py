@@ -12,34 +12,53 @@ from invoice_chaser.session import apply_defaults
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter, and those in which no language has the majority.
+    """Drop null and empty texts, texts without a letter, and those in which no language has the majority.
 
     The model is learned from the documents' own `lang`. If none has one, no text with a letter goes.
+    Every byte of a long text counts. Repeated rows share one fate, and a null id or label changes none.
+    Other columns pass through whatever their names, and an empty table stays empty.
     """
     apply_defaults(spark)
     return language.drop_unidentified(docs, language.fit_language_model(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the least id, and of repeated rows one."""
+    """Of each group of near copies, keep the document with the least id, and of repeated rows one.
+
+    Texts of any length are compared whole. A null or empty text, or a row without an id, is nobody's near copy.
+    Other columns pass through whatever their names, and an empty table stays empty.
+    """
     apply_defaults(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice. Every row stays, if need be with an empty text."""
+    """Cut out every passage of 200 bytes or more that occurs twice. Every row stays, if need be with an empty text.
+
+    A cut could hide a credential from the next stage, so a text that loses a passage has its own redacted here.
+    Long texts are searched whole, null ones stay null, and each of several equal rows is an occurrence.
+    Other columns pass through whatever their names, and an empty table stays empty.
+    """
     apply_defaults(spark)
-    return repeats.remove_repeats(docs)
+    return repeats.remove_repeats(docs, before_cut=secret_scan.mask_secrets, after_cut=secret_scan.redact_masks)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder where a text has a credential. Every row stays."""
+    """Put a placeholder where a text has a credential, also one that a cut has joined together. Every row stays.
+
+    Long texts are searched whole, null and empty ones stay as they are, and repeated rows are treated alike.
+    Other columns pass through whatever their names, and an empty table stays empty.
+    """
     apply_defaults(spark)
     return secret_scan.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4096 tokens, and return the pieces with their ids and checksums."""
+    """Pack every row into sequences of 4096 tokens, and return the pieces with their ids and checksums.
+
+    A null or empty text is just its end mark, a long one spans sequences, and each repeated row is packed.
+    Other columns are ignored whatever their names, and an empty table gives no pieces.
+    """
     apply_defaults(spark)
     codec = bpe.Codec.named(queries.TOKENIZER_FILE)
     return queries.with_checksums(packing.pack(docs, codec, end_id=queries.END_OF_DOCUMENT))
