@@ -56,6 +56,7 @@ class Scratch:
         """
         name = uuid.uuid4().hex
         self._tables.append(name)
+        _UNCLEARED.add(self)
         rows.write.parquet(f"{self._root}/{name}")
         return self._spark.read.schema(rows.schema).parquet(f"{self._root}/{name}")
 
@@ -64,8 +65,21 @@ class Scratch:
         folder = Folder(self._spark, self._root)
         while self._tables:
             folder.remove(self._tables.pop())
+        _UNCLEARED.discard(self)
+
+
+_UNCLEARED: set[Scratch] = set()
+
+
+def release_scratch() -> None:
+    """Delete all intermediate tables that this process still keeps for the results that it has returned.
+
+    Call it while no job runs, once those results have been written or are no longer needed.
+    """
+    for scratch in list(_UNCLEARED):
+        scratch.clear()
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """`rows` computed once into a `Scratch` that stays for as long as the application."""
+    """`rows` computed once into a `Scratch` that stays until `release_scratch`."""
     return Scratch(rows.sparkSession).keep(rows)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -158,6 +159,13 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "anything")
 
 
+def test_tables_that_results_read_stay_until_they_are_released(spark):
+    files = [Path(file.removeprefix("file:")) for file in scratch.materialized(spark.range(3)).inputFiles()]
+    assert files and all(file.exists() for file in files)
+    scratch.release_scratch()
+    assert not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
