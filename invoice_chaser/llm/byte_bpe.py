@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.llm.arrays import bounded_ranges, flat_bytes, offsets_of
 from invoice_chaser.llm.frames import texts_of
-from invoice_chaser.llm.pre_tokens import LOOKAHEAD_BYTES, Splitter, chunk_bounds
+from invoice_chaser.llm.pre_tokens import LOOKAHEAD_BYTES, Splitter, character_classes, chunk_bounds
 from invoice_chaser.llm.ranked_tokens import RankedTokens
 from invoice_chaser.llm.tasks import SLICE_BYTES, Columns, byte_slices, map_partitions, map_texts, whole_groups
 
@@ -67,7 +67,7 @@ def _encoded(
     docs: DataFrame, tokens: RankedTokens, chunking: Chunking, finish: Callable[[pa.Array], Columns], fields: str
 ) -> DataFrame:
     """Each row's `doc_id`, and the `fields` that `finish` makes of its ids."""
-    splitter = Splitter()
+    splitter = Splitter(character_classes())
 
     def encode_single_chunks(texts: pa.Array) -> Columns:
         data, offsets = flat_bytes(texts)

@@ -24,7 +24,7 @@ _OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
 
 
 @cache
-def _character_classes() -> np.ndarray:
+def character_classes() -> np.ndarray:
     """The class of every code point. Unicode gains letters each year, so the tables of `tiktoken` decide."""
     code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
     characters, single_bytes = code_points.tobytes().decode("utf-32-le"), {bytes([byte]): byte for byte in range(256)}
@@ -55,8 +55,9 @@ def chunk_bounds(data: np.ndarray, size: int, overlap: int) -> Iterator[tuple[in
 class Splitter:
     """Finds the matches of `PATTERN` from the classes of neighbouring characters, for many texts at once."""
 
-    def __init__(self) -> None:
-        self._classes = _character_classes()
+    def __init__(self, classes: np.ndarray):
+        """`classes` are the `character_classes`, which travel to the tasks as part of the splitter."""
+        self._classes = classes
 
     def split(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The split of the texts that lie between the byte `offsets` of `data`."""

@@ -2,6 +2,8 @@
 
 import base64
 import os
+import subprocess
+import sys
 from hashlib import sha256
 from pathlib import Path
 
@@ -13,11 +15,12 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from invoice_chaser.llm import byte_bpe, queries
 from invoice_chaser.llm.arrays import flat_bytes
-from invoice_chaser.llm.pre_tokens import PATTERN, Splitter, chunk_bounds
+from invoice_chaser.llm.pre_tokens import PATTERN, Splitter, character_classes, chunk_bounds
 from invoice_chaser.llm.ranked_tokens import RankedTokens
 from tests.comparing import bag
 from tests.llm.corpus import documents, prose
@@ -52,13 +55,17 @@ def expected_ids():
     return library(queries.RANK_FILE)
 
 
+def new_splitter():
+    return Splitter(character_classes())
+
+
 def whole_split(data):
-    return Splitter().split(data, np.array([0, len(data)]))
+    return new_splitter().split(data, np.array([0, len(data)]))
 
 
 def assert_like_the_library(tokens, expected_ids, texts):
     data, offsets = flat_bytes(pa.array(texts, pa.string()))
-    ids = tokens.encode(data, Splitter().split(data, offsets), offsets)
+    ids = tokens.encode(data, new_splitter().split(data, offsets), offsets)
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert tokens.decode(ids).to_pylist() == [text.encode() for text in texts]
 
@@ -67,7 +74,7 @@ def assert_like_the_library(tokens, expected_ids, texts):
 @given(st.lists(KNOTTY_TEXTS, min_size=1))
 def test_splits_are_the_matches_of_the_pattern(texts):
     lengths = [len(piece.encode()) for text in texts for piece in regex.findall(PATTERN, text)]
-    split = Splitter().split(*flat_bytes(pa.array(texts)))
+    split = new_splitter().split(*flat_bytes(pa.array(texts)))
     assert np.flatnonzero(split).tolist() == np.cumsum([0, *lengths])[:-1].tolist()
 
 
@@ -77,12 +84,12 @@ def test_stitched_chunks_give_the_split_of_the_whole_text(parts, size, overlap):
     text = "x" + "".join(part + part[-1:] * repeats for part, repeats in parts)
     data = np.frombuffer(text.encode(), np.uint8)
     chunks = [(start, whole_split(data[start:end])) for start, end in chunk_bounds(data, size, overlap)]
-    assert (Splitter().stitch(data, chunks) == whole_split(data)).all()
+    assert (new_splitter().stitch(data, chunks) == whole_split(data)).all()
 
 
 @pytest.mark.parametrize(("text", "most_bytes"), [(prose(2, 2000), 0), ("a" * 100_000, 300_000)], ids=["prose", "word"])
 def test_only_a_piece_that_spans_an_overlap_is_split_again_and_in_linear_time(monkeypatch, text, most_bytes):
-    data, splitter, again = np.frombuffer(text.encode(), np.uint8), Splitter(), []
+    data, splitter, again = np.frombuffer(text.encode(), np.uint8), new_splitter(), []
     chunks = [(start, whole_split(data[start:end])) for start, end in chunk_bounds(data, 100, 30)]
     monkeypatch.setattr(splitter, "split", lambda part, _: again.append(len(part)) or whole_split(part))
     assert (splitter.stitch(data, chunks) == whole_split(data)).all()
@@ -118,6 +125,11 @@ def test_ranks_in_any_order_and_ties_between_equal_joins(merged, word, repeats):
     assert_like_the_library(RankedTokens(ranks), packed, [word, word * repeats])
 
 
+def test_what_travels_to_the_tasks_loads_without_this_package(tokens):
+    load = "import pickle, sys; sys.modules['invoice_chaser'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((new_splitter(), tokens)), check=True)
+
+
 def test_unusable_settings_are_refused():
     with pytest.raises(ValueError, match="single byte"):
         RankedTokens({b"a": 0})
