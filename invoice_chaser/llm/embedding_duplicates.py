@@ -2,9 +2,10 @@
 
 The method is from Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002). A
 pass concatenates the signs of random projections into a key, sorts all vectors by it, and compares
-each with a window of its successors. The verified pairs of all passes are united into groups. A
-window can't hold all partners of a vector in a large group, so the links within each group are then
-counted exactly.
+each with a window of its successors. The windows compare only short sketches of further signs, and
+vectors are fetched for the pairs that these leave. The verified pairs of all passes are united into
+groups. A window can't hold all partners of a vector in a large group, so the links within each group
+are then counted exactly.
 
 Vectors that share a key prefix in a pass form a *range*. One that is too crowded for a window is
 compared in full, in tiles. So a pair is found if it shares a range in any pass, and the chance of that
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.llm.arrays import matrix, spanning_links
+from invoice_chaser.llm.arrays import binaries, flat_bytes, least_reachable, matrix, scrambled, spanning_links
 from invoice_chaser.llm.frames import (
     Workspace,
     component_roots,
@@ -31,10 +32,14 @@ from invoice_chaser.llm.frames import (
     one_vector_per_id,
 )
 from invoice_chaser.llm.tasks import Columns, map_batches, map_groups, map_partitions
-from invoice_chaser.llm.tiles import sides, tiled, weighed
+from invoice_chaser.llm.tiles import sides, tile_count, tiled, weighed
 from invoice_chaser.operators.skew import per_key
 
 KEY_BITS = 62
+SKETCH_BITS = 192
+
+# The chance that the sketches of a pair exactly at the threshold differ too much for it to be verified.
+SCREEN_LOSS = 1e-6
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,13 @@ class ProjectionPasses:
         """How many passes are made before the crowding is measured."""
         return self.passes_for_prefix(self.prefix_bits(n_vectors))
 
+    def sketch_tolerance(self) -> int:
+        """In how many bits two sketches may differ. Each does with the chance of the pair's angle over 180 degrees."""
+        differs, bits = math.acos(self.threshold) / math.pi, np.arange(SKETCH_BITS + 1)
+        ways = np.array([math.comb(SKETCH_BITS, some) for some in bits], float)
+        chances = ways * differs**bits * (1 - differs) ** (SKETCH_BITS - bits)
+        return int(np.searchsorted(chances.cumsum(), 1 - SCREEN_LOSS))
+
 
 def embedding_groups(vectors: DataFrame, settings: ProjectionPasses = ProjectionPasses()) -> DataFrame:
     """For each row: `vec_id`, `n_links`, `component_id` and whether it is `kept`.
@@ -133,24 +145,54 @@ def _sort_keys(usable: DataFrame, passes: range, settings: ProjectionPasses) ->
     return map_partitions(usable, project, "pass int, key long, vec_id long")
 
 
-def _window_links(keys: DataFrame, usable: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
-    """Links that connect the same vectors as the verified pairs of all passes' windows do."""
+def _sketches(usable: DataFrame, settings: ProjectionPasses) -> DataFrame:
+    """Each vector's `sketch`: the signs of projections that no pass uses."""
+
+    def project(batch: pa.RecordBatch) -> Columns:
+        rows = _directions(batch["embedding"])
+        planes = np.random.default_rng([settings.seed, 0, SKETCH_BITS]).standard_normal((rows.shape[1], SKETCH_BITS))
+        return batch["vec_id"], binaries(np.packbits(rows @ planes > 0), np.arange(len(rows) + 1) * SKETCH_BITS // 8)
 
-    def verify(block: pa.RecordBatch) -> Columns:
-        block = block.sort_by("position")
-        rows, window, pairs = _directions(block["embedding"]), settings.window, []
-        for start in range(0, len(rows), window):
-            close = rows[start : start + window] @ rows[start : start + 2 * window].T >= settings.threshold
-            pairs.append(np.argwhere(np.tril(np.triu(close, 1), window)) + start)
-        return spanning_links(block["vec_id"].to_numpy(), *np.concatenate(pairs).T)
+    return map_batches(usable, project, "vec_id long, sketch binary")
+
+
+def _window_candidates(keys: DataFrame, usable: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
+    """The groups that the promising pairs of the windows form within a block of the sorted order.
+
+    A `group` is named after its members, so one that many passes find is listed once.
+    """
+    window, tolerance = settings.window, settings.sketch_tolerance()
+
+    def screen(block: pa.RecordBatch) -> Columns:
+        block, pairs = block.sort_by("position"), []
+        ids, words = block["vec_id"].to_numpy(), flat_bytes(block["sketch"])[0].view(np.uint64).reshape(len(block), -1)
+        for start in range(0, len(ids), window):
+            own, ahead = words[start : start + window].T, words[start : start + 2 * window].T
+            differing = sum(np.bitwise_count(left[:, None] ^ right) for left, right in zip(own, ahead, strict=True))
+            pairs.append(np.argwhere(np.tril(np.triu(differing <= tolerance, 1), window)) + start)
+        roots = least_reachable(len(ids), *np.concatenate(pairs).T)
+        names, paired = np.zeros(len(ids), np.int64), np.bincount(roots)[roots] > 1
+        np.add.at(names, roots, scrambled(~ids.view(np.uint64)).view(np.int64))
+        return names[roots[paired]], ids[paired]
 
     placed = laid_end_to_end(keys, ["pass", "key", F.xxhash64("pass", "vec_id")], "vec_id", F.lit(1), work)
 
     # A block also gets the first vectors of the next one, which complete its last windows.
-    ends = (F.greatest(F.col("position") - settings.window, F.lit(0)), F.col("position"))
+    ends = (F.greatest(F.col("position") - window, F.lit(0)), F.col("position"))
     blocks = F.sequence(*(F.floor(end / settings.block_size) for end in ends))
-    blocked = placed.join(usable, "vec_id").withColumn("block", F.explode(blocks))
-    return map_groups(blocked, "block", verify, "vec_id long, partner long")
+    blocked = placed.join(_sketches(usable, settings), "vec_id").withColumn("block", F.explode(blocks))
+    return map_groups(blocked, "block", screen, "group long, vec_id long").distinct()
+
+
+def _window_links(keys: DataFrame, usable: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
+    """Links that connect at least the same vectors as the verified pairs of all passes' windows do."""
+
+    def verify(group: pa.RecordBatch) -> Columns:
+        rows = _directions(group["embedding"])
+        return spanning_links(group["vec_id"].to_numpy(), *np.nonzero(np.triu(rows @ rows.T >= settings.threshold, 1)))
+
+    candidates = work.keep_narrow(_window_candidates(keys, usable, settings, work))
+    return map_groups(candidates.join(usable, "vec_id"), "group", verify, "vec_id long, partner long")
 
 
 def _crowded_ranges(
@@ -171,14 +213,13 @@ def _cheapest_ranges(
 
     Every length reaches the recall, so the choice decides only the cost.
     """
-    faced = F.col("other_weight") + F.when(F.col("label") != F.col("main_label"), F.col("main_weight")).otherwise(0)
     cheapest, least_rows = None, math.inf
     for bits in range(settings.prefix_bits(n_vectors), KEY_BITS + 1, 2):
         passes = settings.passes_for_prefix(bits)
         if passes * n_vectors >= least_rows:
             break
         crowded = _crowded_ranges(keys, roots, bits, settings, work)
-        tile_rows = crowded.agg(F.sum(F.ceil(faced / settings.block_size))).first()[0] or 0
+        tile_rows = crowded.agg(F.sum(tile_count(settings.block_size))).first()[0] or 0
         rows = passes * (n_vectors + tile_rows / settings.passes(n_vectors))
         if rows >= least_rows:
             break

@@ -7,7 +7,7 @@ blocks of their own, which never meet each other, so a flood of known copies cos
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.operators.skew import per_key
@@ -26,6 +26,12 @@ def weighed(members: DataFrame) -> DataFrame:
     return members.join(groups.where(F.col("other_weight") > 0), "group")
 
 
+def tile_count(block_weight: int) -> Column:
+    """About how many tiles a `weighed` member lies in."""
+    faced = F.col("other_weight") + F.when(F.col("label") != F.col("main_label"), F.col("main_weight")).otherwise(0)
+    return F.ceil(faced / block_weight)
+
+
 def tiled(members: DataFrame, member: str, block_weight: int) -> DataFrame:
     """`weighed` members once for each `tile` that they lie in, with their `side` there.
 

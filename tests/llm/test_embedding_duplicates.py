@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from invoice_chaser.llm import embedding_duplicates, queries
 from invoice_chaser.llm.embedding_duplicates import ProjectionPasses, embedding_groups
 from tests.comparing import bag
 from tests.llm.corpus import components, embeddings
@@ -45,6 +46,27 @@ def test_pairs_in_a_dense_region_are_found(spark, block_size):
     assert n_links.sum() >= 0.995 * expected.sum()
 
 
+def test_the_query_finds_all_links_and_fetches_only_vectors_with_a_likely_partner(spark, tmp_path, monkeypatch):
+    map_groups, fetched = embedding_duplicates.map_groups, []
+
+    def counting(rows, key, *arguments):
+        fetched.append(rows.count() if "embedding" in rows.columns and key != "tile" else 0)
+        return map_groups(rows, key, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_groups", counting)
+    random = np.random.default_rng(3)
+    lone = at_cosine(np.full((3000, 64), 1 / 8), 0, random)
+    planted = [at_cosine(lone[:60], 0.951, random), at_cosine(lone[40:100], 0.949, random), lone[[7, 7]]]
+    unit = random.permutation(np.vstack([lone, *planted]))
+    linked = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
+    roots = components(range(len(unit)), np.argwhere(linked).tolist())
+
+    embeddings(spark, enumerate(unit.tolist())).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.near_duplicate_embeddings(spark, str(tmp_path))
+    assert bag(found) == bag((number, linked[number].sum(), root, root == number) for number, root in roots.items())
+    assert 0 < sum(fetched) < len(unit) / 5
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0]]
     usable = [(10, [1.0, 0.0]), (11, [1e300, 1e299]), (12, [1e-300]), (13, [-1.0, 0.0]), (13, [1.0, 0.0])]
