@@ -58,7 +58,7 @@ class Workspace(Scratch):
 
 
 def lasting(rows: DataFrame) -> DataFrame:
-    """Narrow `rows` computed once into a `Workspace` that stays for as long as the application."""
+    """Narrow `rows` computed once into a `Workspace` that stays until `release_scratch`."""
     return Workspace(rows.sparkSession).keep_narrow(rows)
 
 
