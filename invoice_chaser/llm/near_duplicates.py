@@ -8,9 +8,12 @@ and enough independent trees are grown to reach the wanted recall.
 
 No pairs are ever listed: a task reduces those that it finds to one link per document. A flood of
 near copies, which no branching would split, is first tied to a pivot and then counts as known.
+Documents made from one template crowd the same nodes without being near copies. An exact bound
+on what any two of them can share spares comparing them with each other.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -22,11 +25,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.llm.arrays import least_reachable, matrix, spanning_links
+from invoice_chaser.llm.arrays import (
+    binaries,
+    flat_bytes,
+    least_reachable,
+    matrix,
+    offsets_of,
+    owners_of,
+    spanning_links,
+)
 from invoice_chaser.llm.frames import ROW_KEY, Workspace, boxed, component_roots, lasting, row_key, texts_of
 from invoice_chaser.llm.shingles import minwise_tokens, overlaps, shingle_sets
-from invoice_chaser.llm.tasks import Columns, map_groups, map_texts
-from invoice_chaser.llm.tiles import sides, tiled, weighed
+from invoice_chaser.llm.tasks import Columns, byte_slices, map_groups, map_partitions, map_texts
+from invoice_chaser.llm.tiles import sides, tile_count, tiled, weighed
 from invoice_chaser.operators.skew import per_key
 
 N_TOKENS = 128
@@ -153,7 +164,9 @@ class _Forest:
         tokens = sets.select("doc_id", "tokens")
         leaves = self._tiled(self._leaves(members, tokens, depth)).join(tokens, "doc_id")
         candidates = self.work.keep_narrow(self._screened(leaves).distinct())
-        return known.union(self._confirmed(self._tiled(weighed(candidates))))
+        with Workspace(sets.sparkSession) as briefly:
+            shingled = briefly.keep(self._shingled(candidates))
+            return known.union(self._confirmed(self._tiled(self._cheapest_groups(candidates, shingled)), shingled))
 
     def _tiled(self, members: DataFrame) -> DataFrame:
         return tiled(members, "doc_id", self.settings.leaf_size)
@@ -196,7 +209,9 @@ class _Forest:
         followers = self.work.keep(followers.select(F.xxhash64("pivot", block).alias("tile"), "doc_id", "pivot"))
         if followers.isEmpty():
             return followers.select("doc_id", F.col("pivot").alias("label")).limit(0)
-        return self._confirmed(followers.drop("pivot").union(followers.drop("doc_id").distinct()))
+        tiles = followers.drop("pivot").union(followers.drop("doc_id").distinct())
+        with Workspace(sets.sparkSession) as briefly:
+            return self._confirmed(tiles, briefly.keep(self._shingled(tiles)))
 
     def _leaves(self, members: DataFrame, tokens: DataFrame, depth: int) -> DataFrame:
         """Branch until nodes are small but for their main label, and return those nodes' members `weighed`.
@@ -239,16 +254,76 @@ class _Forest:
 
         return map_groups(tiles.drop("group"), "tile", screen, "group long, doc_id long, label long, weight long")
 
-    def _confirmed(self, tiles: DataFrame) -> DataFrame:
+    def _shingled(self, members: DataFrame) -> DataFrame:
+        """The members' full sets as packed `shingles`, once for each distinct row and so for each `key_hash`."""
+        width = self.settings.shingle_words
+
+        def shingle(texts: pa.Array) -> Columns:
+            sets = shingle_sets(texts, width)
+            return [binaries(np.concatenate(sets), offsets_of(list(map(len, sets))))]
+
+        texts = self.texts.join(per_key(members, ["doc_id"]).hint("merge"), "doc_id", "left_semi")
+        distinct = texts.select("doc_id", "text", row_key()[1]).dropDuplicates(["doc_id", "key_hash"])
+        return map_texts(distinct, shingle, "shingles binary")
+
+    def _cheapest_groups(self, candidates: DataFrame, shingled: DataFrame) -> DataFrame:
+        """`weighed` groups in which every two members of a candidate group meet, unless they can't be linked.
+
+        Groups that overlap are united, so that no pair meets twice, unless they only form a loose chain
+        whose union would take more tiles than they do.
+        """
+        roots = component_roots(candidates.select("doc_id", "group"), self.work).toDF("doc_id", "root")
+        rooted = candidates.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        members = self._with_loners_alike(self.work.keep_narrow(rooted), shingled)
+        apart, united = (weighed(rows) for rows in (members, _united(members)))
+        both = apart.withColumn("united", F.lit(False)).union(united.withColumn("united", F.lit(True)))
+        both, load = self.work.keep_narrow(both), F.col("weight") * tile_count(self.settings.leaf_size)
+        saving = F.sum(F.when(F.col("united"), -load).otherwise(load))
+        return both.join(per_key(both, ["root"], (saving >= 0).alias("united")), ["root", "united"])
+
+    def _with_loners_alike(self, members: DataFrame, shingled: DataFrame) -> DataFrame:
+        """Give one label to the *loners* of unions that need several tiles, so that they never face each other.
+
+        Two sets have at most their shared shingles in common, and their union adds all that are private to
+        either. A loner would miss the threshold even with a set that has just as few private ones in proportion.
+        """
+        large = weighed(_united(members)).where(F.col("other_weight") > self.settings.leaf_size)
+        if (large := self.work.keep_narrow(large.select("root", "doc_id").distinct())).isEmpty():
+            return members
+
+        def each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in byte_slices(batches, "shingles"):
+                data, offsets = flat_bytes(batch["shingles"])
+                yield *batch.select(["root", "key_hash"]).take(owners_of(offsets // 8)).columns, data.view(np.int64)
+
+        sets = shingled.join(large, "doc_id")
+        held = map_partitions(sets, each_shingle, "root long, key_hash long, shingle long")
+        holders = held.groupBy("root", "shingle").agg(F.count("*").alias("count"), F.min("key_hash").alias("key_hash"))
+        counted = sets.join(holders.where(F.col("count") == 1).groupBy("key_hash").count(), "key_hash", "left")
+        size, private, threshold = F.length("shingles") / 8, F.coalesce("count", F.lit(0)), self._threshold()
+        is_loner = (size - private) * threshold.denominator < (size + private) * threshold.numerator
+        loners = self.work.keep_narrow(counted.groupBy("doc_id").agg(F.bool_and(is_loner).alias("is_loner")))
+        label = F.when(F.col("is_loner"), F.lit("loner")).otherwise(F.col("label").cast("string"))
+        return members.join(loners, "doc_id", "left").withColumn("label", label).select(members.columns)
+
+    def _threshold(self) -> Fraction:
+        return Fraction(self.settings.threshold).limit_denominator()
+
+    def _confirmed(self, tiles: DataFrame, shingled: DataFrame) -> DataFrame:
         """Compare each tile's members on their full sets, and link each `doc_id` to the least `label` it reaches."""
-        width, threshold = self.settings.shingle_words, Fraction(self.settings.threshold).limit_denominator()
+        threshold = self._threshold()
 
         def confirm(tile: pa.RecordBatch) -> Columns:
-            sets = shingle_sets(tile["text"].fill_null(""), width)
-            sizes, common = np.array([len(own) for own in sets]), overlaps(sets)
+            data, offsets = flat_bytes(tile["shingles"])
+            sizes, common = np.diff(offsets) // 8, overlaps(np.split(data.view(np.uint64), offsets[1:-1] // 8))
             union = sizes[:, None] + sizes - common
             linked = (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
             return spanning_links(tile["doc_id"].to_numpy(), *np.nonzero(np.triu(linked, 1)))
 
-        texts = self.texts.join(tiles.select("tile", "doc_id").hint("merge"), "doc_id")
-        return self.work.keep_narrow(map_groups(texts, "tile", confirm, "doc_id long, label long"))
+        sets = shingled.drop("key_hash").join(tiles.select("tile", "doc_id").hint("merge"), "doc_id")
+        return self.work.keep_narrow(map_groups(sets, "tile", confirm, "doc_id long, label long"))
+
+
+def _united(members: DataFrame) -> DataFrame:
+    """Each member once, in the group of its `root`."""
+    return members.withColumn("group", F.col("root")).distinct()

@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from invoice_chaser.llm import near_duplicates
 from invoice_chaser.llm.near_duplicates import ChosenPaths, near_duplicate_groups
 from invoice_chaser.llm.shingles import minwise_tokens, overlaps, shingle_sets
 from tests.comparing import bag
@@ -62,3 +64,20 @@ def test_groups_are_those_of_all_pairs(spark, leaf_size):
     expected = brute_force(rows)
     assert [root for _, _, root, _ in expected[:4]] == [494, 494, 494, 491]
     assert bag(near_duplicate_groups(documents(spark, rows), ChosenPaths(leaf_size=leaf_size))) == bag(expected)
+
+
+def test_a_template_and_a_flood_of_one_row_are_confirmed_in_a_few_copies_each(spark, monkeypatch):
+    map_groups, sets_sent = near_duplicates.map_groups, []
+
+    def counting(rows, *arguments):
+        sets_sent.append(rows.count() if "shingles" in rows.columns else 0)
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    rows = [(seed, f"{prose(0, 84)} {prose(seed, 18)}") for seed in range(1, 601)]
+    rows += [(700, edited(rows[0][1], 1, 1)), (701, prose(0, 84)[:-20])]
+    flood = documents(spark, [rows[0]]).withColumn("row", F.explode(F.array_repeat("row", 50_000)))
+    found = near_duplicate_groups(documents(spark, rows).union(flood), ChosenPaths(leaf_size=50))
+    expected = brute_force(rows)
+    assert bag(found) == bag(expected + expected[:1] * 50_000)
+    assert 0 < sum(sets_sent) < 3 * len(rows)
