@@ -5,12 +5,16 @@ pass concatenates the signs of random projections into a key, sorts all vectors
 each with a window of its successors. The windows compare only short sketches of further signs, and
 vectors are fetched for the pairs that these leave. The verified pairs of all passes are united into
 groups. A window can't hold all partners of a vector in a large group, so the links within each group
-are then counted exactly.
+are counted afterwards.
 
 Vectors that share a key prefix in a pass form a *range*. One that is too crowded for a window is
 compared in full, in tiles. So a pair is found if it shares a range in any pass, and the chance of that
 depends on its angle alone, not on how many vectors lie around it. Where the measured crowding makes it
 cheaper, the prefix is lengthened, and further passes keep that chance up.
+
+Links are counted in ranges too, each in the first pass that brings its two ends together. For most
+groups the cheapest prefix is the empty one, with a single pass and an exact count. A sprawling group,
+such as a long chain, gets a longer one, so that its distant parts are never compared.
 """
 
 import math
@@ -22,7 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.llm.arrays import binaries, flat_bytes, least_reachable, matrix, scrambled, spanning_links
+from invoice_chaser.llm.arrays import (
+    binaries,
+    flat_bytes,
+    least_reachable,
+    matrix,
+    offsets_of,
+    scrambled,
+    spanning_links,
+)
 from invoice_chaser.llm.frames import (
     Workspace,
     component_roots,
@@ -41,6 +53,9 @@ SKETCH_BITS = 192
 # The chance that the sketches of a pair exactly at the threshold differ too much for it to be verified.
 SCREEN_LOSS = 1e-6
 
+# The chance that such a pair goes uncounted in a sprawling group. The group itself does not depend on it.
+COUNT_LOSS = 1e-6
+
 
 @dataclass(frozen=True)
 class ProjectionPasses:
@@ -56,13 +71,18 @@ class ProjectionPasses:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.window <= self.block_size):
             raise ValueError(f"settings out of range: {self}")
 
+    @property
+    def sign_change(self) -> float:
+        """The chance that a projection's sign differs for a pair at the threshold: its angle over 180 degrees."""
+        return math.acos(self.threshold) / math.pi
+
     def prefix_bits(self, n_vectors: int) -> int:
         """The length of the key prefix that leaves evenly spread vectors in ranges of half a window at most."""
         return max(1, math.ceil(math.log2(1 + 2 * n_vectors / self.window)))
 
     def passes_for_prefix(self, bits: int) -> int:
         """How many passes reach the recall, if a pair must share so many key bits in one of them."""
-        found = (1 - math.acos(self.threshold) / math.pi) ** bits
+        found = (1 - self.sign_change) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found))
 
     def passes(self, n_vectors: int) -> int:
@@ -70,8 +90,8 @@ class ProjectionPasses:
         return self.passes_for_prefix(self.prefix_bits(n_vectors))
 
     def sketch_tolerance(self) -> int:
-        """In how many bits two sketches may differ. Each does with the chance of the pair's angle over 180 degrees."""
-        differs, bits = math.acos(self.threshold) / math.pi, np.arange(SKETCH_BITS + 1)
+        """In how many bits two sketches may differ."""
+        differs, bits = self.sign_change, np.arange(SKETCH_BITS + 1)
         ways = np.array([math.comb(SKETCH_BITS, some) for some in bits], float)
         chances = ways * differs**bits * (1 - differs) ** (SKETCH_BITS - bits)
         return int(np.searchsorted(chances.cumsum(), 1 - SCREEN_LOSS))
@@ -92,7 +112,7 @@ def embedding_groups(vectors: DataFrame, settings: ProjectionPasses = Projection
         usable = work.keep(one_vector_per_id(usable))
         roots = _group_roots(usable, settings, work).toDF("vec_id", "group")
         members = roots.union(roots.select("group", "group").distinct())
-        linked = lasting(_link_counts(work.keep(_labelled(members, usable, settings)), settings))
+        linked = lasting(_link_counts(work.keep(_labelled(members, usable, settings)), settings, work))
     component = F.coalesce("group", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))
@@ -132,6 +152,11 @@ def _group_roots(usable: DataFrame, settings: ProjectionPasses, work: Workspace)
     return component_roots(work.keep_narrow(links.union(_tile_links(crowded, usable, settings)).distinct()), work)
 
 
+def _keys_in_pass(rows: np.ndarray, number: int, settings: ProjectionPasses) -> np.ndarray:
+    planes = np.random.default_rng([settings.seed, number]).standard_normal((rows.shape[1], KEY_BITS))
+    return (rows @ planes > 0) @ (1 << np.arange(KEY_BITS))
+
+
 def _sort_keys(usable: DataFrame, passes: range, settings: ProjectionPasses) -> DataFrame:
     """Each vector's `key` in each `pass`."""
 
@@ -139,8 +164,7 @@ def _sort_keys(usable: DataFrame, passes: range, settings: ProjectionPasses) ->
         for batch in batches:
             rows = _directions(batch["embedding"])
             for number in passes:
-                planes = np.random.default_rng([settings.seed, number]).standard_normal((rows.shape[1], KEY_BITS))
-                yield np.full(len(rows), number), (rows @ planes > 0) @ (1 << np.arange(KEY_BITS)), batch["vec_id"]
+                yield np.full(len(rows), number), _keys_in_pass(rows, number, settings), batch["vec_id"]
 
     return map_partitions(usable, project, "pass int, key long, vec_id long")
 
@@ -260,19 +284,63 @@ def _labelled(members: DataFrame, usable: DataFrame, settings: ProjectionPasses)
     return map_batches(paired, label, schema).withColumn("weight", F.lit(1))
 
 
-def _link_counts(members: DataFrame, settings: ProjectionPasses) -> DataFrame:
+def _link_counts(members: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
     """Each member's `group` and its `n_links` there: those who share its label, and those that the tiles find."""
 
     def count(tile: pa.RecordBatch) -> Columns:
         left, right = sides(tile)
         rows, labels = _directions(tile["embedding"]), tile["label"].to_numpy()
         linked = (rows[left] @ rows[right].T >= settings.threshold) & (labels[left, None] != labels[right])
+        for prefixes in matrix(tile["earlier"], min_width=0).T:
+            linked &= prefixes[left, None] != prefixes[right]
         n_links = np.zeros(len(rows), np.int64)
         n_links[left], n_links[right] = linked.sum(axis=1), linked.sum(axis=0)
-        return tile["group"].to_numpy(), tile["vec_id"].to_numpy(), n_links
+        return tile["vec_id"].to_numpy()[n_links > 0], n_links[n_links > 0]
 
-    tiles = tiled(weighed(members), "vec_id", settings.block_size)
-    across_labels = map_groups(tiles, "tile", count, "group long, vec_id long, n_links long")
+    tiles = tiled(_counting_ranges(members, settings, work), "vec_id", settings.block_size)
+    across_labels = map_groups(tiles, "tile", count, "vec_id long, n_links long")
     within_label = members.join(per_key(members, ["label"], (F.count("*") - 1).alias("n_links")), "label")
-    both = across_labels.union(within_label.select("group", "vec_id", "n_links"))
-    return both.groupBy("vec_id", "group").agg(F.sum("n_links").alias("n_links"))
+    both = within_label.select("vec_id", "group", "n_links").unionByName(across_labels, allowMissingColumns=True)
+    return both.groupBy("vec_id").agg(F.max("group").alias("group"), F.sum("n_links").alias("n_links"))
+
+
+def _counting_ranges(members: DataFrame, settings: ProjectionPasses, work: Workspace) -> DataFrame:
+    """The `weighed` members of the ranges in which links are counted, with their prefixes of `earlier` passes.
+
+    A group is one range, unless splitting it by key prefixes puts fewer rows into tiles.
+    """
+    whole = weighed(members).withColumn("earlier", F.array().cast("array<long>"))
+    tile_rows, size = F.sum(tile_count(settings.block_size)), F.count("*")
+    bits = F.ceil(F.log2(1 + 2 * size / settings.block_size))
+    passes = F.ceil(math.log(COUNT_LOSS) / F.log1p(-F.pow(1 - settings.sign_change, bits)))
+    figures = {"whole_rows": tile_rows, "size": size, "bits": bits, "passes": passes}
+    costly = per_key(whole, ["group"], *(figure.alias(name) for name, figure in figures.items()))
+    costly = work.keep_narrow(costly.where(F.col("whole_rows") > F.col("size") * F.col("passes")))
+    if costly.isEmpty():
+        return whole
+
+    split = work.keep_narrow(weighed(work.keep_narrow(_split_by_prefix(members.join(costly, "group"), settings))))
+    measured = split.groupBy(F.col("root").alias("group")).agg(tile_rows.alias("split_rows")).join(costly, "group")
+    sprawling = work.keep_narrow(measured.where(F.col("split_rows") < F.col("whole_rows")).select("group"))
+    split = split.join(sprawling.toDF("root"), "root").join(members.select("vec_id", "embedding"), "vec_id")
+    return whole.join(sprawling, "group", "left_anti").unionByName(split.drop("root"))
+
+
+def _split_by_prefix(members: DataFrame, settings: ProjectionPasses) -> DataFrame:
+    """Members once for each of their `passes`. Their `group` is now their range there, and `root` the former one."""
+
+    def project(batch: pa.RecordBatch) -> Columns:
+        rows, bits, passes = _directions(batch["embedding"]), batch["bits"].to_numpy(), batch["passes"].to_numpy()
+        keys = np.column_stack([_keys_in_pass(rows, number, settings) for number in range(passes.max())])
+        prefixes = (keys >> (KEY_BITS - bits[:, None]))[np.arange(passes.max()) < passes[:, None]]
+        return batch["group"], batch["vec_id"], batch["label"], pa.ListArray.from_arrays(offsets_of(passes), prefixes)
+
+    keyed = map_batches(members, project, "root long, vec_id long, label long, prefixes array<long>")
+    return keyed.select("*", F.posexplode("prefixes").alias("pass", "prefix")).select(
+        F.xxhash64("root", "pass", "prefix").alias("group"),
+        "root",
+        "vec_id",
+        "label",
+        F.lit(1).alias("weight"),
+        F.slice("prefixes", 1, F.col("pass")).alias("earlier"),
+    )

@@ -67,6 +67,32 @@ def test_the_query_finds_all_links_and_fetches_only_vectors_with_a_likely_partne
     assert 0 < sum(fetched) < len(unit) / 5
 
 
+def test_a_long_chain_is_counted_in_ranges_and_a_dense_group_as_a_whole(spark, monkeypatch):
+    tiled, copies = embedding_duplicates.tiled, {}
+
+    def counting(members, *arguments):
+        tiles = tiled(members, *arguments)
+        if "earlier" in tiles.columns:
+            copies.update(tiles.groupBy("vec_id").count().collect())
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "tiled", counting)
+    random, steps = np.random.default_rng(4), [np.full((1, 64), 1 / 8)]
+    for _ in range(2999):
+        steps.append(at_cosine(steps[-1] / np.linalg.norm(steps[-1]), 0.98, random))
+    dense = at_cosine(np.full((600, 64), -1 / 8), 0.975, random)
+    unit = np.vstack([*steps, *[steps[0]] * 40, dense])
+    linked = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
+    roots = components(range(len(unit)), np.argwhere(linked).tolist())
+
+    settings = ProjectionPasses(window=8, block_size=16)
+    found = embedding_groups(embeddings(spark, enumerate(unit.tolist())), settings)
+    assert bag(found) == bag((number, linked[number].sum(), root, root == number) for number, root in roots.items())
+    assert len(set(roots.values())) == 2
+    assert np.mean([copies[number] for number in range(len(steps))]) < len(steps) / settings.block_size / 3
+    assert copies[len(unit) - 1] == np.ceil(len(dense) / settings.block_size)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0]]
     usable = [(10, [1.0, 0.0]), (11, [1e300, 1e299]), (12, [1e-300]), (13, [-1.0, 0.0]), (13, [1.0, 0.0])]
