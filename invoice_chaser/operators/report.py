@@ -46,8 +46,8 @@ def handling_by_route(report: DataFrame) -> DataFrame:
 
 
 def order_by_route(stored: DataFrame) -> DataFrame:
-    """Sort rows read from a stored table by route and invoice.
+    """Sort rows read from a stored table by day, route and invoice.
 
     A row's place in its file breaks ties, which lets the sort spread equal rows over many tasks.
     """
-    return stored.orderBy("route", "document", "_metadata.row_index")
+    return stored.orderBy("run_date", "route", "document", "_metadata.row_index")

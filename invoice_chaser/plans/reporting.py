@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,6 @@ from invoice_chaser.operators.ledger import last_notice_day
 from invoice_chaser.operators.report import order_by_route, reconcile
 from invoice_chaser.params import RunParams
 from invoice_chaser.scratch import Scratch
-from invoice_chaser.session import concurrently
-from invoice_chaser.sources.files import write_csv
 from invoice_chaser.sources.merges import replace_invoices
 from invoice_chaser.sources.store import Store
 
@@ -28,13 +25,9 @@ def publish_reports(
 ) -> DataFrame:
     """Store the reports of the given days, or correct them for the invoices in `only`, and return them.
 
-    One join serves all days. Each report is also written out for people, in route order,
-    under a name that ends in the hour of `params`.
+    Each report is also written out for people, in route order, under a name that ends in the hour
+    of `params`. One join and one sort serve all days.
     """
-
-    def write_out(day: date) -> None:
-        write_csv(read_report(store, day), store.report_folder(params.on(day).run_ts))
-
     handled = on_days(ledger.withColumn("run_date", F.to_date("updated_at")), days)
     with Scratch(store.spark) as scratch:
         rows = reconcile(on_days(snapshots, days), handled, scratch)
@@ -42,8 +35,9 @@ def publish_reports(
             store.report.replace_days(days, rows)
         else:
             replace_invoices(store.report, days, only, rows.withColumn("copies", F.lit(1)))
-    concurrently(store.spark, *(partial(write_out, day) for day in days))
-    return store.report.read(days)
+    stored = store.report.read(days)
+    store.published.replace(order_by_route(stored), [params.on(day).run_ts for day in days])
+    return stored
 
 
 def backfill_reports(store: Store, snapshots: DataFrame, ledger: DataFrame, params: RunParams) -> DataFrame:

@@ -1,6 +1,6 @@
 """Grids of text, as the source system exports them and as people get the report."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,6 @@ def _record_separator(spark: SparkSession, path: str) -> str:
     return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV files with header rows as the folder's new content. Their names follow row order."""
-    rows.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files with header rows. Their names follow row order."""
+    rows.write.options(**CSV_OPTIONS).partitionBy(*partition_by).csv(folder)

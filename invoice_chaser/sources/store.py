@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from invoice_chaser import schemas
 from invoice_chaser.sources.journal import Journal
 from invoice_chaser.sources.ledger import Ledger
+from invoice_chaser.sources.published import PublishedReports
 from invoice_chaser.sources.tables import DatedTable, Table, WholeTable
 
 
@@ -42,13 +43,14 @@ class Store:
         self.audit = DatedTable(spark, f"{root}/audit", schemas.AUDIT)
         self.ledger = Ledger(spark, f"{root}/ledger")
         self.report = DatedTable(spark, f"{root}/report", schemas.REPORT)
+        self.published = PublishedReports(spark, f"{root}/published")
         self.status_history = DatedTable(
             spark, f"{root}/status_history", f"{schemas.STATUS_HISTORY}, seen array<date>", "first_month"
         )
 
     def report_folder(self, run_ts: datetime) -> str:
         """Where people find the report of a run: a folder per day, and in it one per run time."""
-        return f"{self.root}/published/{run_ts:%y%m%d}/report_{run_ts:%H-%M}"
+        return self.published.folder(run_ts)
 
     def unused_folders(self) -> list[str]:
         """The folders that no table uses any more, for housekeeping to remove."""
