@@ -19,14 +19,15 @@ SQL_DEFAULTS = {
     ),
 }
 
+# Spark describes the whole plan again after each stage, also where no web page is there to show it.
+HEADLESS_DEFAULTS = {"spark.sql.ui.explainMode": "simple"}
+
 # Settings that can only be made when a session starts.
 START_DEFAULTS = {
     "spark.ui.enabled": "false",
     # One run compiles more classes than Spark's default cache holds, so a series of runs would
     # compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Spark describes the whole plan again after each stage, for a web page that is off.
-    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs several calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,8 +45,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set `SQL_DEFAULTS` wherever the session's owner has not chosen a value."""
-    for key, value in SQL_DEFAULTS.items():
+    """Set `SQL_DEFAULTS`, and without a web page `HEADLESS_DEFAULTS`, wherever the owner has not chosen a value."""
+    headless = spark.conf.get("spark.ui.enabled", "true").lower() == "false"
+    for key, value in (SQL_DEFAULTS | (HEADLESS_DEFAULTS if headless else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
