@@ -5,6 +5,9 @@ A *case* is a day on which an invoice was pending and its n-th reminder was next
 next sighting. A trial that withholds reminders by lot gives cases that differ only in the reminder.
 Cases from the ledger are observational: an invoice goes without reminders mostly once it has had
 many, so slow invoices weigh more in the baseline and the gains lean high.
+
+A reminder's *lift* is the share of cases that advance with it, less the share that advance without.
+Cases are counted once, before the shuffle. All later steps run on one row per route, stage and number.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,21 +22,31 @@ from invoice_chaser.operators.skew import per_key
 from invoice_chaser.operators.states import daily_states, invoice_timeline, with_document
 from invoice_chaser.params import RunParams
 
-# A route's rate is shrunk toward that of all routes as if by this many more cases.
+SERIES = ["route", "stage"]
+REMINDER = [*SERIES, "reminder_no"]
+
+# How many cases a baseline borrowed from another reminder number is worth, where the data can't tell.
 PRIOR_CASES = 30
 
+# Before any evidence: the standard deviation of a first reminder's lift, and that of any lift around its curve.
+HEIGHT_SPREAD = 0.2
+CURVE_SPREAD = 0.01
+
+# The shares of its lift that a curve can keep from one reminder to the next, once it has begun to fade.
+FADES = (0.0, 0.25, 0.5, 0.75, 0.9)
+
 # What a trial did where a reminder was due.
 SENT, WITHHELD = "sent", "withheld"
 
 
 def trial_cases(checks: DataFrame) -> DataFrame:
-    """The cases of a trial's clean checks. Of an invoice's checks on one day, the last counts."""
+    """The cases of a trial's clean checks, with their `run_date`. Of an invoice's checks on a day, the last counts."""
     checks = with_document(checks).withColumns({"run_date": F.to_date("checked_at"), "stage": stage()})
     newest = F.row_number().over(Window.partitionBy("document", "run_date").orderBy(F.desc("check_id")))
     in_stage = Window.partitionBy("document", "stage").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     due = _with_next_stage(checks.withColumn("place", newest).where(F.col("place") == 1))
     due = due.where(F.col("action").isin(SENT, WITHHELD)).withColumn("sent", F.col("action") == SENT)
-    return _as_cases(due.withColumn("reminder_no", F.count_if("sent").over(in_stage) + 1))
+    return _as_cases(due.withColumn("reminder_no", F.count_if("sent").over(in_stage) + 1), "run_date")
 
 
 def ledger_cases(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -76,56 +89,122 @@ def _with_next_stage(states: DataFrame) -> DataFrame:
     return followed.where(is_pending() & F.col("next_stage").isNotNull())
 
 
-def _as_cases(waits: DataFrame) -> DataFrame:
+def _as_cases(waits: DataFrame, *others: str) -> DataFrame:
     advanced = has_advanced("stage", "next_stage").alias("advanced")
-    return waits.select("route", "stage", F.col("reminder_no").cast("int"), "sent", advanced)
+    return waits.select("route", "stage", F.col("reminder_no").cast("int"), "sent", advanced, *others)
+
+
+def reminder_lifts(cases: DataFrame, held_out: Column | None = None, longest_plateau: int = 12) -> DataFrame:
+    """Per route, stage and `reminder_no` with any case: its `lift`, learned from the cases that are not `held_out`.
+
+    Late reminders have few cases, so each lift leans on a curve through the others of its route and stage.
+    The more `training_cases` it has, the closer it stays to what they show, whatever the curve. It is never
+    null, but has `evidence` of its own only if that reminder was sent, and some case of the route and stage
+    went without one. `observed_lift` is that of the held-out `test_cases`; null unless they are of both kinds.
+    """
+    sent, advanced, tests = F.col("sent"), F.col("advanced"), F.lit(False) if held_out is None else held_out
+
+    def tested_share(arm: Column) -> Column:
+        return F.avg(F.when(tests & arm, advanced.cast("int")))
+
+    counts = cases.groupBy(REMINDER).agg(
+        F.count_if(~tests & sent).alias("reminded"),
+        F.count_if(~tests & sent & advanced).alias("advanced"),
+        F.count_if(~tests & ~sent).alias("left_alone"),
+        F.count_if(~tests & ~sent & advanced).alias("advanced_alone"),
+        F.count_if(tests).alias("test_cases"),
+        (tested_share(sent) - tested_share(~sent)).alias("observed_lift"),
+    )
+    curve, weight = F.col("curve"), F.col("weight")
+    return _with_curve(_with_raw_lift(counts), longest_plateau).select(
+        *REMINDER,
+        (F.col("reminded") + F.col("left_alone")).alias("training_cases"),
+        (curve + weight * CURVE_SPREAD**2 * (F.col("raw_lift") - curve)).alias("lift"),
+        (weight > 0).alias("evidence"),
+        "test_cases",
+        "observed_lift",
+    )
+
 
+def recommend_caps(lifts: DataFrame, params: RunParams, reminder_cost: float = 0.05, max_cap: int = 12) -> DataFrame:
+    """Add to `reminder_lifts` the `recommended_cap` of each route and stage, from 0 to `max_cap`.
 
-def recommend_caps(cases: DataFrame, params: RunParams, reminder_cost: float = 0.2) -> DataFrame:
-    """Per route, stage and `reminder_no` that was ever sent: what the reminder gains, and the cap to choose.
+    It is the least number up to which the lifts, each less `reminder_cost`, add up to the most over the
+    training cases. So a weak reminder is sent if strong ones follow. Without evidence, the cap of `params` stays.
+    """
+    if reminder_cost < 0 or max_cap < 0:
+        raise ValueError("reminder_cost and max_cap must not be negative")
+    series, number, gain = Window.partitionBy(SERIES), F.col("reminder_no"), F.col("gain")
+    so_far = F.sum(F.col("training_cases") * (F.col("lift") - reminder_cost)).over(series.orderBy(number))
+    paying = F.when((gain > 0) & (number <= max_cap), F.struct(-gain, number))
+    best = F.coalesce(F.min(paying).over(series)["reminder_no"], F.lit(0))
+    current = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, params.receipt_cap).otherwise(params.decision_cap)
+    cap = F.when(F.bool_or("evidence").over(series), best).otherwise(F.least(current, F.lit(max_cap)))
+    return lifts.withColumn("gain", so_far).withColumn("recommended_cap", cap).drop("gain")
+
+
+def _with_raw_lift(counts: DataFrame) -> DataFrame:
+    """Add the `raw_lift` that a reminder's own cases show, and its inverse variance as `weight`; both 0 for none.
 
-    `advance_rate` is the chance of moving on by the next run after the reminder, and `baseline_rate`
-    that chance without it. Left alone, an invoice waits 1 / `baseline_rate` more runs, so the difference
-    of the two rates times that wait is `runs_saved`. `recommended_cap` is the number up to which the
-    savings add up to the most, less `reminder_cost` runs for each reminder and less their
-    `standard_error`, so that chance alone buys no reminder. It is at least 1, can lie above the current
-    cap, and stays the current one where no invoice ever went without a reminder. All windows run over
-    the few rows left after counting.
+    The baseline, or share that advances without it, is shrunk toward that of nearby numbers, and that toward all.
     """
-    sent, advanced = F.col("sent"), F.col("advanced")
-    counts = cases.groupBy("route", "stage", "reminder_no").agg(
-        F.count_if(sent).alias("reminders"),
-        F.count_if(sent & advanced).alias("advanced"),
-        F.count_if(~sent).alias("left_alone"),
-        F.count_if(~sent & advanced).alias("advanced_alone"),
+    series, reminded, baseline = Window.partitionBy(SERIES), F.col("reminded"), F.col("baseline")
+    nearby = series.orderBy("reminder_no").rangeBetween(-2, 2)
+    hits, tries, borrowed = F.col("advanced_alone"), F.col("left_alone"), F.col("borrowed")
+
+    def shrunk(hits: Column, tries: Column, prior: Column) -> Column:
+        return (hits + borrowed * prior) / (tries + borrowed)
+
+    def variance(share: Column, tries: Column) -> Column:
+        """One more hit and miss keep a share of 0 or 1 from looking certain."""
+        eased = (share * tries + 1) / (tries + 2)
+        return F.try_divide(eased * (1 - eased), tries)
+
+    overall = F.try_divide(F.sum(hits).over(series), F.sum(tries).over(series))
+    around = shrunk(F.sum(hits).over(nearby), F.sum(tries).over(nearby), F.col("overall"))
+    share = F.try_divide("advanced", reminded)
+    noise = variance(share, reminded) + variance(baseline, tries + borrowed) + CURVE_SPREAD**2
+    raw = {"raw_lift": share - baseline, "weight": 1 / noise}
+    return (
+        counts.withColumn("overall", overall)
+        .withColumn("borrowed", _worth_in_cases(F.col("overall"), hits, tries))
+        .withColumn("baseline", shrunk(hits, tries, around))
+        .withColumns(raw)
+        .fillna(0.0, list(raw))
     )
 
-    def shrunk(hits: str, tries: str, scope: list[str], prior: Column) -> Column:
-        window = Window.partitionBy(scope)
-        return (F.sum(hits).over(window) + PRIOR_CASES * prior) / (F.sum(tries).over(window) + PRIOR_CASES)
-
-    def rate(hits: str, tries: str) -> Column:
-        """Where cases are few, both rates lean toward the stage's baseline, that is toward no gain."""
-        of_all_routes = shrunk(hits, tries, ["stage", "reminder_no"], F.col("stage_baseline"))
-        return shrunk(hits, tries, ["route", "stage", "reminder_no"], of_all_routes)
-
-    def variance(share: str, tries: str) -> Column:
-        return F.col(share) * (1 - F.col(share)) / (F.col(tries) + PRIOR_CASES)
-
-    hits, tries = (F.sum(name).over(Window.partitionBy("stage")) for name in ("advanced_alone", "left_alone"))
-    rates = {"advance_rate": rate("advanced", "reminders"), "baseline_rate": rate("advanced_alone", "left_alone")}
-    cap = F.when(F.col("stage") == Stage.AWAITING_RECEIPT, params.receipt_cap).otherwise(params.decision_cap)
-    series = Window.partitionBy("route", "stage")
-    noise = F.sqrt(variance("advance_rate", "reminders") + variance("baseline_rate", "left_alone"))
-    sure_gain = F.col("runs_saved") - F.col("standard_error") - reminder_cost
-    net_gain = F.sum(F.col("reminders") * sure_gain).over(series.orderBy("reminder_no"))
+
+def _worth_in_cases(overall: Column, hits: Column, tries: Column) -> Column:
+    """How many of a reminder's own cases the `overall` share of its route and stage is worth.
+
+    That is all cases behind it if the numbers differ only by chance, and fewer the more they really differ.
+    Their spread is the moment estimate of DerSimonian and Laird, "Meta-analysis in clinical trials" (1986).
+    """
+    series = Window.partitionBy(SERIES)
+    total = F.sum(tries).over(series)
+    scatter = F.sum(F.try_divide((hits - tries * overall) ** 2, tries * overall * (1 - overall))).over(series)
+    excess = F.greatest(scatter - (F.count_if(tries > 0).over(series) - 1), F.lit(0.0))
+    spread = F.try_divide(excess * total, total**2 - F.sum(tries**2).over(series))
+    return F.coalesce(total / (spread * total + 1), F.lit(float(PRIOR_CASES)))
+
+
+def _with_curve(lifts: DataFrame, longest_plateau: int) -> DataFrame:
+    """Add each reminder's value on the `curve` of its route and stage.
+
+    A candidate curve keeps one height for a plateau of reminders and then fades. Its height has a normal
+    posterior in closed form, and the candidates are averaged by how likely each makes the raw lifts.
+    """
+    shape, weight, past_plateau = F.col("shape"), F.col("weight"), F.col("reminder_no") - F.col("plateau")
+    candidate = Window.partitionBy(*SERIES, "plateau", "fade")
+    precision = F.sum(weight * shape * shape).over(candidate) + HEIGHT_SPREAD**-2
+    height = F.sum(weight * shape * F.col("raw_lift")).over(candidate) / precision
+    odds = F.exp(F.col("log_odds") - F.max("log_odds").over(Window.partitionBy(SERIES)))
     return (
-        counts.withColumn("stage_baseline", F.when(tries > 0, (hits + 1) / (tries + 2)))
-        .withColumns(rates)
-        .where(F.col("reminders") > 0)
-        .withColumn("runs_saved", F.col("advance_rate") / F.col("baseline_rate") - 1)
-        .withColumn("standard_error", noise / F.col("baseline_rate"))
-        .withColumns({"net_gain": net_gain, "current_cap": cap})
-        .withColumn("recommended_cap", F.coalesce(F.max_by("reminder_no", "net_gain").over(series), "current_cap"))
-        .drop("stage_baseline", "net_gain")
+        lifts.withColumn("plateau", F.explode(F.sequence(F.lit(1), F.lit(longest_plateau))))
+        .withColumn("fade", F.explode(F.lit(list(FADES))))
+        .withColumn("shape", F.when(past_plateau > 0, F.pow("fade", past_plateau)).otherwise(1.0))
+        .withColumns({"fitted": height * shape, "log_odds": (height * height * precision - F.ln(precision)) / 2})
+        .withColumn("odds", odds)
+        .groupBy(lifts.columns)
+        .agg((F.sum(F.col("odds") * F.col("fitted")) / F.sum("odds")).alias("curve"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoice_chaser.models import backlog_forecast
-from invoice_chaser.models.reminder_caps import ledger_cases, recommend_caps, trial_cases
+from invoice_chaser.models.reminder_caps import REMINDER, ledger_cases, recommend_caps, reminder_lifts, trial_cases
 from invoice_chaser.models.slow_settlement import SlowSettlementModel, settlement_cases
 from invoice_chaser.models.supplier_segments import segment_suppliers, supplier_behavior
 from invoice_chaser.models.warehouse_choice import WarehouseModel, warehouse_cases
@@ -61,15 +61,25 @@ def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_suppliers(supplier_behavior(open_inputs(spark, data_dir).snapshots))
 
 
-def learn_reminder_caps(spark: SparkSession, data_dir: str, params: RunParams = MORNING_RUN) -> DataFrame:
-    """How many runs of waiting each further reminder saves, and the cap that follows, per route and stage.
+def learn_reminder_caps(
+    spark: SparkSession,
+    data_dir: str,
+    params: RunParams = MORNING_RUN,
+    reminder_cost: float = 0.05,
+    test_from: date = date(2023, 10, 2),
+) -> DataFrame:
+    """By how much each further reminder raises an invoice's chance to move on, and the `cap` per route and stage.
 
-    `evidence` tells the estimates from the randomised 'trial', which deserve more trust, from those
-    that the 'ledger' and the snapshots give.
+    `trial_lift` and `cap` are learned from the randomised trial before `test_from`; a reminder pays if it brings
+    more than `reminder_cost` advances. `observed_lift` is what the later `test_cases` showed. `ledger_lift` comes
+    from the ledger and the snapshots alone, is null where they give no evidence, and deserves less trust.
     """
-    inputs = open_inputs(spark, data_dir)
-    sources = {"trial": trial_cases(inputs.reminder_trial), "ledger": ledger_cases(inputs.snapshots, inputs.ledger)}
-    trial, ledger = (
-        recommend_caps(cases, params).select(F.lit(name).alias("evidence"), "*") for name, cases in sources.items()
+    inputs, lift = open_inputs(spark, data_dir), F.col("lift")
+    trial = reminder_lifts(trial_cases(inputs.reminder_trial), held_out=F.col("run_date") >= test_from)
+    ledger = reminder_lifts(ledger_cases(inputs.snapshots, inputs.ledger)).where("evidence")
+    return (
+        recommend_caps(trial, params, reminder_cost)
+        .withColumnsRenamed({"lift": "trial_lift", "recommended_cap": "cap"})
+        .join(ledger.select(*REMINDER, lift.alias("ledger_lift")), REMINDER, "left")
+        .select(*REMINDER, "test_cases", "observed_lift", "trial_lift", "ledger_lift", "cap")
     )
-    return trial.union(ledger)
