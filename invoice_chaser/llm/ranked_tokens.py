@@ -8,6 +8,7 @@ import base64
 import heapq
 import os
 from collections.abc import Mapping
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,10 @@ ID_TYPE = np.dtype("<u4")
 # Pieces up to this length are merged side by side in a matrix, at a cost quadratic in their length.
 MAX_MATRIX_WIDTH = 64
 
+# A longer piece is merged so many bytes at a time, each time together with its last few tokens.
+WINDOW_BYTES = 4096
+WINDOW_OVERLAP_TOKENS = 8
+
 _NO_TOKEN = np.iinfo(np.int32).max
 
 
@@ -35,6 +40,7 @@ class RankedTokens:
         self._ranks = dict(ranks)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 2)], pa.large_binary())
+        self._lengths = pc.binary_length(self._tokens).to_numpy()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         joins = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -108,7 +114,25 @@ class RankedTokens:
             joins[rows, left] = self._joined(merged, ids[rows, np.minimum(left + 1, width - 2)])
 
     def _merge_long(self, piece: bytes) -> list[int]:
-        """Merge one piece from a heap of its joinable spans. Parts are known by where they start and end."""
+        """Merge a piece of any length in overlapping windows, which keeps the heap small.
+
+        Tokens are the encoding of their bytes exactly if every two neighbours are. So a window that starts at
+        one of the last tokens, and yields that token again, continues them. If it doesn't, it starts further back.
+        """
+        merged, ids, reached, overlap = lru_cache(8)(self._merge_window), [], 0, WINDOW_OVERLAP_TOKENS
+        while reached < len(piece):
+            again = ids[-overlap:]
+            start = reached - int(self._lengths[again].sum())
+            end = reached + max(WINDOW_BYTES, reached - start)
+            own = merged(piece[start:end])
+            if start and own[0] != again[0]:
+                overlap *= 2
+            else:
+                ids[-overlap:], reached, overlap = own, end, WINDOW_OVERLAP_TOKENS
+        return ids
+
+    def _merge_window(self, piece: bytes) -> list[int]:
+        """Merge some bytes from a heap of their joinable spans. Parts are known by where they start and end."""
         end_of, start_of, heap = list(range(1, len(piece) + 2)), list(range(-1, len(piece))), []
 
         def offer(start: int, end: int) -> None:

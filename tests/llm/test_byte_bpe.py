@@ -2,10 +2,12 @@
 
 import base64
 import os
+import random
 import subprocess
 import sys
 from hashlib import sha256
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from invoice_chaser.llm import byte_bpe, queries
+from invoice_chaser.llm import byte_bpe, queries, ranked_tokens
 from invoice_chaser.llm.arrays import flat_bytes
 from invoice_chaser.llm.pre_tokens import PATTERN, Splitter, character_classes, chunk_bounds
 from invoice_chaser.llm.ranked_tokens import RankedTokens
@@ -123,6 +125,24 @@ def test_ranks_in_any_order_and_ties_between_equal_joins(merged, word, repeats):
         return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
     assert_like_the_library(RankedTokens(ranks), packed, [word, word * repeats])
+    with mock.patch.multiple(ranked_tokens, MAX_MATRIX_WIDTH=0, WINDOW_BYTES=3, WINDOW_OVERLAP_TOKENS=1):
+        assert_like_the_library(RankedTokens(ranks), packed, [word, word * repeats])
+
+
+def test_a_last_byte_that_changes_every_token_before_it_widens_the_window():
+    piece = bytes(range(201))
+    ranks = {bytes([byte]): byte for byte in range(256)} | {piece[at : at + 2]: 999 - at for at in range(200)}
+    with mock.patch.multiple(ranked_tokens, WINDOW_BYTES=10):
+        ids = RankedTokens(ranks).encode(np.frombuffer(piece, np.uint8), np.arange(201) == 0, np.array([0, 201]))
+    assert np.frombuffer(ids[0].as_py(), "<u4").tolist() == [0, *(999 - at for at in range(1, 200, 2))]
+
+
+@pytest.mark.parametrize("alphabet", ["a", "=", " ", "01", "ACGT", "etaoinshr", "漢字語"])
+def test_a_piece_of_any_length_is_merged_in_small_windows(tokens, expected_ids, alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=30_001))
+    with mock.patch.object(tokens, "_merge_window", wraps=tokens._merge_window) as merge:
+        assert_like_the_library(tokens, expected_ids, [text])
+    assert max(len(call.args[0]) for call in merge.call_args_list) < 2 * ranked_tokens.WINDOW_BYTES
 
 
 def test_what_travels_to_the_tasks_loads_without_this_package(tokens):
