@@ -89,6 +89,11 @@ def reconcile_deliveries(args: Arguments) -> None:
     deliveries.reconcile_deliveries(store, log, _params(args)).write.parquet(args.output)
 
 
+def counted_bounces(args: Arguments) -> None:
+    """Write out the bounced reminders that are too old to be taken back, with the standing of their invoices."""
+    deliveries.counted_bounces(_store(args), _params(args)).write.parquet(args.output)
+
+
 def close_ledger(args: Arguments) -> None:
     """Close what is at a cap or settled in the stored snapshot of the day of --at, without waiting for a run."""
     store = _store(args)
@@ -208,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--log", nargs="+", required=True, help="Parquet files of the mailer's whole delivery log")
     options.add_argument("--output", required=True, help="a new folder for the undelivered messages")
 
+    timed(command(counted_bounces)).add_argument("--output", required=True, help="a new folder for the rows")
+
     options = timed(command(follow_inbox))
     options.add_argument("--inbox", required=True, help="the folder in which Parquet files of snapshot rows arrive")
     options.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")

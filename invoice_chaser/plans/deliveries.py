@@ -1,16 +1,18 @@
-"""The job that holds the queue's messages against the mailer's delivery log."""
+"""The jobs that hold the queue's messages against the mailer's delivery log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.codes import Delivery
+from invoice_chaser.functions.aggregates import any_row
 from invoice_chaser.operators.deliveries import message_outcomes, stray_events
-from invoice_chaser.operators.ledger import COUNTERS, is_reminder
+from invoice_chaser.operators.ledger import COUNTERS, at_cap, is_reminder
 from invoice_chaser.operators.notices import MESSAGE_IDENTITY, recipient
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.backlog import record_journal, stored_inputs
 from invoice_chaser.plans.passes import RunInputs
+from invoice_chaser.plans.progress import Progress
 from invoice_chaser.scratch import materialized
 from invoice_chaser.session import concurrently
 from invoice_chaser.sources.store import Store
@@ -22,8 +24,8 @@ def reconcile_deliveries(store: Store, log: DataFrame, params: RunParams, inputs
     The items of a bounced reminder are retracted in the journal, and reinstated if it turns out to be
     delivered after all. Their invoices alone are then replayed from that day on, through any runs that
     have counted them, so a follow-up that they had ended goes on. The runs are worked from `inputs`, by
-    default the store's own. A reminder past the replay horizon stays counted. If no item's standing
-    changes, the ledger is not touched.
+    default the store's own. A reminder past the replay horizon stays counted, once, and is listed by
+    `counted_bounces`. If no item's standing changes, the ledger is not touched.
 
     The clean `log` must hold all events of the messages that it mentions; others keep their standing.
     Its stray rows go to a quarantine. Each message comes with its invoice's highest corrected counters.
@@ -41,3 +43,22 @@ def reconcile_deliveries(store: Store, log: DataFrame, params: RunParams, inputs
     rows = store.ledger.versions().rows_of(undelivered)
     counters = per_key(rows, ["document"], *(F.max(name).alias(name) for name in COUNTERS))
     return undelivered.join(counters, "document", "left").select(*undelivered.columns, *COUNTERS).fillna(0)
+
+
+def counted_bounces(store: Store, params: RunParams) -> DataFrame:
+    """The items of bounced reminders that no replay has taken back, for a person to look into.
+
+    Their day is past the replay horizon, or a later run lacks its snapshot. Each comes with its invoice's highest
+    counters, whether that is `closed`, and whether it is `at_cap`; if so, the bounce may have ended its follow-up.
+    """
+    progress = Progress(store)
+    items = materialized(store.journal.overcounted(progress.journal_seen))
+    standings = per_key(
+        progress.ledger.rows_of(items),
+        ["document"],
+        *(F.max(name).alias(name) for name in COUNTERS),
+        any_row(F.col("closed")).alias("closed"),
+        any_row(at_cap(params)).alias("at_cap"),
+    )
+    addressed = items.withColumn("recipient", recipient(params)).join(standings, "document")
+    return addressed.select("item_id", *MESSAGE_IDENTITY, *COUNTERS, "closed", "at_cap")

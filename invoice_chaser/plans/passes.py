@@ -73,7 +73,7 @@ class Work:
     def passes(self, ledger: Versions, runs: Schedule, until: date = date.max) -> Iterator[Versions]:
         """The draft after each pass over the days in `runs`, and over those with notices or revisions up to `until`."""
         start = ledger.newest()
-        queue_days = self.store.journal.days_beyond(_journal_seen(ledger), start)
+        queue_days = self.store.journal.days_beyond(Progress(self.store, ledger).journal_seen[start], start)
         days = sorted(day for day in {*runs, *queue_days, *ledger.revisions} if start < day <= until)
         if not days and start < until and min(queue_days, default=until) <= start:
             # Notices whose own day can't be worked again count on the first day that can.
@@ -158,15 +158,11 @@ class Work:
 
     def _queued(self, ledger: Versions, until: date) -> DataFrame | None:
         """The queued notices up to a day that the draft lacks; None if the journal has no such entry."""
-        journal, seen, start = self.store.journal, _journal_seen(ledger), ledger.newest()
-        if not any(day <= until for day in journal.days_beyond(seen, start)):
+        journal, seen, start = self.store.journal, Progress(self.store, ledger).journal_seen, ledger.newest()
+        if not any(day <= until for day in journal.days_beyond(seen[start], start)):
             return None
-        return among(journal.notices_beyond(seen, start).where(F.col("run_date") <= day_literal(until)), self.only)
+        return among(journal.uncounted(seen).where(F.col("run_date") <= day_literal(until)), self.only)
 
     def _bases(self, stretch: Schedule) -> dict[date, Basis]:
         journal = self.store.journal.last_change()
         return {day: Basis(journal, run) for day, run in stretch.items()}
-
-
-def _journal_seen(ledger: Versions) -> int:
-    return Basis.from_note(ledger.bases[ledger.newest()]).journal

@@ -44,6 +44,7 @@ class Progress:
         self.ledger = ledger or store.ledger.versions()
         self.bases = {day: Basis.from_note(note) for day, note in self.ledger.bases.items()}
         self.runs = {day: basis.run for day, basis in self.bases.items() if basis.run}
+        self.journal_seen = {day: basis.journal for day, basis in self.bases.items()}
         self.imported_on = min(self.bases, default=date.min)
 
     def outdated_runs(self, snapshot_days: Collection[date]) -> list[date]:

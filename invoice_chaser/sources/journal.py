@@ -5,11 +5,11 @@ retracts it, and a third if it is reinstated. The ledger catches up with all thr
 the entries that have arrived since a version was made.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoice_chaser import schemas
@@ -21,6 +21,9 @@ from invoice_chaser.sources.tables import DatedTable
 
 NOTICE_COLUMNS = ["run_date", *schemas.column_names(schemas.QUEUE), "kind"]
 
+# For the day of each ledger version, the last change of the journal that it was made from.
+Seen = Mapping[date, int]
+
 
 class Entry(StrEnum):
     QUEUED = "queued"
@@ -53,7 +56,7 @@ class Journal(DatedTable):
         return self.read(days).where(F.col("entry") == Entry.QUEUED).select(NOTICE_COLUMNS)
 
     def retracted(self) -> DataFrame:
-        """The items that don't count at present."""
+        """The items that should not count at present."""
         corrections = _balances(self.read().where(F.col("entry") != Entry.QUEUED))
         return corrections.where(F.col("balance") < 0).drop("balance")
 
@@ -66,12 +69,18 @@ class Journal(DatedTable):
         beyond = (F.col("arrival") > change) | (F.col("run_date") > day_literal(day))
         return self.read(self.days_beyond(change, day)).where(beyond)
 
-    def notices_beyond(self, change: int, day: date = date.max) -> DataFrame:
-        """The items that count now, but not among the entries up to that change and day."""
-        entries = self.entries_beyond(change, day)
-        if self.notes().get("revised"):
-            entries = _balances(entries).where(F.col("balance") > 0)
-        return entries.select(NOTICE_COLUMNS)
+    def uncounted(self, seen: Seen) -> DataFrame:
+        """The items that count now, but not yet in the newest of these versions."""
+        newest = max(seen)
+        if not self.notes().get("revised"):
+            return self.entries_beyond(seen[newest], newest).select(NOTICE_COLUMNS)
+        items = _standings(self.read(self.days_beyond(seen[newest], newest)), seen)
+        return items.where(F.col("counts") & ~F.col("counted")).select(NOTICE_COLUMNS)
+
+    def overcounted(self, seen: Seen) -> DataFrame:
+        """The items that are retracted, but still count in the newest of these versions."""
+        entries = self.read().join(self.retracted(), "item_id", "left_semi")
+        return _standings(entries, seen).where("counted").select(NOTICE_COLUMNS)
 
     def _arriving(self, entries: DataFrame) -> DataFrame:
         return entries.withColumn("arrival", F.lit(self.last_change() + 1).cast("bigint"))
@@ -81,3 +90,20 @@ def _balances(entries: DataFrame) -> DataFrame:
     """Each item with the number of times that these entries make it count, less those that they retract it."""
     sign = F.when(F.col("entry") == Entry.RETRACTED, -1).otherwise(1)
     return per_key(entries, NOTICE_COLUMNS, F.sum(sign).alias("balance"))
+
+
+def _standings(entries: DataFrame, seen: Seen) -> DataFrame:
+    """From all entries of some items: each with whether it `counts` now, and whether the versions have `counted` it.
+
+    An item's entries make it count and retract it in turn. A version builds on the one before, so an item that
+    one of them saw count stays in all later ones, even in those that were made after its retraction.
+    """
+    last_days = {change: day for day, change in sorted(seen.items())}
+    versions = ", ".join(f"struct({change}L AS change, DATE '{day}' AS day)" for change, day in last_days.items())
+
+    def saw_it_count(version: Column) -> Column:
+        known = F.filter("arrivals", lambda arrival: arrival <= version["change"])
+        return (version["day"] >= F.col("run_date")) & (F.size(known) % 2 == 1)
+
+    standing = {"counts": F.size("arrivals") % 2 == 1, "counted": F.exists(F.expr(f"array({versions})"), saw_it_count)}
+    return per_key(entries, NOTICE_COLUMNS, F.collect_list("arrival").alias("arrivals")).withColumns(standing)

@@ -5,9 +5,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from invoice_chaser.cli import main
 from invoice_chaser.operators.days import distinct_days, on_days
 from invoice_chaser.plans import backlog, daily, loading, queue, upkeep
-from invoice_chaser.plans.deliveries import reconcile_deliveries
+from invoice_chaser.plans.deliveries import counted_bounces, reconcile_deliveries
 from invoice_chaser.plans.passes import RunInputs
 from invoice_chaser.queries import runs
 from invoice_chaser.queries.common import directory, store_with_ledger
@@ -80,9 +81,34 @@ def test_a_retraction_waits_for_the_next_run_that_has_the_snapshots(capped_by_a_
     inputs, store, bounce = capped_by_a_bounce
     reconcile_deliveries(store, bounce, RUN)
     assert run_reminders(store, "A") == [day(0)]
+    assert bag(counted_bounces(store, RUN), "item_id", "closed", "at_cap") == bag([(1, True, True)])
     ledger = daily.advance_ledger(store, inputs.snapshots, directory(inputs), RUN.on(day(3)))
     assert run_reminders(store, "A") == [day(0), day(2)]
     assert bag(ledger, *STATE, "updated_at") == bag([("A", True, 7, at(2)), ("B", False, 3, at(3))])
+    assert counted_bounces(store, RUN).isEmpty()
+
+
+def test_a_bounce_past_the_horizon_is_listed_and_does_not_count_twice_when_delivered(make_inputs, tmp_path):
+    bounces = [event(number, number, "bounced", on=3) for number in (1, 2)]
+    inputs = make_inputs(
+        notice_queue=[item(number, name, queued_at=at(number - 1)) for number, name in enumerate("ABC", 1)],
+        delivery_log=bounces + [event(number + 2, number, "delivered", on=4) for number in (1, 2)],
+    )
+    store = store_with_ledger(inputs, RUN)
+    queue.record_queue(store, inputs.queue)
+
+    def reconcile(log, replayable_from):
+        store.ledger.publish(store.ledger.versions().replayable_from(replayable_from))
+        reconcile_deliveries(store, log, RUN)
+        return bag(store.ledger.read(), "document", "receipt_reminders")
+
+    assert reconcile(inputs.delivery_log.where("outcome = 'bounced'"), day(1)) == bag([("A", 1), ("C", 1)])
+    main(["counted-bounces", f"--store={store.root}", f"--at={RUN.run_ts}", f"--output={tmp_path}/counted"])
+    listed = store.spark.read.parquet(f"{tmp_path}/counted")
+    assert bag(listed, "item_id", "run_date", *STATE, "at_cap") == bag([(1, DAY, "A", False, 1, False)])
+
+    assert reconcile(inputs.delivery_log, day(2)) == bag([("A", 1), ("B", 1), ("C", 1)])
+    assert counted_bounces(store, RUN).isEmpty()
 
 
 def test_reconciling_leaves_every_table_as_a_first_run_without_the_bounced_items_would(spark, knotty_dir):
