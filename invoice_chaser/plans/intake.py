@@ -2,16 +2,15 @@
 
 from collections.abc import Collection
 from datetime import date
+from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoice_chaser.codes import Obstacle
-from invoice_chaser.functions.dates import day_literal
-from invoice_chaser.operators.days import on_days
 from invoice_chaser.plans.progress import Progress
 from invoice_chaser.plans.replay import Additions
+from invoice_chaser.sources.quarantine import stage_days_apart
 from invoice_chaser.sources.store import Store
 from invoice_chaser.sources.tables import DatedTable, Notes
 
@@ -45,25 +44,24 @@ def take_in_snapshots(store: Store, rows: DataFrame, batch: Batch, stored_days:
     the place of all that it holds, and its later ones are added. A row that no run can work any more goes to the
     late quarantine with its `Obstacle` as `reason`, under the day of the newest run, and changes nothing else.
 
+    `rows` are read once: a stream's batch is read and cleaned in full each time, whichever part of it is asked for.
+
     Returns the rows that were merely added to finished days, since those need no whole new run.
     """
     if batch.is_in(store.snapshots):
         return None
-    progress, held, day = Progress(store), store.snapshots.days(), F.col("run_date")
-    arrived = [own for (own,) in rows.select(day).distinct().collect()]
-    obstacles = {own: progress.obstacle(own, held) if own else Obstacle.UNDATED for own in arrived}
-    in_time = sorted(own for own, obstacle in obstacles.items() if not obstacle)
-
-    if any(obstacles.values()) and not batch.is_in(store.late_quarantine):
-        reasons = (F.when(day == day_literal(own), obstacle) for own, obstacle in obstacles.items() if own and obstacle)
-        reason = F.coalesce(F.when(day.isNull(), Obstacle.UNDATED), *reasons)
-        today = max([progress.imported_on, *progress.runs, *in_time])
-        late = rows.withColumns({"reason": reason, "set_aside_on": F.lit(today)}).where(F.col("reason").isNotNull())
-        store.late_quarantine.append(late, batch.noted(store.late_quarantine))
+    progress, snapshots, quarantine = Progress(store), store.snapshots, store.late_quarantine
+    judged = rows.withColumn("reason", progress.obstacle(F.col("run_date"), snapshots.days()))
+    if batch.is_in(quarantine):
+        judged = judged.where(F.col("reason").isNull())
+    in_time, late = stage_days_apart(snapshots, quarantine, max([progress.imported_on, *progress.runs]), judged)
+
+    if late:
+        quarantine.append_staged(late, batch.noted(quarantine))
     if not in_time:
         return None
 
-    replaced = set(in_time) - batch.days_begun(store.snapshots) if stored_days == "replace" else set()
+    replaced = set(in_time) - batch.days_begun(snapshots) if stored_days == "replace" else set()
     finished = sorted(set(in_time).difference(replaced, progress.outdated_runs(in_time)))
-    store.snapshots.append(on_days(rows, in_time), batch.noted(store.snapshots, in_time), emptying=replaced)
-    return Additions(finished, on_days(rows, finished)) if finished else None
+    snapshots.append_staged(in_time, batch.noted(snapshots, in_time), emptying=replaced)
+    return Additions(finished, snapshots.scan(chain(*map(in_time.get, finished)))) if finished else None

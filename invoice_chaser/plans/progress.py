@@ -7,7 +7,11 @@ from collections.abc import Collection
 from datetime import date
 from typing import Any, NamedTuple, Self
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from invoice_chaser.codes import Obstacle
+from invoice_chaser.functions.dates import day_literal
 from invoice_chaser.sources.ledger import Versions
 from invoice_chaser.sources.store import Store
 
@@ -67,14 +71,15 @@ class Progress:
         last_fixed = max({self.ledger.oldest, *self._lost_runs(snapshot_days)})
         return [day for day in self.ledger.days() if day > last_fixed]
 
-    def obstacle(self, day: date, snapshot_days: Collection[date]) -> Obstacle | None:
-        """Why further snapshot rows of a day could not be worked, if there is a reason."""
-        lost = self._lost_runs(snapshot_days)
-        if day <= self.ledger.oldest:
-            return Obstacle.NO_EARLIER_LEDGER
-        if day in lost:
-            return Obstacle.SNAPSHOT_GONE
-        return Obstacle.LATER_SNAPSHOT_GONE if any(run_day > day for run_day in lost) else None
+    def obstacle(self, day: Column, snapshot_days: Collection[date]) -> Column:
+        """The `Obstacle` that keeps a further snapshot row of its `day` from being worked; null if there is none."""
+        lost = sorted(self._lost_runs(snapshot_days))
+        return (
+            F.when(day.isNull(), Obstacle.UNDATED)
+            .when(day <= day_literal(self.ledger.oldest), Obstacle.NO_EARLIER_LEDGER)
+            .when(day.isin(*map(day_literal, lost)), Obstacle.SNAPSHOT_GONE)
+            .when(day < day_literal(max(lost, default=date.min)), Obstacle.LATER_SNAPSHOT_GONE)
+        )
 
     def require_worked_before(self, day: date, snapshot_days: Collection[date]) -> None:
         """A run that passed over an earlier snapshot would lose that day's notices from the ledger."""

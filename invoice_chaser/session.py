@@ -13,6 +13,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Statuses and address lists compress so well that a small file can be too large to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # A task writes up to a month of days side by side, instead of sorting and spilling its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Two streams keep a state row for every invoice, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

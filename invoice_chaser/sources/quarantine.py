@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoice_chaser.sources.folders import Folder
-from invoice_chaser.sources.tables import DayFolders, Table, new_load
+from invoice_chaser.sources.tables import IN_PLACE_OPTIONS, DayFolders, Table, new_load
 
 
 def stage_apart(table: Table, quarantine: Table, day: date, rows: DataFrame) -> tuple[DayFolders, DayFolders]:
@@ -22,3 +22,19 @@ def stage_apart(table: Table, quarantine: Table, day: date, rows: DataFrame) ->
     if written.has(f"{column}=rejected"):
         written.move(f"{column}=rejected", f"{quarantine.path}/{load}/{quarantine.day_column}={day}")
     return table.staged(load), quarantine.staged(load)
+
+
+def stage_days_apart(table: Table, quarantine: Table, today: date, rows: DataFrame) -> tuple[DayFolders, DayFolders]:
+    """`stage_apart` for rows of any days, without a shuffle. Those with a `reason` are for the `quarantine`.
+
+    They are staged under `today`, or under the last day of the other rows if that is later.
+    """
+    load, column = new_load(), table.day_column
+    fate = F.when(F.col("reason").isNull(), F.col(column).cast("string")).otherwise("rejected").alias(column)
+    writer = rows.select(fate, *quarantine.columns).write.options(**IN_PLACE_OPTIONS)
+    writer.partitionBy(column).parquet(f"{table.path}/{load}")
+    written = Folder(table.spark, f"{table.path}/{load}")
+    if written.has(f"{column}=rejected"):
+        day = max([str(today), *(name.partition("=")[2] for name in written.names(f"{column}=[0-9]*"))])
+        written.move(f"{column}=rejected", f"{quarantine.path}/{load}/{quarantine.day_column}={day}")
+    return table.staged(load), quarantine.staged(load)

@@ -34,6 +34,10 @@ Notes = Mapping[str, Any]
 # A day that appending has given more folders than this is rewritten as one.
 MAX_FOLDERS_PER_DAY = 32
 
+# For wide rows that are written where they are read. A task then holds a row group of each of its days,
+# so these are small. Unlike Snappy, zstd also shrinks the hexadecimal ids that make up most of a snapshot.
+IN_PLACE_OPTIONS = {"parquet.block.size": str(16 * 2**20), "compression": "zstd"}
+
 
 class _Manifest(NamedTuple):
     folders: DayFolders
@@ -197,7 +201,11 @@ class DatedTable(Table):
 
     def append(self, rows: DataFrame, notes: Notes | None = None, emptying: Collection[date] = ()) -> None:
         """Add rows to their days, after `emptying` some. A day that has gathered many folders is rewritten as one."""
-        self.commit(drop=emptying, add=self.stage(self.balanced(rows)), notes=notes)
+        self.append_staged(self.stage(self.balanced(rows)), notes, emptying)
+
+    def append_staged(self, written: DayFolders, notes: Notes | None = None, emptying: Collection[date] = ()) -> None:
+        """`append` for rows that are already `written` below the table's path."""
+        self.commit(drop=emptying, add=written, notes=notes)
         scattered = [day for day, folders in self._manifest().folders.items() if len(folders) > MAX_FOLDERS_PER_DAY]
         if scattered:
             self.replace_days_of(self.read(scattered))
