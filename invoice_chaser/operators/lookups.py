@@ -22,6 +22,11 @@ def in_any_window(window: DateWindow, run_days: Sequence[date]) -> Column:
     return F.col("order_date").between(window.start(min(run_days)), window.end(max(run_days)))
 
 
+def requested_orders(orders: DataFrame, routed: DataFrame, route: Route, key: str) -> DataFrame:
+    """The orders whose `key` a request on the route has, on whichever day. Its lookup can find no others."""
+    return orders.join(per_key(on_route(routed, route), [key]), key, "left_semi")
+
+
 def orders_in_window(orders: DataFrame, window: DateWindow, run_days: Sequence[date]) -> DataFrame:
     """Each order once for every run day, as `run_date`, whose window covers its date."""
     covering = F.array(*(F.when(window.covers("order_date", day), day) for day in run_days))

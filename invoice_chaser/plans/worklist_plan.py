@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -85,13 +85,24 @@ class WorklistPlan:
         orders = self._directory.orders.where(recent)
         return concurrently(orders.sparkSession, lambda: self.scratch.keep(orders), lambda: self.routed)[0]
 
+    @cached_property
+    def _searched_orders(self) -> dict[Route, DataFrame]:
+        """The orders for each lookup. Several days repeat each of them, so those that nobody asks for go first."""
+        orders, keys = self._recent_orders, {Route.BY_ORDER: "order_no", Route.BY_SUPPLIER: "supplier_id"}
+        if len(self.days) == 1:
+            return dict.fromkeys(keys, orders)
+        requested = [lookups.requested_orders(orders, self.routed, route, key) for route, key in keys.items()]
+        kept = concurrently(orders.sparkSession, *(partial(self.scratch.keep, rows) for rows in requested))
+        return dict(zip(keys, kept, strict=True))
+
     @cached_property
     def _numbered_orders(self) -> DataFrame:
-        return lookups.orders_in_window(self._recent_orders, self.params.order_window, self.days)
+        return lookups.orders_in_window(self._searched_orders[Route.BY_ORDER], self.params.order_window, self.days)
 
     @cached_property
     def _supplier_orders(self) -> DataFrame:
-        return lookups.orders_in_window(self._recent_orders, self.params.supplier_window, self.days)
+        orders = self._searched_orders[Route.BY_SUPPLIER]
+        return lookups.orders_in_window(orders, self.params.supplier_window, self.days)
 
     @cached_property
     def _buyers(self) -> DataFrame:

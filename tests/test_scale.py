@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from invoice_chaser import scratch
-from invoice_chaser.operators import skew
+from invoice_chaser.operators import lookups, skew
 from invoice_chaser.operators.components import connected_components
 from invoice_chaser.operators.days import on_days
 from invoice_chaser.operators.ledger import close_ledger
@@ -17,11 +17,13 @@ from invoice_chaser.operators.lookups import match_by_supplier, supplier_request
 from invoice_chaser.operators.report import reconcile
 from invoice_chaser.operators.states import daily_states
 from invoice_chaser.plans.loading import import_snapshots
+from invoice_chaser.plans.worklist_plan import WorklistPlan
 from invoice_chaser.queries import backlog, follow_up, history, orders, quality
+from invoice_chaser.queries.common import directory
 from invoice_chaser.sources.inputs import InputFolder
 from tests.comparing import bag
 from tests.plans import physical_plan
-from tests.rows import DAY, RUN, day, entry, frame, invoice
+from tests.rows import DAY, RUN, day, entry, frame, invoice, order
 
 # Thresholds at which a few thousand rows behave like a large table.
 LIKE_A_CLUSTER = {
@@ -53,6 +55,26 @@ def test_supplier_lookup_splits_a_hot_supplier(spark, configure):
     assert "skew=true" in physical_plan(matches)
 
 
+def test_only_the_orders_that_are_asked_for_are_repeated_for_each_day(make_inputs, monkeypatch):
+    unasked = [order(f"7{number:05}", "09", "nobody") for number in range(50)]
+    inputs = make_inputs(
+        invoice_snapshots=[invoice("A", order_ref="123456"), invoice("B", on=1), invoice("C", order_ref="654321")],
+        purchase_orders=[order("123456", "01", None), order("123456", "01", None), order(None, "02"), *unasked],
+    )
+    repeated, for_each_day = [], lookups.orders_in_window
+
+    def watched(rows, *window):
+        repeated.append(rows)
+        return for_each_day(rows, *window)
+
+    monkeypatch.setattr(lookups, "orders_in_window", watched)
+    plan = WorklistPlan(inputs.snapshots, inputs.ledger, directory(inputs), RUN, [DAY, day(1)])
+    assert bag(plan.order_matches, "run_date", "document", "warehouse", "copies") == bag([(DAY, "A", "01", 2)])
+    assert bag(plan.supplier_matches, "run_date", "document", "warehouse") == bag([(day(1), "B", "02")])
+    assert bag(plan.misses, "document") == bag("C")
+    assert [rows.count() for rows in repeated] == [2, 1]
+
+
 def test_closing_splits_a_hot_invoice(spark, make_inputs, configure):
     configure(LIKE_A_CLUSTER)
     inputs = make_inputs(notice_ledger=[entry("hot")], invoice_snapshots=[invoice("hot", "aaa.")])
