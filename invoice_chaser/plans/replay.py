@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from invoice_chaser.plans.passes import Work
@@ -19,6 +19,10 @@ from invoice_chaser.plans.progress import Progress
 from invoice_chaser.scratch import Scratch
 from invoice_chaser.sources.ledger import Versions
 
+# A list of invoices up to this size in memory goes to the tasks, so that no table is shuffled to find their rows.
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_ENTRY = 80
+
 
 class Additions(NamedTuple):
     """The `rows` that are all by which the stored snapshots of some worked `days` differ from what their runs saw."""
@@ -49,6 +53,16 @@ def replayed(work: Work, ledger: Versions, additions: Additions | None = None) -
     if additions:
         concerned = concerned.union(additions.rows.select("document"))
     with Scratch(store.spark) as scratch:
-        only = scratch.keep(concerned.distinct())
+        only = _invoice_list(concerned, scratch)
         *_, draft = replace(work, only=only).passes(ledger.before(first), runs, until=ledger.newest())
         return draft.with_changes(ledger.changes(since=first).join(only, "document", "left_anti"))
+
+
+def _invoice_list(concerned: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct documents, marked for broadcast if they are few.
+
+    Adaptive execution would find that out only after it has begun to shuffle the table that they are joined to.
+    """
+    seen, size = Observation(), F.sum(BYTES_PER_ENTRY + 2 * F.octet_length("document"))
+    only = scratch.keep(concerned.distinct().observe(seen, size.alias("bytes")))
+    return F.broadcast(only) if (seen.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else only

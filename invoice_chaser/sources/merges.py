@@ -45,7 +45,8 @@ def replace_invoices(table: DatedTable, days: Sequence[date], only: DataFrame, c
         if differing:
             due = compared.withColumn("copies", F.when(day.isin(losing), F.col("copies")).otherwise(gain))
             added = repeat_copies(due.where(F.col("copies") > 0).drop("gain"), flood=flood)
-            table.append(among(table.read(losing), only, "left_anti").unionByName(added), emptying=losing)
+            others = among(table.read(losing), only, "left_anti")
+            table.append_staged(table.stage(others.unionByName(table.balanced(added))), emptying=losing)
 
 
 def not_yet_stored(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,12 +3,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from invoice_chaser.session import build_session
 from invoice_chaser.sources.inputs import InputFolder
 from invoice_chaser.sources.store import Store
+from invoice_chaser.sources.tables import DayFolders, Table
 from tests import knotty
+from tests.plans import physical_plan
 from tests.rows import write_tables
 
 
@@ -71,3 +73,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     yield change
     for key, value in originals.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def watch_writes(monkeypatch: pytest.MonkeyPatch) -> Callable[[Table], list[str]]:
+    """Gives a list that gains the plan of the rows whenever a table stages some."""
+
+    def watch(table: Table) -> list[str]:
+        plans, stage = [], table.stage
+
+        def watched(rows: DataFrame, *args, **kwargs) -> DayFolders:
+            plans.append(physical_plan(rows))
+            return stage(rows, *args, **kwargs)
+
+        monkeypatch.setattr(table, "stage", watched)
+        return plans
+
+    return watch

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from invoice_chaser.cli import main
 from invoice_chaser.operators.days import distinct_days, on_days
-from invoice_chaser.plans import backlog, daily, loading, queue, upkeep
+from invoice_chaser.operators.ledger import among
+from invoice_chaser.plans import backlog, daily, loading, queue, replay, upkeep
 from invoice_chaser.plans.deliveries import counted_bounces, reconcile_deliveries
-from invoice_chaser.plans.passes import RunInputs
+from invoice_chaser.plans.passes import RunInputs, Work
 from invoice_chaser.queries import runs
 from invoice_chaser.queries.common import directory, store_with_ledger
 from invoice_chaser.sources.inputs import InputFolder
 from tests.comparing import assert_same_rows, bag, contents
+from tests.plans import physical_plan
 from tests.rows import DAY, RUN, at, day, entry, event, invoice, item
 
 STATE = ("document", "closed", "receipt_reminders")
@@ -127,6 +129,25 @@ def test_reconciling_leaves_every_table_as_a_first_run_without_the_bounced_items
     assert bag(store.ledger.versions().changes()) == bag(afresh.ledger.versions().changes())
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_a_replay_finds_few_invoices_by_broadcast_and_many_by_a_shuffle(make_inputs, configure, monkeypatch, few):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    if not few:
+        monkeypatch.setattr(replay, "MAX_BROADCAST_BYTES", 1)
+    inputs = make_inputs(notice_queue=[item(1, "A"), item(2, "B")])
+    store = store_with_ledger(inputs, RUN)
+    queue.record_queue(store, inputs.queue.where("item_id = 1"))
+    lists, passes = [], Work.passes
+
+    def watched(work, *args, **kwargs):
+        lists.append(work.only and physical_plan(among(inputs.queue, work.only)))
+        return passes(work, *args, **kwargs)
+
+    monkeypatch.setattr(Work, "passes", watched)
+    assert bag(queue.record_queue(store, inputs.queue), *STATE) == bag([("A", False, 1), ("B", False, 1)])
+    assert ("hashpartitioning" not in lists[0]) == few
+
+
 def test_closings_and_compactions_are_repeated_unless_they_rest_on_a_retracted_item(make_inputs):
     inputs = make_inputs(
         notice_ledger=[entry("capped", 6), entry("split", 1, updated_at=at(-9)), entry("split", 1)],

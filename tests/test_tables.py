@@ -106,3 +106,14 @@ def test_replacing_invoices_rewrites_only_the_days_that_lose_a_row(spark, tmp_pa
     expected = counted((0, "a", 100), (0, "b", 1), (1, "a", 1), (1, "b", 1), (2, "a", 1))
     assert bag(count_copies(table.read())) == bag(expected)
     assert first_files < set(table.read([day(0)]).inputFiles())
+
+
+def test_replacing_a_few_invoices_does_not_shuffle_the_others(spark, tmp_path, watch_writes):
+    table = DatedTable(spark, str(tmp_path), "document string")
+    counted = frame(spark, [(day(0), "a", 1), (day(0), "b", 1)], "run_date date, document string, copies bigint")
+    table.append(counted)
+    plans, only = watch_writes(table), F.broadcast(frame(spark, [("a",)], "document string"))
+    replace_invoices(table, [day(0)], only, counted.limit(0))
+    assert bag(table.read(), "document") == bag("b")
+    above_the_others, join, _ = plans[0].partition("BroadcastHashJoin LeftAnti")
+    assert join and "Exchange" not in above_the_others
