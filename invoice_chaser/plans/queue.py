@@ -15,6 +15,8 @@ from invoice_chaser.operators.notices import audit_rows, queued_items, render_me
 from invoice_chaser.operators.skew import per_key
 from invoice_chaser.params import RunParams
 from invoice_chaser.plans.backlog import record_journal, stored_inputs
+from invoice_chaser.scratch import Scratch
+from invoice_chaser.session import concurrently
 from invoice_chaser.sources.journal import Journal
 from invoice_chaser.sources.merges import append_new, upsert
 from invoice_chaser.sources.store import Store
@@ -114,19 +116,26 @@ class LiveLedger:
             self._table.append(_by_month(opening), {"folded": 0})
 
     def read(self) -> DataFrame:
-        touched, rows = self._unfolded()
+        """The current ledger. It reads intermediate tables, which stay until `scratch.release_scratch`."""
+        touched, rows = self._unfolded(Scratch(self._table.spark))
         return self._table.read().join(touched, "document", "left_anti").select(*LEDGER_COLUMNS).unionByName(rows)
 
     def record(self, queue: DataFrame) -> None:
         """Bring the ledger up to date with a batch of clean queue rows."""
         self._journal.add(queue)
         if self._journal.last_change() - self._table.notes()["folded"] >= self._batches_per_fold:
-            _, rows = self._unfolded()
-            upsert(self._table, _by_month(rows), ["document"], notes={"folded": self._journal.last_change()})
+            with Scratch(self._table.spark) as scratch:
+                _, rows = self._unfolded(scratch)
+                upsert(self._table, _by_month(rows), ["document"], notes={"folded": self._journal.last_change()})
 
-    def _unfolded(self) -> tuple[DataFrame, DataFrame]:
-        """The invoices with notices since the last fold, and all of their rows."""
+    def _unfolded(self, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The invoices with notices since the last fold, and all of their rows.
+
+        The merge reads its inputs several times, so they are kept. Left as joins, each reading would sort
+        them again, and being partitioned alike, all of those sorts would be held by the same task.
+        """
         touched = per_key(self._journal.entries_beyond(self._table.notes()["folded"]), ["document"])
         opening = self._opening.join(touched, "document", "left_semi")
         journal = self._journal.read().join(touched, "document", "left_semi")
-        return touched, merge_notices(opening, journal)
+        kept = concurrently(self._table.spark, lambda: scratch.keep(opening), lambda: scratch.keep(journal))
+        return touched, merge_notices(*kept)

@@ -1,11 +1,14 @@
 """Closing, merging and compacting the ledger."""
 
+import re
+
 from invoice_chaser.operators import ledger
 from invoice_chaser.operators.notices import queued_items, with_notice
 from invoice_chaser.plans import queue, upkeep
 from invoice_chaser.plans.loading import import_ledger
 from invoice_chaser.sources.inputs import InputFolder
 from tests.comparing import bag
+from tests.plans import physical_plan
 from tests.rows import RUN, at, day, entry, invoice, item
 
 STATE = ("document", "closed", "receipt_reminders", "decision_reminders")
@@ -79,6 +82,20 @@ def test_append_only_ledger_adds_each_item_once_and_rewrites_nothing(spark, make
     assert files < set(reopened.read().inputFiles())
 
 
+def test_reading_the_live_ledger_does_not_pick_its_invoices_again_at_each_step(spark, make_inputs, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs = make_inputs(
+        notice_ledger=[entry("A", 1), entry("A", 1), entry("idle"), entry(" ")],
+        notice_queue=[item(1, "A"), item(2, "new", "aa.."), item(3, "new", "e...")],
+    )
+    live = queue.LiveLedger(spark, str(tmp_path), inputs.ledger)
+    live.record(inputs.queue)
+    rows, untouched = live.read(), [("idle", False, 0, 0), (None, False, 0, 0)]
+    notified = [("A", False, 2, 0), ("A", False, 2, 0), ("new", False, 0, 1), ("new", True, 0, 0)]
+    assert len(re.findall(r"\) SortMergeJoin", physical_plan(rows))) == 3
+    assert bag(rows, *STATE) == bag(untouched + notified)
+
+
 def test_compacting_keeps_the_old_rows_and_is_stable(spark, knotty_dir, store):
     original = InputFolder(spark, knotty_dir).ledger
     import_ledger(store, original, day(-1))
