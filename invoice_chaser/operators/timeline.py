@@ -126,7 +126,8 @@ class Timeline:
 
         `queued_notice` counts if the run sends none. An invoice's opening rows come first, as a day
         without a date; `brought_rows` tells whether reminders can be merged into any of them. Until
-        something `stirs`, the invoice has only closed rows, to which settling does nothing.
+        something `stirs`, the invoice has only closed rows, to which settling does nothing. One that never
+        stirs is left out, by the sort that the running totals need anyway.
         """
         columns, order = ["document", "closed", *COUNTERS], ["closed", *NOTICE_VALUES, *COUNTERS]
         stirs = F.lit(True).alias("stirs")
@@ -140,7 +141,7 @@ class Timeline:
             others.append(sightings.where(is_settled()).select("document", "run_date", F.lit(True).alias("settled")))
         for rows in others:
             events = events.unionByName(rows, allowMissingColumns=True)
-        return per_key(
+        daily = per_key(
             events,
             ["document", "run_date"],
             least_row(*order).alias("notice"),
@@ -151,6 +152,8 @@ class Timeline:
             any_row(~F.col("sealed")).alias("brought_rows"),
             *(F.max(name).alias(name) for name in COUNTERS),
         )
+        all_days = invoice_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return daily.withColumn("ever_stirs", F.bool_or("stirs").over(all_days)).where("ever_stirs").drop("ever_stirs")
 
     def _periods(self, events: DataFrame) -> DataFrame:
         """The running totals of each invoice, from each of its event days, `since`, to the day before `until`.

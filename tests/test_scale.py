@@ -12,10 +12,12 @@ from invoice_chaser import scratch
 from invoice_chaser.operators import lookups, skew
 from invoice_chaser.operators.components import connected_components
 from invoice_chaser.operators.days import on_days
-from invoice_chaser.operators.ledger import close_ledger
+from invoice_chaser.operators.ledger import close_ledger, keyed
 from invoice_chaser.operators.lookups import match_by_supplier, supplier_requests, supplier_warehouses
+from invoice_chaser.operators.notices import queue_notices
 from invoice_chaser.operators.report import reconcile
 from invoice_chaser.operators.states import daily_states
+from invoice_chaser.operators.timeline import Timeline
 from invoice_chaser.plans.loading import import_snapshots
 from invoice_chaser.plans.worklist_plan import WorklistPlan
 from invoice_chaser.queries import backlog, follow_up, history, orders, quality
@@ -23,7 +25,7 @@ from invoice_chaser.queries.common import directory
 from invoice_chaser.sources.inputs import InputFolder
 from tests.comparing import bag
 from tests.plans import physical_plan
-from tests.rows import DAY, RUN, day, entry, frame, invoice, order
+from tests.rows import DAY, RUN, day, entry, frame, invoice, item, order
 
 # Thresholds at which a few thousand rows behave like a large table.
 LIKE_A_CLUSTER = {
@@ -84,6 +86,26 @@ def test_closing_splits_a_hot_invoice(spark, make_inputs, configure):
     assert "skew=true" in physical_plan(closed)
 
 
+def test_invoices_to_which_nothing_can_happen_get_no_running_totals(make_inputs, monkeypatch):
+    inputs = make_inputs(
+        notice_ledger=[entry("open"), entry("closed", closed=True), entry("queued", closed=True)],
+        invoice_snapshots=[invoice(name, "aaa.", on=1) for name in ("open", "closed", "queued", "never notified")],
+        notice_queue=[item(1, "queued")],
+    )
+    timeline = Timeline(keyed(inputs.ledger), [DAY, day(1)], [DAY, day(1)], RUN)
+    totalled, periods = [], timeline._periods
+
+    def watched(events):
+        totalled.append(events)
+        return periods(events)
+
+    monkeypatch.setattr(timeline, "_periods", watched)
+    courses = timeline.courses(queue_notices(inputs.queue), inputs.snapshots)
+    expected = [("open", DAY, True), ("open", day(1), False), ("queued", DAY, False), ("queued", day(1), False)]
+    assert bag(courses, "document", "run_date", "followed") == bag(expected)
+    assert {row.document for row in totalled[0].collect()} == {"open", "queued"}
+
+
 def test_daily_states_combine_a_hot_invoice_before_the_shuffle(make_inputs):
     even = [invoice(f"K{number}", on=offset) for number in range(2000) for offset in range(3)]
     flood = [invoice("hot", supplier_id=f"{number:04}") for number in range(4000)]
