@@ -29,7 +29,7 @@ class RawLists(NamedTuple):
 
 def import_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
     """Store clean snapshot rows of any days, replacing what the store holds for those days."""
-    return store.snapshots.replace_days_of(snapshots)
+    return store.snapshots.replace_days_of(snapshots, in_place=True)
 
 
 def import_ledger(store: Store, ledger: DataFrame, as_of: date) -> None:

@@ -89,14 +89,15 @@ class Table:
     def notes(self) -> Notes:
         return self._manifest().notes
 
-    def stage(self, rows: DataFrame, days: Sequence[date] = (), prefix: str = "") -> DayFolders:
+    def stage(self, rows: DataFrame, days: Sequence[date] = (), prefix: str = "", **options: str) -> DayFolders:
         """Write rows that no reader sees before `commit`. For just one of `days`, they need no day column."""
         load = new_load(prefix)
         if len(days) == 1:
-            rows.select(*self.columns).write.parquet(f"{self.path}/{load}/{self.day_column}={days[0]}")
+            one_day = rows.select(*self.columns).write
+            one_day.options(**options).parquet(f"{self.path}/{load}/{self.day_column}={days[0]}")
         else:
             by_day = rows.select(self.day_column, *self.columns).write.partitionBy(self.day_column)
-            by_day.parquet(f"{self.path}/{load}")
+            by_day.options(**options).parquet(f"{self.path}/{load}")
         return self.staged(load)
 
     def staged(self, load: str) -> DayFolders:
@@ -193,9 +194,9 @@ class DatedTable(Table):
         self.commit(drop=days, add=self.stage(rows, days), notes=notes)
         return self.read(days)
 
-    def replace_days_of(self, rows: DataFrame) -> DataFrame:
-        """Replace whichever days occur in `rows`."""
-        written = self.stage(self.balanced(rows))
+    def replace_days_of(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
+        """Replace whichever days occur in `rows`. `in_place` spares them a shuffle, for a file per task and day."""
+        written = self.stage(rows, **IN_PLACE_OPTIONS) if in_place else self.stage(self.balanced(rows))
         self.commit(drop=written, add=written)
         return self.read(written)
 

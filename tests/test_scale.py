@@ -168,6 +168,13 @@ def test_components_follow_long_chains_and_large_hubs(spark):
     assert bag(connected_components(frame(spark, links, "a string, b string"))) == bag(expected)
 
 
+def test_a_snapshot_history_is_imported_without_a_shuffle(make_inputs, store, watch_writes):
+    snapshots = make_inputs(invoice_snapshots=[invoice(name, on=on) for name in "AA " for on in range(40)]).snapshots
+    plans = watch_writes(store.snapshots)
+    assert bag(import_snapshots(store, snapshots), *snapshots.columns) == bag(snapshots)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_scans_read_only_the_days_and_columns_needed(spark, knotty_dir, store):
     inputs, days = InputFolder(spark, knotty_dir), [DAY, day(1)]
     raw_plan = physical_plan(reconcile(on_days(inputs.snapshots, days), inputs.ledger))
